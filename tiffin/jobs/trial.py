@@ -1,0 +1,60 @@
+"""Trying a job on a private copy of the tables, to see what it would do."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+from uuid import uuid4
+
+from pyspark.sql import DataFrame
+
+from tiffin.schema import STORED_TABLES, Table
+from tiffin.session import run_concurrently
+from tiffin.sources.scratch import Scratch
+from tiffin.sources.tables import Tables
+from tiffin.sources.warehouse import Warehouse
+
+
+class TrialWarehouse(Warehouse):
+    """A warehouse in scratch space whose database exists for the length of a `with` block.
+
+    Its files stay until the application exits, so `original_rows`, `written_rows` and whatever
+    `publish` returned can still be read after the block.
+    """
+
+    def __init__(self, source: Tables, copy: Iterable[Table] = STORED_TABLES):
+        super().__init__(source.spark, f"trial_{uuid4().hex}", Scratch(source.spark).path)
+        self._source = source
+        self._copied_files: dict[Table, set[str]] = {table: set() for table in copy}
+
+    def __enter__(self) -> TrialWarehouse:
+        self.set_up(tables=self._copied_files)
+        try:
+            run_concurrently(self.spark, self._copy, list(self._copied_files))
+        except BaseException:
+            self.__exit__()
+            raise
+        return self
+
+    def __exit__(self, *exception) -> None:
+        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
+
+    def original_rows(self, table: Table) -> DataFrame:
+        """The table's rows that still lie in the files they were copied to."""
+        return self._read_files(table, self._files(table) & self._copied_files[table])
+
+    def written_rows(self, table: Table) -> DataFrame:
+        """The table's rows that jobs have written since the copy."""
+        return self._read_files(table, self._files(table) - self._copied_files[table])
+
+    def _copy(self, table: Table) -> None:
+        self.append(table, self._source.read(table))
+        self._copied_files[table] = self._files(table)
+
+    def _files(self, table: Table) -> set[str]:
+        return set(self.read(table).inputFiles())
+
+    def _read_files(self, table: Table, files: set[str]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema)
+        if files:
+            reader = reader.option("basePath", f"{self.location}/{table.name}")
+        return reader.parquet(*sorted(files)).selectExpr(*table.columns)

@@ -1,0 +1,40 @@
+"""Logistic regression, fitted by MLlib and scored by a native expression."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.functions.arithmetic import sum_or_zero
+from tiffin.sources.scratch import Scratch
+
+
+def learn_probability(examples: DataFrame, features: Sequence[Column]) -> Column:
+    """Fit on rows that count `positives` and `negatives`; returns the predicted probability.
+
+    The features must never be null. Without both outcomes there is nothing to tell apart, and the
+    probability is the smoothed share of positives.
+    """
+    values = F.array(*(feature.cast("double") for feature in features)).alias("values")
+    outcomes = [sum_or_zero(outcome).alias(outcome) for outcome in ("negatives", "positives")]
+    with Scratch(examples.sparkSession) as scratch:
+        tallies = scratch.materialize(examples.groupBy(values).agg(*outcomes))
+        negatives, positives = tallies.agg(*outcomes).first()
+        if not negatives or not positives:
+            return F.lit((positives + 0.5) / (positives + negatives + 1))
+
+        weighted = tallies.select(
+            array_to_vector("values").alias("features"),
+            F.posexplode(F.array("negatives", "positives")).alias("label", "weight"),
+        )
+        # A penalty worth one example keeps the fit finite if the outcomes are separable.
+        regression = LogisticRegression(weightCol="weight", regParam=1 / (positives + negatives))
+        model = regression.fit(weighted.where(F.col("weight") > 0))
+
+    terms = zip(features, model.coefficients, strict=True)
+    log_odds = sum((f.cast("double") * float(c) for f, c in terms), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-log_odds))

@@ -1,0 +1,162 @@
+"""What lies behind star ratings: the order, the employee and the restaurant."""
+
+from __future__ import annotations
+
+from fractions import Fraction
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tiffin.functions import rules
+from tiffin.operators.joins import lookup
+from tiffin.operators.rows import small_table
+from tiffin.sources.scratch import Scratch, materialize
+
+# The terms of the rating regression, as SQL.
+_TERMS = {
+    "intercept": "1",
+    "discount": "discount",
+    "order_cost": "order_cost",
+    "order_items": "order_items",
+    "late": f"delivery_status = {rules.LATE}",
+    "early": f"delivery_status = {rules.EARLY}",
+    "cancelled": f"delivery_status = {rules.CANCELLED}",
+}
+
+_MAX_ITERATIONS = 1000
+
+_EMPLOYEE = "delivery_emp_id"
+
+
+def rating_drivers(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """How discount, price, basket size and outcome each move the rating, by least squares.
+
+    Outcomes are measured against on-time delivery. Spark sums the 36 cross products exactly in one
+    pass, and the seven normal equations are solved in fractions. So outliers cost no precision,
+    and a fit that is not unique is recognised for certain; its coefficients are null.
+    """
+    basket = ["discount", "order_cost", "order_items"]
+    cases = (
+        deliveries.where(rules.has_valid_stars() & rules.has_known_status())
+        .join(orders.dropna(subset=basket).select("order_id", *basket), "order_id")
+        .groupBy(*basket, "delivery_status", "star_rating")
+        .count()
+    )
+    variables = [f"bigint({value})" for value in (*_TERMS.values(), "star_rating")]
+    cells = list(combinations_with_replacement(range(len(variables)), 2))
+    sums = cases.selectExpr(
+        *(f"sum({variables[i]} * {variables[j]} * cast(count AS decimal(17)))" for i, j in cells)
+    ).first()
+    products = [[Fraction(0)] * len(variables) for _ in variables]
+    for (i, j), total in zip(cells, sums, strict=True):
+        products[i][j] = products[j][i] = Fraction(total or 0)
+
+    coefficients, r_squared = _least_squares(products)
+    row_count = int(products[0][0])
+    return small_table(
+        orders.sparkSession,
+        [(term, value, row_count, r_squared) for term, value in zip(_TERMS, coefficients)],
+        "term string, coefficient double, row_count bigint, r_squared double",
+    )
+
+
+def _least_squares(products: list[list[Fraction]]) -> tuple[list[float | None], float | None]:
+    """Coefficients and R squared from the cross products of (1, predictors..., response).
+
+    Eliminating a term leaves the response's unexplained sum of squares in the last cell. The
+    matrix is positive semidefinite, so a zero pivot means that a term depends on the others.
+    """
+    terms = len(products) - 1
+    unexplained = []
+    for term in range(terms):
+        if products[term][term] == 0:
+            return [None] * terms, None
+        unit = [value / products[term][term] for value in products[term]]
+        products = [[v - row[term] * u for v, u in zip(row, unit, strict=True)] for row in products]
+        products[term] = unit
+        unexplained.append(products[-1][-1])
+    r_squared = float(1 - unexplained[-1] / unexplained[0]) if unexplained[0] else None
+    return [float(row[-1]) for row in products[:terms]], r_squared
+
+
+def adjusted_employee_rating(
+    deliveries: DataFrame, penalty: float = 25, tolerance: float = 1e-7
+) -> DataFrame:
+    """Rate employees apart from the restaurants they happened to serve.
+
+    A rating is modelled as the overall mean plus an employee's and a restaurant's effect, fitted
+    by ridge regression: each effect is pulled towards 0 as if by `penalty` average ratings.
+    `adjusted_rating` is the mean plus the employee's effect, within `tolerance` of the optimum.
+
+    Employees and restaurants both grow with the business, so the effects stay in tables. The
+    restaurants' effects are eliminated, and the rest is solved by preconditioned conjugate
+    gradients, each step a pair of joins over the (employee, restaurant) totals.
+    """
+    rated = deliveries.where(rules.has_valid_stars()).dropna(subset=[_EMPLOYEE, "restaurant_id"])
+    with Scratch(deliveries.sparkSession) as scratch:
+        served = scratch.materialize(
+            rated.groupBy(_EMPLOYEE, "restaurant_id").agg(
+                F.count("*").alias("ratings"), F.sum("star_rating").alias("stars")
+            )
+        )
+        mean = served.agg(F.sum("stars") / F.sum("ratings")).first()[0] or 0.0
+        surplus = F.col("stars") - F.col("ratings") * mean
+        employees = (
+            served.groupBy(_EMPLOYEE)
+            .agg(F.sum("ratings").alias("rating_count"), F.sum("stars").alias("star_sum"))
+            .join(_absorbed_by_restaurants(served, served, surplus, penalty), _EMPLOYEE)
+            .withColumn("residual", F.expr(f"star_sum - rating_count * {mean!r}D - absorbed"))
+            .drop("absorbed")
+        )
+        solved = _solve(scratch.materialize(employees), served, penalty, tolerance, scratch)
+        rating = (F.col("effect") + mean).alias("adjusted_rating")
+        return materialize(solved.select(_EMPLOYEE, "rating_count", "star_sum", rating))
+
+
+def _absorbed_by_restaurants(
+    served: DataFrame, valued: DataFrame, stars: Column, penalty: float
+) -> DataFrame:
+    """Per employee, how many of the given stars the restaurants' own effects would explain."""
+    effect = (F.sum(stars) / (F.sum("ratings") + penalty)).alias("restaurant_effect")
+    return (
+        lookup(served, valued.groupBy("restaurant_id").agg(effect), ["restaurant_id"])
+        .groupBy(_EMPLOYEE)
+        .agg(F.sum(F.col("ratings") * F.col("restaurant_effect")).alias("absorbed"))
+    )
+
+
+def _solve(
+    employees: DataFrame, served: DataFrame, penalty: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """Add the `effect` at which each employee's `residual`, their unexplained stars, vanishes."""
+    weight = f"(rating_count + {float(penalty)!r}D)"
+    fixed = [_EMPLOYEE, "rating_count", "star_sum"]
+    state = employees.selectExpr("*", "0D AS effect", f"residual / {weight} AS direction")
+    for _ in range(_MAX_ITERATIONS):
+        # `change` is what a whole step along `direction` would take off the residual.
+        moved = served.join(state.select(_EMPLOYEE, "direction"), _EMPLOYEE)
+        absorbed = _absorbed_by_restaurants(served, moved, F.expr("ratings * direction"), penalty)
+        change = F.expr(f"{weight} * direction - absorbed")
+        state = scratch.materialize(state.join(absorbed, _EMPLOYEE).withColumn("change", change))
+        worst, size, curvature, overlap, change_size = state.selectExpr(
+            "coalesce(max(abs(residual)), 0)",
+            f"sum(residual * residual / {weight})",
+            "sum(direction * change)",
+            f"sum(residual * change / {weight})",
+            f"sum(change * change / {weight})",
+        ).first()
+
+        # The system is diagonally dominant by `penalty`, which bounds the error by the residual.
+        if worst <= tolerance * penalty:
+            return state
+        step = size / curvature
+        carry = max(size - 2 * step * overlap + step**2 * change_size, 0) / size
+        residual = f"(residual - {step!r}D * change)"
+        state = state.selectExpr(
+            *fixed,
+            f"effect + {step!r}D * direction AS effect",
+            f"{residual} AS residual",
+            f"{residual} / {weight} + {carry!r}D * direction AS direction",
+        )
+    raise RuntimeError(f"The employee effects did not converge in {_MAX_ITERATIONS} steps.")

@@ -1,0 +1,121 @@
+"""Data-quality reports on the incoming feed and on the stored tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tiffin.functions import rules
+from tiffin.functions.arithmetic import sum_or_zero
+from tiffin.operators.rows import union_all
+from tiffin.schema import RECORD_TYPES
+
+
+def feed_quality_profile(feed: DataFrame) -> DataFrame:
+    """Per batch and column: lines, nulls, exact distinct values and values no rule knows.
+
+    Unexpected are a week other than the batch's, an unknown status, stars outside 1 to 5 and a
+    restaurant rating above 5. All columns are profiled in one pass.
+    """
+    breaks_rule = {
+        "week_number": F.col("week_number") != F.col("file_week"),
+        "delivery_status": ~rules.has_known_status(),
+        "star_rating": ~rules.has_valid_stars(),
+        "restaurant_rating": F.col("restaurant_rating") > 5,
+    }
+    columns = list(RECORD_TYPES)
+    position = F.col("position")
+    unexpected = F.lit(False)
+    for column, test in breaks_rule.items():
+        unexpected = F.when(position == columns.index(column), test).otherwise(unexpected)
+
+    as_text = F.expr(f"array({', '.join(f'string({column})' for column in columns)})")
+    values = (
+        feed.select("file_week", *breaks_rule, F.posexplode(as_text).alias("position", "value"))
+        .groupBy("file_week", "position", "value")
+        .agg(F.count("*").alias("lines"), F.count_if(unexpected).alias("unexpected"))
+    )
+    profile = values.groupBy("file_week", "position").agg(
+        F.get(F.lit(columns), position).alias("column_name"),
+        F.sum("lines").alias("row_count"),
+        sum_or_zero(F.when(F.isnull("value"), F.col("lines"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+        F.sum("unexpected").alias("unexpected_count"),
+    )
+    return profile.drop("position")
+
+
+def orphan_references(
+    orders: DataFrame, deliveries: DataFrame, customers: DataFrame, restaurants: DataFrame
+) -> DataFrame:
+    """The orders and deliveries that the business views drop, one row per missing partner.
+
+    `missing_id` is the reference that was not found; a null reference is never found.
+    """
+
+    def finding(name: str, records: DataFrame, record_id: str, missing_id: str | None) -> DataFrame:
+        return records.selectExpr(
+            f"'{name}' AS finding",
+            f"{record_id} AS record_id",
+            f"bigint({missing_id or 'NULL'}) AS missing_id",
+            "week_number",
+        )
+
+    def dangling(name: str, records: DataFrame, record_id: str, parent: DataFrame, key: str):
+        return finding(name, records.join(parent.select(key), key, "left_anti"), record_id, key)
+
+    delivered = deliveries.select("order_id").distinct()
+    undelivered = orders.join(delivered, "order_id", "left_anti")
+    return union_all(
+        [
+            dangling("order_without_customer", orders, "order_id", customers, "customer_id"),
+            dangling("order_without_restaurant", orders, "order_id", restaurants, "restaurant_id"),
+            finding("order_without_delivery", undelivered, "order_id", None),
+            dangling("delivery_without_order", deliveries, "delivery_id", orders, "order_id"),
+            dangling(
+                "delivery_without_restaurant",
+                deliveries,
+                "delivery_id",
+                restaurants,
+                "restaurant_id",
+            ),
+        ]
+    )
+
+
+def reconcile_history_with_facts(history: DataFrame, delivery_orders: DataFrame) -> DataFrame:
+    """Per week, why reports on the history and reports on the fact tables disagree.
+
+    Rows are matched by order and delivery id in any week. Both sides are tallied per match and
+    week first, which keeps repeated ids from piling up in one task.
+    """
+    match = ["order_id", "delivery_id"]
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(
+            *match,
+            "week_number",
+            F.lit(1).alias(f"{name}_rows"),
+            rules.revenue().alias(f"{name}_revenue"),
+        )
+
+    figures = ["history_rows", "fact_rows", "history_revenue", "fact_revenue"]
+    totals = [sum_or_zero(figure).alias(figure) for figure in figures]
+    any_week = Window.partitionBy(*match)
+    tallies = (
+        union_all([side(history, "history"), side(delivery_orders, "fact")])
+        .groupBy(*match, "week_number")
+        .agg(*totals)
+        .withColumns(
+            {
+                "in_history": F.max("history_rows").over(any_week) > 0,
+                "in_facts": F.max("fact_rows").over(any_week) > 0,
+            }
+        )
+    )
+    return tallies.groupBy("week_number").agg(
+        *totals,
+        (F.sum("history_revenue") - F.sum("fact_revenue")).alias("revenue_gap"),
+        sum_or_zero(F.when(~F.col("in_facts"), F.col("history_rows"))).alias("only_in_history"),
+        sum_or_zero(F.when(~F.col("in_history"), F.col("fact_rows"))).alias("only_in_facts"),
+    )
