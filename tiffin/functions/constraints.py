@@ -1,25 +1,37 @@
-"""Row-level tests of a table's declared key and widths. None of them is ever null."""
+"""Row-level tests of a table's declared key and widths, and of weeks. None of them is ever null."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tiffin.schema import Table
 
 
+def _any_of(tests: Iterable[str]) -> str:
+    return " OR ".join(tests) or "false"
+
+
 def has_null_key(table: Table) -> Column:
     """Whether any column of the table's key is null."""
-    return F.expr(" OR ".join(f"{column} IS NULL" for column in table.key))
+    return F.expr(_any_of(f"{column} IS NULL" for column in table.key))
 
 
 def is_too_long(*tables: Table) -> Column:
     """Whether any text is wider than one of the tables allows."""
-    limits = sorted({limit for table in tables for limit in table.widths.items()})
-    tests = [f"length({column}) > {width}" for column, width in limits]
-    return F.expr(f"({' OR '.join(tests) or 'false'}) IS TRUE")
+    limits = sorted({limit for table in tables for limit in table.widths.items()}, reverse=True)
+    narrowest = dict(limits)
+    tests = (f"length({column}) > {width}" for column, width in narrowest.items())
+    return F.expr(f"({_any_of(tests)}) IS TRUE")
 
 
 def is_of_own_week() -> Column:
     """Whether a feed line belongs to the week its batch was sent for, rather than being late."""
-    return F.col("week_number").eqNullSafe(F.col("file_week"))
+    return F.expr("week_number <=> file_week")
+
+
+def is_in_weeks(weeks: Iterable[int | None]) -> Column:
+    """Whether the row's week is listed; None stands for rows without a week."""
+    return F.expr(_any_of(f"week_number <=> {'NULL' if w is None else int(w)}" for w in weeks))

@@ -2,8 +2,8 @@ r"""Expressions for the fields of a dump line.
 
 Spark's CSV reader repairs broken quoting, accepts numbers such as `1e3` and cannot tell the null
 marker `\N` from the quoted text `"\N"`. A load that must refuse such lines needs the strict
-reading given here. The helpers return SQL text, which keeps a 22-column projection to one call
-into the JVM.
+reading given here. The helpers take and return SQL text, which keeps a 22-column projection to one
+call into the JVM.
 """
 
 from __future__ import annotations
@@ -30,18 +30,13 @@ def has_broken_quoting(fields: str, line: str) -> str:
     return f"concat_ws(',', {fields}) != {line}"
 
 
-def is_null_field(field: str) -> str:
-    r"""Whether the field is an unquoted `\N` or empty."""
-    return rf"{field} IN ('', r'\N')"
-
-
-def field_text(field: str) -> str:
-    """The text that a field stands for, or null."""
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN startswith({field}, '"') THEN {unquoted}
-        WHEN NOT {is_null_field(field)} THEN {field}
-    END"""
+def field_texts(fields: str) -> str:
+    r"""The texts that the fields stand for; null for an unquoted `\N` or empty field."""
+    unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    return rf"""transform({fields}, field -> CASE
+        WHEN startswith(field, '"') THEN {unquoted}
+        WHEN field NOT IN ('', r'\N') THEN field
+    END)"""
 
 
 def typed_value(text: str, data_type: str) -> str:

@@ -30,11 +30,8 @@ def dumps_to_revenue_report(dump_folder: str, output: Warehouse) -> DataFrame:
     spark = output.spark
     with Scratch(spark) as scratch:
         dump = read_weekly_csv(spark, dump_folder, scratch=scratch)
-        if undated := dump.records.where(F.isnull("file_week")).select("file_name").first():
-            raise ValueError(f"The name of {undated.file_name} does not give its week.")
-
         unfit = F.when(has_null_key(HISTORY), "null_key").when(is_too_long(HISTORY), "too_long")
-        records = dump.records.withColumn("reason", unfit)
+        records = dump.dated_records().withColumn("reason", unfit)
         sound = records.where(F.isnull("reason")).selectExpr(*FEED.columns)
         kept = scratch.materialize(first_per_key(sound, HISTORY.key, SENT_ORDER))
 

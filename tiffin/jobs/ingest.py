@@ -13,16 +13,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.jobs.checks import check_keys, control_totals, reachable_rows
-from tiffin.jobs.staging import offered_rows, stage_batch
-from tiffin.operators.rows import small_table, union_all
-from tiffin.schema import DIMENSIONS, Table
+from tiffin.functions.constraints import has_null_key, is_too_long
+from tiffin.jobs.checks import control_totals, reachable_rows
+from tiffin.jobs.staging import offering_lines, stage_batch, versions_differ
+from tiffin.operators.rows import first_per_key, small_table, union_all
+from tiffin.schema import DIMENSIONS, HISTORY, STORED_TABLES, Table
 from tiffin.sources.dumps import read_weekly_csv
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# The verdicts on an offered key that are no fault.
+_NEW, _SKIPPED = "new", "skipped"
+
 _REPORT_SCHEMA = (
     "file_week int, table_name string, loaded boolean, rows_added bigint, row_count bigint, "
     "id_sum decimal(38,0), refusal string"
@@ -30,11 +34,11 @@ _REPORT_SCHEMA = (
 
 
 class Fault(NamedTuple):
-    """One kind of fault in a batch: where it lies, how many rows have it, and one example."""
+    """One kind of fault in a batch: where it lies, how many lines or keys have it, and one."""
 
     place: str
     reason: str
-    rows: int
+    cases: int
     example: str
 
 
@@ -44,7 +48,7 @@ class LoadRefused(Exception):
     def __init__(self, week: int, faults: list[Fault]):
         self.week = week
         self.faults = sorted(faults)
-        details = (f"{f.place}: {f.rows} x {f.reason}, such as {f.example}" for f in self.faults)
+        details = (f"{f.place}: {f.cases} x {f.reason}, such as {f.example}" for f in self.faults)
         super().__init__(f"Week {week} was refused. {'; '.join(details)}")
 
 
@@ -79,7 +83,8 @@ def ingest_weeks(warehouse: Warehouse, paths: Mapping[int, str], resume: bool =
             refusal = str(error)
         after = control_totals(warehouse)
         for name, (rows, id_sum) in after.items():
-            report.append((week, name, not refusal, rows - before[name].rows, rows, id_sum, refusal))
+            added = rows - before[name].rows
+            report.append((week, name, not refusal, added, rows, id_sum, refusal))
         before = after
     return small_table(warehouse.spark, report, _REPORT_SCHEMA)
 
@@ -99,26 +104,24 @@ def load_week(
     `on_written` is told of each table once it is complete.
     """
     staged = warehouse.publish("staging", stage_batch(feed.where(F.col("file_week") == week)))
-
-    gains, checks = {}, []
-    for table, stored in reachable_rows(staged, warehouse).items():
-        gains[table] = offered_rows(table, staged, stored)
-        if resume and table not in DIMENSIONS:
-            gains[table] = _without_stored_rows(table, gains[table], stored)
-        checks.append(_verdicts(table, check_keys(table, gains[table], stored)))
+    stored = reachable_rows(staged, warehouse)
+    offers = {table: _first_offers(table, staged, stored[table]) for table in STORED_TABLES}
 
     tallies = (
-        union_all(checks)
-        .groupBy("table_name", "reason")
-        .agg(F.sum("offered_rows").alias("rows"), F.min("example"))
+        union_all(_verdicts(table, offers[table], stored[table], resume) for table in STORED_TABLES)
+        .groupBy("table_name", "verdict")
+        .agg(F.count("*").alias("keys"), F.min("example"))
         .collect()
     )
-    if faults := [Fault(*tally) for tally in tallies if tally.reason]:
+    if faults := [Fault(*tally) for tally in tallies if tally.verdict not in (_NEW, _SKIPPED)]:
         raise LoadRefused(week, faults)
 
-    added = {table.name: 0 for table in gains} | {tally.table_name: tally.rows for tally in tallies}
-    for table, rows in gains.items():
+    keys = {(tally.table_name, tally.verdict): tally["keys"] for tally in tallies}
+    added = {table.name: keys.get((table.name, _NEW), 0) for table in STORED_TABLES}
+    for table, rows in offers.items():
         if added[table.name]:
+            if (table.name, _SKIPPED) in keys:
+                rows = rows.join(stored[table], list(table.key), "left_anti")
             warehouse.append(table, rows)
         log.info("Week %s added %s rows to %s.", week, added[table.name], table.name)
         if on_written:
@@ -126,19 +129,30 @@ def load_week(
     return added
 
 
-def _without_stored_rows(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame:
-    identical = " AND ".join(
-        f"offered.{column} {'=' if column in table.key else '<=>'} stored.{column}"
-        for column in table.columns
-    )
-    return offered.alias("offered").join(stored.alias("stored"), F.expr(identical), "left_anti")
+def _first_offers(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first row offered for each key, and whether other rows have `disputed` it."""
+    lines = offering_lines(table, staged, stored)
+    if table is HISTORY:
+        return lines.selectExpr("*", "false AS disputed")
+    return first_per_key(lines, table.key, ["line_id"], disputed=versions_differ(table))
+
 
+def _verdicts(table: Table, offers: DataFrame, stored: DataFrame, resume: bool) -> DataFrame:
+    """Each offered key's `verdict`, and the key as an `example` if that is a fault."""
+    verdict = F.when(has_null_key(table), "null_key")
+    if table not in DIMENSIONS:
+        # Unless identical rows may be skipped, only the stored keys need to be read.
+        row = f"struct({', '.join(table.columns if resume else table.key)})"
+        stored_rows = stored.selectExpr(*table.key, f"{row} AS stored")
+        offers = offers.join(stored_rows, list(table.key), "left")
+        if resume:
+            verdict = verdict.when(F.expr(f"stored <=> {row} AND NOT disputed"), _SKIPPED)
+        verdict = verdict.when(F.isnotnull("stored"), "already_stored")
+    verdict = verdict.when(F.col("disputed"), "repeated").when(is_too_long(table), "too_long")
 
-def _verdicts(table: Table, checked: DataFrame) -> DataFrame:
     key = f"to_json(struct({', '.join(table.key)}), map('ignoreNullFields', 'false'))"
-    return checked.selectExpr(
-        "table_name",
-        "coalesce(reason, if(too_long, 'too_long', NULL)) AS reason",
-        "offered_rows",
-        f"if(reason IS NOT NULL OR too_long, {key}, NULL) AS example",
+    return offers.withColumn("verdict", verdict.otherwise(_NEW)).selectExpr(
+        f"'{table.name}' AS table_name",
+        "verdict",
+        f"if(verdict IN ('{_NEW}', '{_SKIPPED}'), NULL, {key}) AS example",
     )

@@ -1,8 +1,8 @@
 """Tolerant loads of single tables: append what is sound and hold the rest back.
 
 Stored rows never change, so running a load again appends nothing. What a load holds back is
-returned, and kept in the warehouse table `<table>_held_back` until the next load of that table.
-Widths are not checked here; `checks.schema_violations` reports them.
+returned, and added to the warehouse table `<table>_held_back`. Widths are not checked here;
+`checks.schema_violations` reports them.
 """
 
 from __future__ import annotations
@@ -25,8 +25,9 @@ def load_master(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     Returns the other lines with their `reason`: `null_key`, `already_stored` or `repeat`.
     """
     lines = feed.withColumn("reason", F.when(has_null_key(HISTORY), "null_key"))
+    stored = within_id_range(warehouse.history, feed, HISTORY.id_column)
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.materialize(mark_known_keys(lines, warehouse.history))
+        judged = scratch.materialize(mark_known_keys(lines, stored))
         return _append_sound_rows(warehouse, HISTORY, judged)
 
 
@@ -34,12 +35,11 @@ def mark_known_keys(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Give lines without a `reason` one if their key is `already_stored` or they are a `repeat`."""
     key = list(HISTORY.key)
     sent = F.struct(*SENT_ORDER)
-    stored = within_id_range(history, lines, HISTORY.id_column)
     keys = (
         lines.where(F.isnull("reason"))
         .groupBy(*key)
         .agg(F.min(sent).alias("first_sent"))
-        .join(stored.selectExpr(*key, "true AS is_stored"), key, "left")
+        .join(history.selectExpr(*key, "true AS is_stored"), key, "left")
     )
     known = F.when(F.col("is_stored"), "already_stored").when(sent > F.col("first_sent"), "repeat")
     return (
@@ -112,6 +112,6 @@ def _load_table(
 
 def _append_sound_rows(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:
     sound = F.isnull("reason")
-    held_back = warehouse.publish(f"{table.name}_held_back", judged.where(~sound))
+    held_back = warehouse.set_aside(f"{table.name}_held_back", judged.where(~sound))
     warehouse.append(table, judged.where(sound))
     return held_back

@@ -28,33 +28,28 @@ from tiffin.sources.warehouse import Warehouse
 _MANIFEST_SCHEMA = "report_number int, report_name string, row_count bigint, column_count int"
 
 
-def publish_sql_layer(warehouse: Warehouse, city: str = views.DEFAULT_CITY) -> None:
-    """Create or replace the five business views and the three rule functions in the database.
+def publish_sql_layer(spark: SparkSession, database: str, city: str = views.DEFAULT_CITY) -> None:
+    """Create or replace the five business views and the three rule functions beside the tables.
 
     The views store no rows, so they show later loads. The functions are plain SQL, which Spark
     inlines into the calling query. `city` is the city of the view `city_orders`.
     """
     for view in views.BUSINESS_VIEWS:
-        query = view.sql(warehouse.database)
+        query = view.sql(database)
         if view is views.CITY_ORDERS:
             query += f" WHERE p.city_name COLLATE {NAME_COLLATION} = :city"
-        name = warehouse.sql_name(view.name)
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}", {"city": city})
+        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS {query}", {"city": city})
     for rule in PUBLISHED_RULES:
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE FUNCTION {warehouse.sql_name(rule.name)}({ddl(rule.parameters)}) "
+        spark.sql(
+            f"CREATE OR REPLACE FUNCTION {database}.{rule.name}({ddl(rule.parameters)}) "
             f"RETURNS {rule.returns} RETURN {rule.body}"
         )
 
 
-def publish_city_monitor(warehouse: Warehouse, tables: Tables | None = None) -> DataFrame:
-    """Replace the dashboard table `city_weekly_monitor`, and return it as written.
-
-    It is computed from the warehouse's own tables unless others are given.
-    """
-    tables = tables or warehouse
-    delivered = views.delivery_orders(tables.deliveries, tables.orders)
-    monitor = places.city_weekly_monitor(delivered, tables.restaurants)
+def publish_city_monitor(warehouse: Warehouse) -> DataFrame:
+    """Replace the dashboard table `city_weekly_monitor`, and return it as written."""
+    delivered = views.delivery_orders(warehouse.deliveries, warehouse.orders)
+    monitor = places.city_weekly_monitor(delivered, warehouse.restaurants)
     return warehouse.publish("city_weekly_monitor", monitor)
 
 

@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.constraints import has_null_key, is_too_long
+from tiffin.jobs.checks import reachable_rows
 from tiffin.jobs.loads import mark_known_keys
-from tiffin.operators.joins import IdRanges, lookup
-from tiffin.operators.rows import first_per_key, union_all
+from tiffin.operators.joins import lookup
+from tiffin.operators.rows import count_rows, first_per_key, union_all
 from tiffin.schema import DIMENSIONS, FACTS, FEED, HISTORY, SENT_ORDER, STORED_TABLES, Table
 from tiffin.session import run_concurrently
-from tiffin.sources.scratch import Scratch
+from tiffin.sources.scratch import Scratch, materialize
 from tiffin.sources.warehouse import Warehouse
 
+_FACT_COLUMNS = tuple(dict.fromkeys(column for table in FACTS for column in table.columns))
 
-def ingest_with_quarantine(
-    warehouse: Warehouse, feed: DataFrame, scratch: Scratch | None = None
-) -> DataFrame:
+
+def ingest_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Load the feed's sound lines, whatever their week, and return every line's `outcome`.
 
     The outcome is `loaded`, or else the first of these, each judged among the lines that passed
@@ -29,35 +30,42 @@ def ingest_with_quarantine(
     - `repeat`: an earlier line has the four ids;
     - `conflict`: other lines, or the stored row, disagree about its order or its delivery.
 
-    Lines that are not loaded replace the `quarantine` table, whole and with their `reason`. A
-    rerun adds no rows. The history is written last, so a rerun also finishes a load that stopped.
+    Lines that are not loaded are added to the `quarantine` table, whole and with their `reason`.
+    A rerun adds no rows to the five tables. The history is written last, so a rerun also finishes
+    a load that stopped.
     """
-    scratch = scratch or Scratch(warehouse.spark)
-    ranges = IdRanges(feed, HISTORY.key)
-    stored = {t: ranges.narrow(warehouse.read(t), t.id_column) for t in (*DIMENSIONS, *FACTS)}
-
-    unfit = F.when(has_null_key(HISTORY), "null_key").when(is_too_long(*STORED_TABLES), "too_long")
-    lines = feed.selectExpr(*FEED.columns).withColumn("reason", unfit)
-    screened = scratch.materialize(mark_known_keys(lines, warehouse.history))
-    judged = scratch.materialize(_mark_conflicts(screened, stored))
+    stored = reachable_rows(feed, warehouse)
+    judged = _judge_lines(feed.selectExpr(*FEED.columns), stored)
 
-    sound = judged.where(F.isnull("reason"))
-    quarantine = warehouse.publish("quarantine", judged.where(F.isnotnull("reason")))
-    sent, *placed = run_concurrently(warehouse.spark, lambda rows: rows.count(), [feed, sound, quarantine])
+    sound = judged.where("reason IS NULL")
+    quarantine = warehouse.set_aside("quarantine", judged.where("reason IS NOT NULL"))
+    sent, *placed = count_rows([feed, sound, quarantine])
     if sum(placed) != sent:
         raise RuntimeError(f"{sent} lines were sent, but {sum(placed)} are accounted for.")
 
     def add_new_ids(table: Table) -> None:
-        first = first_per_key(sound.selectExpr(*SENT_ORDER, *table.columns), table.key, SENT_ORDER)
+        lines = sound.selectExpr(*SENT_ORDER, *table.columns)
+        first = first_per_key(lines, table.key, SENT_ORDER)
         warehouse.append(table, first.join(stored[table], table.id_column, "left_anti"))
 
-    run_concurrently(warehouse.spark, add_new_ids, stored)
+    run_concurrently(warehouse.spark, add_new_ids, (*DIMENSIONS, *FACTS))
     warehouse.append(HISTORY, sound)
     return judged.selectExpr("line_id", "file_week", "coalesce(reason, 'loaded') AS outcome")
 
 
+def _judge_lines(feed: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
+    """The lines with their `reason`. The texts are left out of all joins but the last."""
+    unfit = F.when(has_null_key(HISTORY), "null_key").when(is_too_long(*STORED_TABLES), "too_long")
+    numbers = feed.withColumn("reason", unfit).selectExpr(*SENT_ORDER, *_FACT_COLUMNS, "reason")
+    with Scratch(feed.sparkSession) as scratch:
+        screened = scratch.materialize(mark_known_keys(numbers, stored[HISTORY]))
+        rejected = _mark_conflicts(screened, stored).where("reason IS NOT NULL")
+        reasons = rejected.select(*SENT_ORDER, "reason")
+        return materialize(feed.join(reasons, list(SENT_ORDER), "left"))
+
+
 def _mark_conflicts(lines: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
-    remaining = lines.where(F.isnull("reason"))
+    remaining = lines.where("reason IS NULL")
     for table in FACTS:
         key = table.id_column
         version = f"struct({', '.join(table.columns)}) AS version"
@@ -69,7 +77,7 @@ def _mark_conflicts(lines: DataFrame, stored: dict[Table, DataFrame]) -> DataFra
         )
         lines = (
             lookup(lines, disputed, [key], "left")
-            .withColumn("reason", F.coalesce("reason", F.when(F.col("disputed"), "conflict")))
+            .withColumn("reason", F.expr("coalesce(reason, if(disputed, 'conflict', NULL))"))
             .drop("disputed")
         )
     return lines

@@ -1,211 +1,136 @@
-"""Checks and trial runs of the batch jobs on a folder of tables.
+"""Checks and trial runs of the batch jobs, with the feed that waits beside the tables.
 
-A job that writes is run on a private copy, and the folder itself never changes.
+A job that writes is run on a private copy, and the source itself never changes.
 """
 
 from __future__ import annotations
 
-import logging
-from contextlib import suppress
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.jobs import checks, ingest, loads, publish, quarantine, repair, staging
+from tiffin.jobs import checks, drills, loads, publish, quarantine, repair, staging
 from tiffin.jobs.summary import RevenueSummary
-from tiffin.jobs.trial import TrialWarehouse
-from tiffin.operators.rows import small_table, union_all
+from tiffin.operators.rows import union_all
 from tiffin.plans import views
 from tiffin.schema import (
     CUSTOMERS,
     DELIVERIES,
     DIMENSIONS,
+    DUMP_LINES,
     FACTS,
     HISTORY,
     ORDERS,
     RESTAURANTS,
-    STORED_TABLES,
     Table,
 )
-from tiffin.session import run_concurrently
 from tiffin.sources.dumps import parse_dump
 from tiffin.sources.scratch import Scratch, materialize
-from tiffin.sources.tables import TableFolder, Tables
-from tiffin.sources.warehouse import create_warehouse as set_up_warehouse
-
-log = logging.getLogger(__name__)
+from tiffin.sources.tables import Source, TableFolder, open_tables
+from tiffin.sources.trial import ScratchWarehouse, TrialWarehouse
 
 
-def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def malformed_csv_lines(spark: SparkSession, source: Source) -> DataFrame:
     """The dump lines that cannot be parsed, with their place and fault."""
-    return parse_dump(TableFolder(spark, data_dir).dump_lines).malformed
+    return parse_dump(open_tables(spark, source).read(DUMP_LINES)).malformed
 
 
-def stage_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_batch(spark: SparkSession, source: Source) -> DataFrame:
     """Each batch of the feed with one line per history key."""
-    return staging.stage_batch(TableFolder(spark, data_dir).feed)
+    return staging.stage_batch(open_tables(spark, source).feed)
 
 
-def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The primary keys that each batch of the feed would break."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return checks.key_violations(materialize(staging.stage_batch(tables.feed)), tables)
 
 
-def schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def schema_violations(spark: SparkSession, source: Source) -> DataFrame:
     """The feed's values that are too wide for a stored table."""
-    return checks.schema_violations(TableFolder(spark, data_dir).feed)
-
-
-def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a new warehouse, set it up again and then reset it.
-
-    Describes each column as created, with the values that the second set-up kept and the rows
-    that the reset left.
-    """
-    with TrialWarehouse(TableFolder(spark, data_dir)) as trial:
-        warehouse = set_up_warehouse(spark, trial.database, trial.location)
-
-        def count_values(table: Table):
-            counts = (f"count({column}) AS {column}" for column in table.columns)
-            return warehouse.read(table).selectExpr(*counts).first()
-
-        values_kept = run_concurrently(spark, count_values, STORED_TABLES)
-        warehouse = set_up_warehouse(spark, trial.database, trial.location, reset=True)
-
-        report = []
-        for table, kept, rows in zip(STORED_TABLES, values_kept, _row_counts(warehouse)):
-            key = warehouse.primary_key(table)
-            for column, data_type in warehouse.read(table).dtypes:
-                report.append((table.name, column, data_type, column in key, kept[column], rows))
-    return small_table(
-        spark,
-        report,
-        "table_name string, column_name string, data_type string, is_key boolean, "
-        "values_kept bigint, rows_after_reset bigint",
-    )
-
-
-class _LoadStopped(Exception):
-    pass
-
-
-def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop each week's load after the dimensions, then restart it twice.
-
-    Returns each table's rows before the load and after each of the three attempts.
-    """
-
-    def stop_after_dimensions(table: Table) -> None:
-        if table is RESTAURANTS:
-            raise _LoadStopped
-
-    tables = TableFolder(spark, data_dir)
-    attempts = [{"on_written": stop_after_dimensions}, {}, {}]
-    report = []
-    with TrialWarehouse(tables) as warehouse:
-        counts = [_row_counts(warehouse)]
-        for week in staging.batch_weeks(tables.feed):
-            counts = counts[-1:]
-            for options in attempts:
-                try:
-                    with suppress(_LoadStopped):
-                        ingest.load_week(warehouse, tables.feed, week, resume=True, **options)
-                except ingest.LoadRefused as refusal:
-                    log.warning("%s", refusal)
-                counts.append(_row_counts(warehouse))
-            report += [(week, table.name, *rows) for table, *rows in zip(STORED_TABLES, *counts)]
-    return small_table(
-        spark,
-        report,
-        "file_week int, table_name string, rows_before bigint, rows_at_stop bigint, "
-        "rows_after_restart bigint, rows_after_repeat bigint",
-    )
-
-
-def _row_counts(tables: Tables) -> list[int]:
-    return run_concurrently(tables.spark, lambda table: tables.read(table).count(), STORED_TABLES)
-
-
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checks.schema_violations(open_tables(spark, source).feed)
+
+
+def create_warehouse(spark: SparkSession, source: Source) -> DataFrame:
+    """Fill a new warehouse, set it up again and reset it; describes what each step left."""
+    return drills.set_up_drill(open_tables(spark, source))
+
+
+def resume_interrupted_load(spark: SparkSession, source: Source) -> DataFrame:
+    """Stop each week's load midway and restart it twice; returns the row counts in between."""
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return drills.restart_drill(trial, trial.feed)
+
+
+def ingest_with_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """Load the feed's sound lines into all five tables; returns the outcome of every line."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables) as warehouse:
-        return quarantine.ingest_with_quarantine(warehouse, tables.feed)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return quarantine.ingest_with_quarantine(trial, trial.feed)
 
 
-def _with_is_new(warehouse: TrialWarehouse, table: Table) -> DataFrame:
-    old = warehouse.original_rows(table).withColumn("is_new", F.lit(False))
-    return old.unionByName(warehouse.written_rows(table).withColumn("is_new", F.lit(True)))
+def _with_is_new(trial: TrialWarehouse, table: Table) -> DataFrame:
+    old = trial.original_rows(table).withColumn("is_new", F.lit(False))
+    return old.unionByName(trial.written_rows(table).withColumn("is_new", F.lit(True)))
 
 
-def load_master(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_master(spark: SparkSession, source: Source) -> DataFrame:
     """The history after the feed is appended; `is_new` marks the appended rows."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [HISTORY]) as warehouse:
-        loads.load_master(warehouse, tables.feed)
-        return _with_is_new(warehouse, HISTORY)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        loads.load_master(trial, trial.feed)
+        return _with_is_new(trial, HISTORY)
 
 
-def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customers after the feed's new ones are added; `is_new` marks those."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [CUSTOMERS]) as warehouse:
-        loads.load_customers(warehouse, tables.feed)
-        return _with_is_new(warehouse, CUSTOMERS)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        loads.load_customers(trial, trial.feed)
+        return _with_is_new(trial, CUSTOMERS)
 
 
-def load_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_restaurants(spark: SparkSession, source: Source) -> DataFrame:
     """The restaurants after the feed's new ones are added; `is_new` marks those."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [RESTAURANTS]) as warehouse:
-        loads.load_restaurants(warehouse, tables.feed)
-        return _with_is_new(warehouse, RESTAURANTS)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        loads.load_restaurants(trial, trial.feed)
+        return _with_is_new(trial, RESTAURANTS)
 
 
-def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that loading every week of the feed appends."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [ORDERS]) as warehouse:
-        loads.load_orders(warehouse, tables.feed)
-        return warehouse.written_rows(ORDERS)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        loads.load_orders(trial, trial.feed)
+        return trial.written_rows(ORDERS)
 
 
-def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries that loading every week of the feed appends."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [DELIVERIES]) as warehouse:
-        loads.load_deliveries(warehouse, tables.feed)
-        return warehouse.written_rows(DELIVERIES)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        loads.load_deliveries(trial, trial.feed)
+        return trial.written_rows(DELIVERIES)
 
 
-def rebuild_model_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def rebuild_model_from_history(spark: SparkSession, source: Source) -> DataFrame:
     """Rebuild the dimensions and facts from the history; returns their control totals."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, copy=[]) as warehouse:
-        return repair.rebuild_model_from_history(warehouse, tables.history)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return repair.rebuild_model_from_history(trial)
 
 
-def backfill_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_missing_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Add the facts that only the history has; returns the missing ids and their fate."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, FACTS) as warehouse:
-        return repair.backfill_missing_facts(warehouse, tables.history)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return repair.backfill_missing_facts(trial)
 
 
-def merge_delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_delivery_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries after the feed is merged into them, each with the `action` taken."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, [DELIVERIES]) as warehouse:
-        actions = repair.merge_delivery_corrections(warehouse, tables.feed)
-        rewritten = warehouse.written_rows(DELIVERIES).join(actions, "delivery_id", "left")
-        merged = union_all([rewritten, warehouse.original_rows(DELIVERIES)])
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        actions = repair.merge_delivery_corrections(trial, trial.feed)
+        rewritten = trial.written_rows(DELIVERIES).join(actions, "delivery_id", "left")
+        merged = union_all([rewritten, trial.original_rows(DELIVERIES)])
         return merged.fillna("unchanged", subset="action")
 
 
-def refresh_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_revenue_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The restaurant-by-week summary of the history, after each batch of the feed is applied."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     summary = RevenueSummary(spark, Scratch(spark).path)
     summary.build(tables.history)
     for week in staging.batch_weeks(tables.feed):
@@ -215,9 +140,10 @@ def refresh_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_sql_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the views and rules, and use them by name to summarise each view per week."""
-    with TrialWarehouse(TableFolder(spark, data_dir), (*DIMENSIONS, *FACTS)) as warehouse:
-        publish.publish_sql_layer(warehouse)
-        db = warehouse.database
+    with ScratchWarehouse(spark) as place:
+        db = place.database
+        TableFolder(spark, data_dir).register(db, (*DIMENSIONS, *FACTS))
+        publish.publish_sql_layer(spark, db)
         rule_figures = f""",
             sum({db}.delivery_revenue(order_cost, discount, delivery_status)) AS revenue,
             count_if({db}.status_description(delivery_status) = 'Late Delivery') AS late_rows,
@@ -234,13 +160,12 @@ def publish_sql_layer(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(union_all(summaries))
 
 
-def publish_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_report_pack(spark: SparkSession, source: Source) -> DataFrame:
     """Write all 27 business reports; returns the manifest."""
-    return publish.publish_report_pack(TableFolder(spark, data_dir), Scratch(spark).path)
+    return publish.publish_report_pack(open_tables(spark, source), Scratch(spark).path)
 
 
-def city_weekly_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Write the city-by-week KPI table; returns it as written."""
-    tables = TableFolder(spark, data_dir)
-    with TrialWarehouse(tables, copy=[]) as warehouse:
-        return publish.publish_city_monitor(warehouse, tables)
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return publish.publish_city_monitor(trial)

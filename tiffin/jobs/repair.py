@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import id_checksum, sum_or_zero
-from tiffin.jobs.staging import comparable_columns, latest_lines
-from tiffin.operators.joins import within_id_range
+from tiffin.functions.constraints import is_in_weeks
+from tiffin.jobs.staging import latest_lines, versions_differ
+from tiffin.operators.joins import lookup, within_id_range
 from tiffin.operators.rows import first_per_key, small_table, union_all
-from tiffin.schema import CUSTOMERS, DELIVERIES, FACTS, ORDERS, RESTAURANTS, Table
+from tiffin.schema import CUSTOMERS, DELIVERIES, DIMENSIONS, FACTS, ORDERS, RESTAURANTS, Table
 from tiffin.session import run_concurrently
 from tiffin.sources.scratch import Scratch, materialize
 from tiffin.sources.warehouse import Warehouse
@@ -33,14 +36,13 @@ _CHRONOLOGY = (
 )
 
 
-def rebuild_model_from_history(warehouse: Warehouse, history: DataFrame | None = None) -> DataFrame:
+def rebuild_model_from_history(warehouse: Warehouse) -> DataFrame:
     """Replace both dimensions and both fact tables by each id's earliest history row.
 
-    Uses the warehouse's own history unless another is given. Rows without a week give no facts.
-    Returns control totals of the written tables, and in `changed_ids` how many ids had several
-    versions to choose from.
+    Rows without a week give no facts. Returns control totals of the written tables, and in
+    `changed_ids` how many ids had several versions to choose from.
     """
-    history = warehouse.history if history is None else history
+    history = warehouse.history
 
     def rebuild(table: Table) -> tuple:
         with Scratch(warehouse.spark) as scratch:
@@ -69,11 +71,10 @@ def _earliest_versions(table: Table, history: DataFrame) -> DataFrame:
     """Each id's earliest row, and whether its rows have `changed` beyond case and accents."""
     rows = history.dropna(subset="week_number") if table.is_weekly else history
     rows = rows.selectExpr(*table.columns, f"{_CHRONOLOGY} AS sent")
-    if table.widths:
+    if table in DIMENSIONS:
+        # Exact copies go first, so that few rows are left for the slow comparison of spellings.
         rows = rows.groupBy(*table.columns).agg(F.min("sent").alias("sent"))
-    version = F.expr(f"struct({', '.join(comparable_columns(table))})")
-    changed = F.min(version) != F.max(version)
-    return first_per_key(rows, table.key, ["sent"], changed=changed).drop("sent")
+    return first_per_key(rows, table.key, ["sent"], changed=versions_differ(table)).drop("sent")
 
 
 def fact_versions(table: Table, rows: DataFrame) -> DataFrame:
@@ -83,17 +84,16 @@ def fact_versions(table: Table, rows: DataFrame) -> DataFrame:
     return first_per_key(versions, table.key, order, version_count=F.count("*"))
 
 
-def backfill_missing_facts(warehouse: Warehouse, history: DataFrame | None = None) -> DataFrame:
+def backfill_missing_facts(warehouse: Warehouse) -> DataFrame:
     """Append the orders and deliveries that reached only the history, under their own week.
 
     These are late rows, and weeks whose load stopped early. An id with several versions is held
-    back. Returns one row per missing id, with whether it was `appended`. Uses the warehouse's own
-    history unless another is given.
+    back. Returns one row per missing id, with whether it was `appended`.
     """
-    dated = (warehouse.history if history is None else history).dropna(subset="week_number")
+    dated = warehouse.history.where("week_number IS NOT NULL")
 
     def backfill(table: Table) -> DataFrame:
-        unstored = dated.join(warehouse.read(table), table.id_column, "left_anti")
+        unstored = lookup(dated, warehouse.read(table).select(*table.key), table.key, "left_anti")
         missing = materialize(fact_versions(table, unstored))
         warehouse.append(table, missing.where("version_count = 1"))
         return missing.selectExpr(
@@ -126,8 +126,19 @@ def merge_delivery_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFra
     touched = "explode(array(new.week_number, coalesce(old, new).week_number))"
     weeks = [week for (week,) in changes.selectExpr(touched).distinct().collect()]
     if weeks:
-        week = F.col("week_number")
-        in_weeks = week.isin([w for w in weeks if w is not None]) | (week.isNull() & (None in weeks))
-        kept = warehouse.deliveries.where(in_weeks).join(changes, "delivery_id", "left_anti")
+        kept = warehouse.deliveries.where(is_in_weeks(weeks)).join(changes, "delivery_id", "anti")
         warehouse.replace_weeks(DELIVERIES, kept.unionByName(changes.select("new.*")), weeks)
     return changes.selectExpr("delivery_id", "if(old IS NULL, 'inserted', 'updated') AS action")
+
+
+def compact_table(warehouse: Warehouse, table: Table, weeks: Collection[int | None] = ()) -> None:
+    """Rewrite some weeks of a table, or else all of it, into files of even size.
+
+    Every load adds small files to the weeks of its late rows and to the dimensions.
+    """
+    if not weeks:
+        warehouse.replace(table, warehouse.read(table))
+    elif table.is_weekly:
+        warehouse.replace_weeks(table, warehouse.read(table).where(is_in_weeks(weeks)), weeks)
+    else:
+        raise ValueError(f"{table.name} is not stored by week.")

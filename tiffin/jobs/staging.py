@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.constraints import is_of_own_week
 from tiffin.functions.text import NAME_COLLATION
+from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key
-from tiffin.schema import DIMENSIONS, HISTORY, SENT_ORDER, Table
+from tiffin.schema import DIMENSIONS, FACTS, HISTORY, SENT_ORDER, Table
 
 
 def batch_weeks(feed: DataFrame) -> list[int]:
@@ -42,25 +43,39 @@ def latest_lines(table: Table, feed: DataFrame) -> DataFrame:
     return first_per_key(lines, table.key, [week.isNull(), -week.cast("bigint"), "line_id"])
 
 
-def comparable_columns(table: Table) -> list[str]:
-    """SQL for the table's columns as versions are compared: text ignores case and accents."""
-    return [f"{c} COLLATE {NAME_COLLATION}" if c in table.widths else c for c in table.columns]
+def _version(table: Table) -> Column:
+    """The table's columns as versions of a row are compared: text ignores case and accents."""
+    columns = (f"{c} COLLATE {NAME_COLLATION}" if c in table.widths else c for c in table.columns)
+    return F.expr(f"struct({', '.join(columns)})")
 
 
-def offered_rows(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct rows that each staged batch offers a table, with `file_week` and `line_id`.
+def versions_differ(table: Table) -> Column:
+    """Aggregate: whether the rows hold more than one version of the table's columns."""
+    return F.min(_version(table)) != F.max(_version(table))
+
 
-    The history is offered every line. Dimensions are insert-only and are offered only ids that
-    they lack, each version in the spelling of its first line. Facts are offered only the batch's
-    own week, so late rows reach the history alone.
+def offering_lines(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staged lines that offer the table a row: its columns, `file_week` and `line_id`.
+
+    The history is offered every line. Facts are offered only the batch's own week, so late rows
+    reach the history alone. Dimensions are insert-only and are offered only ids that they lack.
     """
-    if table is HISTORY:
-        return staged.selectExpr("file_week", *table.columns, "line_id")
-    lines = staged if table in DIMENSIONS else staged.where(is_of_own_week())
-    exact = lines.groupBy("file_week", *table.columns).agg(F.min("line_id").alias("line_id"))
-    if table not in DIMENSIONS:
-        return exact
-
-    version = f"struct(file_week, {', '.join(comparable_columns(table))}) AS version"
-    unstored = exact.join(stored.select(table.id_column), table.id_column, "left_anti")
-    return first_per_key(unstored.selectExpr("*", version), ["version"], ["line_id"]).drop("version")
+    if table in FACTS:
+        staged = staged.where(is_of_own_week())
+    lines = staged.selectExpr("file_week", *table.columns, "line_id")
+    if table in DIMENSIONS:
+        return lookup(_first_copies(table, lines), stored.select(*table.key), table.key, "left_anti")
+    return lines
+
+
+def offered_rows(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """One of the `offering_lines` per batch and version of a row: the first that has it."""
+    lines = offering_lines(table, staged, stored)
+    if table in DIMENSIONS:
+        versions = lines.withColumn("version", _version(table))
+        return first_per_key(versions, ["file_week", "version"], ["line_id"]).drop("version")
+    return _first_copies(table, lines) if table in FACTS else lines
+
+
+def _first_copies(table: Table, lines: DataFrame) -> DataFrame:
+    return lines.groupBy("file_week", *table.columns).agg(F.min("line_id").alias("line_id"))

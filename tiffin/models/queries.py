@@ -1,45 +1,45 @@
-"""Every model with its default settings, fitted on a folder of tables."""
+"""Every model by name, fitted on a folder of tables or on a warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.models import forecast, offers, ratings, risk, segments
-from tiffin.sources.tables import TableFolder
+from tiffin.sources.tables import Source, open_tables
 
 
-def adjusted_employee_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def adjusted_employee_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Employee ratings with the effect of their restaurants taken out."""
-    return ratings.adjusted_employee_rating(TableFolder(spark, data_dir).deliveries)
+    return ratings.adjusted_employee_rating(open_tables(spark, source).deliveries)
 
 
-def rating_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """How discount, price, basket size and outcome move the star rating."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return ratings.rating_drivers(tables.orders, tables.deliveries)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Four segments of customers who order alike."""
-    return segments.customer_segments(TableFolder(spark, data_dir).orders)
+    return segments.customer_segments(open_tables(spark, source).orders)
 
 
-def city_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's orders for the next two weeks, with a backtest on the last two."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return forecast.city_demand_forecast(tables.orders, tables.restaurants)
 
 
-def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_risk_model(spark: SparkSession, source: Source) -> DataFrame:
     """The cancellation risk of the latest two weeks' deliveries."""
-    return risk.cancellation_risk_model(TableFolder(spark, data_dir).history)
+    return risk.cancellation_risk_model(open_tables(spark, source).history)
 
 
-def customer_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_churn_model(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's risk of not ordering for three weeks."""
-    return risk.customer_churn_model(TableFolder(spark, data_dir).history)
+    return risk.customer_churn_model(open_tables(spark, source).history)
 
 
-def targeted_discount_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeted_discount_offers(spark: SparkSession, source: Source) -> DataFrame:
     """Each customer's response to discounts, and the offer that suits it."""
-    return offers.targeted_discount_offers(TableFolder(spark, data_dir).history)
+    return offers.targeted_discount_offers(open_tables(spark, source).history)

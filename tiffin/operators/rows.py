@@ -24,6 +24,13 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def count_rows(parts: Sequence[DataFrame]) -> list[int]:
+    """The number of rows of each part, from a single query."""
+    tagged = union_all(part.selectExpr(f"{number} AS part") for number, part in enumerate(parts))
+    counts = dict(tagged.groupBy("part").count().collect())
+    return [counts.get(number, 0) for number in range(len(parts))]
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:

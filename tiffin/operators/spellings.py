@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import folded
-from tiffin.operators.joins import lookup
 
 
 def total_by_name(
@@ -34,11 +33,15 @@ def total_by_name(
 
 
 def standardise_spelling(rows: DataFrame, *names: str) -> DataFrame:
-    """Replace every value in the name columns by its smallest spelling in that column."""
+    """Replace every value in the name columns by its smallest spelling in that column.
+
+    Only the spellings that change are joined back, and they are few even among many names.
+    """
     result = rows
     for name in names:
         standard = F.min(name).over(Window.partitionBy(folded(name)))
         spellings = rows.select(name).distinct().withColumn("_standard", standard)
-        result = lookup(result, spellings, [name])
-        result = result.withColumn(name, F.col("_standard")).drop("_standard")
+        result = result.join(spellings.where(f"{name} != _standard"), name, "left")
+        result = result.withColumn(name, F.coalesce("_standard", name))
+        result = result.select(*rows.columns)
     return result

@@ -1,4 +1,4 @@
-"""Every view, report and analysis with its default settings, run on a folder of tables."""
+"""Every view, report and analysis by name, run on a folder of tables or on a warehouse."""
 
 from __future__ import annotations
 
@@ -19,319 +19,319 @@ from tiffin.plans import (
     workforce,
 )
 from tiffin.schema import HISTORY
-from tiffin.sources.tables import TableFolder
+from tiffin.sources.tables import Source, open_tables
 
 
-def customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Orders with their customer."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return views.customer_orders(tables.orders, tables.customers)
 
 
-def order_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_restaurants(spark: SparkSession, source: Source) -> DataFrame:
     """Orders with their restaurant."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return views.order_restaurants(tables.orders, tables.restaurants)
 
 
-def delivery_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries with their order."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return views.delivery_orders(tables.deliveries, tables.orders)
 
 
-def delivery_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_restaurants(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries with their restaurant."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return views.delivery_restaurants(tables.deliveries, tables.restaurants)
 
 
-def city_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders of the default city."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return views.city_orders(tables.orders, tables.restaurants)
 
 
-def with_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """The revenue of every history row."""
     columns = [*HISTORY.key, "order_cost", "discount", "delivery_status"]
-    return views.with_revenue(TableFolder(spark, data_dir).history.select(*columns))
+    return views.with_revenue(open_tables(spark, source).history.select(*columns))
 
 
-def with_status_desc(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_status_desc(spark: SparkSession, source: Source) -> DataFrame:
     """Every delivery with its status label."""
-    return views.with_status_desc(TableFolder(spark, data_dir).deliveries)
+    return views.with_status_desc(open_tables(spark, source).deliveries)
 
 
-def with_cost_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_cost_bucket(spark: SparkSession, source: Source) -> DataFrame:
     """Every order with its price category."""
-    return views.with_cost_bucket(TableFolder(spark, data_dir).orders)
+    return views.with_cost_bucket(open_tables(spark, source).orders)
 
 
-def weekly_order_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_order_volume(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per week."""
-    return operations.weekly_order_volume(customer_orders(spark, data_dir))
+    return operations.weekly_order_volume(customer_orders(spark, source))
 
 
-def weekly_avg_delivery_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_avg_delivery_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Mean star rating per week."""
-    return operations.weekly_avg_delivery_rating(delivery_orders(spark, data_dir))
+    return operations.weekly_avg_delivery_rating(delivery_orders(spark, source))
 
 
-def weekly_avg_order_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_avg_order_cost(spark: SparkSession, source: Source) -> DataFrame:
     """Mean order cost per week."""
-    return operations.weekly_avg_order_cost(customer_orders(spark, data_dir))
+    return operations.weekly_avg_order_cost(customer_orders(spark, source))
 
 
-def weekly_avg_order_quantity(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_avg_order_quantity(spark: SparkSession, source: Source) -> DataFrame:
     """Mean items per order per week."""
-    return operations.weekly_avg_order_quantity(customer_orders(spark, data_dir))
+    return operations.weekly_avg_order_quantity(customer_orders(spark, source))
 
 
-def weekly_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_performance_report(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly KPI sheet."""
     return operations.weekly_performance_report(
-        customer_orders(spark, data_dir), delivery_orders(spark, data_dir)
+        customer_orders(spark, source), delivery_orders(spark, source)
     )
 
 
-def weekly_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_status_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Delivery outcomes per week and price category."""
-    return operations.weekly_status_mix(delivery_orders(spark, data_dir))
+    return operations.weekly_status_mix(delivery_orders(spark, source))
 
 
-def weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per week."""
-    return revenue.weekly_revenue(delivery_orders(spark, data_dir))
+    return revenue.weekly_revenue(delivery_orders(spark, source))
 
 
-def weekly_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_revenue_share(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's percentage of all revenue."""
-    return revenue.weekly_revenue_share(delivery_orders(spark, data_dir))
+    return revenue.weekly_revenue_share(delivery_orders(spark, source))
 
 
-def week_over_week_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_over_week_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue growth from week to week."""
-    return revenue.week_over_week_revenue(delivery_orders(spark, data_dir))
+    return revenue.week_over_week_revenue(delivery_orders(spark, source))
 
 
-def revenue_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_change_bridge(spark: SparkSession, source: Source) -> DataFrame:
     """Each week's revenue change, split into its causes."""
-    return revenue.revenue_change_bridge(delivery_orders(spark, data_dir))
+    return revenue.revenue_change_bridge(delivery_orders(spark, source))
 
 
-def revenue_decline_contributors(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_decline_contributors(spark: SparkSession, source: Source) -> DataFrame:
     """Who accounts for the revenue change since the first week."""
-    return revenue.revenue_decline_contributors(TableFolder(spark, data_dir).history)
+    return revenue.revenue_decline_contributors(open_tables(spark, source).history)
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
     """The cumulative revenue curve over restaurants."""
-    return revenue.revenue_concentration(TableFolder(spark, data_dir).history)
+    return revenue.revenue_concentration(open_tables(spark, source).history)
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """All revenue to date."""
-    return executive.total_revenue(delivery_orders(spark, data_dir))
+    return executive.total_revenue(delivery_orders(spark, source))
 
 
-def total_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def total_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The number of customers who have ordered."""
-    return executive.total_active_customers(order_restaurants(spark, data_dir))
+    return executive.total_active_customers(order_restaurants(spark, source))
 
 
-def overall_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def overall_cancellation_rate(spark: SparkSession, source: Source) -> DataFrame:
     """The percentage of deliveries cancelled."""
-    return executive.overall_cancellation_rate(delivery_orders(spark, data_dir))
+    return executive.overall_cancellation_rate(delivery_orders(spark, source))
 
 
-def avg_delivery_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def avg_delivery_rating(spark: SparkSession, source: Source) -> DataFrame:
     """The mean star rating of all deliveries."""
-    return executive.avg_delivery_rating(delivery_orders(spark, data_dir))
+    return executive.avg_delivery_rating(delivery_orders(spark, source))
 
 
-def highest_revenue_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def highest_revenue_week(spark: SparkSession, source: Source) -> DataFrame:
     """The week with the most revenue."""
-    return executive.highest_revenue_week(delivery_orders(spark, data_dir))
+    return executive.highest_revenue_week(delivery_orders(spark, source))
 
 
-def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The board's figures in one row."""
     return executive.executive_summary(
-        delivery_orders(spark, data_dir), order_restaurants(spark, data_dir)
+        delivery_orders(spark, source), order_restaurants(spark, source)
     )
 
 
-def customer_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_cancellation_rate(spark: SparkSession, source: Source) -> DataFrame:
     """Cancellations per customer."""
-    return customers.customer_cancellation_rate(delivery_orders(spark, data_dir))
+    return customers.customer_cancellation_rate(delivery_orders(spark, source))
 
 
-def customer_avg_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_avg_rating(spark: SparkSession, source: Source) -> DataFrame:
     """The mean rating that each customer gives."""
-    return customers.customer_avg_rating(delivery_orders(spark, data_dir))
+    return customers.customer_avg_rating(delivery_orders(spark, source))
 
 
-def dissatisfied_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dissatisfied_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with a low mean rating."""
-    return customers.dissatisfied_customers(delivery_orders(spark, data_dir))
+    return customers.dissatisfied_customers(delivery_orders(spark, source))
 
 
-def customer_experience_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_experience_shares(spark: SparkSession, source: Source) -> DataFrame:
     """The shares of cancelling, satisfied and dissatisfied customers."""
-    return customers.customer_experience_shares(delivery_orders(spark, data_dir))
+    return customers.customer_experience_shares(delivery_orders(spark, source))
 
 
-def discount_vs_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_vs_rating(spark: SparkSession, source: Source) -> DataFrame:
     """The rating mix of highly discounted deliveries."""
-    return customers.discount_vs_rating(delivery_orders(spark, data_dir))
+    return customers.discount_vs_rating(delivery_orders(spark, source))
 
 
-def discount_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Outcomes per discount and price bucket."""
-    tables = TableFolder(spark, data_dir)
-    return customers.discount_effectiveness(delivery_orders(spark, data_dir), tables.orders)
+    tables = open_tables(spark, source)
+    return customers.discount_effectiveness(delivery_orders(spark, source), tables.orders)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Repeat customers by starting week."""
-    return retention.cohort_retention(TableFolder(spark, data_dir).orders)
+    return retention.cohort_retention(open_tables(spark, source).orders)
 
 
-def weekly_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_customer_flows(spark: SparkSession, source: Source) -> DataFrame:
     """New, retained, returning and lapsed customers per week."""
-    return retention.weekly_customer_flows(TableFolder(spark, data_dir).orders)
+    return retention.weekly_customer_flows(open_tables(spark, source).orders)
 
 
-def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Recency, frequency and revenue scores per customer."""
-    return retention.customer_rfm_scores(TableFolder(spark, data_dir).history)
+    return retention.customer_rfm_scores(open_tables(spark, source).history)
 
 
-def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customer_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts grouped by shared e-mail addresses."""
-    return networks.linked_customer_accounts(TableFolder(spark, data_dir).history)
+    return networks.linked_customer_accounts(open_tables(spark, source).history)
 
 
-def weekly_employee_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_employee_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """Deliveries per employee and week."""
-    return workforce.weekly_employee_deliveries(delivery_orders(spark, data_dir))
+    return workforce.weekly_employee_deliveries(delivery_orders(spark, source))
 
 
-def weekly_employee_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_employee_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Mean star rating per employee and week."""
-    return workforce.weekly_employee_rating(delivery_orders(spark, data_dir))
+    return workforce.weekly_employee_rating(delivery_orders(spark, source))
 
 
-def overworked_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+def overworked_employees(spark: SparkSession, source: Source) -> DataFrame:
     """The number of employee-weeks over the load limit."""
-    return workforce.overworked_employees(delivery_orders(spark, data_dir))
+    return workforce.overworked_employees(delivery_orders(spark, source))
 
 
-def employees_by_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+def employees_by_locality(spark: SparkSession, source: Source) -> DataFrame:
     """Staffed deliveries per locality."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return workforce.employees_by_locality(tables.deliveries, tables.restaurants)
 
 
-def employee_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def employee_workload_balance(spark: SparkSession, source: Source) -> DataFrame:
     """The spread of work per city and week."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return workforce.employee_workload_balance(tables.deliveries, tables.restaurants)
 
 
-def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Staffing zones of neighbouring restaurants."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return networks.delivery_zones(tables.restaurants, tables.deliveries)
 
 
-def restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurant_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per restaurant and name."""
-    return restaurants.restaurant_revenue(TableFolder(spark, data_dir).history)
+    return restaurants.restaurant_revenue(open_tables(spark, source).history)
 
 
-def cancellation_by_restaurant_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_by_restaurant_rating(spark: SparkSession, source: Source) -> DataFrame:
     """Cancellations per restaurant rating tier."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return restaurants.cancellation_by_restaurant_rating(tables.deliveries, tables.restaurants)
 
 
-def top_restaurants_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_restaurants_per_city(spark: SparkSession, source: Source) -> DataFrame:
     """Each city's three highest-earning restaurants."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return restaurants.top_restaurants_per_city(tables.history, tables.restaurants)
 
 
-def cuisine_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def cuisine_weekly_demand(spark: SparkSession, source: Source) -> DataFrame:
     """Demand per cuisine and week."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return restaurants.cuisine_weekly_demand(tables.orders, tables.restaurants)
 
 
-def restaurant_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurant_version_history(spark: SparkSession, source: Source) -> DataFrame:
     """Every version of every restaurant."""
-    return restaurants.restaurant_version_history(TableFolder(spark, data_dir).history)
+    return restaurants.restaurant_version_history(open_tables(spark, source).history)
 
 
-def customers_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per restaurant country."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return places.customers_by_country(tables.orders, tables.restaurants)
 
 
-def restaurants_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def restaurants_by_city(spark: SparkSession, source: Source) -> DataFrame:
     """Restaurants per city."""
-    return places.restaurants_by_city(TableFolder(spark, data_dir).restaurants)
+    return places.restaurants_by_city(open_tables(spark, source).restaurants)
 
 
-def country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per country."""
-    return places.country_revenue(TableFolder(spark, data_dir).history)
+    return places.country_revenue(open_tables(spark, source).history)
 
 
-def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_revenue(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue per city."""
-    return places.city_revenue(TableFolder(spark, data_dir).history)
+    return places.city_revenue(open_tables(spark, source).history)
 
 
-def high_cancellation_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_cancellation_cities(spark: SparkSession, source: Source) -> DataFrame:
     """Cities that cancel a tenth of their deliveries or more."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return places.high_cancellation_cities(tables.deliveries, tables.restaurants)
 
 
-def geography_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue and head counts at every geographic level."""
-    return places.geography_rollup(TableFolder(spark, data_dir).history)
+    return places.geography_rollup(open_tables(spark, source).history)
 
 
-def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct customers per restaurant and week."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return estimates.approx_active_customers(tables.orders, tables.restaurants)
 
 
-def approx_order_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_cost_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated order cost quantiles per city and week."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return estimates.approx_order_cost_quantiles(tables.orders, tables.restaurants)
 
 
-def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Gaps and unknown values per batch and column."""
-    return quality.feed_quality_profile(TableFolder(spark, data_dir).feed)
+    return quality.feed_quality_profile(open_tables(spark, source).feed)
 
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and deliveries that lack a partner."""
-    tables = TableFolder(spark, data_dir)
+    tables = open_tables(spark, source)
     return quality.orphan_references(
         tables.orders, tables.deliveries, tables.customers, tables.restaurants
     )
 
 
-def reconcile_history_with_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_history_with_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly differences between the history and the fact tables."""
-    tables = TableFolder(spark, data_dir)
-    return quality.reconcile_history_with_facts(tables.history, delivery_orders(spark, data_dir))
+    tables = open_tables(spark, source)
+    return quality.reconcile_history_with_facts(tables.history, delivery_orders(spark, source))

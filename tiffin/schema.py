@@ -40,7 +40,10 @@ ORIGIN_TYPES = {
     "line_text": "string",
 }
 
-COLUMN_TYPES = RECORD_TYPES | ORIGIN_TYPES
+# Columns that say what is wrong with a line.
+FAULT_TYPES = {"reason": "string", "column_name": "string"}
+
+COLUMN_TYPES = RECORD_TYPES | ORIGIN_TYPES | FAULT_TYPES
 
 # The order in which feed lines were sent.
 SENT_ORDER = ("file_week", "line_id")

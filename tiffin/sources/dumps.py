@@ -8,7 +8,7 @@ lines are skipped, and lines may end in a carriage return.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,19 +18,48 @@ from tiffin.schema import RECORD_TYPES
 from tiffin.sources.files import FileSystem, escape_glob, parent
 from tiffin.sources.scratch import Scratch
 
+RECORD_COLUMNS = ("file_name", "line_id", "file_week", *RECORD_TYPES)
+MALFORMED_COLUMNS = ("file_name", "line_no", "reason", "column_name", "line_text")
+
 # Finds the week in a path such as `orders_week-18_000.csv` or `week=18/orders.csv`.
 _WEEK_IN_NAME = r"(?i)week[-_=]?(-?[0-9]+)"
 
-_IS_EMPTY = r"line_text IN ('', '\r') AS is_empty"
 
+@dataclass(frozen=True)
+class Dump:
+    """The parsed and numbered lines of some dump files."""
+
+    parsed: DataFrame
+
+    @property
+    def lines(self) -> DataFrame:
+        """Every line with its `kind`: `record`, `malformed`, or `skipped` if a header or empty."""
+        kind = """CASE
+            WHEN line_no = 1 OR is_empty THEN 'skipped'
+            WHEN reason IS NULL THEN 'record'
+            ELSE 'malformed'
+        END"""
+        return self.parsed.withColumn("kind", F.expr(kind))
+
+    @property
+    def records(self) -> DataFrame:
+        """The well-formed lines, typed. Repeats, null ids and overlong texts are among them."""
+        return self.lines.where("kind = 'record'").selectExpr(*RECORD_COLUMNS)
+
+    @property
+    def malformed(self) -> DataFrame:
+        """The other data lines as raw text, with their place and `reason`.
 
-class Dump(NamedTuple):
-    """The data lines of some dump files."""
+        That is the first of `quoting`, `field_count` and `bad_number`; for the last,
+        `column_name` is the leftmost number that does not fit its type.
+        """
+        return self.lines.where("kind = 'malformed'").selectExpr(*MALFORMED_COLUMNS)
 
-    # Well-formed lines: `file_name`, `line_id`, `file_week` and the 22 typed columns.
-    records: DataFrame
-    # All others: `file_name`, `line_no`, `reason`, `column_name` and the raw `line_text`.
-    malformed: DataFrame
+    def dated_records(self) -> DataFrame:
+        """The records, after making sure that the week of every file is known."""
+        if undated := self.records.where("file_week IS NULL").select("file_name").first():
+            raise ValueError(f"The name of {undated.file_name} does not give its week.")
+        return self.records
 
 
 def read_weekly_csv(
@@ -40,29 +69,43 @@ def read_weekly_csv(
 
     `file_name` is the path below that folder, and `line_id` numbers all lines by file name and
     position. `file_week` is `week`, or else the first number after "week" in the file name.
-
-    Large files are read in many splits, and a line's number depends on the splits before it. So
-    the lines are parsed and written to scratch space once, and numbered from there.
     """
-    scratch = scratch or Scratch(spark)
     files = FileSystem(spark, path)
     path = files.qualify(path)
     folder = parent(path) if files.is_file(path) else path
+    text = spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True)
+    return parse_file_text(_with_origin(text), folder, scratch or Scratch(spark), week)
+
 
-    text = spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True).selectExpr(
+def stream_file_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of dump files as they arrive below a folder, for `parse_file_text`."""
+    return _with_origin(spark.readStream.text(folder, lineSep="\n", recursiveFileLookup=True))
+
+
+def _with_origin(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
         "_metadata.file_path AS file_url",
         "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
         "value AS line_text",
     )
-    raw_if_malformed = F.when(F.col("reason").isNotNull(), F.col("line_text"))
-    parsed = scratch.materialize(parse_lines(text).withColumn("line_text", raw_if_malformed))
 
+
+def parse_file_text(text: DataFrame, folder: str, scratch: Scratch, week: int | None = None) -> Dump:
+    """Parse and number lines that are still in the order in which they were read.
+
+    Large files are read in many splits, and a line's number depends on the splits before it. So
+    the lines are parsed and written to scratch space once, and numbered from there.
+    """
+    lines = _parse_lines(text.withColumn("position", F.monotonically_increasing_id()))
+    parsed = scratch.materialize(lines)
     splits = scratch.materialize(_describe_splits(parsed, folder, week))
-    numbered = parsed.join(splits, ["file_url", "split"]).withColumns(
-        {name: F.col("position") + F.col(f"{name}_shift") for name in ("line_no", "line_id")}
-    )
-    return _split_dump(numbered)
+    numbers = {name: F.expr(f"position + {name}_shift") for name in ("line_no", "line_id")}
+    return Dump(parsed.join(splits, ["file_url", "split"]).withColumns(numbers))
+
+
+def parse_dump(dump_lines: DataFrame) -> Dump:
+    """Parse a table of raw lines that already carry their file, week and number."""
+    return Dump(_parse_lines(dump_lines))
 
 
 def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFrame:
@@ -70,8 +113,9 @@ def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFra
     splits = lines.groupBy("file_url", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    file_path = F.url_decode(F.replace("file_url", F.lit("+"), F.lit("%2B")))
-    file_name = F.substring_index(file_path, f"{_without_scheme(folder)}/", -1)
+    folder_path = FileSystem(lines.sparkSession, folder).qualify(folder).partition(":")[2]
+    file_path = F.expr("url_decode(replace(file_url, '+', '%2B'))")
+    file_name = F.substring_index(file_path, f"{folder_path}/", -1)
     named_week = F.regexp_extract(file_name, _WEEK_IN_NAME, 1).try_cast("int")
 
     def shift(so_far: Window) -> Column:
@@ -87,70 +131,41 @@ def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFra
     )
 
 
-def _without_scheme(path: str) -> str:
-    return path.partition(":")[2]
-
+def _parse_lines(lines: DataFrame) -> DataFrame:
+    """Add the 22 typed columns of `line_text`, `is_empty`, `reason` and `column_name`.
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 22 typed columns of `line_text`, `is_empty`, and `reason` and `column_name`.
-
-    `reason` is null for a well-formed line, else the first of `quoting`, `field_count` and
-    `bad_number`; for the last, `column_name` is the leftmost number that does not fit its type.
-    Works on streams too.
+    Only malformed lines keep their raw text.
     """
-    names = list(RECORD_TYPES)
-    field = {name: f"get(_fields, {position})" for position, name in enumerate(names)}
-    unfit = " ".join(
-        f"WHEN _record.{name} IS NULL AND NOT {csv_fields.is_null_field(field[name])} THEN '{name}'"
-        for name, data_type in RECORD_TYPES.items()
-        if data_type != "string"
+    columns = list(enumerate(RECORD_TYPES.items()))
+    record = ", ".join(
+        f"{csv_fields.typed_value(f'get(texts, {position})', data_type)} AS {name}"
+        for position, (name, data_type) in columns
     )
-    values = ", ".join(
-        f"{csv_fields.typed_value(f'_{name}', data_type)} AS {name}"
-        for name, data_type in RECORD_TYPES.items()
-    )
-
-    # A generator's output cannot be inlined, so later filters do not repeat the costly parts.
-    split = lines.selectExpr("*", f"{csv_fields.without_carriage_return('line_text')} AS _line")
-    split = split.selectExpr("*", f"explode(array({csv_fields.split_fields('_line')})) AS _fields")
-    texts = split.selectExpr(
-        "*",
-        f"""CASE
-            WHEN {csv_fields.has_broken_quoting("_fields", "_line")} THEN 'quoting'
-            WHEN size(_fields) != {len(names)} THEN 'field_count'
-        END AS _shape_fault""",
-        *(f"{csv_fields.field_text(field[name])} AS _{name}" for name in names),
-    )
-    typed = texts.selectExpr("*", f"explode(array(struct({values}))) AS _record")
-    checked = typed.selectExpr("*", f"if(_shape_fault IS NULL, CASE {unfit} END, NULL) AS _unfit")
-    return checked.selectExpr(
-        *lines.columns,
-        _IS_EMPTY,
-        "if(_unfit IS NULL, _shape_fault, 'bad_number') AS reason",
-        "_unfit AS column_name",
-        "_record.*",
+    first_unfit = " ".join(
+        f"WHEN {name} IS NULL AND get(_texts, {position}) IS NOT NULL THEN '{name}'"
+        for position, (name, data_type) in columns
+        if data_type != "string"
     )
-
-
-def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & ~F.col("is_empty")
-
-
-def _split_dump(parsed: DataFrame) -> Dump:
-    data = parsed.where(_is_data_line())
-    sound = F.col("reason").isNull()
-    return Dump(
-        data.where(sound).selectExpr("file_name", "line_id", "file_week", *RECORD_TYPES),
-        data.where(~sound).select("file_name", "line_no", "reason", "column_name", "line_text"),
+    shape_fault = f"""CASE
+        WHEN {csv_fields.has_broken_quoting("_fields", "_line")} THEN 'quoting'
+        WHEN size(_fields) != {len(columns)} THEN 'field_count'
+    END"""
+
+    # Generators keep later filters from repeating the costly steps. The lambda keeps the casts out
+    # of the stage's generated method, which would otherwise be too long for the JIT compiler.
+    return (
+        lines.selectExpr("*", f"{csv_fields.without_carriage_return('line_text')} AS _line")
+        .selectExpr("*", f"explode(array({csv_fields.split_fields('_line')})) AS _fields")
+        .selectExpr(
+            "*", f"{shape_fault} AS _shape", f"{csv_fields.field_texts('_fields')} AS _texts"
+        )
+        .selectExpr("*", f"inline(transform(array(_texts), texts -> struct({record})))")
+        .selectExpr(
+            *(column for column in lines.columns if column != "line_text"),
+            *RECORD_TYPES,
+            "_line = '' AS is_empty",
+            f"if(_shape IS NULL, CASE {first_unfit} END, NULL) AS column_name",
+            "if(column_name IS NULL, _shape, 'bad_number') AS reason",
+            "if(reason IS NULL, NULL, line_text) AS line_text",
+        )
     )
-
-
-def parse_dump(dump_lines: DataFrame) -> Dump:
-    """Parse a table, or a stream, of raw lines that already carry their file and number."""
-    return _split_dump(parse_lines(dump_lines))
-
-
-def skipped_lines(dump_lines: DataFrame) -> DataFrame:
-    """The `file_name` and `line_no` of the headers and empty lines, which `parse_dump` omits."""
-    lines = dump_lines.selectExpr("file_name", "line_no", _IS_EMPTY)
-    return lines.where(~_is_data_line()).drop("is_empty")

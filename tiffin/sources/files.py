@@ -11,7 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds a location."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualify(self, path: str) -> str:
@@ -35,10 +35,11 @@ class FileSystem:
 
     def make_own_folder(self, path: str) -> OwnFolder:
         """Create a new folder and return the only handle through which it can be removed."""
-        if self._fs.exists(self._path(path)):
+        hadoop_path = self._path(path)
+        if self._fs.exists(hadoop_path):
             raise FileExistsError(path)
-        self.make_folder(path)
-        return OwnFolder(self._fs, self._path(path))
+        self._fs.mkdirs(hadoop_path)
+        return OwnFolder(self._fs, hadoop_path)
 
 
 class OwnFolder:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tiffin.sources.files import FileSystem, base_name, escape_glob, parent
 
 
 class Tables(ABC):
-    """Anything that holds the five stored tables."""
+    """Anything that holds the model's tables: a folder of Parquet files, or a warehouse."""
 
     spark: SparkSession
 
@@ -40,6 +41,19 @@ class Tables(ABC):
     def deliveries(self) -> DataFrame:
         return self.read(schema.DELIVERIES)
 
+    @property
+    def feed(self) -> DataFrame:
+        """The batches that wait to be loaded."""
+        return self.read(schema.FEED)
+
+
+# Where a query finds its tables: the path of a `TableFolder`, or tables that are already open.
+Source = str | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    return source if isinstance(source, Tables) else TableFolder(spark, source)
+
 
 class TableFolder(Tables):
     """A read-only folder with one `<table name>.parquet` file or directory per table."""
@@ -49,15 +63,21 @@ class TableFolder(Tables):
         self.path = path
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._table_path(table))
+        return self.spark.read.schema(table.schema).parquet(escape_glob(self._table_path(table)))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream."""
         return stream_table(self.spark, table, self._table_path(table))
 
-    @property
-    def feed(self) -> DataFrame:
-        return self.read(schema.FEED)
+    def register(self, database: str, tables: Iterable[Table]) -> None:
+        """Make the files known to SQL as external tables. Dropping those leaves the files alone."""
+        files = FileSystem(self.spark, self.path)
+        for table in tables:
+            self.spark.sql(
+                f"CREATE EXTERNAL TABLE {database}.{table.name} ({table.schema}) "
+                "USING parquet LOCATION :path",
+                {"path": files.qualify(self._table_path(table))},
+            )
 
     @property
     def dump_lines(self) -> DataFrame:

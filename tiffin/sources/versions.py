@@ -7,7 +7,7 @@ a new numbered folder that counts only once a marker file is in it:
     <root>/version=000002-full-77b01e5a/            a write that stopped; ignored
 
 So a job can stop at any point, and readers see either the old result or the new one. One writer
-at a time is assumed. Versions of earlier runs are left for the storage's retention rules.
+at a time is assumed. Versions of earlier runs are never deleted; `obsolete` lists those that can go.
 """
 
 from __future__ import annotations
@@ -66,6 +66,11 @@ class VersionedFolder:
     def latest(self) -> Version | None:
         return max(self.versions(), default=None)
 
+    def obsolete(self) -> list[str]:
+        """The folders of versions that were replaced, or that were never committed."""
+        current = {version.path for version in self.versions()}
+        return [path for path in self.files.find(self.root, "version=*") if path not in current]
+
     @contextmanager
     def new_version(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Yield a new folder to write into, and commit it if the block ends without an error."""
@@ -95,14 +100,22 @@ class VersionedFolder:
         self, name: str, schema: str, shards: Iterable[int | None] | None = None
     ) -> DataFrame:
         """All or some shards of a data set of which every version replaces some shards."""
-        newest = {base_name(path): path for path in self.find(f"{name}/{_SHARD}=*")}
+        newest = self.find_newest(f"{name}/{_SHARD}=*")
         wanted = newest if shards is None else [partition_folder(_SHARD, s) for s in shards]
         return self._read([newest[folder] for folder in wanted if folder in newest], schema)
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a pattern inside the current versions, oldest version first."""
-        versions = self.versions()
-        return [path for version in versions for path in self.files.find(version.path, pattern)]
+        numbers = {base_name(version.path): version.number for version in self.versions()}
+        matches = (
+            (numbers.get(path.removeprefix(f"{self.root}/").partition("/")[0]), path)
+            for path in self.files.find(self.root, f"version=*/{pattern}")
+        )
+        return [path for _, path in sorted(match for match in matches if match[0] is not None)]
+
+    def find_newest(self, pattern: str) -> dict[str, str]:
+        """For each folder name that matches a pattern, its path in the newest version with it."""
+        return {base_name(path): path for path in self.find(pattern)}
 
     def _read(self, paths: list[str], schema: str | None) -> DataFrame:
         if not paths and not schema:

@@ -8,17 +8,25 @@ are the record: opening the warehouse brings the catalog in line with them, also
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import secrets
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.schema import STORED_TABLES, Table
-from tiffin.sources.files import FileSystem, base_name, write_and_read
+from tiffin.session import run_concurrently
+from tiffin.sources.files import FileSystem, base_name, escape_glob, parent, write_and_read
 from tiffin.sources.tables import Tables
 from tiffin.sources.versions import PATCH, VersionedFolder, partition_folder
 
 _WEEK = "week_number"
-_KEY_PROPERTY = "primary_key"
+
+# Table properties: the key's columns, and the version folder that the catalog entry is for.
+_KEY_PROPERTY, _VERSION_PROPERTY = "primary_key", "version_path"
+
+# Appends with the same value here share a work folder, and Hadoop commits whatever lies in it,
+# including files that a killed application has left. So each append takes a value of its own.
+_WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
 
 
 def create_warehouse(
@@ -29,7 +37,7 @@ def create_warehouse(
     Stored rows are kept, unless `reset` drops the tables and recreates them empty.
     """
     warehouse = Warehouse(spark, database, location)
-    warehouse.set_up(reset)
+    warehouse.set_up(STORED_TABLES, reset)
     return warehouse
 
 
@@ -41,10 +49,11 @@ class Warehouse(Tables):
             raise ValueError(f"Not a plain database name: {database!r}")
         self.spark = spark
         self.database = database
-        self.location = FileSystem(spark, location).qualify(location)
+        self._files = FileSystem(spark, location)
+        self.location = self._files.qualify(location)
 
-    def set_up(self, reset: bool = False, tables: Iterable[Table] = STORED_TABLES) -> None:
-        """Create what is missing; with `reset`, start every table afresh."""
+    def set_up(self, tables: Iterable[Table], reset: bool = False) -> None:
+        """Create the database and the tables where missing; with `reset`, start each afresh."""
         # The database gets a folder of its own, so that dropping it cannot take the data along.
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path",
@@ -65,14 +74,21 @@ class Warehouse(Tables):
 
     def primary_key(self, table: Table) -> list[str]:
         """The key as recorded in the catalog."""
-        query = f"SHOW TBLPROPERTIES {self.sql_name(table.name)} ('{_KEY_PROPERTY}')"
-        return self.spark.sql(query).first()["value"].split(",")
+        return self._properties(table.name)[_KEY_PROPERTY].split(",")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and further columns are ignored."""
-        name = self.sql_name(table.name)
-        in_table_order = rows.selectExpr(*self.spark.table(name).columns)
-        _sized_for_writing(table, in_table_order).write.insertInto(name)
+        self.spark.sql(
+            f"INSERT INTO {self.sql_name(table.name)} "
+            f"WITH ('{_WORK_FOLDER_OPTION}' = '{secrets.randbits(31)}') BY NAME TABLE {{rows}}",
+            rows=_sized_for_writing(table, rows),
+        )
+
+    def append_tables(self, source: Tables) -> None:
+        """Add every row of another set of stored tables, unchecked, as when moving them in."""
+        run_concurrently(
+            self.spark, lambda table: self.append(table, source.read(table)), STORED_TABLES
+        )
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows at once. The new rows may be derived from the old ones."""
@@ -80,77 +96,103 @@ class Warehouse(Tables):
             _write(table, rows, path)
         self._register(table)
 
-    def replace_weeks(self, table: Table, rows: DataFrame, weeks: Iterable[int | None]) -> None:
+    def replace_weeks(self, table: Table, rows: DataFrame, weeks: Collection[int | None]) -> None:
         """Replace the rows of some weeks at once; a listed week without rows becomes empty."""
-        folder = self._folder(table.name)
-        with folder.new_version(PATCH) as path:
+        with self._folder(table.name).new_version(PATCH) as path:
             _write(table, rows, path)
             for week in weeks:
-                folder.files.make_folder(f"{path}/{partition_folder(_WEEK, week)}")
+                self._files.make_folder(f"{path}/{partition_folder(_WEEK, week)}")
         self._register(table)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Store a further table, replacing an earlier one of that name; returns it as written."""
-        if any(name == table.name for table in STORED_TABLES):
-            raise ValueError(f"{name} is a stored table.")
-        with self._folder(name).new_version() as path:
+        with self._further_folder(name).new_version() as path:
             written = write_and_read(rows, path)
         self._create(name, written.schema.toDDL(), path)
         return written
 
+    def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a further table that keeps every run's; returns this run's as written.
+
+        The table's column `version` tells the runs apart and sorts them from the oldest on.
+        """
+        folder = self._further_folder(name)
+        with folder.new_version(PATCH) as path:
+            written = write_and_read(rows, path)
+        schema = f"{written.schema.toDDL()}, version string"
+        self._create(name, schema, folder.root, "PARTITIONED BY (version)")
+        runs = (base_name(version.path).removeprefix("version=") for version in folder.versions())
+        partitions = " ".join(f"PARTITION (version = '{run}')" for run in runs)
+        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD IF NOT EXISTS {partitions}")
+        return written
+
+    def read_further(self, name: str) -> DataFrame:
+        """A table that `publish` or `set_aside` has stored, in this session or an earlier one."""
+        paths = [escape_glob(version.path) for version in self._further_folder(name).versions()]
+        if not paths:
+            raise FileNotFoundError(f"{self.location} has no table {name}.")
+        return self.spark.read.parquet(*paths)
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table uses any more. They can be deleted while no job is running."""
+        names = {base_name(parent(path)) for path in self._files.find(self.location, "*/version=*")}
+        return [path for name in sorted(names) for path in self._folder(name).obsolete()]
+
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{name}")
 
+    def _further_folder(self, name: str) -> VersionedFolder:
+        if any(name == table.name for table in STORED_TABLES):
+            raise ValueError(f"{name} is one of the five stored tables.")
+        return self._folder(name)
+
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current version and at the weeks replaced since."""
         name = self.sql_name(table.name)
         folder = self._folder(table.name)
-        base, *patches = folder.versions()
-        if self._registered_path(table.name) != base.path:
-            layout = f"PARTITIONED BY ({_WEEK})" if table.is_weekly else ""
-            self._create(table.name, table.schema, base.path, layout, table.key)
-        if not table.is_weekly:
-            return
-
-        if folder.files.find(base.path, f"{_WEEK}=*"):
+        base = folder.versions()[0].path
+        layout = f"PARTITIONED BY ({_WEEK})" if table.is_weekly else ""
+        self._create(table.name, table.schema, base, layout, table.key)
+
+        weeks = folder.find_newest(f"{_WEEK}=*")
+        if weeks:
             self.spark.catalog.recoverPartitions(name)
-        replaced = {
-            base_name(path).removeprefix(f"{_WEEK}="): path
-            for patch in patches
-            for path in folder.files.find(patch.path, f"{_WEEK}=*")
-        }
-        for week, path in replaced.items():
-            partition = f"PARTITION ({_WEEK} = {week if week.lstrip('-').isdigit() else 'NULL'})"
-            for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
-                self.spark.sql(f"ALTER TABLE {name} {change} LOCATION :path", {"path": path})
-
-    def _registered_path(self, name: str) -> str | None:
-        """The folder that the catalog has for a table. Someone else's table is never touched."""
-        if not self.spark.catalog.tableExists(self.sql_name(name)):
-            return None
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
-        path = properties.get("version_path", "")
-        if not path.startswith(f"{self.location}/{name}/"):
-            raise ValueError(f"{self.sql_name(name)} exists and is not stored in {self.location}.")
-        return path
+        for week_folder, path in weeks.items():
+            if parent(path) != base:
+                week = week_folder.removeprefix(f"{_WEEK}=")
+                spec = f"PARTITION ({_WEEK} = {week if week.lstrip('-').isdigit() else 'NULL'})"
+                for change in (f"ADD IF NOT EXISTS {spec}", f"{spec} SET"):
+                    self.spark.sql(f"ALTER TABLE {name} {change} LOCATION :path", {"path": path})
 
     def _create(
         self, name: str, schema: str, path: str, layout: str = "", key: Iterable[str] = ()
     ) -> None:
-        if self._registered_path(name):
-            self.spark.sql(f"DROP TABLE {self.sql_name(name)}")
+        """Have the catalog know a table at this path. Someone else's table is never touched."""
+        sql_name = self.sql_name(name)
+        if self.spark.catalog.tableExists(sql_name):
+            registered = self._properties(name).get(_VERSION_PROPERTY, "")
+            if registered == path:
+                self.spark.catalog.refreshTable(sql_name)
+                return
+            if parent(registered) != f"{self.location}/{name}":
+                raise ValueError(f"{sql_name} exists and is not stored in {self.location}.")
+            self.spark.sql(f"DROP TABLE {sql_name}")
         self.spark.sql(
-            f"CREATE TABLE {self.sql_name(name)} ({schema}) USING parquet {layout} LOCATION :path "
-            f"TBLPROPERTIES ('version_path' = :path, '{_KEY_PROPERTY}' = :key)",
+            f"CREATE EXTERNAL TABLE {sql_name} ({schema}) USING parquet {layout} LOCATION :path "
+            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = :path, '{_KEY_PROPERTY}' = :key)",
             {"path": path, "key": ",".join(key)},
         )
 
+    def _properties(self, name: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
+
 
 def _sized_for_writing(table: Table, rows: DataFrame) -> DataFrame:
     """Gather rows into files of even size. A rebalance splits a large week over many tasks."""
+    rows = rows.selectExpr(*table.columns)
     return rows.hint("rebalance", _WEEK) if table.is_weekly else rows.hint("rebalance")
 
 
 def _write(table: Table, rows: DataFrame, path: str) -> None:
-    writer = _sized_for_writing(table, rows.selectExpr(*table.columns)).write
+    writer = _sized_for_writing(table, rows).write
     writer.parquet(path, mode="append", partitionBy=_WEEK if table.is_weekly else None)

@@ -11,21 +11,18 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.versions import FULL, PATCH, VersionedFolder, write_shards
 
 
-def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every `interval`, or without one takes in what has arrived and stops."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 class StoredStream(ABC):
     """A stored result that a stream keeps current. Starting again at its location resumes it.
 
+    A stream that is started with an `interval`, such as "5 minutes", keeps running. Without one it
+    takes in what has arrived and stops.
+
     Micro-batch n commits version n + 1 of the result. Spark may repeat the last batch after a
     stop; if its version exists, it is not applied again.
     """
@@ -44,7 +41,8 @@ class StoredStream(ABC):
         """Commit the given version: the stored result with one micro-batch applied."""
 
     def _start(self, rows: DataFrame, interval: str | None, mode: str = "append") -> StreamingQuery:
-        writer = stream_writer(rows, self._checkpoint, interval)
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = rows.writeStream.option("checkpointLocation", self._checkpoint).trigger(**trigger)
         return writer.outputMode(mode).foreachBatch(self._apply_once).start()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

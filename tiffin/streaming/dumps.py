@@ -1,59 +1,72 @@
-"""Taking in raw dump lines as they arrive."""
+"""Taking in dumps as they arrive."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.operators.rows import union_all
-from tiffin.schema import RECORD_TYPES, ddl
-from tiffin.sources.dumps import parse_dump, skipped_lines
-from tiffin.streaming.base import stream_writer
-
-_SCHEMAS = {
-    "landing": ddl(["file_name", "line_id", "file_week", *RECORD_TYPES]),
-    "quarantine": (
-        "file_name string, line_no bigint, reason string, column_name string, line_text string"
-    ),
-    "skipped": ddl(["file_name", "line_no"]),
+from tiffin.schema import ddl
+from tiffin.sources import dumps
+from tiffin.sources.scratch import Scratch
+from tiffin.sources.versions import PATCH
+from tiffin.streaming.base import StoredStream
+
+# The table for each kind of line.
+_COLUMNS = {
+    "record": dumps.RECORD_COLUMNS,
+    "malformed": dumps.MALFORMED_COLUMNS,
+    "skipped": ("file_name", "line_no"),
 }
 
 
-class DumpLanding:
-    """Sorts arriving dump lines into three append-only tables, each line exactly once.
+class DumpLanding(StoredStream):
+    """Sorts arriving dump lines into a landing table and a quarantine, each line exactly once.
 
-    `landing` has the typed records, `quarantine` the malformed lines as raw text, and `skipped`
-    the places of headers and empty lines. Spark's file sink logs which files belong to which
-    micro-batch, so starting again at the same location neither loses nor doubles a line.
+    A micro-batch is parsed once, and its rows appear in both tables with the same commit.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark = spark
-        self.location = location
-
-    def start(self, dump_lines: DataFrame, interval: str | None = None) -> list[StreamingQuery]:
-        """Start one query per table on a stream of dump lines."""
-        streams = (*parse_dump(dump_lines), skipped_lines(dump_lines))
-        return [
-            stream_writer(rows, f"{self.location}/checkpoint/{name}", interval).start(
-                f"{self.location}/{name}", format="parquet"
-            )
-            for name, rows in zip(_SCHEMAS, streams, strict=True)
-        ]
-
-    def read(self, name: str) -> DataFrame:
-        """The committed rows of `landing`, `quarantine` or `skipped`."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.location}/{name}")
-
-    def receipt(self) -> DataFrame:
+    _watched_folder: str | None = None
+
+    def start(self, dump_lines: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start on a stream of raw lines that carry their file, week and number."""
+        return self._start(dump_lines, interval)
+
+    def watch(self, folder: str, interval: str | None = None) -> StreamingQuery:
+        """Start on the CSV files that arrive below a folder. A file must appear there complete."""
+        self._watched_folder = folder
+        return self._start(dumps.stream_file_text(self.spark, folder), interval)
+
+    def landed(self) -> DataFrame:
+        """The well-formed lines, typed."""
+        return self._lines("record")
+
+    def quarantined(self) -> DataFrame:
+        """The malformed lines as raw text, with their file, number and reason."""
+        return self._lines("malformed")
+
+    def read(self) -> DataFrame:
         """Per file, how many lines went where, and the landed order cost as a control total."""
-        lines = union_all(self.read(name).withColumn("table", F.lit(name)) for name in _SCHEMAS)
-        table = F.col("table")
+        lines = union_all(self._lines(kind).withColumn("kind", F.lit(kind)) for kind in _COLUMNS)
+        kind = F.col("kind")
         return lines.groupBy("file_name").agg(
-            F.count_if(table == "landing").alias("landed_lines"),
-            F.count_if(table == "quarantine").alias("quarantined_lines"),
-            F.count_if(table == "skipped").alias("skipped_lines"),
+            F.count_if(kind == "record").alias("landed_lines"),
+            F.count_if(kind == "malformed").alias("quarantined_lines"),
+            F.count_if(kind == "skipped").alias("skipped_lines"),
             sum_or_zero("order_cost").alias("cost_sum"),
         )
+
+    def _lines(self, kind: str) -> DataFrame:
+        return self._folder.read_appended(f"lines/kind={kind}", ddl(_COLUMNS[kind]))
+
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        columns = dict.fromkeys(column for columns in _COLUMNS.values() for column in columns)
+        with Scratch(self.spark) as scratch, self._folder.new_version(PATCH, version) as path:
+            if self._watched_folder:
+                dump = dumps.parse_file_text(batch, self._watched_folder, scratch)
+            else:
+                dump = dumps.parse_dump(batch)
+            lines = dump.lines.selectExpr("kind", *columns)
+            lines.write.parquet(f"{path}/lines", partitionBy="kind")

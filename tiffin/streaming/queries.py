@@ -14,20 +14,18 @@ from tiffin.streaming.dumps import DumpLanding
 from tiffin.streaming.revenue import OrderDeliveryMatch, WeeklyRevenue
 
 
-def _run_to_end(*queries: StreamingQuery) -> None:
+def _run_to_end(query: StreamingQuery) -> None:
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def stream_csv_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land or quarantine the dump lines; returns each file's counts from the written tables."""
     landing = DumpLanding(spark, Scratch(spark).path)
-    _run_to_end(*landing.start(TableFolder(spark, data_dir).stream(DUMP_LINES)))
-    return landing.receipt()
+    _run_to_end(landing.start(TableFolder(spark, data_dir).stream(DUMP_LINES)))
+    return landing.read()
 
 
 def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
