@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tiffin.schema import COLUMN_TYPES
+
 # Ignores case and accents, composed or not. White space counts.
 NAME_COLLATION = "UNICODE_CI_AI"
 
@@ -20,6 +23,12 @@ def folded(text: Column | str) -> Column:
     return F.collate(text, NAME_COLLATION)
 
 
+def comparable(columns: Iterable[str]) -> Column:
+    """Columns of the model as one value that is equal for all spelling variants of their texts."""
+    values = (f"{c} COLLATE {NAME_COLLATION}" if COLUMN_TYPES[c] == "string" else c for c in columns)
+    return F.expr(f"struct({', '.join(values)})")
+
+
 def normalised_email(address: Column | str) -> Column:
     """The address without surrounding spaces and with A-Z in lower case; null without an '@'."""
     trimmed = F.trim(address)

@@ -44,7 +44,7 @@ def set_up_drill(source: Tables) -> DataFrame:
     """
     spark = source.spark
     with ScratchWarehouse(spark) as place:
-        create_warehouse(spark, place.database, place.location).append_tables(source)
+        create_warehouse(spark, place.database, place.location).move_in(source)
         reopened = create_warehouse(spark, place.database, place.location)
 
         def count_values(table: Table) -> Row:

@@ -1,7 +1,7 @@
 """The results of the batch jobs restated in DuckDB SQL, for the tests to compare them with."""
 
 from tiffin.plans import duckdb_sql as reports
-from tiffin.plans.duckdb_sql import REVENUE_SUM, fold
+from tiffin.plans.duckdb_sql import GROWN_HISTORY, HAS_KEY, KEY, REVENUE_SUM, fold
 from tiffin.schema import (
     COLUMN_TYPES,
     CUSTOMERS,
@@ -16,9 +16,6 @@ from tiffin.schema import (
     Table,
 )
 
-KEY = ", ".join(HISTORY.key)
-HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in HISTORY.key)
-
 
 def columns(table: Table) -> str:
     return ", ".join(table.columns)
@@ -114,17 +111,7 @@ CREATE_WAREHOUSE = _union(
     for column in table.columns
 )
 
-# The first line of every key in the feed.
-FIRST_LINES = f"""(
-FROM weekly_feed WHERE {HAS_KEY}
-QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_week, line_id) = 1)"""
-
-_GROWN_HISTORY = f"""(
-SELECT {columns(HISTORY)}, NULL::INT AS file_week FROM order_history
-UNION ALL
-SELECT {columns(HISTORY)}, file_week FROM {FIRST_LINES} ANTI JOIN order_history USING ({KEY}))"""
-
-LOAD_MASTER = f"SELECT {columns(HISTORY)}, file_week IS NOT NULL AS is_new FROM {_GROWN_HISTORY}"
+LOAD_MASTER = f"SELECT {columns(HISTORY)}, file_week IS NOT NULL AS is_new FROM {GROWN_HISTORY}"
 
 
 def _appended_rows(table: Table) -> str:
@@ -233,7 +220,7 @@ UNION ALL SELECT *, 'unchanged' FROM deliveries ANTI JOIN changes USING (deliver
 REFRESH_REVENUE_SUMMARY = f"""
 SELECT restaurant_id, week_number, count(*) AS delivery_count, {REVENUE_SUM} AS revenue,
        max(file_week) AS last_file_week
-FROM {_GROWN_HISTORY} GROUP BY ALL
+FROM {GROWN_HISTORY} GROUP BY ALL
 """
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
@@ -14,32 +14,38 @@ from tiffin.plans.views import delivery_orders
 from tiffin.schema import FACTS, FEED, HISTORY, SENT_ORDER, Table
 from tiffin.session import run_concurrently
 from tiffin.sources.dumps import read_weekly_csv
+from tiffin.sources.files import write_and_read
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.warehouse import Warehouse
+from tiffin.sources.tables import TableFolder
+from tiffin.sources.versions import VersionedFolder
 
 
-def dumps_to_revenue_report(dump_folder: str, output: Warehouse) -> DataFrame:
-    """Build the history and both fact tables from dumps, and write and return the report.
+def dumps_to_revenue_report(spark: SparkSession, dump_folder: str, output: str) -> DataFrame:
+    """Build a new history and both fact tables from dumps, and write and return the report.
 
-    The three tables of `output` are replaced, so it should be a warehouse of its own. Each file's
-    name must give its week. Besides `week_over_week_revenue`, the run writes what it set aside:
+    Each file's name must give its week. A run writes one new folder of tables below `output`, which
+    takes the place of the last run's once it is complete; see `publish.read_report`. Besides the
+    three tables and `week_over_week_revenue`, it holds what was set aside:
 
     - `quarantined_lines`: malformed lines as raw text, and records with a null id or overlong text;
     - `quarantined_ids`: orders and deliveries sent in several versions, which give no facts.
     """
-    spark = output.spark
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, VersionedFolder(spark, output).new_version() as path:
+        tables = TableFolder(spark, path)
         dump = read_weekly_csv(spark, dump_folder, scratch=scratch)
+
         unfit = F.when(has_null_key(HISTORY), "null_key").when(is_too_long(HISTORY), "too_long")
         records = dump.dated_records().withColumn("reason", unfit)
-        sound = records.where(F.isnull("reason")).selectExpr(*FEED.columns)
+        rejected = union_all([dump.malformed, records.where("reason IS NOT NULL")])
+        rejected.write.parquet(f"{path}/quarantined_lines")
+
+        sound = records.where("reason IS NULL").selectExpr(*FEED.columns)
         kept = scratch.materialize(first_per_key(sound, HISTORY.key, SENT_ORDER))
+        tables.create(HISTORY, kept)
 
-        def write(table: Table) -> DataFrame | None:
-            if table is HISTORY:
-                return output.replace(table, kept)
+        def write_facts(table: Table) -> DataFrame:
             versions = scratch.materialize(fact_versions(table, kept.where(is_of_own_week())))
-            output.replace(table, versions.where("version_count = 1"))
+            tables.create(table, versions.where("version_count = 1"))
             return versions.where("version_count > 1").selectExpr(
                 f"'{table.name}' AS table_name",
                 f"{table.id_column} AS record_id",
@@ -47,15 +53,12 @@ def dumps_to_revenue_report(dump_folder: str, output: Warehouse) -> DataFrame:
                 "version_count",
             )
 
-        _, *disputed = run_concurrently(spark, write, (HISTORY, *FACTS))
-        output.publish("quarantined_ids", union_all(disputed))
-        output.publish(
-            "quarantined_lines", union_all([dump.malformed, records.where(F.isnotnull("reason"))])
-        )
+        disputed = union_all(run_concurrently(spark, write_facts, FACTS))
+        disputed.write.parquet(f"{path}/quarantined_ids")
 
-    weeks = (
-        delivery_orders(output.deliveries, output.orders)
-        .groupBy("week_number")
-        .agg(F.count("*").alias("delivery_count"), F.sum(rules.revenue()).alias("revenue"))
-    )
-    return output.publish("week_over_week_revenue", with_revenue_growth(weeks))
+        weeks = (
+            delivery_orders(tables.deliveries, tables.orders)
+            .groupBy("week_number")
+            .agg(F.count("*").alias("delivery_count"), F.sum(rules.revenue()).alias("revenue"))
+        )
+        return write_and_read(with_revenue_growth(weeks), f"{path}/week_over_week_revenue")

@@ -133,8 +133,7 @@ def refresh_revenue_summary(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     summary = RevenueSummary(spark, Scratch(spark).path)
     summary.build(tables.history)
-    for week in staging.batch_weeks(tables.feed):
-        summary.apply(tables.feed.where(F.col("file_week") == week))
+    summary.apply_batches(tables.feed)
     return summary.read()
 
 

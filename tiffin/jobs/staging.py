@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.constraints import is_of_own_week
-from tiffin.functions.text import NAME_COLLATION
+from tiffin.functions.text import comparable
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key
 from tiffin.schema import DIMENSIONS, FACTS, HISTORY, SENT_ORDER, Table
@@ -43,15 +43,10 @@ def latest_lines(table: Table, feed: DataFrame) -> DataFrame:
     return first_per_key(lines, table.key, [week.isNull(), -week.cast("bigint"), "line_id"])
 
 
-def _version(table: Table) -> Column:
-    """The table's columns as versions of a row are compared: text ignores case and accents."""
-    columns = (f"{c} COLLATE {NAME_COLLATION}" if c in table.widths else c for c in table.columns)
-    return F.expr(f"struct({', '.join(columns)})")
-
-
 def versions_differ(table: Table) -> Column:
     """Aggregate: whether the rows hold more than one version of the table's columns."""
-    return F.min(_version(table)) != F.max(_version(table))
+    version = comparable(table.columns)
+    return F.min(version) != F.max(version)
 
 
 def offering_lines(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
@@ -72,7 +67,7 @@ def offered_rows(table: Table, staged: DataFrame, stored: DataFrame) -> DataFram
     """One of the `offering_lines` per batch and version of a row: the first that has it."""
     lines = offering_lines(table, staged, stored)
     if table in DIMENSIONS:
-        versions = lines.withColumn("version", _version(table))
+        versions = lines.withColumn("version", comparable(table.columns))
         return first_per_key(versions, ["file_week", "version"], ["line_id"]).drop("version")
     return _first_copies(table, lines) if table in FACTS else lines
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.constraints import has_null_key
+from tiffin.jobs.staging import batch_weeks
 from tiffin.operators.joins import within_id_range
 from tiffin.operators.rows import first_per_key
 from tiffin.schema import HISTORY, SENT_ORDER, ddl
@@ -29,6 +30,9 @@ class RevenueSummary:
     def __init__(self, spark: SparkSession, location: str):
         self._folder = VersionedFolder(spark, location)
 
+    def exists(self) -> bool:
+        return self._folder.latest() is not None
+
     def read(self) -> DataFrame:
         """The summary; `last_file_week` is the latest batch that has added to a row."""
         return self._folder.read_shards("totals", _SCHEMA)
@@ -40,6 +44,11 @@ class RevenueSummary:
             history.select(*HISTORY.key).write.parquet(f"{path}/counted")
             _write_totals(_contributions(rows), path)
 
+    def apply_batches(self, feed: DataFrame) -> None:
+        """Apply each batch of a feed, the earliest first."""
+        for week in batch_weeks(feed):
+            self.apply(feed.where(F.col("file_week") == week))
+
     def apply(self, batch: DataFrame) -> None:
         """Add the first line of each key not counted yet, rewriting only the weeks it touches.
 

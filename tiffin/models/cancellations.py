@@ -1,8 +1,4 @@
-"""Which orders will be cancelled and which customers will stay away.
-
-Both models learn from earlier weeks only and report the true outcome beside each score, so their
-output is also their backtest.
-"""
+"""Which orders will be cancelled."""
 
 from __future__ import annotations
 
@@ -12,28 +8,23 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.functions.text import folded
-from tiffin.models.logistic import learn_probability
+from tiffin.models.regression import learn_probability
 from tiffin.operators.joins import lookup
+from tiffin.operators.rows import last_week
 from tiffin.schema import HISTORY
 from tiffin.sources.scratch import materialize
 
 # A customer's or city's record is blended with this many cancellations' worth of the average.
 _CUSTOMER_PRIOR, _CITY_PRIOR = 0.5, 3.0
 
-# Order rates are measured over at least this many weeks, so that one visit is no habit.
-_RATE_PRIOR_WEEKS = 3
-
-
-def _last_week(rows: DataFrame) -> int:
-    return rows.agg(F.max("week_number")).first()[0] or 0
-
 
 def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFrame:
     """The cancellation `risk` of every delivery of the latest weeks that has a known status.
 
     The features are the order's price category and how often its customer and its city cancelled
     in the training weeks. A training row's own week is left out of those records, so that the
-    model weighs them as it must for a week it has not seen.
+    model weighs them as it must for a week it has not seen. `cancelled` is the true outcome, which
+    the model never sees, so the result is also its backtest.
     """
     rows = history.where(rules.has_known_status() & F.col("week_number").isNotNull()).select(
         *HISTORY.key,
@@ -42,7 +33,7 @@ def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFr
         rules.cost_bucket().alias("cost_bucket"),
         rules.is_cancelled().alias("cancelled"),
     )
-    in_training = F.col("week_number") <= _last_week(rows) - scored_weeks
+    in_training = F.col("week_number") <= last_week(rows) - scored_weeks
 
     # Rows of the scored weeks get a cell too, but their outcomes are not counted in it.
     cell = ["customer_id", "city_name", "week_number", "cost_bucket"]
@@ -86,45 +77,3 @@ def _records(cells: DataFrame, name: str, identity: Column, rate: float, prior:
     )
     record = F.log((observed + prior) / (deliveries * rate + prior))
     return weekly.select(name, "week_number", record.alias(f"{name}_record"))
-
-
-def customer_churn_model(history: DataFrame, horizon: int = 3) -> DataFrame:
-    """Each customer's `churn_risk`: that of not ordering in the last `horizon` weeks.
-
-    Customers are described as of the week before those. The model is trained on the same question
-    asked `horizon` weeks earlier still, so neither its features nor its labels see them.
-    """
-    rows = history.where(F.col("week_number").isNotNull())
-    cutoff = _last_week(rows) - horizon
-
-    orders, silence = F.col("order_count"), F.col("silent_weeks")
-    active_span = F.col("active_span") + _RATE_PRIOR_WEEKS
-    features = [
-        F.log((orders + 0.5) / (active_span + silence)),
-        F.log1p(silence),
-        # The orders missed during the silence, at the customer's earlier pace.
-        F.log1p(orders / active_span * silence),
-    ]
-    earlier = _customers_at(rows.where(F.col("week_number") <= cutoff), cutoff - horizon)
-    examples = earlier.selectExpr("*", "int(churned) AS positives", "int(!churned) AS negatives")
-    risk = learn_probability(examples, features).alias("churn_risk")
-    return _customers_at(rows, cutoff).select(
-        "customer_id", "order_count", "last_week", "churned", risk
-    )
-
-
-def _customers_at(rows: DataFrame, cutoff: int) -> DataFrame:
-    """The customers known by the cut-off week, and whether they have no row after it."""
-    known = F.col("week_number") <= cutoff
-    last_week = F.max(F.when(known, F.col("week_number")))
-    return (
-        rows.groupBy("customer_id")
-        .agg(
-            F.count_distinct(F.when(known, F.col("order_id"))).alias("order_count"),
-            last_week.alias("last_week"),
-            (last_week.cast("bigint") - F.min("week_number")).alias("active_span"),
-            (cutoff - last_week.cast("bigint")).alias("silent_weeks"),
-            F.every(known).alias("churned"),
-        )
-        .where(F.col("last_week").isNotNull())
-    )

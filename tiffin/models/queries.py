@@ -4,42 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.models import forecast, offers, ratings, risk, segments
+from tiffin.models import (
+    cancellations,
+    employee_effects,
+    forecast,
+    loyalty,
+    offers,
+    rating_factors,
+    segments,
+)
 from tiffin.sources.tables import Source, open_tables
 
 
-def adjusted_employee_rating(spark: SparkSession, source: Source) -> DataFrame:
+def adjusted_employee_rating(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Employee ratings with the effect of their restaurants taken out."""
-    return ratings.adjusted_employee_rating(open_tables(spark, source).deliveries)
+    deliveries = open_tables(spark, source).deliveries
+    return employee_effects.adjusted_employee_rating(deliveries, **settings)
 
 
 def rating_drivers(spark: SparkSession, source: Source) -> DataFrame:
     """How discount, price, basket size and outcome move the star rating."""
     tables = open_tables(spark, source)
-    return ratings.rating_drivers(tables.orders, tables.deliveries)
+    return rating_factors.rating_drivers(tables.orders, tables.deliveries)
 
 
-def customer_segments(spark: SparkSession, source: Source) -> DataFrame:
+def customer_segments(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Four segments of customers who order alike."""
-    return segments.customer_segments(open_tables(spark, source).orders)
+    return segments.customer_segments(open_tables(spark, source).orders, **settings)
 
 
-def city_demand_forecast(spark: SparkSession, source: Source) -> DataFrame:
+def city_demand_forecast(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Each city's orders for the next two weeks, with a backtest on the last two."""
     tables = open_tables(spark, source)
-    return forecast.city_demand_forecast(tables.orders, tables.restaurants)
+    return forecast.city_demand_forecast(tables.orders, tables.restaurants, **settings)
 
 
-def cancellation_risk_model(spark: SparkSession, source: Source) -> DataFrame:
+def cancellation_risk_model(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The cancellation risk of the latest two weeks' deliveries."""
-    return risk.cancellation_risk_model(open_tables(spark, source).history)
+    return cancellations.cancellation_risk_model(open_tables(spark, source).history, **settings)
 
 
-def customer_churn_model(spark: SparkSession, source: Source) -> DataFrame:
+def customer_churn_model(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Each customer's risk of not ordering for three weeks."""
-    return risk.customer_churn_model(open_tables(spark, source).history)
+    return loyalty.customer_churn_model(open_tables(spark, source).history, **settings)
 
 
-def targeted_discount_offers(spark: SparkSession, source: Source) -> DataFrame:
+def customer_value_forecast(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """Each customer's expected orders and revenue in the next three weeks."""
+    return loyalty.customer_value_forecast(open_tables(spark, source).history, **settings)
+
+
+def targeted_discount_offers(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Each customer's response to discounts, and the offer that suits it."""
-    return offers.targeted_discount_offers(open_tables(spark, source).history)
+    return offers.targeted_discount_offers(open_tables(spark, source).history, **settings)

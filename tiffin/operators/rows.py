@@ -31,6 +31,11 @@ def count_rows(parts: Sequence[DataFrame]) -> list[int]:
     return [counts.get(number, 0) for number in range(len(parts))]
 
 
+def last_week(rows: DataFrame) -> int:
+    """The largest week number of the rows; 0 without any."""
+    return rows.agg(F.max("week_number")).first()[0] or 0
+
+
 def first_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], **aggregates: Column
 ) -> DataFrame:

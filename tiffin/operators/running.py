@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def with_running_totals(
 
     A window would sort a whole group in one task. Here the rows are cut into ordered ranges of
     similar size; each range is summed alone and then shifted by the totals of the ranges before
-    it. `order` must tell all rows of a group apart; `within` and the measures must not be null.
+    it. `order` must tell all rows of a group apart; the measures must not be null.
     """
     # Range boundaries are sampled, so they are fixed by writing before they are read twice.
     ranged = materialize(
@@ -42,7 +43,7 @@ def with_running_totals(
     running = {
         f"running_{m}": F.zeroifnull(f"running_{m}") + F.sum(m).over(so_far) for m in measures
     }
-    return ranged.join(offsets, range_key).withColumns(running).drop("_range")
+    return lookup(ranged, offsets, range_key).withColumns(running).drop("_range")
 
 
 def count_smaller(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import percentage, ratio, rounded_mean, sum_or_zero, times
+from tiffin.operators.changes import version_history
 from tiffin.operators.rows import union_all
 
 
@@ -76,6 +77,11 @@ def customer_experience_shares(delivery_orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_version_history(history: DataFrame) -> DataFrame:
+    """The changes of name, e-mail address and country that the insert-only dimension hides."""
+    return version_history(history, "customer_id", ["customer_name", "email_address", "country_cd"])
+
+
 def discount_vs_rating(delivery_orders: DataFrame, bucket: str = "HIGH") -> DataFrame:
     """The mix of star ratings among the deliveries of one discount bucket.
 

@@ -1,5 +1,7 @@
 """The views and reports restated plainly in DuckDB SQL, for the tests to compare them with."""
 
+from tiffin.schema import DIMENSIONS, HISTORY
+
 REVENUE = """(CASE WHEN delivery_status = 4 THEN 0
     WHEN delivery_status BETWEEN 1 AND 3 THEN order_cost::BIGINT - discount END)"""
 REVENUE_SUM = f"sum({REVENUE})::BIGINT"
@@ -12,6 +14,22 @@ _STATUS_LABEL = """(CASE WHEN delivery_status BETWEEN 1 AND 4 THEN
 _COST_BUCKET = "['Low', 'Medium', 'High'][1 + (order_cost > 70)::INT + (order_cost > 120)::INT]"
 _DISCOUNT_BUCKET = """(CASE WHEN discount > 21 THEN 'HIGH' WHEN discount > 18 THEN 'Medium'
     WHEN discount > 14 THEN 'LOW' END)"""
+_STAR_BUCKET = "if(star_rating > 0, ['LOW', 'LOW', 'MEDIUM', 'MEDIUM', 'HIGH'][star_rating], NULL)"
+_TIER = """['low', 'medium', 'high'][1 + (restaurant_rating > 3)::INT
+    + (restaurant_rating >= 4)::INT + (restaurant_rating > 5)::INT]"""
+
+KEY = ", ".join(HISTORY.key)
+HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in HISTORY.key)
+
+# The first line of every key in the feed.
+FIRST_LINES = f"""(
+FROM weekly_feed WHERE {HAS_KEY}
+QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_week, line_id) = 1)"""
+
+# The history with the feed's new keys, which alone have a `file_week`.
+GROWN_HISTORY = f"""(
+FROM order_history UNION ALL BY NAME
+SELECT * EXCLUDE (line_id) FROM {FIRST_LINES} ANTI JOIN order_history USING ({KEY}))"""
 
 
 def fold(text: str) -> str:
@@ -239,9 +257,7 @@ FROM (SELECT {CANCELLED} AS cancelled, avg(star_rating) AS stars
 DISCOUNT_VS_RATING = f"""
 SELECT 'HIGH' AS discount_bucket, rating_bucket, count(rating_bucket) AS cnt,
        {rounded("count(rating_bucket)", "sum(count(*)) OVER ()")} AS ratio
-FROM (SELECT CASE WHEN star_rating > 0 THEN ['LOW', 'LOW', 'MEDIUM', 'MEDIUM', 'HIGH'][star_rating]
-             END AS rating_bucket
-      FROM {_PAIRS} WHERE discount > 21)
+FROM (SELECT {_STAR_BUCKET} AS rating_bucket FROM {_PAIRS} WHERE discount > 21)
 GROUP BY rating_bucket
 """
 
@@ -386,8 +402,7 @@ SELECT * FROM (
 """
 
 CANCELLATION_BY_RESTAURANT_RATING = f"""
-SELECT ['low', 'medium', 'high'][1 + (restaurant_rating > 3)::INT + (restaurant_rating >= 4)::INT
-                                 + (restaurant_rating > 5)::INT] AS rating_bucket,
+SELECT {_TIER} AS rating_bucket,
        count(*) AS all_orders, {CANCELLED} AS cancellations,
        {rounded("cancellations", "all_orders")} AS rate_of_cancellation
 FROM ({DELIVERY_RESTAURANTS}) GROUP BY rating_bucket
@@ -413,22 +428,32 @@ SELECT cuisine, week_number, count(*) AS order_count, count(DISTINCT customer_id
 FROM ({ORDER_RESTAURANTS}) LEFT JOIN menus USING (restaurant_id) GROUP BY ALL
 """
 
-RESTAURANT_VERSION_HISTORY = f"""
+
+def _version_history(key: str, *attributes: str) -> str:
+    return f"""
 WITH states AS (
-    SELECT *, [{fold("restaurant_name")}, {fold("address")}, {fold("cuisines")},
-               restaurant_rating::VARCHAR] AS state
+    SELECT *, [{", ".join(fold(f"{column}::VARCHAR") for column in attributes)}] AS state
     FROM order_history WHERE week_number IS NOT NULL
     QUALIFY 1 = row_number() OVER (
-        PARTITION BY restaurant_id, week_number ORDER BY order_id, delivery_id, customer_id)
+        PARTITION BY {key}, week_number ORDER BY order_id, delivery_id, restaurant_id, customer_id)
 ), starts AS (
     FROM states
-    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY restaurant_id ORDER BY week_number)
+    QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY {key} ORDER BY week_number)
 )
-SELECT restaurant_id, (row_number() OVER w)::INT AS version_no, week_number AS from_week,
-       lead(week_number) OVER w AS to_week, restaurant_name, address, cuisines, restaurant_rating
-FROM starts WINDOW w AS (PARTITION BY restaurant_id ORDER BY week_number)
+SELECT {key}, (row_number() OVER w)::INT AS version_no, week_number AS from_week,
+       lead(week_number) OVER w AS to_week, {", ".join(attributes)}
+FROM starts WINDOW w AS (PARTITION BY {key} ORDER BY week_number)
 """
 
+
+RESTAURANT_VERSION_HISTORY = _version_history(
+    "restaurant_id", "restaurant_name", "address", "cuisines", "restaurant_rating"
+)
+
+CUSTOMER_VERSION_HISTORY = _version_history(
+    "customer_id", "customer_name", "email_address", "country_cd"
+)
+
 CUSTOMERS_BY_COUNTRY = _by_name(
     "country_cd", "count(customer_id)", "no_of_customers", f"({ORDER_RESTAURANTS})"
 )
@@ -520,3 +545,187 @@ SELECT week_number, count(*) FILTER (in_history) AS history_rows,
        count(*) FILTER (NOT in_history AND NOT in_both) AS only_in_facts
 FROM sides GROUP BY week_number
 """
+
+ROLLING_ACTIVE_CUSTOMERS = f"""
+WITH {_ACTIVITY}
+SELECT *, active_customers / rolling_customers AS stickiness
+FROM (SELECT week_number, count(*) AS active_customers,
+             (SELECT count(DISTINCT customer_id) FROM active b
+              WHERE b.week_number BETWEEN a.week_number::BIGINT - 3 AND a.week_number)
+             AS rolling_customers
+      FROM active a GROUP BY week_number)
+"""
+
+REORDER_SURVIVAL = """
+WITH visits AS (
+    SELECT customer_id, week_number::BIGINT AS week,
+           coalesce(min(CASE delivery_status WHEN 4 THEN 'cancelled' WHEN 2 THEN 'late' END),
+                    'smooth') AS experience
+    FROM order_history WHERE week_number IS NOT NULL GROUP BY customer_id, week_number
+), absences AS (
+    SELECT experience, lead(week) OVER w IS NOT NULL AS came_back,
+           coalesce(lead(week) OVER w, max(week) OVER ()) - week AS weeks
+    FROM visits WINDOW w AS (PARTITION BY customer_id ORDER BY week)
+), steps AS (
+    SELECT s.experience, s.weeks AS weeks_away, count(*) AS at_risk,
+           count(*) FILTER (came_back AND a.weeks = s.weeks) AS returned
+    FROM (SELECT DISTINCT experience, weeks FROM absences WHERE weeks > 0) s
+    JOIN absences a ON a.experience = s.experience AND a.weeks >= s.weeks GROUP BY ALL
+)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY experience ORDER BY weeks_away)
+          AS still_away
+FROM steps
+"""
+
+RESTAURANT_SWITCHING = """
+WITH favourites AS (
+    SELECT customer_id, week_number, restaurant_id FROM food_orders
+    WHERE customer_id IS NOT NULL AND week_number IS NOT NULL AND restaurant_id IS NOT NULL
+    GROUP BY customer_id, week_number, restaurant_id
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY customer_id, week_number ORDER BY count(*) DESC, restaurant_id)
+), moves AS (
+    SELECT restaurant_id AS was,
+           lead(restaurant_id) OVER (PARTITION BY customer_id ORDER BY week_number) AS became
+    FROM favourites QUALIFY became IS NOT NULL
+), rivals AS (
+    SELECT was AS restaurant_id, became AS main_rival_id, count(*) AS n
+    FROM moves WHERE was != became GROUP BY was, became
+    QUALIFY row_number() OVER (PARTITION BY was ORDER BY n DESC, became) = 1
+), events AS (
+    SELECT was AS restaurant_id, if(was = became, 'kept', 'lost') AS event FROM moves
+    UNION ALL SELECT became, 'won' FROM moves WHERE was != became
+)
+SELECT restaurant_id, count(*) FILTER (event = 'kept') AS kept,
+       count(*) FILTER (event = 'lost') AS lost, count(*) FILTER (event = 'won') AS won,
+       main_rival_id, coalesce(n, 0) AS lost_to_main_rival
+FROM events LEFT JOIN rivals USING (restaurant_id) GROUP BY ALL
+"""
+
+# Numbers each delivery of excess and each place of room, and pairs equal numbers.
+WORKLOAD_TRANSFERS = f"""
+WITH loads AS (
+    SELECT city_name, week_number, delivery_emp_id, count(*) - 150 AS excess
+    FROM deliveries JOIN {CITIES} USING (restaurant_id)
+    WHERE delivery_emp_id IS NOT NULL GROUP BY ALL
+), units AS (
+    SELECT *, row_number() OVER (PARTITION BY city_name, week_number, excess > 0
+                                 ORDER BY abs(excess) DESC, delivery_emp_id) AS number
+    FROM (SELECT *, unnest(range(abs(excess))) FROM loads)
+)
+SELECT a.city_name, a.week_number, a.delivery_emp_id AS from_emp_id, b.delivery_emp_id AS to_emp_id,
+       count(*) AS delivery_count
+FROM units a JOIN units b ON a.number = b.number AND a.city_name IS NOT DISTINCT FROM b.city_name
+                         AND a.week_number IS NOT DISTINCT FROM b.week_number
+WHERE a.excess > 0 AND b.excess < 0 GROUP BY ALL
+"""
+
+MARKET_PORTFOLIO = f"""
+WITH sales AS (
+    SELECT {_standard("city_name")}, week_number, coalesce({REVENUE}, 0) AS amount
+    FROM order_history WHERE week_number IS NOT NULL
+), series AS (
+    SELECT city_name, week_number, sum(amount) AS amount
+    FROM (FROM sales UNION ALL
+          SELECT city_name, unnest((SELECT list(DISTINCT week_number) FROM sales)), 0
+          FROM (SELECT DISTINCT city_name FROM sales))
+    GROUP BY ALL
+), business AS (
+    SELECT if(sum(amount) > 0 AND count(*) > 1, regr_slope(amount, week_number) / avg(amount), NULL)
+    FROM (SELECT week_number, sum(amount) AS amount FROM series GROUP BY ALL)
+), cities AS (
+    SELECT city_name, sum(amount)::BIGINT AS revenue,
+           if(revenue > 0 AND count(*) > 1, regr_slope(amount, week_number) / avg(amount), NULL)
+           AS weekly_growth
+    FROM series GROUP BY city_name
+)
+SELECT *, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share,
+       ['review', 'nurture', 'fix', 'invest'][1 + 2 * (revenue >= avg(revenue) OVER ())::INT
+           + coalesce(weekly_growth > (FROM business) - 5e-10, false)::INT] AS advice
+FROM cities
+"""
+
+CITY_CANCELLATION_LOSSES = f"""
+WITH sales AS (
+    SELECT {_standard("city_name")}, {_COST_BUCKET} AS price, (delivery_status = 4)::INT AS gone,
+           coalesce(order_cost::BIGINT - discount, 0) AS amount
+    FROM order_history WHERE delivery_status BETWEEN 1 AND 4
+)
+SELECT city_name, count(*) AS delivery_count, sum(gone)::BIGINT AS cancellations,
+       sum(rate) AS expected_cancellations,
+       sum(gone - rate) / nullif(sqrt(sum(rate * (1 - rate))), 0) AS z_score,
+       sum(gone * amount)::BIGINT AS lost_revenue,
+       sum(amount * (gone - coalesce(loss_rate, 0))) AS avoidable_revenue
+FROM (SELECT *, avg(gone) OVER w AS rate,
+             sum(gone * amount) OVER w / nullif(sum(amount) OVER w, 0) AS loss_rate
+      FROM sales WINDOW w AS (PARTITION BY price))
+GROUP BY city_name
+"""
+
+FEED_DRIFT = f"""
+WITH counts AS (
+    SELECT file_week, measure, category, count(*) AS n
+    FROM (SELECT file_week, {_STATUS_LABEL} AS delivery_status, {_STAR_BUCKET} AS star_rating,
+                 {_COST_BUCKET} AS order_cost, {_DISCOUNT_BUCKET} AS discount,
+                 {_TIER} AS restaurant_rating
+          FROM (FROM weekly_feed UNION ALL BY NAME FROM order_history))
+    UNPIVOT INCLUDE NULLS (category FOR measure IN (COLUMNS(* EXCLUDE (file_week))))
+    GROUP BY ALL
+), sides AS (
+    SELECT *, 0 AS m FROM counts WHERE file_week IS NOT NULL
+    UNION ALL
+    SELECT unnest((SELECT list(DISTINCT file_week) FROM weekly_feed)), measure, category, 0, n
+    FROM counts WHERE file_week IS NULL
+), shares AS (
+    SELECT *, (n + 0.5) / sum(n + 0.5) OVER w AS p, (m + 0.5) / sum(m + 0.5) OVER w AS q
+    FROM (SELECT file_week, measure, category, sum(n)::DOUBLE AS n, sum(m)::DOUBLE AS m
+          FROM sides GROUP BY ALL)
+    WINDOW w AS (PARTITION BY file_week, measure)
+)
+SELECT file_week, measure, sum(n)::BIGINT AS batch_lines,
+       sum((p - q) * ln(p / q)) AS stability_index, stability_index >= 0.1 AS has_drifted
+FROM shares GROUP BY file_week, measure HAVING sum(m) > 0
+"""
+
+REVENUE_RESTATEMENTS = f"""
+WITH sales AS (SELECT file_week, week_number, coalesce({REVENUE}, 0) AS amount FROM {GROWN_HISTORY})
+SELECT *, {rounded("100 * late_revenue", "revenue_before")} AS restated_pct
+FROM (SELECT file_week, week_number, count(*) AS late_deliveries,
+             sum(amount)::BIGINT AS late_revenue,
+             (SELECT coalesce(sum(amount), 0)::BIGINT FROM sales b
+              WHERE b.week_number = a.week_number AND (b.file_week >= a.file_week) IS NOT TRUE)
+             AS revenue_before
+      FROM sales a WHERE week_number < file_week GROUP BY file_week, week_number)
+"""
+
+STALE_DIMENSION_VALUES = "UNION ALL".join(
+    f"""
+SELECT '{table.name}' AS table_name, {table.id_column} AS record_id, '{column}' AS column_name,
+       s.{column}::VARCHAR AS stored_value, h.{column}::VARCHAR AS latest_value,
+       week_number AS latest_week
+FROM {table.name} s JOIN (
+    FROM order_history WHERE week_number IS NOT NULL
+    QUALIFY 1 = row_number() OVER (PARTITION BY {table.id_column}
+        ORDER BY (week_number, order_id, delivery_id, restaurant_id, customer_id) DESC)
+) h USING ({table.id_column})
+WHERE {fold("stored_value")} IS DISTINCT FROM {fold("latest_value")}
+"""
+    for table in DIMENSIONS
+    for column in table.columns[1:]
+)
+
+ORDER_COST_OUTLIERS = """
+SELECT * EXCLUDE (price),
+       CASE WHEN order_cost <= 0 THEN 'not_positive'
+            WHEN price > 3.000000001 * usual_item_price THEN 'too_high'
+            WHEN usual_item_price > 3.000000001 * price THEN 'too_low' END AS finding
+FROM (
+    SELECT order_id, restaurant_id, week_number, order_cost, order_items, price,
+           if(restaurant_id IS NOT NULL AND count(price) OVER w >= 5, exp(avg(ln(price)) OVER w),
+              NULL) AS usual_item_price
+    FROM (SELECT *, if(order_cost > 0 AND order_items > 0, order_cost / order_items, NULL) AS price
+          FROM food_orders)
+    WINDOW w AS (PARTITION BY restaurant_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
+) WHERE finding IS NOT NULL
+"""

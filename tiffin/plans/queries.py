@@ -1,17 +1,22 @@
-"""Every view, report and analysis by name, run on a folder of tables or on a warehouse."""
+"""Every view, report and analysis by name, run on a folder of tables or on a warehouse.
+
+Where a function takes `settings`, they are passed on to the report, such as `city="Lagos"`.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.plans import (
+    audits,
     customers,
     estimates,
     executive,
+    feeds,
+    markets,
     networks,
     operations,
     places,
-    quality,
     restaurants,
     retention,
     revenue,
@@ -46,10 +51,10 @@ def delivery_restaurants(spark: SparkSession, source: Source) -> DataFrame:
     return views.delivery_restaurants(tables.deliveries, tables.restaurants)
 
 
-def city_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders of the default city."""
+def city_orders(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """The orders of one city."""
     tables = open_tables(spark, source)
-    return views.city_orders(tables.orders, tables.restaurants)
+    return views.city_orders(tables.orders, tables.restaurants, **settings)
 
 
 def with_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,9 +177,9 @@ def customer_avg_rating(spark: SparkSession, source: Source) -> DataFrame:
     return customers.customer_avg_rating(delivery_orders(spark, source))
 
 
-def dissatisfied_customers(spark: SparkSession, source: Source) -> DataFrame:
+def dissatisfied_customers(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Customers with a low mean rating."""
-    return customers.dissatisfied_customers(delivery_orders(spark, source))
+    return customers.dissatisfied_customers(delivery_orders(spark, source), **settings)
 
 
 def customer_experience_shares(spark: SparkSession, source: Source) -> DataFrame:
@@ -182,9 +187,9 @@ def customer_experience_shares(spark: SparkSession, source: Source) -> DataFrame
     return customers.customer_experience_shares(delivery_orders(spark, source))
 
 
-def discount_vs_rating(spark: SparkSession, source: Source) -> DataFrame:
+def discount_vs_rating(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The rating mix of highly discounted deliveries."""
-    return customers.discount_vs_rating(delivery_orders(spark, source))
+    return customers.discount_vs_rating(delivery_orders(spark, source), **settings)
 
 
 def discount_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
@@ -203,6 +208,21 @@ def weekly_customer_flows(spark: SparkSession, source: Source) -> DataFrame:
     return retention.weekly_customer_flows(open_tables(spark, source).orders)
 
 
+def rolling_active_customers(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """The customers of the four weeks up to each week."""
+    return retention.rolling_active_customers(open_tables(spark, source).orders, **settings)
+
+
+def reorder_survival(spark: SparkSession, source: Source) -> DataFrame:
+    """How long customers stay away after a good or a bad week."""
+    return retention.reorder_survival(open_tables(spark, source).history)
+
+
+def customer_version_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Every version of every customer."""
+    return customers.customer_version_history(open_tables(spark, source).history)
+
+
 def customer_rfm_scores(spark: SparkSession, source: Source) -> DataFrame:
     """Recency, frequency and revenue scores per customer."""
     return retention.customer_rfm_scores(open_tables(spark, source).history)
@@ -223,9 +243,9 @@ def weekly_employee_rating(spark: SparkSession, source: Source) -> DataFrame:
     return workforce.weekly_employee_rating(delivery_orders(spark, source))
 
 
-def overworked_employees(spark: SparkSession, source: Source) -> DataFrame:
+def overworked_employees(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The number of employee-weeks over the load limit."""
-    return workforce.overworked_employees(delivery_orders(spark, source))
+    return workforce.overworked_employees(delivery_orders(spark, source), **settings)
 
 
 def employees_by_locality(spark: SparkSession, source: Source) -> DataFrame:
@@ -234,16 +254,22 @@ def employees_by_locality(spark: SparkSession, source: Source) -> DataFrame:
     return workforce.employees_by_locality(tables.deliveries, tables.restaurants)
 
 
-def employee_workload_balance(spark: SparkSession, source: Source) -> DataFrame:
+def employee_workload_balance(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """The spread of work per city and week."""
     tables = open_tables(spark, source)
-    return workforce.employee_workload_balance(tables.deliveries, tables.restaurants)
+    return workforce.employee_workload_balance(tables.deliveries, tables.restaurants, **settings)
 
 
-def delivery_zones(spark: SparkSession, source: Source) -> DataFrame:
+def workload_transfers(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """Who could have taken over each overworked employee's excess."""
+    tables = open_tables(spark, source)
+    return workforce.workload_transfers(tables.deliveries, tables.restaurants, **settings)
+
+
+def delivery_zones(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Staffing zones of neighbouring restaurants."""
     tables = open_tables(spark, source)
-    return networks.delivery_zones(tables.restaurants, tables.deliveries)
+    return networks.delivery_zones(tables.restaurants, tables.deliveries, **settings)
 
 
 def restaurant_revenue(spark: SparkSession, source: Source) -> DataFrame:
@@ -257,10 +283,10 @@ def cancellation_by_restaurant_rating(spark: SparkSession, source: Source) -> Da
     return restaurants.cancellation_by_restaurant_rating(tables.deliveries, tables.restaurants)
 
 
-def top_restaurants_per_city(spark: SparkSession, source: Source) -> DataFrame:
+def top_restaurants_per_city(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Each city's three highest-earning restaurants."""
     tables = open_tables(spark, source)
-    return restaurants.top_restaurants_per_city(tables.history, tables.restaurants)
+    return restaurants.top_restaurants_per_city(tables.history, tables.restaurants, **settings)
 
 
 def cuisine_weekly_demand(spark: SparkSession, source: Source) -> DataFrame:
@@ -274,6 +300,11 @@ def restaurant_version_history(spark: SparkSession, source: Source) -> DataFrame
     return restaurants.restaurant_version_history(open_tables(spark, source).history)
 
 
+def restaurant_switching(spark: SparkSession, source: Source) -> DataFrame:
+    """The customers that each restaurant keeps, loses and wins."""
+    return restaurants.restaurant_switching(open_tables(spark, source).orders)
+
+
 def customers_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Orders per restaurant country."""
     tables = open_tables(spark, source)
@@ -295,10 +326,10 @@ def city_revenue(spark: SparkSession, source: Source) -> DataFrame:
     return places.city_revenue(open_tables(spark, source).history)
 
 
-def high_cancellation_cities(spark: SparkSession, source: Source) -> DataFrame:
+def high_cancellation_cities(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Cities that cancel a tenth of their deliveries or more."""
     tables = open_tables(spark, source)
-    return places.high_cancellation_cities(tables.deliveries, tables.restaurants)
+    return places.high_cancellation_cities(tables.deliveries, tables.restaurants, **settings)
 
 
 def geography_rollup(spark: SparkSession, source: Source) -> DataFrame:
@@ -306,6 +337,16 @@ def geography_rollup(spark: SparkSession, source: Source) -> DataFrame:
     return places.geography_rollup(open_tables(spark, source).history)
 
 
+def market_portfolio(spark: SparkSession, source: Source) -> DataFrame:
+    """Cities classed by revenue share and trend."""
+    return markets.market_portfolio(open_tables(spark, source).history)
+
+
+def city_cancellation_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """The revenue that each city loses to cancellations beyond the usual."""
+    return markets.city_cancellation_losses(open_tables(spark, source).history)
+
+
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct customers per restaurant and week."""
     tables = open_tables(spark, source)
@@ -320,13 +361,25 @@ def approx_order_cost_quantiles(spark: SparkSession, source: Source) -> DataFram
 
 def feed_quality_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Gaps and unknown values per batch and column."""
-    return quality.feed_quality_profile(open_tables(spark, source).feed)
+    return feeds.feed_quality_profile(open_tables(spark, source).feed)
+
+
+def feed_drift(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """How far each batch's mix of values is from the history's."""
+    tables = open_tables(spark, source)
+    return feeds.feed_drift(tables.feed, tables.history, **settings)
+
+
+def revenue_restatements(spark: SparkSession, source: Source) -> DataFrame:
+    """How late lines will change the revenue of weeks already reported."""
+    tables = open_tables(spark, source)
+    return feeds.revenue_restatements(tables.feed, tables.history)
 
 
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Orders and deliveries that lack a partner."""
     tables = open_tables(spark, source)
-    return quality.orphan_references(
+    return audits.orphan_references(
         tables.orders, tables.deliveries, tables.customers, tables.restaurants
     )
 
@@ -334,4 +387,15 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 def reconcile_history_with_facts(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly differences between the history and the fact tables."""
     tables = open_tables(spark, source)
-    return quality.reconcile_history_with_facts(tables.history, delivery_orders(spark, source))
+    return audits.reconcile_history_with_facts(tables.history, delivery_orders(spark, source))
+
+
+def stale_dimension_values(spark: SparkSession, source: Source) -> DataFrame:
+    """Stored customer and restaurant details that have changed since."""
+    tables = open_tables(spark, source)
+    return audits.stale_dimension_values(tables.history, tables.customers, tables.restaurants)
+
+
+def order_cost_outliers(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """Orders whose cost looks like an entry error."""
+    return audits.order_cost_outliers(open_tables(spark, source).orders, **settings)

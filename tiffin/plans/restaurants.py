@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, sum_or_zero
-from tiffin.functions.text import folded, list_entries
+from tiffin.functions.text import list_entries
+from tiffin.operators.changes import version_history
 from tiffin.operators.joins import lookup
-from tiffin.operators.rows import first_per_key
 from tiffin.operators.spellings import standardise_spelling, total_by_name
 from tiffin.plans.revenue import revenue_per_restaurant
 from tiffin.plans.views import restaurant_cities
@@ -93,30 +93,40 @@ def cuisine_weekly_demand(orders: DataFrame, restaurants: DataFrame) -> DataFram
 
 
 def restaurant_version_history(history: DataFrame) -> DataFrame:
-    """The renames, moves, menu and rating changes that the insert-only dimension hides.
+    """The renames, moves, menu and rating changes that the insert-only dimension hides."""
+    attributes = ["restaurant_name", "address", "cuisines", "restaurant_rating"]
+    return version_history(history, "restaurant_id", attributes)
 
-    A restaurant's state in a week is that of its first order. A version lasts from `from_week`
-    up to, but not including, `to_week`, which is null for the current one.
+
+def restaurant_switching(orders: DataFrame) -> DataFrame:
+    """How often each restaurant keeps, loses and wins customers, and its strongest rival.
+
+    A customer's favourite in a week is the restaurant they order from most, the smaller id on a
+    tie. Each time they come back in a later week, the favourite is `kept`, or else `lost` by one
+    restaurant and `won` by another. `main_rival_id` is the one that most were lost to.
     """
-    texts = ["restaurant_name", "address", "cuisines"]
-    order = ["order_id", "delivery_id", "customer_id"]
-    key = ["restaurant_id", "week_number"]
-    dated = history.where(F.col("week_number").isNotNull())
-    states = first_per_key(dated.select(*key, *order, *texts, "restaurant_rating"), key, order)
-
-    # One row per week is left of each restaurant.
-    in_time = Window.partitionBy("restaurant_id").orderBy("week_number")
-    state = F.struct(*(folded(text).alias(text) for text in texts), "restaurant_rating")
-    return (
-        states.withColumn("state", state)
-        .withColumn("previous", F.lag("state").over(in_time))
-        .where("NOT state <=> previous")
-        .select(
-            "restaurant_id",
-            F.row_number().over(in_time).alias("version_no"),
-            F.col("week_number").alias("from_week"),
-            F.lead("week_number").over(in_time).alias("to_week"),
-            *texts,
-            "restaurant_rating",
-        )
+    customer_week = ["customer_id", "week_number"]
+    favourites = (
+        orders.dropna(subset=[*customer_week, "restaurant_id"])
+        .groupBy(*customer_week, "restaurant_id")
+        .count()
+        .groupBy(*customer_week)
+        .agg(F.expr("min_by(restaurant_id, struct(-count, restaurant_id)) AS before"))
+    )
+    next_favourite = F.lead("before").over(Window.partitionBy("customer_id").orderBy("week_number"))
+    moves = (
+        favourites.withColumn("after", next_favourite)
+        .where("after IS NOT NULL")
+        .groupBy("before", "after")
+        .count()
+        .withColumn("restaurant_id", F.explode(F.array_distinct(F.array("before", "after"))))
+    )
+    lost = F.expr("if(after != restaurant_id, count, NULL)")
+    strongest_first = F.when(lost.isNotNull(), F.struct(-lost, "after"))
+    return moves.groupBy("restaurant_id").agg(
+        sum_or_zero(F.expr("if(before = after, count, NULL)")).alias("kept"),
+        sum_or_zero(lost).alias("lost"),
+        sum_or_zero(F.expr("if(before != restaurant_id, count, NULL)")).alias("won"),
+        F.min_by("after", strongest_first).alias("main_rival_id"),
+        F.zeroifnull(F.max(lost)).alias("lost_to_main_rival"),
     )

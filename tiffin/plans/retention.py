@@ -26,6 +26,16 @@ def _active_weeks(orders: DataFrame) -> DataFrame:
     )
 
 
+def _visits(orders: DataFrame) -> DataFrame:
+    """The `count` of customers active in each week, by the week in which they were `last_active`."""
+    return (
+        _active_weeks(orders)
+        .select("weeks", F.posexplode("weeks").alias("position", "week_number"))
+        .groupBy("week_number", F.get("weeks", F.col("position") - 1).alias("last_active"))
+        .count()
+    )
+
+
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """How many customers of each starting week order in that and in each later week.
 
@@ -63,12 +73,6 @@ def weekly_customer_flows(orders: DataFrame) -> DataFrame:
 
     Retained and lapsed customers were active in the nearest earlier week present.
     """
-    moves = (
-        _active_weeks(orders)
-        .select("weeks", F.posexplode("weeks").alias("position", "week_number"))
-        .groupBy("week_number", F.get("weeks", F.col("position") - 1).alias("last_active"))
-        .count()
-    )
     earlier = Window.orderBy(F.col("week_number").cast("bigint"))
     previous_week = F.max("week_number").over(earlier.rangeBetween(Window.unboundedPreceding, -1))
     last_active, customers = F.col("last_active"), F.col("count")
@@ -78,7 +82,8 @@ def weekly_customer_flows(orders: DataFrame) -> DataFrame:
         "returning_customers": last_active < F.col("previous_week"),
     }
     weeks = (
-        moves.withColumn("previous_week", previous_week)
+        _visits(orders)
+        .withColumn("previous_week", previous_week)
         .groupBy("week_number")
         .agg(
             F.sum(customers).alias("active_customers"),
@@ -89,6 +94,75 @@ def weekly_customer_flows(orders: DataFrame) -> DataFrame:
     return weeks.withColumn("lapsed_customers", active_before - F.col("retained_customers"))
 
 
+def rolling_active_customers(orders: DataFrame, weeks: int = 4) -> DataFrame:
+    """Per week, the exact number of customers who ordered in the `weeks` weeks up to it.
+
+    `stickiness` is the share of them who ordered in the week itself. Distinct counts do not add up
+    over weeks, so a customer is counted at their first visit inside each span.
+    """
+    spans = _visits(orders).selectExpr(
+        "week_number AS visited",
+        "last_active",
+        "count",
+        f"explode(sequence(bigint(week_number), bigint(week_number) + {weeks - 1})) AS span_end",
+    )
+    is_first_visit = f"last_active IS NULL OR last_active <= span_end - {weeks}"
+    return (
+        spans.groupBy("span_end")
+        .agg(
+            F.expr("sum(count) FILTER (WHERE visited = span_end) AS active_customers"),
+            F.expr(f"sum(count) FILTER (WHERE {is_first_visit}) AS rolling_customers"),
+        )
+        .where("active_customers > 0")
+        .selectExpr(
+            "int(span_end) AS week_number",
+            "active_customers",
+            "rolling_customers",
+            "active_customers / rolling_customers AS stickiness",
+        )
+    )
+
+
+def reorder_survival(history: DataFrame) -> DataFrame:
+    """How long customers stay away after a week with a `cancelled`, `late` or `smooth` experience.
+
+    The experience is the worst of a customer's week. `still_away` is the Kaplan-Meier estimate of
+    the share that has not ordered again after `weeks_away` weeks. It counts those who have not
+    come back yet only for as long as they could be watched, so recent weeks do not look like churn.
+    """
+    visits = (
+        history.where("week_number IS NOT NULL")
+        .groupBy("customer_id", F.col("week_number").cast("bigint").alias("week"))
+        .agg(
+            F.when(F.bool_or(rules.is_cancelled()), "cancelled")
+            .when(F.bool_or(rules.has_status(rules.LATE)), "late")
+            .otherwise("smooth")
+            .alias("experience")
+        )
+    )
+    next_visit = F.lead("week").over(Window.partitionBy("customer_id").orderBy("week"))
+    watched_until = F.coalesce("next_visit", F.max("week").over(Window.partitionBy()))
+    absences = (
+        visits.withColumn("next_visit", next_visit)
+        .groupBy("experience", "week", "next_visit")
+        .count()
+        .withColumn("weeks_away", watched_until - F.col("week"))
+        .where("weeks_away > 0")
+        .groupBy("experience", "weeks_away")
+        .agg(
+            F.sum("count").alias("ended"),
+            F.expr("sum(if(next_visit IS NULL, 0, count)) AS returned"),
+        )
+    )
+    curve = Window.partitionBy("experience")
+    staying = F.expr("1 - returned / at_risk")
+    return (
+        absences.withColumn("at_risk", F.sum("ended").over(curve.orderBy(F.desc("weeks_away"))))
+        .withColumn("still_away", F.product(staying).over(curve.orderBy("weeks_away")))
+        .select("experience", "weeks_away", "at_risk", "returned", "still_away")
+    )
+
+
 def customer_rfm_scores(history: DataFrame) -> DataFrame:
     """Score each customer's recency, frequency and revenue from 1 (worst fifth) to 5.
 

@@ -1,6 +1,6 @@
 """The five business views and the three rule columns.
 
-Every view is an inner join, so rows without a partner drop out; `quality.orphan_references`
+Every view is an inner join, so rows without a partner drop out; `audits.orphan_references`
 lists them. No side is forced to broadcast, because all tables grow with the business. Spark
 broadcasts a side while it is small, and otherwise splits hot keys through adaptive execution.
 """

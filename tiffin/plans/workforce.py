@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import rounded_mean
 from tiffin.functions.rules import WEEKLY_LOAD_LIMIT
+from tiffin.operators.allocation import allocate
 from tiffin.operators.spellings import total_by_name
 from tiffin.plans.views import restaurant_cities
 
@@ -53,6 +54,15 @@ def employees_by_locality(deliveries: DataFrame, restaurants: DataFrame) -> Data
     return localities.orderBy(F.desc("no_of_employees"), "locality")
 
 
+def _city_loads(deliveries: DataFrame, restaurants: DataFrame) -> DataFrame:
+    return (
+        deliveries.where(F.col("delivery_emp_id").isNotNull())
+        .join(restaurant_cities(restaurants), "restaurant_id")
+        .groupBy("city_name", "week_number", "delivery_emp_id")
+        .agg(F.count("*").alias("load"))
+    )
+
+
 def employee_workload_balance(
     deliveries: DataFrame, restaurants: DataFrame, limit: int = WEEKLY_LOAD_LIMIT
 ) -> DataFrame:
@@ -61,13 +71,8 @@ def employee_workload_balance(
     The median is exact. Spark keeps one counter per distinct load for it, and n deliveries
     allow fewer than sqrt(2n) distinct loads, so the largest city needs little memory.
     """
-    loads = (
-        deliveries.where(F.col("delivery_emp_id").isNotNull())
-        .join(restaurant_cities(restaurants), "restaurant_id")
-        .groupBy("city_name", "week_number", "delivery_emp_id")
-        .agg(F.count("*").alias("load"))
-    )
     excess = F.greatest(F.col("load") - limit, F.lit(0))
+    loads = _city_loads(deliveries, restaurants)
     return loads.groupBy("city_name", "week_number").agg(
         F.count("*").alias("employee_count"),
         F.sum("load").alias("delivery_count"),
@@ -76,3 +81,19 @@ def employee_workload_balance(
         F.count_if(excess > 0).alias("overworked_count"),
         F.sum(excess).alias("excess_deliveries"),
     )
+
+
+def workload_transfers(
+    deliveries: DataFrame, restaurants: DataFrame, limit: int = WEEKLY_LOAD_LIMIT
+) -> DataFrame:
+    """How work over `limit` could have gone to colleagues in the same city and week.
+
+    The most overworked are relieved first, by those with the most room, and nobody is pushed over
+    the limit. Excess that no transfer covers shows where a city needs more staff.
+    """
+    balances = _city_loads(deliveries, restaurants).selectExpr(
+        "city_name", "week_number", "delivery_emp_id AS id", f"load - {int(limit)} AS balance"
+    )
+    return allocate(balances, ["city_name", "week_number"]).withColumnsRenamed(
+        {"giver": "from_emp_id", "taker": "to_emp_id", "amount": "delivery_count"}
+    )

@@ -77,9 +77,13 @@ class Table:
 
     @property
     def is_weekly(self) -> bool:
-        """Whether rows belong to a week, and are therefore stored partitioned by it."""
+        """Whether rows belong to a week."""
         return "week_number" in self.columns
 
+    @property
+    def partition_columns(self) -> tuple[str, ...]:
+        return ("week_number",) if self.is_weekly else ()
+
 
 HISTORY = Table(
     name="order_history",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tiffin import schema
 from tiffin.schema import Table
@@ -55,8 +55,20 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Tables) else TableFolder(spark, source)
 
 
+class TablesWithFeed(Tables):
+    """Stored tables together with a feed from elsewhere, such as dumps that were just read."""
+
+    def __init__(self, stored: Tables, feed: DataFrame):
+        self.spark = stored.spark
+        self._stored = stored
+        self._feed = feed.selectExpr(*schema.FEED.columns)
+
+    def read(self, table: Table) -> DataFrame:
+        return self._feed if table is schema.FEED else self._stored.read(table)
+
+
 class TableFolder(Tables):
-    """A read-only folder with one `<table name>.parquet` file or directory per table."""
+    """A folder with one `<table name>.parquet` file or directory per table."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -65,6 +77,10 @@ class TableFolder(Tables):
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(escape_glob(self._table_path(table)))
 
+    def create(self, table: Table, rows: DataFrame) -> None:
+        """Write a table that the folder does not have yet."""
+        table_writer(table, rows).parquet(self._table_path(table))
+
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream."""
         return stream_table(self.spark, table, self._table_path(table))
@@ -87,6 +103,15 @@ class TableFolder(Tables):
         return f"{self.path}/{table.name}.parquet"
 
 
+def sized_for_writing(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's columns, gathered for files of even size; a large week is split over tasks."""
+    return rows.selectExpr(*table.columns).hint("rebalance", *table.partition_columns)
+
+
+def table_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    return sized_for_writing(table, rows).write.partitionBy(*table.partition_columns)
+
+
 def stream_table(
     spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
 ) -> DataFrame:

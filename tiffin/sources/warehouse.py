@@ -13,10 +13,10 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.schema import STORED_TABLES, Table
+from tiffin.schema import HISTORY, STORED_TABLES, Table
 from tiffin.session import run_concurrently
 from tiffin.sources.files import FileSystem, base_name, escape_glob, parent, write_and_read
-from tiffin.sources.tables import Tables
+from tiffin.sources.tables import Tables, sized_for_writing, table_writer
 from tiffin.sources.versions import PATCH, VersionedFolder, partition_folder
 
 _WEEK = "week_number"
@@ -41,6 +41,13 @@ def create_warehouse(
     return warehouse
 
 
+def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehouse:
+    """Open a warehouse that has been set up before, so that a mistyped location is noticed."""
+    if not VersionedFolder(spark, f"{location}/{HISTORY.name}").versions():
+        raise FileNotFoundError(f"No warehouse has been set up in {location}.")
+    return create_warehouse(spark, database, location)
+
+
 class Warehouse(Tables):
     """Reads and writes of the stored tables. Keys and widths are the loads' concern."""
 
@@ -81,11 +88,13 @@ class Warehouse(Tables):
         self.spark.sql(
             f"INSERT INTO {self.sql_name(table.name)} "
             f"WITH ('{_WORK_FOLDER_OPTION}' = '{secrets.randbits(31)}') BY NAME TABLE {{rows}}",
-            rows=_sized_for_writing(table, rows),
+            rows=sized_for_writing(table, rows),
         )
 
-    def append_tables(self, source: Tables) -> None:
-        """Add every row of another set of stored tables, unchecked, as when moving them in."""
+    def move_in(self, source: Tables) -> None:
+        """Fill the five empty tables with every row of another set of them, unchecked."""
+        if any(self._folder(table.name).find("[^._]*") for table in STORED_TABLES):
+            raise ValueError(f"The tables in {self.location} are in use; reset them first.")
         run_concurrently(
             self.spark, lambda table: self.append(table, source.read(table)), STORED_TABLES
         )
@@ -93,13 +102,13 @@ class Warehouse(Tables):
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows at once. The new rows may be derived from the old ones."""
         with self._folder(table.name).new_version() as path:
-            _write(table, rows, path)
+            table_writer(table, rows).parquet(path, mode="append")
         self._register(table)
 
     def replace_weeks(self, table: Table, rows: DataFrame, weeks: Collection[int | None]) -> None:
         """Replace the rows of some weeks at once; a listed week without rows becomes empty."""
         with self._folder(table.name).new_version(PATCH) as path:
-            _write(table, rows, path)
+            table_writer(table, rows).parquet(path, mode="append")
             for week in weeks:
                 self._files.make_folder(f"{path}/{partition_folder(_WEEK, week)}")
         self._register(table)
@@ -185,14 +194,3 @@ class Warehouse(Tables):
 
     def _properties(self, name: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
-
-
-def _sized_for_writing(table: Table, rows: DataFrame) -> DataFrame:
-    """Gather rows into files of even size. A rebalance splits a large week over many tasks."""
-    rows = rows.selectExpr(*table.columns)
-    return rows.hint("rebalance", _WEEK) if table.is_weekly else rows.hint("rebalance")
-
-
-def _write(table: Table, rows: DataFrame, path: str) -> None:
-    writer = _sized_for_writing(table, rows).write
-    writer.parquet(path, mode="append", partitionBy=_WEEK if table.is_weekly else None)

@@ -28,7 +28,7 @@ class CityCancellationAlerts(StoredStream):
     def __init__(
         self,
         spark: SparkSession,
-        location: str,
+        location: str | None,
         restaurants: DataFrame,
         min_rate: float = rules.CANCELLATION_ALERT_RATE,
     ):
@@ -79,7 +79,11 @@ class EmployeeOverwork(UpsertStream):
     )
 
     def __init__(
-        self, spark: SparkSession, location: str, limit: int = rules.WEEKLY_LOAD_LIMIT, **options
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        limit: int = rules.WEEKLY_LOAD_LIMIT,
+        **options,
     ):
         super().__init__(spark, location, **options)
         self._limit = limit

@@ -27,7 +27,9 @@ class StoredStream(ABC):
     stop; if its version exists, it is not applied again.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str | None = None):
+        """Without a location, the result lies in scratch space until the application exits."""
+        location = location or Scratch(spark).path
         self.spark = spark
         self._checkpoint = f"{location}/checkpoint"
         self._folder = VersionedFolder(spark, f"{location}/result")
@@ -36,6 +38,14 @@ class StoredStream(ABC):
     def read(self) -> DataFrame:
         """The result as of the last committed micro-batch."""
 
+    def await_result(self, query: StreamingQuery) -> DataFrame:
+        """The result once a query that was started here has ended."""
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        return self.read()
+
     @abstractmethod
     def _apply(self, batch: DataFrame, version: int) -> None:
         """Commit the given version: the stored result with one micro-batch applied."""
@@ -68,7 +78,7 @@ class UpsertStream(StoredStream):
     id_column: str
     stored_schema: str
 
-    def __init__(self, spark: SparkSession, location: str, shards: int = 16):
+    def __init__(self, spark: SparkSession, location: str | None = None, shards: int = 16):
         super().__init__(spark, location)
         self._shards = shards
 

@@ -1,10 +1,11 @@
 """The final results of the streaming jobs in DuckDB SQL, for the tests to compare them with."""
 
-from tiffin.jobs.duckdb_sql import FIRST_LINES, PARSED_LINES
+from tiffin.jobs.duckdb_sql import PARSED_LINES
 from tiffin.plans.duckdb_sql import (
     CANCELLED,
     CITIES,
     DELIVERY_ORDERS,
+    FIRST_LINES,
     REVENUE,
     REVENUE_SUM,
     rounded,

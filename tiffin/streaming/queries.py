@@ -1,12 +1,15 @@
-"""Each streaming job, run until it has taken in all that a folder of tables holds."""
+"""Each streaming job by name, fed by the files in a folder of tables.
+
+A job keeps its result and progress at `location`, and takes in only new files when it is run there
+again; without a location it starts afresh in scratch space. It returns its result once it has taken
+in all files, unless an `interval` keeps it running.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.schema import DELIVERIES, DUMP_LINES, FEED, ORDERS
-from tiffin.sources.scratch import Scratch
 from tiffin.sources.tables import TableFolder
 from tiffin.streaming.alerts import CityCancellationAlerts, EmployeeOverwork
 from tiffin.streaming.customers import CurrentCustomers
@@ -14,53 +17,58 @@ from tiffin.streaming.dumps import DumpLanding
 from tiffin.streaming.revenue import OrderDeliveryMatch, WeeklyRevenue
 
 
-def _run_to_end(query: StreamingQuery) -> None:
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def stream_csv_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land or quarantine the dump lines; returns each file's counts from the written tables."""
-    landing = DumpLanding(spark, Scratch(spark).path)
-    _run_to_end(landing.start(TableFolder(spark, data_dir).stream(DUMP_LINES)))
-    return landing.read()
+def stream_csv_dumps(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Land or quarantine the dump lines, and count them per file."""
+    landing = DumpLanding(spark, location)
+    return landing.await_result(
+        landing.start(TableFolder(spark, data_dir).stream(DUMP_LINES), interval)
+    )
 
 
-def stream_weekly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly revenue from the feed, with repeated and late lines counted correctly."""
-    totals = WeeklyRevenue(spark, Scratch(spark).path)
-    _run_to_end(totals.start(TableFolder(spark, data_dir).stream(FEED)))
-    return totals.read()
+def stream_weekly_revenue(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Weekly revenue from the feed, despite repeated and late lines."""
+    totals = WeeklyRevenue(spark, location)
+    return totals.await_result(totals.start(TableFolder(spark, data_dir).stream(FEED), interval))
 
 
-def stream_order_delivery_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_delivery_match(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each delivery with its order and revenue, matched across two streams."""
     tables = TableFolder(spark, data_dir)
-    matches = OrderDeliveryMatch(spark, Scratch(spark).path)
-    _run_to_end(matches.start(tables.stream(ORDERS), tables.stream(DELIVERIES)))
-    return matches.read()
+    matches = OrderDeliveryMatch(spark, location)
+    return matches.await_result(
+        matches.start(tables.stream(ORDERS), tables.stream(DELIVERIES), interval)
+    )
 
 
-def stream_city_cancellation_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_city_cancellation_alerts(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each city's weekly cancellation rate, and whether it raises an alert."""
     tables = TableFolder(spark, data_dir)
-    alerts = CityCancellationAlerts(spark, Scratch(spark).path, tables.restaurants)
-    _run_to_end(alerts.start(tables.stream(DELIVERIES)))
-    return alerts.read()
+    alerts = CityCancellationAlerts(spark, location, restaurants=tables.restaurants)
+    return alerts.await_result(alerts.start(tables.stream(DELIVERIES), interval))
 
 
-def stream_employee_overwork(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_employee_overwork(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Each employee's peak load, overworked weeks and longest run of them."""
-    overwork = EmployeeOverwork(spark, Scratch(spark).path)
-    _run_to_end(overwork.start(TableFolder(spark, data_dir).stream(DELIVERIES)))
-    return overwork.read()
+    overwork = EmployeeOverwork(spark, location)
+    return overwork.await_result(
+        overwork.start(TableFolder(spark, data_dir).stream(DELIVERIES), interval)
+    )
 
 
-def stream_customer_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_customer_upsert(
+    spark: SparkSession, data_dir: str, location: str | None = None, interval: str | None = None
+) -> DataFrame:
     """The stored customers with the feed's latest details upserted."""
     tables = TableFolder(spark, data_dir)
-    customers = CurrentCustomers(spark, Scratch(spark).path)
-    _run_to_end(customers.start(tables.stream(FEED), tables.customers))
-    return customers.read()
+    customers = CurrentCustomers(spark, location)
+    return customers.await_result(customers.start(tables.stream(FEED), tables.customers, interval))
