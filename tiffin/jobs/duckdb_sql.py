@@ -246,6 +246,8 @@ PUBLISH_SQL_LAYER = _union(
     ]
 )
 
+CITY_WEEKLY_MONITOR = reports.CITY_WEEKLY_MONITOR
+
 # The reports of the pack, in its order.
 PACKED_REPORTS = {
     "weekly_order_volume": reports.WEEKLY_ORDER_VOLUME,
