@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tests.support.rows import ALL_TABLES
+from tests.support.rows import ALL_TABLES, values
+from tiffin.schema import Table
+from tiffin.sources.tables import Tables
 
 Result = DataFrame | pa.Table
 
@@ -40,6 +42,12 @@ def assert_rows(result: Result, expected: Iterable[Sequence], ordered: bool = Fa
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def assert_holds(tables: Tables, expected: Mapping[Table, list[dict]]) -> None:
+    """Each listed table has exactly the rows of these records."""
+    for table, records in expected.items():
+        assert_rows(tables.read(table), values(table, records))
+
+
 def run_sql(query: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
