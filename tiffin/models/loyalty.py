@@ -18,6 +18,9 @@ from tiffin.sources.scratch import materialize
 # Order rates are measured over at least this many weeks, so that one visit is no habit.
 _RATE_PRIOR_WEEKS = 3
 
+# In a customer's recent order rate, a week counts this much of the week after it.
+_MEMORY = 0.8
+
 # A customer's revenue per order is blended with this many average orders.
 _VALUE_PRIOR_ORDERS = 5
 
@@ -65,13 +68,13 @@ def customer_value_forecast(history: DataFrame, horizon: int = 3) -> DataFrame:
 
 
 def _habits() -> list[Column]:
-    orders, silence = F.col("order_count"), F.col("silent_weeks")
-    active_span = F.col("active_span") + _RATE_PRIOR_WEEKS
+    span, silence = F.col("active_span"), F.col("silent_weeks")
+    recent_weeks = (1 - F.pow(_MEMORY, span + silence + 1)) / (1 - _MEMORY)
     return [
-        F.log((orders + 0.5) / (active_span + silence)),
+        F.log((F.col("recent_orders") + 0.5) / (recent_weeks + 1)),
         F.log1p(silence),
         # The orders missed during the silence, at the customer's earlier pace.
-        F.log1p(orders / active_span * silence),
+        F.log1p(F.col("order_count") / (span + _RATE_PRIOR_WEEKS) * silence),
     ]
 
 
@@ -96,6 +99,7 @@ def _customers_at(rows: DataFrame, cutoff: int) -> DataFrame:
             F.max("last_seen").alias("last_week"),
             F.expr("bigint(max(last_seen)) - min(first_seen) AS active_span"),
             F.expr(f"{cutoff} - bigint(max(last_seen)) AS silent_weeks"),
+            F.expr(f"sum(pow({_MEMORY}, {cutoff} - bigint(last_seen))) AS recent_orders"),
             F.every("is_past").alias("churned"),
             F.count_if(F.isnull("last_seen")).alias("later_orders"),
         )

@@ -1,145 +1,185 @@
-"""Discount offers chosen per customer, in place of blanket discounts."""
+"""Discount offers chosen per customer, in place of blanket discounts.
+
+Comparing customers with each other would confuse who gets discounts with what discounts do. So
+each is compared with themselves: do they order more in the week after one in which their discounts
+happened to be larger? That assumes that discounts were not timed to the customer's coming demand;
+an experiment should confirm the offers before they are rolled out.
+
+One customer's few weeks say little. So the model also learns how common each strength of response
+is among similar customers, and weighs a customer's own evidence against that (empirical Bayes).
+"""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.operators.joins import lookup
-from tiffin.sources.scratch import materialize
+from tiffin.operators.rows import small_table
+from tiffin.sources.scratch import Scratch, materialize
 
 # No discount, and the smallest amount of each discount bucket.
 OFFERS = (0, 15, 19, 22)
 
-# Before any evidence, a peer group's response is taken to be 0 with this standard deviation.
-_PLAUSIBLE_RESPONSE = 0.02
+# The possible responses: the relative change of orders per unit of discount.
+RESPONSES = (-0.02, 0.0, 0.02, 0.04, 0.06, 0.08)
+
+# The customers that each response starts with. Without evidence, discounts are taken to do nothing.
+_PRIOR_CUSTOMERS = np.array([0.1 if response else 10 for response in RESPONSES])
+
+_MIXTURE_STEPS = 1000
 
 
 def targeted_discount_offers(history: DataFrame, offers: Sequence[int] = OFFERS) -> DataFrame:
     """Estimate how much more each customer orders per unit of discount, and choose their offer.
 
-    Comparing customers with each other would confuse who gets discounts with what discounts do.
-    So each is compared with themselves: do they order more in the week after one in which their
-    discounts happened to be larger? That assumes that discounts were not timed to the customer's
-    coming demand; an experiment should confirm the offers before they are rolled out.
-
     One row per customer with a discount and a cost on record:
 
     - `weeks_observed`: their weeks with orders whose following week is known;
     - `usual_discount`, `avg_order_cost`, `weekly_orders`: their habits so far;
-    - `response`: the relative change of their orders per unit of discount. Their own evidence is
-      blended with that of customers with a similar usual discount, by how precise each is;
-    - `response_error`: the standard error of that estimate;
-    - `offer`: the discount with the highest expected revenue;
+    - `response`: the expected relative change of their orders per unit of discount;
+    - `response_chance`: the probability that discounts make them order more at all;
+    - `offer`: the discount with the highest expected revenue. It stays within the range that the
+      customer has had, since nothing is known about them outside it;
     - `expected_weekly_gain`: that revenue minus the one at their usual discount.
     """
-    customers = materialize(_own_evidence(_customer_weeks(history)))
-    estimated = _with_response(customers)
+    with Scratch(history.sparkSession) as scratch:
+        customers = materialize(_own_evidence(scratch.materialize(_customer_weeks(history))))
 
     def revenue_at(discount: Column) -> Column:
         demand = F.greatest(1 + F.col("response") * (discount - F.col("usual_discount")), F.lit(0))
         return F.col("weekly_orders") * demand * (F.col("avg_order_cost") - discount)
 
+    def valued(offer: Column) -> Column:
+        amount = F.least(F.greatest(offer, "least_discount"), "most_discount")
+        return F.struct((-revenue_at(amount)).alias("loss"), amount.alias("amount"))
+
     # Among equally good offers the smallest wins.
-    options = (F.struct(revenue_at(F.lit(o)).alias("revenue"), F.lit(-o).alias("saving")) for o in offers)
-    best = F.array_max(F.array(*options))
-    return estimated.select(
-        "customer_id",
-        "weeks_observed",
-        "usual_discount",
-        "avg_order_cost",
-        "weekly_orders",
-        "response",
-        "response_error",
-        (-best["saving"]).alias("offer"),
-        (best["revenue"] - revenue_at(F.col("usual_discount"))).alias("expected_weekly_gain"),
+    best = F.array_min(F.transform(F.lit(list(offers)), valued))
+    gain = revenue_at(F.col("offer")) - revenue_at(F.col("usual_discount"))
+    return (
+        _with_response(customers)
+        .withColumn("offer", best["amount"])
+        .select(
+            "customer_id",
+            "weeks_observed",
+            "usual_discount",
+            "avg_order_cost",
+            "weekly_orders",
+            "response",
+            "response_chance",
+            "offer",
+            gain.alias("expected_weekly_gain"),
+        )
     )
 
 
 def _customer_weeks(history: DataFrame) -> DataFrame:
-    """Per customer and week with orders: their number, mean discount and cost, and `next_orders`."""
-    orders = (
-        history.where(F.col("week_number").isNotNull())
+    """Per customer and week with orders: their number, discounts and cost, and `next_orders`."""
+    weeks = (
+        history.where("week_number IS NOT NULL")
         .groupBy("customer_id", "order_id")
         .agg(
             F.min("week_number").cast("bigint").alias("week"),
+            F.max("discount").alias("discount"),
+            F.max("order_cost").alias("cost"),
+        )
+        .groupBy("customer_id", "week")
+        .agg(
+            F.count("*").alias("orders"),
             F.avg("discount").alias("discount"),
-            F.avg("order_cost").alias("cost"),
+            F.min("discount").alias("least_discount"),
+            F.max("discount").alias("most_discount"),
+            F.avg("cost").alias("cost"),
         )
     )
-    weeks = orders.groupBy("customer_id", "week").agg(
-        F.count("*").alias("orders"), F.avg("discount").alias("discount"), F.avg("cost").alias("cost")
-    )
     following = Window.partitionBy("customer_id").orderBy("week").rangeBetween(1, 1)
-    return materialize(weeks.withColumn("next_orders", F.zeroifnull(F.sum("orders").over(following))))
+    return weeks.withColumn("next_orders", F.zeroifnull(F.sum("orders").over(following)))
 
 
 def _own_evidence(weeks: DataFrame) -> DataFrame:
     """Each customer's habits, and the `score` and `information` of their own response.
 
-    These are the slope and curvature at 0 of a Poisson likelihood with a level per customer;
-    their quotient estimates the response, and 1 / information is its variance. Each week's
-    averages are taken out first, so that campaigns and the general trend are not mistaken for it.
+    These are the slope and curvature at 0 of a Poisson likelihood with a level per customer. Each
+    week's averages are taken out first, so that campaigns and the general trend are not mistaken
+    for a response. Neither are bursts: both are divided by how erratically the customer orders.
     """
     calendar = (
         weeks.groupBy("week")
         .agg(F.avg("discount").alias("general_discount"), F.avg("next_orders").alias("season"))
         .withColumn("last_week", F.max("week").over(Window.partitionBy()))
     )
-    observed = F.col("discount").isNotNull() & (F.col("season") > 0)
-    extra = F.col("discount") - F.col("general_discount")
 
-    def total(value: Column) -> Column:
-        return F.sum(F.when(observed, value))
+    def total(value: str) -> Column:
+        return F.expr(f"zeroifnull(sum(if(extra IS NOT NULL AND season > 0, {value}, NULL)))")
 
-    season, next_orders = F.col("season"), F.col("next_orders")
-    typical_extra = total(season * extra) / total(season)
-    spread = F.greatest(total(season * extra * extra) / total(season) - typical_extra**2, F.lit(0))
+    orders, seasons = total("next_orders"), total("season")
+    typical = F.try_divide(total("season * extra"), seasons)
+    spread = F.try_divide(total("season * extra * extra"), seasons) - typical**2
+    scatter = F.try_divide(total("next_orders / season * next_orders") * seasons, orders) - orders
+    dispersion = F.greatest(F.try_divide(scatter, total("1") - 1), F.lit(1))
     return (
         lookup(weeks, calendar, ["week"])
+        .withColumn("extra", F.expr("discount - general_discount"))
         .groupBy("customer_id")
         .agg(
-            F.count_if(observed).alias("weeks_observed"),
+            total("1").alias("weeks_observed"),
             F.avg("discount").alias("usual_discount"),
+            F.min("least_discount").alias("least_discount"),
+            F.max("most_discount").alias("most_discount"),
             F.avg("cost").alias("avg_order_cost"),
-            (F.sum("orders") / (F.max("last_week") - F.min("week") + 1)).alias("weekly_orders"),
-            (total(next_orders * extra) - total(next_orders) * typical_extra).alias("score"),
-            (total(next_orders) * spread).alias("information"),
+            F.expr("sum(orders) / (max(last_week) - min(week) + 1) AS weekly_orders"),
+            ((total("next_orders * extra") - orders * typical) / dispersion).alias("score"),
+            F.greatest(orders * spread / dispersion, F.lit(0)).alias("information"),
         )
         .dropna(subset=["usual_discount", "avg_order_cost"])
-        .fillna(0.0, subset=["score", "information"])
+        .fillna(0.0, subset="score")
     )
 
 
 def _with_response(customers: DataFrame) -> DataFrame:
-    """Shrink each customer's estimate towards their peers' (empirical Bayes).
-
-    How much customers truly differ is what their scores vary beyond chance. Where they do not,
-    everyone gets the peer group's response.
-    """
-    grouped = customers.withColumn("discount", F.round("usual_discount")).withColumn(
-        "peers", rules.discount_bucket()
-    )
-    score, information = F.col("score"), F.col("information")
-    prior_information = 1 / _PLAUSIBLE_RESPONSE**2
-    precision = F.sum(information) + prior_information
-    mean = F.sum(score) / precision
-    scatter = F.sum(score**2) - 2 * mean * F.sum(score * information) + mean**2 * F.sum(information**2)
-    excess = (scatter - F.sum(information)) / (F.sum(information**2) + prior_information**2)
-    peers = grouped.groupBy("peers").agg(
-        mean.alias("peer_response"),
-        (1 / precision).alias("peer_variance"),
-        F.greatest(excess, F.lit(0)).alias("diversity"),
+    """Add `response` and `response_chance`, from own evidence and the peers' mix of responses."""
+    responses = F.lit(list(RESPONSES))
+    fits = F.transform(responses, lambda r: r * F.col("score") - r * r * F.col("information") / 2)
+    likelihoods = F.expr("transform(fits, fit -> exp(fit - array_max(fits)))")
+    rated = customers.withColumns({"discount": F.round("usual_discount"), "fits": fits}).withColumns(
+        {"peers": rules.discount_bucket(), "likelihoods": likelihoods}
     )
 
-    diversity = F.col("diversity")
-    peer_weight = 1 / (1 + information * diversity)
-    return lookup(grouped, peers, ["peers"]).withColumns(
+    def weighted(values: Sequence[float]) -> Column:
+        terms = (f"{float(value)!r}D * mix[{n}] * likelihoods[{n}]" for n, value in enumerate(values))
+        return F.expr(" + ".join(terms))
+
+    whole = weighted([1] * len(RESPONSES))
+    return lookup(rated, _learn_mixes(rated), ["peers"]).withColumns(
         {
-            "response": (F.col("peer_response") + score * diversity) * peer_weight,
-            "response_error": F.sqrt((diversity + F.col("peer_variance") * peer_weight) * peer_weight),
+            "response": weighted(RESPONSES) / whole,
+            "response_chance": weighted([response > 0 for response in RESPONSES]) / whole,
         }
     )
+
+
+def _learn_mixes(customers: DataFrame) -> DataFrame:
+    """Per peer group, the share of its customers with each response, by expectation-maximisation.
+
+    A customer's likelihoods depend on two numbers only. Rounded to hundredths, they fall into some
+    thousands of patterns however many customers there are, and only those counts are collected.
+    """
+    pattern = F.expr("transform(likelihoods, likelihood -> round(likelihood, 2))")
+    groups = defaultdict(list)
+    for peers, likelihoods, count in customers.groupBy("peers", pattern).count().collect():
+        groups[peers].append((likelihoods, count))
+
+    mixes = {}
+    for peers, patterns in groups.items():
+        likelihoods, counts = map(np.array, zip(*patterns, strict=True))
+        mix = np.ones(len(RESPONSES))
+        for _ in range(_MIXTURE_STEPS):
+            mix = mix * (counts / (likelihoods @ mix) @ likelihoods) + _PRIOR_CUSTOMERS
+        mixes[peers] = (mix / mix.sum()).tolist()
+    return small_table(customers.sparkSession, mixes.items(), "peers string, mix array<double>")

@@ -1,7 +1,8 @@
 """Regressions that MLlib fits and a native expression scores.
 
-Examples with equal features are tallied first, so the optimiser's passes read few rows. The
-features must never be null.
+Features must never be null and should be of order 1, such as logarithms. For fitting they are
+rounded to hundredths and equal examples are tallied. Every example still counts, but the optimiser's
+many passes read a table that stops growing with the data.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def learn_expected_count(examples: DataFrame, features: Sequence[Column]) -> Col
 
 def _tally(examples: DataFrame, features: Sequence[Column], scratch: Scratch, *counts: str) -> tuple:
     """The counts totalled per vector of `features`, followed by their grand totals."""
-    values = F.array(*(feature.cast("double") for feature in features)).alias("features")
+    values = F.array(*(F.round(f.cast("double"), 2) for f in features)).alias("features")
     totals = [sum_or_zero(count).alias(count) for count in counts]
     tallies = scratch.materialize(examples.groupBy(values).agg(*totals))
     return tallies.withColumn("features", array_to_vector("features")), *tallies.agg(*totals).first()

@@ -729,3 +729,16 @@ FROM (
                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW)
 ) WHERE finding IS NOT NULL
 """
+
+# The exact figures that the sketches estimate.
+ACTIVE_CUSTOMERS = f"""
+SELECT ['restaurant_week', 'restaurant', 'week', 'total'][grouping(restaurant_id, week_number) + 1]
+       AS grain,
+       restaurant_id, week_number, count(*) AS orders, count(DISTINCT customer_id) AS customers
+FROM ({ORDER_RESTAURANTS}) GROUP BY CUBE (restaurant_id, week_number)
+"""
+
+SORTED_ORDER_COSTS = f"""
+SELECT city_name, week_number, list(order_cost ORDER BY order_cost) AS costs
+FROM food_orders JOIN {CITIES} USING (restaurant_id) WHERE order_cost IS NOT NULL GROUP BY ALL
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.arithmetic import sum_or_zero
+from tiffin.operators.rows import union_all
 from tiffin.plans.views import restaurant_cities
 
 # 2^14 registers give a standard error of 0.8%; sketches of few customers stay a few bytes.
@@ -15,8 +17,12 @@ QUANTILE_ACCURACY = 2000
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# The grains of a cube over (restaurant_id, week_number), by grouping id.
-_GRAINS = ["restaurant_week", "restaurant", "week", "total"]
+# The columns of each grain but the total, in the order of their grouping ids.
+_GRAINS = {
+    "restaurant_week": ["restaurant_id", "week_number"],
+    "restaurant": ["restaurant_id"],
+    "week": ["week_number"],
+}
 
 
 def approx_active_customers(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
@@ -24,20 +30,25 @@ def approx_active_customers(orders: DataFrame, restaurants: DataFrame) -> DataFr
 
     Orders are sketched once at the finest grain; the coarser grains merge those sketches.
     """
-    sketches = orders.groupBy("restaurant_id", "week_number").agg(
-        F.count("*").alias("orders"),
-        F.hll_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("customers"),
-    )
-    return (
-        sketches.join(restaurants.select("restaurant_id"), "restaurant_id")
-        .cube("restaurant_id", "week_number")
+    finest = _GRAINS["restaurant_week"]
+    sketches = (
+        orders.groupBy(*finest)
         .agg(
-            F.get(F.lit(_GRAINS), F.grouping_id().cast("int")).alias("grain"),
-            F.sum("orders").alias("order_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+            F.count("*").alias("orders"),
+            F.hll_sketch_agg("customer_id", SKETCH_LOG_SIZE).alias("customers"),
         )
-        .select("grain", "restaurant_id", "week_number", "order_count", "approx_customers")
+        .join(restaurants.select("restaurant_id"), "restaurant_id")
     )
+    figures = (
+        sum_or_zero("orders").alias("order_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+    )
+    grain = F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int")).alias("grain")
+    groups = sketches.groupingSets(list(_GRAINS.values()), *finest).agg(grain, *figures)
+
+    # Unlike a grouping set, this has its row even without orders.
+    total = sketches.agg(F.lit("total").alias("grain"), *figures)
+    return union_all([groups, total]).select("grain", *finest, "order_count", "approx_customers")
 
 
 def approx_order_cost_quantiles(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
