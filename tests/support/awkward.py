@@ -14,6 +14,7 @@ _COUNTRIES = ["Emirates", "EMIRATES", "Perú", "Perú", "peru", "Peru ", "", No
 _CITIES = ["Dubai", "dubai", "DUBAÏ", "Dubai ", "Líma", "Líma", "東京", "", None]
 _LOCALITIES = ["Centre", "centré", "Old Town", "Old  Town", None]
 _NAMES = ["Café", "café", 'The "Hut", Ltd', "🍜" * 20, r"\N", "back\\", "", None]
+_ADDRESSES = ["user{}@example.test", " USER{}@Example.test ", "Ü{}@x", "ü{}@x", "n/a", ""]
 _CUISINES = ["Grill, Curry", "grill,,GRÍLL ", " curry ,\tPizza", ",", " ", "Pizza", None]
 _RATINGS = [*map(Decimal, ["0.0", "3.0", "3.1", "3.9", "4.0", "5.0", "5.1", "9.9"]), None]
 
@@ -87,11 +88,10 @@ class _Business:
 
     def _customer(self, number: int) -> dict:
         pick = self.random.choice
-        address = pick(["user{}@example.test", " USER{}@Example.test ", "Ü{}@x", "ü{}@x", "n/a", ""])
         return {
             "customer_id": number,
             "customer_name": pick(_NAMES),
-            "email_address": address.format(number % 30),
+            "email_address": pick(_ADDRESSES).format(number % 30),
             "country_cd": _COUNTRIES[number % len(_COUNTRIES)],
         }
 

@@ -29,7 +29,8 @@ def test_fields_are_read_exactly_as_written(spark, tmp_path):
         ("latitude", "-1.000000005", Decimal("-1.00000001")),
         ("restaurant_rating", "9.94", Decimal("9.9")),
     ]
-    path = write_dump(tmp_path / "a.csv", [csv_line(ROW, **{c: raw}) for c, raw, _ in cases], "\r\n")
+    lines = [csv_line(ROW, **{column: raw}) for column, raw, _ in cases]
+    path = write_dump(tmp_path / "a.csv", lines, line_end="\r\n")
     records = read_weekly_csv(spark, path).records.orderBy("line_id").select(*HISTORY.columns)
     assert_rows(records, values(HISTORY, [ROW | {c: value} for c, _, value in cases]), ordered=True)
 

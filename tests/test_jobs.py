@@ -5,7 +5,6 @@ import pytest
 from tests.support.compare import assert_holds, assert_rows
 from tests.support.rows import (
     as_feed,
-    csv_line,
     feed_frame,
     frame,
     normalised,
@@ -113,7 +112,8 @@ def test_a_stopped_quarantine_load_is_finished_by_a_rerun(spark, warehouse, monk
 def test_a_rebuild_replaces_the_tables_by_each_id_s_earliest_row(warehouse):
     earliest, later = record(5), record(2, week_number=2, customer_name="Bea")
     undated = record(1, week_number=None, customer_name="Cy", restaurant_id=20)
-    store(warehouse, normalised([record(99, customer_id=9)]) | {HISTORY: [undated, later, earliest]})
+    outdated = normalised([record(99, customer_id=9)])
+    store(warehouse, outdated | {HISTORY: [undated, later, earliest]})
 
     repair.rebuild_model_from_history(warehouse)
     facts = dict.fromkeys([ORDERS, DELIVERIES], [earliest, later])
@@ -188,7 +188,7 @@ def test_dumps_become_tables_quarantines_and_a_report(spark, tmp_path):
     kept = [record(1), record(2), record(2, delivery_id=900, discount=0)]
     later = [record(3, week_number=2, order_cost=185), record(4)]
     write_dump(tmp_path / "in/z-week-1.csv", [record(1, customer_name="x" * 21), *kept])
-    write_dump(tmp_path / "in/a-week-2.csv", [record(1, discount=1), *later, csv_line(record(5))[:9]])
+    write_dump(tmp_path / "in/a-week-2.csv", [record(1, discount=1), *later, "2,1,Ada"])
 
     output = str(tmp_path / "out")
     report = dumps_to_revenue_report(spark, str(tmp_path / "in"), output)

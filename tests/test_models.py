@@ -17,10 +17,11 @@ from tiffin.models import (
     segments,
 )
 from tiffin.operators.rows import last_week
+from tiffin.plans.views import restaurant_cities
 from tiffin.schema import DELIVERIES, HISTORY, ORDERS
 from tiffin.sources.tables import TableFolder
 
-on_clean_and_dirty_tables = pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
+on_two_data_sets = pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -37,7 +38,7 @@ def sample(spark, sample_dir) -> TableFolder:
     return TableFolder(spark, sample_dir)
 
 
-@on_clean_and_dirty_tables
+@on_two_data_sets
 def test_employee_ratings_equal_the_dense_ridge_solution(spark, data_dir):
     parties = ["delivery_emp_id", "restaurant_id"]
     rows = read(data_dir, DELIVERIES).dropna(subset=parties)
@@ -53,10 +54,11 @@ def test_employee_ratings_equal_the_dense_ridge_solution(spark, data_dir):
     np.testing.assert_allclose(rows_of(result), expected.reset_index(), rtol=0, atol=1e-7)
 
 
-@on_clean_and_dirty_tables
+@on_two_data_sets
 def test_rating_coefficients_equal_dense_least_squares(spark, data_dir):
     basket = ["discount", "order_cost", "order_items"]
-    rows = read(data_dir, DELIVERIES).merge(read(data_dir, ORDERS).dropna(subset=basket), on="order_id")
+    orders = read(data_dir, ORDERS).dropna(subset=basket)
+    rows = read(data_dir, DELIVERIES).merge(orders, on="order_id")
     rows = rows[rows.star_rating.between(1, 5) & rows.delivery_status.between(1, 4)]
     outcomes = [rows.delivery_status == status for status in (2, 3, 4)]
     design = np.column_stack([np.ones(len(rows)), rows[basket], *outcomes])
@@ -79,7 +81,7 @@ def test_rating_coefficients_are_null_without_a_unique_fit(spark):
     assert_rows(fit.drop("term"), [(None, 20, None)] * 7)
 
 
-@on_clean_and_dirty_tables
+@on_two_data_sets
 def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, data_dir):
     result = queries.customer_segments(spark, data_dir).toPandas()
     points = np.column_stack([np.log(result.order_count), result.avg_items, result.avg_discount])
@@ -108,7 +110,7 @@ def test_the_forecast_beats_each_city_s_mean_without_seeing_the_held_out_weeks(s
     assert (cities.actual_orders.isna() == (cities.week_number > last)).all()
 
     known = sample.orders.where(F.col("week_number") <= last - 2)
-    per_city = known.join(forecast.restaurant_cities(sample.restaurants), "restaurant_id")
+    per_city = known.join(restaurant_cities(sample.restaurants), "restaurant_id")
     weeks = per_city.select("week_number").distinct().count()
     means = {city: n / weeks for city, n in per_city.groupBy("city_name").count().collect()}
     tested = cities.dropna(subset="actual_orders")
@@ -144,8 +146,8 @@ def test_churn_risk_is_accurate_without_seeing_the_last_weeks(sample):
     assert area_under_curve(scored.churn_risk, scored.churned) >= 0.75
     assert scored.churn_risk.mean() == pytest.approx(scored.churned.mean(), abs=0.15)
 
-    strangers = f"if(week_number > {scored.last_week.max()}, -1, customer_id)"
-    blind = loyalty.customer_churn_model(sample.history.withColumn("customer_id", F.expr(strangers)))
+    strangers = F.expr(f"if(week_number > {scored.last_week.max()}, -1, customer_id)")
+    blind = loyalty.customer_churn_model(sample.history.withColumn("customer_id", strangers))
     assert_rows(blind.drop("churned"), rows_of(result.drop("churned")))
 
 

@@ -12,7 +12,7 @@ from tests.support.brute_force import connected_groups
 from tests.support.compare import assert_rows, rows_of
 from tiffin.operators import components, proximity
 from tiffin.operators.allocation import allocate
-from tiffin.operators.joins import lookup, within_id_range
+from tiffin.operators.joins import join_null_safe, lookup, within_id_range
 from tiffin.operators.rows import count_rows, first_per_key, small_table
 from tiffin.operators.running import count_smaller, with_running_totals
 from tiffin.operators.spellings import standardise_spelling, total_by_name
@@ -38,10 +38,23 @@ def test_first_per_key_keeps_the_whole_row_with_its_nulls(spark):
     assert_rows(firsts, [(1, 1, None, 2), (None, None, "first", 2)])
 
 
-def test_lookup_matches_null_keys(spark):
+def test_a_null_safe_join_matches_null_keys(spark):
     rows = small_table(spark, [(0,), (None,), (2,)], "id int")
     labels = small_table(spark, [(0, "zero"), (None, "none")], "id int, label string")
-    assert_rows(lookup(rows, labels, ["id"], "left"), [(0, "zero"), (None, "none"), (2, None)])
+    assert_rows(join_null_safe(rows, labels, ["id"]), [(0, "zero"), (None, "none")])
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_spreading_hot_keys_changes_no_result(spark, configure, how):
+    """Hot are a key with a partner, one without, and null. The two sides' types differ."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    key = "int(CASE id % 4 WHEN 0 THEN 2 WHEN 1 THEN -1 WHEN 2 THEN id END) AS key"
+    rows = spark.range(20_000).selectExpr(key, "id")
+    labels = spark.range(2, 9000, 3).selectExpr("id AS key", "string(id) AS label")
+
+    joined = lookup(rows, labels, ["key"], how)
+    assert "_salt" in joined._jdf.queryExecution().toString()
+    assert_rows(joined, rows_of(rows.join(labels, "key", how)))
 
 
 def test_the_id_range_of_a_batch_ignores_null_ids(spark):
@@ -61,7 +74,8 @@ def test_spellings_are_shown_by_the_smallest(spark):
 
 def test_running_totals_continue_across_partitions(spark, many_partitions):
     chance = random.Random(1)
-    rows = [(chance.choice(["hot"] * 5 + ["b", None]), n, chance.randint(-9, 9)) for n in range(500)]
+    groups = ["hot"] * 5 + ["b", None]
+    rows = [(chance.choice(groups), n, chance.randint(-9, 9)) for n in range(500)]
     expected = []
     for group in ("hot", "b", None):
         members = [row for row in reversed(rows) if row[0] == group]

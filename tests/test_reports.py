@@ -53,7 +53,14 @@ ANSWERS = {
         ("HIGH", None, 0, 0.0),
     ],
     "customers_by_country": [("AE", 5), ("NG", 3)],
-    "weekly_employee_deliveries": [(1, 7, 2), (2, 7, 1), (1, 8, 1), (4, 8, 1), (1, 9, 1), (4, 9, 3)],
+    "weekly_employee_deliveries": [
+        (1, 7, 2),
+        (2, 7, 1),
+        (1, 8, 1),
+        (4, 8, 1),
+        (1, 9, 1),
+        (4, 9, 3),
+    ],
     "weekly_employee_rating": [
         (1, 7, 4.5),
         (1, 8, 3.0),
@@ -127,7 +134,7 @@ def test_the_pack_holds_the_same_answers_and_replaces_the_one_before(
         ("dissatisfied_customers", {"max_rating": 3.5}, [(1, 3.3333), (2, 3.0)]),
         ("high_cancellation_cities", {"min_rate": 0.25}, [("Lagos", 4, 1, 0.25)]),
         ("discount_vs_rating", {"bucket": "LOW"}, [("LOW", s, 1, 0.5) for s in ("HIGH", "MEDIUM")]),
-        ("rolling_active_customers", {"weeks": 2}, [(1, 3, 3, 1.0), (2, 1, 3, 1 / 3), (4, 2, 2, 1.0)]),
+        ("rolling_active_customers", {"weeks": 2}, [(1, 3, 3, 1), (2, 1, 3, 1 / 3), (4, 2, 2, 1)]),
     ],
 )
 def test_settings_change_the_answer(spark, nine_deliveries, name, settings, answer):
@@ -168,8 +175,8 @@ def test_the_bridge_effects_add_up_to_the_change(spark, sample_dir):
 
 def test_excess_work_goes_to_the_colleagues_with_most_room(spark, tables_of):
     loads = {1: 9, 2: 6, 3: 1, 4: 3, 5: 4}
-    folder = tables_of(record(10 * e + n, delivery_emp_id=e) for e in loads for n in range(loads[e]))
-    transfers = queries.workload_transfers(spark, folder, limit=4)
+    rows = (record(10 * e + n, delivery_emp_id=e) for e in loads for n in range(loads[e]))
+    transfers = queries.workload_transfers(spark, tables_of(rows), limit=4)
     assert_rows(transfers, [("Dubai", 1, 1, 3, 3), ("Dubai", 1, 1, 4, 1)])
 
 
@@ -198,7 +205,12 @@ def test_cities_fall_into_four_classes(spark):
     cities = markets.market_portfolio(frame(spark, HISTORY, rows))
     assert_rows(
         cities.select("city_name", "weekly_growth", "advice"),
-        [("Up", 0.4, "invest"), ("Down", -0.8, "fix"), ("New", 2.0, "nurture"), ("Gone", -2.0, "review")],
+        [
+            ("Up", 0.4, "invest"),
+            ("Down", -0.8, "fix"),
+            ("New", 2.0, "nurture"),
+            ("Gone", -2.0, "review"),
+        ],
     )
 
 

@@ -7,8 +7,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.support.compare import assert_matches_sql
+from tiffin.operators import joins
 
 
 def _queries_with_sql(package: str) -> dict[str, tuple]:
@@ -36,23 +38,45 @@ SORTED_REPORTS = {
     "weekly_employee_rating",
 }
 
+# Each scenario's tables, and whether they are joined like tables too large to broadcast.
+SCENARIOS = {
+    "sample": ("sample_dir", False),
+    "awkward": ("awkward_dir", False),
+    "salted": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
+
+
+@pytest.fixture(scope="module")
+def salting_session(spark) -> Iterator[SparkSession]:
+    """A session that broadcasts nothing, and in which even a few rows make a key hot."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "_SAMPLE_SHARE", 1.0)
+        patch.setattr(joins, "_MIN_SAMPLED", 2)
+        yield session
+
 
 @pytest.fixture(scope="module")
-def results(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
+def comparisons(spark, salting_session, request) -> Iterator[dict[tuple[str, str], Future]]:
     """Runs the selected cases side by side, since each alone leaves most cores idle."""
+    folders = {tables: request.getfixturevalue(tables) for tables, _ in SCENARIOS.values()}
 
-    def run(name: str, folder: str):
-        return QUERIES[name][0](spark, folder).toArrow()
+    def compare(name: str, scenario: str) -> None:
+        (query, sql), (tables, salted) = QUERIES[name], SCENARIOS[scenario]
+        result = query(salting_session if salted else spark, folders[tables])
+        assert_matches_sql(result, sql, folders[tables], ordered=name in SORTED_REPORTS)
 
     selected = (item.callspec.params for item in request.session.items if item.path == request.path)
-    cases = [(p["name"], request.getfixturevalue(f"{p['data_dir']}_dir")) for p in selected]
+    cases = [(params["name"], params["scenario"]) for params in selected]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(run, *case) for case in cases}
+    yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data_dir", ["sample", "awkward", "empty"], indirect=True)
+@pytest.mark.parametrize("scenario", SCENARIOS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_result_matches_sql(results, name, data_dir):
-    result = results[name, data_dir].result()
-    assert_matches_sql(result, QUERIES[name][1], data_dir, ordered=name in SORTED_REPORTS)
+def test_result_matches_sql(comparisons, name, scenario):
+    comparisons[name, scenario].result()

@@ -4,11 +4,11 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support.rows import feed_frame, record
 from tiffin.jobs.checks import reachable_rows
 from tiffin.jobs.staging import stage_batch
-from tiffin.operators.joins import lookup
 from tiffin.plans import queries
 from tiffin.schema import COLUMN_TYPES, CUSTOMERS, ORDERS, RESTAURANTS, Table
 from tiffin.sources.dumps import parse_dump
@@ -17,6 +17,8 @@ from tiffin.sources.tables import TableFolder, Tables
 # The longest method, in bytes, that the JVM compiles to machine code.
 JIT_LIMIT = 8000
 
+FACT_ROWS = 60_000
+
 
 class SkewedTables(Tables):
     """Generated tables in which every reference points to id 0 in a third of the rows."""
@@ -32,21 +34,19 @@ class SkewedTables(Tables):
                 return f"if(id % 3 = 0, 0, pmod(hash(id, '{column}'), 5000))"
             return f"pmod(hash(id, '{column}'), {9 if 'rating' in column else 1000})"
 
-        size = 5000 if table in (CUSTOMERS, RESTAURANTS) else 60_000
+        size = 5000 if table in (CUSTOMERS, RESTAURANTS) else FACT_ROWS
         columns = (f"cast({value(c)} AS {COLUMN_TYPES[c]}) AS {c}" for c in table.columns)
         return self.spark.range(0, size, numPartitions=8).selectExpr(*columns)
 
 
 @pytest.fixture
 def nothing_is_small(configure):
-    """Spark's defaults, with the sizes scaled down until no test table can be broadcast."""
+    """No broadcasts, and no help from adaptive execution either."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
 
@@ -57,28 +57,32 @@ def executed_plan(rows: DataFrame) -> str:
 
 
 @pytest.mark.parametrize(
-    "name",
+    "view", ["customer_orders", "order_restaurants", "delivery_orders", "delivery_restaurants"]
+)
+def test_no_task_of_a_view_gets_a_hot_key_whole(spark, nothing_is_small, view):
+    rows = getattr(queries, view)(spark, SkewedTables(spark))
+    per_task = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(per_task) == FACT_ROWS and max(per_task) < FACT_ROWS / 10
+
+
+@pytest.mark.parametrize(
+    ("name", "keys"),
     [
-        "customer_orders",
-        "order_restaurants",
-        "delivery_orders",
-        "delivery_restaurants",
-        "approx_order_cost_quantiles",
-        "cuisine_weekly_demand",
-        "employee_workload_balance",
-        "order_cost_outliers",
-        "orphan_references",
+        ("approx_order_cost_quantiles", {"restaurant_id"}),
+        ("cuisine_weekly_demand", {"restaurant_id"}),
+        ("discount_effectiveness", {"customer_id", "order_id"}),
+        ("employee_workload_balance", {"restaurant_id"}),
+        ("order_cost_outliers", {"restaurant_id"}),
+        ("orphan_references", {"customer_id", "order_id", "restaurant_id"}),
     ],
 )
-def test_a_hot_key_is_split_over_several_tasks(spark, nothing_is_small, name):
-    assert "skew=true" in executed_plan(getattr(queries, name)(spark, SkewedTables(spark)))
+def test_a_report_salts_its_joins_on_hot_keys(spark, nothing_is_small, name, keys):
+    plan = getattr(queries, name)(spark, SkewedTables(spark))._jdf.queryExecution().toString()
+    assert set(re.findall(r"hashpartitioning\((\w+)#\w+, _salt", plan)) == keys
 
 
-def test_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, nothing_is_small):
-    orders = SkewedTables(spark).orders
-    totals = orders.groupBy("restaurant_id").count()
-    assert "skew=true" not in executed_plan(orders.join(totals, "restaurant_id"))
-    assert "skew=true" in executed_plan(lookup(orders, totals, ["restaurant_id"]))
+def test_nothing_is_salted_without_a_hot_key(spark, nothing_is_small, large_dir):
+    assert "_salt" not in executed_plan(queries.total_revenue(spark, large_dir))
 
 
 def test_a_small_restaurant_table_spares_the_facts_a_shuffle(spark, large_dir):

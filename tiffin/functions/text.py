@@ -25,8 +25,7 @@ def folded(text: Column | str) -> Column:
 
 def comparable(columns: Iterable[str]) -> Column:
     """Columns of the model as one value that is equal for all spelling variants of their texts."""
-    values = (f"{c} COLLATE {NAME_COLLATION}" if COLUMN_TYPES[c] == "string" else c for c in columns)
-    return F.expr(f"struct({', '.join(values)})")
+    return F.struct(*(folded(c) if COLUMN_TYPES[c] == "string" else c for c in columns))
 
 
 def normalised_email(address: Column | str) -> Column:

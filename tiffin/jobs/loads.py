@@ -43,9 +43,9 @@ def mark_known_keys(lines: DataFrame, history: DataFrame) -> DataFrame:
     )
     known = F.when(F.col("is_stored"), "already_stored").when(sent > F.col("first_sent"), "repeat")
     return (
-        lookup(lines, keys, key, "left")
+        lookup(lines, keys, key, "left", spread_by="line_id")
         .withColumn("reason", F.coalesce("reason", known))
-        .drop("first_sent", "is_stored")
+        .select(*lines.columns)
     )
 
 
@@ -106,8 +106,8 @@ def _load_table(
         if not table.is_weekly:
             # A dimension's ids are meant to come again.
             verdicts = verdicts.where(~F.col("reason").eqNullSafe("already_stored"))
-        judged = scratch.materialize(lookup(offered, verdicts, ["file_week", *table.key]))
-        return _append_sound_rows(warehouse, table, judged)
+        judged = lookup(offered, verdicts, ["file_week", *table.key], like=feed)
+        return _append_sound_rows(warehouse, table, scratch.materialize(judged))
 
 
 def _append_sound_rows(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:

@@ -48,9 +48,8 @@ def publish_sql_layer(spark: SparkSession, database: str, city: str = views.DEFA
 
 def publish_city_monitor(warehouse: Warehouse) -> DataFrame:
     """Replace the dashboard table `city_weekly_monitor`, and return it as written."""
-    delivered = views.delivery_orders(warehouse.deliveries, warehouse.orders)
-    monitor = places.city_weekly_monitor(delivered, warehouse.restaurants)
-    return warehouse.publish("city_weekly_monitor", monitor)
+    inputs = warehouse.orders, warehouse.deliveries, warehouse.restaurants
+    return warehouse.publish("city_weekly_monitor", places.city_weekly_monitor(*inputs))
 
 
 def publish_report_pack(tables: Tables, output: str) -> DataFrame:

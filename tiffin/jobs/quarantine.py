@@ -65,7 +65,7 @@ def _judge_lines(feed: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
 
 
 def _mark_conflicts(lines: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
-    remaining = lines.where("reason IS NULL")
+    remaining, marked = lines.where("reason IS NULL"), lines
     for table in FACTS:
         key = table.id_column
         version = f"struct({', '.join(table.columns)}) AS version"
@@ -75,9 +75,9 @@ def _mark_conflicts(lines: DataFrame, stored: dict[Table, DataFrame]) -> DataFra
             .agg((F.min("version") != F.max("version")).alias("disputed"))
             .where("disputed")
         )
-        lines = (
-            lookup(lines, disputed, [key], "left")
+        marked = (
+            lookup(marked, disputed, [key], "left", spread_by="line_id", like=lines)
             .withColumn("reason", F.expr("coalesce(reason, if(disputed, 'conflict', NULL))"))
             .drop("disputed")
         )
-    return lines
+    return marked

@@ -12,7 +12,16 @@ from tiffin.functions.constraints import is_in_weeks
 from tiffin.jobs.staging import latest_lines, versions_differ
 from tiffin.operators.joins import lookup, within_id_range
 from tiffin.operators.rows import first_per_key, small_table, union_all
-from tiffin.schema import CUSTOMERS, DELIVERIES, DIMENSIONS, FACTS, ORDERS, RESTAURANTS, Table
+from tiffin.schema import (
+    CUSTOMERS,
+    DELIVERIES,
+    DIMENSIONS,
+    FACTS,
+    HISTORY,
+    ORDERS,
+    RESTAURANTS,
+    Table,
+)
 from tiffin.session import run_concurrently
 from tiffin.sources.scratch import Scratch, materialize
 from tiffin.sources.warehouse import Warehouse
@@ -93,7 +102,9 @@ def backfill_missing_facts(warehouse: Warehouse) -> DataFrame:
     dated = warehouse.history.where("week_number IS NOT NULL")
 
     def backfill(table: Table) -> DataFrame:
-        unstored = lookup(dated, warehouse.read(table).select(*table.key), table.key, "left_anti")
+        rows = dated.select(*table.columns, F.hash(*HISTORY.key).alias("line"))
+        known = warehouse.read(table).select(*table.key)
+        unstored = lookup(rows, known, table.key, "left_anti", spread_by="line")
         missing = materialize(fact_versions(table, unstored))
         warehouse.append(table, missing.where("version_count = 1"))
         return missing.selectExpr(

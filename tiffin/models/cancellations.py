@@ -9,7 +9,7 @@ from tiffin.functions import rules
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.functions.text import folded
 from tiffin.models.regression import learn_probability
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_null_safe, lookup
 from tiffin.operators.rows import last_week
 from tiffin.schema import HISTORY
 from tiffin.sources.scratch import materialize
@@ -50,7 +50,7 @@ def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFr
 
     def with_records(target: DataFrame) -> DataFrame:
         target = lookup(target, customers, ["customer_id", "week_number"])
-        return lookup(target, cities, ["city_name", "week_number"])
+        return join_null_safe(target, cities, ["city_name", "week_number"])
 
     features = [
         F.col("customer_id_record"),
@@ -64,7 +64,7 @@ def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFr
 
 
 def _records(cells: DataFrame, name: str, identity: Column, rate: float, prior: float) -> DataFrame:
-    """Per value of a column and week: log of observed over expected cancellations in other weeks."""
+    """Per value and week: the log of observed over expected cancellations in other weeks."""
     weekly = cells.groupBy(name, "week_number").agg(
         F.sum("positives").alias("observed"),
         F.sum(F.col("positives") + F.col("negatives")).alias("deliveries"),
@@ -76,4 +76,4 @@ def _records(cells: DataFrame, name: str, identity: Column, rate: float, prior:
         for count in ("observed", "deliveries")
     )
     record = F.log((observed + prior) / (deliveries * rate + prior))
-    return weekly.select(name, "week_number", record.alias(f"{name}_record"))
+    return materialize(weekly.select(name, "week_number", record.alias(f"{name}_record")))

@@ -71,12 +71,12 @@ def _eliminate_restaurants(served: DataFrame, mean: float, penalty: float) -> Da
 def _with_change(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
     """Add `change`: what a whole step along `direction` would take off the residual."""
     pulls = (
-        lookup(links, state.select(_EMPLOYEE, "direction"), [_EMPLOYEE])
+        lookup(links, state.select(_EMPLOYEE, "direction"), [_EMPLOYEE], spread_by="restaurant_id")
         .groupBy("restaurant_id")
         .agg(F.expr("sum(coupling * direction) AS pull"))
     )
     absorbed = (
-        lookup(links, pulls, ["restaurant_id"])
+        lookup(links, pulls, ["restaurant_id"], spread_by=_EMPLOYEE)
         .groupBy(_EMPLOYEE)
         .agg(F.expr("sum(coupling * pull) AS absorbed"))
     )

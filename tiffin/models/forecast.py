@@ -69,7 +69,7 @@ def _forecast(totals: dict[int, int], origin: int, target: int) -> Column:
 
 
 def _weekly_growth(totals: dict[int, int]) -> float:
-    """The factor by which the business grows per week, from a log-linear fit of the last quarter."""
+    """The business's growth factor per week, from a log-linear fit of the last quarter."""
     weeks = sorted(totals)[-13:]
     if len(weeks) < 2:
         return 1.0

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_null_safe
 from tiffin.operators.rows import small_table
 from tiffin.sources.scratch import Scratch, materialize
 
@@ -124,7 +124,7 @@ def _own_evidence(weeks: DataFrame) -> DataFrame:
     scatter = F.try_divide(total("next_orders / season * next_orders") * seasons, orders) - orders
     dispersion = F.greatest(F.try_divide(scatter, total("1") - 1), F.lit(1))
     return (
-        lookup(weeks, calendar, ["week"])
+        join_null_safe(weeks, calendar, ["week"])
         .withColumn("extra", F.expr("discount - general_discount"))
         .groupBy("customer_id")
         .agg(
@@ -146,17 +146,18 @@ def _with_response(customers: DataFrame) -> DataFrame:
     """Add `response` and `response_chance`, from own evidence and the peers' mix of responses."""
     responses = F.lit(list(RESPONSES))
     fits = F.transform(responses, lambda r: r * F.col("score") - r * r * F.col("information") / 2)
-    likelihoods = F.expr("transform(fits, fit -> exp(fit - array_max(fits)))")
-    rated = customers.withColumns({"discount": F.round("usual_discount"), "fits": fits}).withColumns(
-        {"peers": rules.discount_bucket(), "likelihoods": likelihoods}
+    rated = (
+        customers.withColumns({"discount": F.round("usual_discount"), "fits": fits})
+        .withColumn("peers", rules.discount_bucket())
+        .withColumn("likelihoods", F.expr("transform(fits, fit -> exp(fit - array_max(fits)))"))
     )
 
     def weighted(values: Sequence[float]) -> Column:
-        terms = (f"{float(value)!r}D * mix[{n}] * likelihoods[{n}]" for n, value in enumerate(values))
+        terms = (f"{float(v)!r}D * mix[{n}] * likelihoods[{n}]" for n, v in enumerate(values))
         return F.expr(" + ".join(terms))
 
     whole = weighted([1] * len(RESPONSES))
-    return lookup(rated, _learn_mixes(rated), ["peers"]).withColumns(
+    return join_null_safe(rated, _learn_mixes(rated), ["peers"]).withColumns(
         {
             "response": weighted(RESPONSES) / whole,
             "response_chance": weighted([response > 0 for response in RESPONSES]) / whole,

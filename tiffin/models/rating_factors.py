@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions import rules
 from tiffin.operators.rows import small_table
+from tiffin.plans.views import with_outcomes
 
 # The terms of the rating regression, as SQL.
 _TERMS = {
@@ -30,12 +31,9 @@ def rating_drivers(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     and a fit that is not unique is recognised for certain; its coefficients are null.
     """
     basket = ["discount", "order_cost", "order_items"]
-    cases = (
-        deliveries.where(rules.has_valid_stars() & rules.has_known_status())
-        .join(orders.dropna(subset=basket).select("order_id", *basket), "order_id")
-        .groupBy(*basket, "delivery_status", "star_rating")
-        .count()
-    )
+    rated = deliveries.where(rules.has_valid_stars() & rules.has_known_status())
+    pairs = with_outcomes(orders.dropna(subset=basket), rated)
+    cases = pairs.groupBy(*basket, "delivery_status", "star_rating").count()
     variables = [f"bigint({value})" for value in (*_TERMS.values(), "star_rating")]
     cells = list(combinations_with_replacement(range(len(variables)), 2))
     sums = cases.selectExpr(

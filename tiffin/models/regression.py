@@ -1,8 +1,8 @@
 """Regressions that MLlib fits and a native expression scores.
 
 Features must never be null and should be of order 1, such as logarithms. For fitting they are
-rounded to hundredths and equal examples are tallied. Every example still counts, but the optimiser's
-many passes read a table that stops growing with the data.
+rounded to hundredths and equal examples are tallied. Every example still counts, but the
+optimiser's many passes read a table that stops growing with the data.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ def learn_probability(examples: DataFrame, features: Sequence[Column]) -> Column
     of positives.
     """
     with Scratch(examples.sparkSession) as scratch:
-        tallies, negatives, positives = _tally(examples, features, scratch, "negatives", "positives")
+        tallies = scratch.materialize(_tally(examples, features, "negatives", "positives"))
+        negatives, positives = tallies.agg(*map(sum_or_zero, ["negatives", "positives"])).first()
         if not negatives or not positives:
             return F.lit((positives + 0.5) / (positives + negatives + 1))
         outcomes = F.posexplode(F.array("negatives", "positives")).alias("label", "weight")
@@ -40,7 +41,8 @@ def learn_expected_count(examples: DataFrame, features: Sequence[Column]) -> Col
     """Poisson regression on rows that each count some `events`."""
     cases = examples.withColumn("cases", F.lit(1))
     with Scratch(examples.sparkSession) as scratch:
-        tallies, case_count, events = _tally(cases, features, scratch, "cases", "events")
+        tallies = scratch.materialize(_tally(cases, features, "cases", "events"))
+        case_count, events = tallies.agg(*map(sum_or_zero, ["cases", "events"])).first()
         if not events:
             return F.lit(0.0)
         regression = GeneralizedLinearRegression(
@@ -50,12 +52,14 @@ def learn_expected_count(examples: DataFrame, features: Sequence[Column]) -> Col
     return F.exp(_linear_predictor(model, features))
 
 
-def _tally(examples: DataFrame, features: Sequence[Column], scratch: Scratch, *counts: str) -> tuple:
-    """The counts totalled per vector of `features`, followed by their grand totals."""
-    values = F.array(*(F.round(f.cast("double"), 2) for f in features)).alias("features")
-    totals = [sum_or_zero(count).alias(count) for count in counts]
-    tallies = scratch.materialize(examples.groupBy(values).agg(*totals))
-    return tallies.withColumn("features", array_to_vector("features")), *tallies.agg(*totals).first()
+def _tally(examples: DataFrame, features: Sequence[Column], *counts: str) -> DataFrame:
+    """The counts totalled per vector of `features`."""
+    values = F.array(*(F.round(feature.cast("double"), 2) for feature in features))
+    return (
+        examples.groupBy(values.alias("features"))
+        .agg(*(F.sum(count).alias(count) for count in counts))
+        .withColumn("features", array_to_vector("features"))
+    )
 
 
 def _linear_predictor(model, features: Sequence[Column]) -> Column:

@@ -74,10 +74,9 @@ def _fill_empty_segments(
     """
     while True:
         centres = sorted(centres)
-        members = rows.select(_nearest(point, centres).alias("nearest"), F.array(*point).alias("at"))
-        farthest = dict(
-            members.groupBy("nearest.segment").agg(F.max(F.struct("nearest.distance", "at"))).collect()
-        )
+        members = rows.withColumns({"nearest": _nearest(point, centres), "at": F.array(*point)})
+        worst = F.max(F.struct("nearest.distance", "at"))
+        farthest = dict(members.groupBy("nearest.segment").agg(worst).collect())
         distance, outlier = max(farthest.values())
         centres = [centres[segment] for segment in sorted(farthest)]
         if len(centres) == segments or distance == 0:

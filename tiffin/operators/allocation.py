@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_null_safe
 from tiffin.operators.running import with_running_totals
 from tiffin.sources.scratch import materialize
 
@@ -42,7 +42,7 @@ def allocate(balances: DataFrame, within: Sequence[str]) -> DataFrame:
     for role, side in (("giver", "gives"), ("taker", "NOT gives")):
         ranked = transfers.withColumn("rank", F.expr(f"running_{role}s - {role}s + 1"))
         by_rank = spans.where(side).selectExpr(*within, "rank", f"party AS {role}")
-        transfers = lookup(ranked, by_rank, [*within, "rank"])
+        transfers = join_null_safe(ranked, by_rank, [*within, "rank"])
     return transfers.selectExpr(
         *within,
         "giver.id AS giver",

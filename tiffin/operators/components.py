@@ -21,6 +21,7 @@ from tiffin.sources.scratch import Scratch, materialize
 # The number of edges that a task holds in memory at a time.
 EDGES_PER_CHUNK = 2_000_000
 
+_ENDS = ("source", "target")
 _EDGE_SCHEMA = "source bigint, target bigint"
 
 
@@ -38,31 +39,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
             if merges and stars.isEmpty():
                 break
             merges.append(scratch.materialize(_choose_leaders(stars, seed)))
-            edges = _relabel(_relabel(stars, "source", merges[-1]), "target", merges[-1])
+            edges = _relabel(stars, merges[-1], "source", "target")
 
         # Later passes are smaller, so composing backwards joins each pass only once.
         labels = merges.pop()
         while merges:
-            labels = _relabel(merges.pop(), "component", labels)
+            labels = _relabel(merges.pop(), labels, "component")
         return materialize(labels)
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     """For each vertex, the one with the smallest hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in edges.columns]
+    ranked = (f"struct(xxhash64({end}, {seed}) AS hash, {end} AS id)" for end in _ENDS)
     return (
-        edges.select(
-            F.least(*ends).alias("leader"), F.explode(F.array(*edges.columns)).alias("vertex")
-        )
-        .groupBy("vertex")
-        .agg(F.min_by("leader.id", "leader.col1").alias("component"))
+        edges.select(F.least(*map(F.expr, ranked)).alias("leader"), F.explode(F.array(*_ENDS)))
+        .groupBy(F.col("col").alias("vertex"))
+        .agg(F.min_by("leader.id", "leader.hash").alias("component"))
     )
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the vertices in a column by their labels, where they have one."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column], "left")
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """Replace the vertices in some columns by their labels, where they have one."""
+    result = rows
+    for column in columns:
+        labelled = lookup(result, labels.toDF(column, "_label"), [column], "left", like=rows)
+        result = labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+    return result
 
 
 def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
@@ -106,6 +108,6 @@ def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
     return (
         edges.where(F.col("source") != F.col("target"))
         .hint("rebalance", "source")
-        .select("source", "target", *(F.xxhash64(end, F.lit(seed)) for end in ("source", "target")))
+        .select(*_ENDS, *(F.xxhash64(end, F.lit(seed)) for end in _ENDS))
         .mapInArrow(collapse, _EDGE_SCHEMA)
     )

@@ -4,21 +4,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Hot keys are looked for in this share of the rows. The sample only steers how work is spread, and
+# never changes a result.
+_SAMPLE_SHARE = 0.01
 
-def lookup(rows: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a table with at most one row per key; null is a key like any other.
+# A key that the sample has less often than this is too small to hold up a task.
+_MIN_SAMPLED = 20
 
-    Use this whenever either side comes from an aggregation. Adaptive execution splits a hot key
-    over many tasks only if both sides are shuffled for the join itself, and a plain equi-join
-    would reuse the aggregation's partitioning instead. Null-safe keys get their own shuffle.
+# Any further key holds under 1% of the rows, and is left to adaptive execution.
+_MAX_HOT_KEYS = 100
+
+_MIN_SALTS = 64
+
+
+def lookup(
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "*",
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Join rows to a table with one row per key, however many of the rows share a key.
+
+    While one side is small enough, Spark broadcasts it and no key can pile up. Beyond that, a
+    sample of the rows is counted right away. The rows of each hot key are then spread over many
+    tasks by a hash of the column `spread_by`, and its one partner is copied to all of them.
+
+    `how` is `inner`, `left`, `left_semi` or `left_anti`. If the rows are costly to compute, `like`
+    gives cheaper ones with the same keys to take the sample from.
     """
-    renamed = {column: f"_lookup_{column}" for column in on}
+    like = rows if like is None else like
+    if _can_broadcast(like) or _can_broadcast(per_key):
+        return rows.join(per_key, list(on), how)
+
+    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
+    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+    if not (hot_keys := _hot_keys(like, key, min_share=1 / salts)):
+        return rows.join(per_key, list(on), how)
+
+    copies = F.when(key.isin(hot_keys), salts).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _can_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size is within its limit for broadcasting."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _hot_keys(rows: DataFrame, key: Column, min_share: float) -> list[int]:
+    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(largest_first.take(1 + _MAX_HOT_KEYS))
+    least = max(counts.pop(None, 0) * min_share, _MIN_SAMPLED)
+    return [value for value, count in counts.items() if count >= least]
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which null is a key like any other."""
+    renamed = {column: f"_right_{column}" for column in on}
     condition = " AND ".join(f"`{column}` <=> `{alias}`" for column, alias in renamed.items())
-    joined = rows.join(per_key.withColumnsRenamed(renamed), F.expr(condition), how)
-    return joined.drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition)).drop(*renamed.values())
 
 
 class IdRanges:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_null_safe
 from tiffin.sources.scratch import materialize
 
 
@@ -43,7 +43,7 @@ def with_running_totals(
     running = {
         f"running_{m}": F.zeroifnull(f"running_{m}") + F.sum(m).over(so_far) for m in measures
     }
-    return lookup(ranged, offsets, range_key).withColumns(running).drop("_range")
+    return join_null_safe(ranged, offsets, range_key).withColumns(running).drop("_range")
 
 
 def count_smaller(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:

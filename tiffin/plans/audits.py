@@ -26,33 +26,31 @@ def orphan_references(
 
     `missing_id` is the reference that was not found; a null reference is never found.
     """
-
-    def finding(name: str, records: DataFrame, record_id: str, missing_id: str | None) -> DataFrame:
-        return records.selectExpr(
-            f"'{name}' AS finding",
-            f"{record_id} AS record_id",
-            f"bigint({missing_id or 'NULL'}) AS missing_id",
+    records = {"order": orders, "delivery": deliveries}
+    parents = {"order": orders, "customer": customers, "restaurant": restaurants}
+
+    def finding(record: str, lacks: str, rows: DataFrame, missing_id: str) -> DataFrame:
+        return rows.selectExpr(
+            f"'{record}_without_{lacks}' AS finding",
+            f"{record}_id AS record_id",
+            f"bigint({missing_id}) AS missing_id",
             "week_number",
         )
 
-    def dangling(name: str, records: DataFrame, record_id: str, parent: DataFrame, key: str):
-        return finding(name, records.join(parent.select(key), key, "left_anti"), record_id, key)
+    def dangling(record: str, parent: str) -> DataFrame:
+        key = f"{parent}_id"
+        known = parents[parent].select(key)
+        rows = lookup(records[record], known, [key], "left_anti", spread_by=f"{record}_id")
+        return finding(record, parent, rows, key)
 
-    delivered = deliveries.select("order_id").distinct()
-    undelivered = orders.join(delivered, "order_id", "left_anti")
+    undelivered = orders.join(deliveries.select("order_id").distinct(), "order_id", "left_anti")
     return union_all(
         [
-            dangling("order_without_customer", orders, "order_id", customers, "customer_id"),
-            dangling("order_without_restaurant", orders, "order_id", restaurants, "restaurant_id"),
-            finding("order_without_delivery", undelivered, "order_id", None),
-            dangling("delivery_without_order", deliveries, "delivery_id", orders, "order_id"),
-            dangling(
-                "delivery_without_restaurant",
-                deliveries,
-                "delivery_id",
-                restaurants,
-                "restaurant_id",
-            ),
+            dangling("order", "customer"),
+            dangling("order", "restaurant"),
+            finding("order", "delivery", undelivered, "NULL"),
+            dangling("delivery", "order"),
+            dangling("delivery", "restaurant"),
         ]
     )
 
@@ -143,10 +141,11 @@ def order_cost_outliers(orders: DataFrame, factor: float = OUTLIER_FACTOR) -> Da
     """
     price = F.expr("if(order_cost > 0 AND order_items > 0, order_cost / order_items, NULL)")
     priced = orders.withColumn("item_price", price)
-    restaurants = priced.where("restaurant_id IS NOT NULL").groupBy("restaurant_id")
-    totals = restaurants.agg(F.expr("sum(ln(item_price)) AS logs"), F.expr("count(item_price) AS n"))
+    totals = priced.groupBy("restaurant_id").agg(
+        F.sum(F.ln("item_price")).alias("logs"), F.count("item_price").alias("prices")
+    )
 
-    peers = F.expr("n - int(item_price IS NOT NULL)")
+    peers = F.expr("prices - int(item_price IS NOT NULL)")
     usual = F.exp(F.expr("logs - zeroifnull(ln(item_price))") / peers)
     multiple = F.round(F.col("item_price") / F.col("usual_item_price"), 9)
     finding = (
@@ -155,7 +154,7 @@ def order_cost_outliers(orders: DataFrame, factor: float = OUTLIER_FACTOR) -> Da
         .when(multiple < round(1 / factor, 9), "too_low")
     )
     return (
-        lookup(priced, totals, ["restaurant_id"], "left")
+        lookup(priced, totals, ["restaurant_id"], "left", spread_by="order_id")
         .withColumn("usual_item_price", F.when(peers >= _MIN_PEER_ORDERS, usual))
         .select(
             "order_id",

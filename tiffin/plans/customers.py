@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import percentage, ratio, rounded_mean, sum_or_zero, times
 from tiffin.operators.changes import version_history
-from tiffin.operators.rows import union_all
+from tiffin.operators.joins import lookup
+from tiffin.operators.rows import last_week
+from tiffin.plans.retention import active_weeks
+from tiffin.plans.views import with_outcomes
 
 
 def _per_customer(delivery_orders: DataFrame) -> DataFrame:
@@ -101,44 +104,26 @@ def discount_vs_rating(delivery_orders: DataFrame, bucket: str = "HIGH") -> Data
     return mix.withColumn("ratio", ratio("cnt", all_ratings)).drop("deliveries")
 
 
-def discount_effectiveness(delivery_orders: DataFrame, orders: DataFrame) -> DataFrame:
+def discount_effectiveness(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Revenue, ratings, cancellations and repeat orders per discount and price bucket.
 
     `reorder_rate` is the share of deliveries whose customer orders in the following week. The
     latest week has no following week yet and is left out of that rate.
     """
-    buckets = ["discount_bucket", "cost_bucket"]
-    week = F.col("week_number").cast("bigint")
-    delivered = delivery_orders.groupBy(
-        "customer_id",
-        week.alias("week"),
-        rules.discount_bucket().alias("discount_bucket"),
-        rules.cost_bucket().alias("cost_bucket"),
-    ).agg(
-        F.count("*").alias("deliveries"),
-        F.sum(rules.revenue()).alias("revenue"),
-        F.sum("star_rating").alias("stars"),
-        F.count("star_rating").alias("ratings"),
-        F.count_if(rules.is_cancelled()).alias("cancellations"),
-    )
-    followed = orders.select("customer_id", (week - 1).alias("week"), F.lit(True).alias("again"))
-
-    # At most one row per bucket pair and one marker share a customer-week.
-    customer_week = Window.partitionBy("customer_id", "week")
-    marked = (
-        union_all([delivered, followed.distinct()])
-        .withColumn("again", F.max("again").over(customer_week))
-        .where(F.col("deliveries").isNotNull())
-        .withColumn("last_week", orders.agg(F.max("week_number")).scalar())
-    )
-    observable = F.col("customer_id").isNotNull() & (F.col("week") < F.col("last_week"))
-    return marked.groupBy(*buckets).agg(
-        F.sum("deliveries").alias("delivery_count"),
-        sum_or_zero("revenue").alias("revenue"),
-        F.try_divide(F.sum("stars"), F.sum("ratings")).alias("avg_rating"),
-        (F.sum("cancellations") / F.sum("deliveries")).alias("cancellation_rate"),
-        F.try_divide(
-            sum_or_zero(F.when(observable & F.col("again"), F.col("deliveries"))),
-            F.sum(F.when(observable, F.col("deliveries"))),
-        ).alias("reorder_rate"),
+    week = F.col("week_number")
+    reordered = F.when(week < last_week(orders), F.array_contains("weeks", week + 1))
+    marked = lookup(orders, active_weeks(orders), ["customer_id"], "left", spread_by="order_id")
+    return (
+        with_outcomes(marked.withColumn("reordered", reordered.cast("int")), deliveries)
+        .groupBy(
+            rules.discount_bucket().alias("discount_bucket"),
+            rules.cost_bucket().alias("cost_bucket"),
+        )
+        .agg(
+            F.count("*").alias("delivery_count"),
+            sum_or_zero(rules.revenue()).alias("revenue"),
+            F.avg("star_rating").alias("avg_rating"),
+            (F.count_if(rules.is_cancelled()) / F.count("*")).alias("cancellation_rate"),
+            F.avg("reordered").alias("reorder_rate"),
+        )
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.operators.rows import union_all
-from tiffin.plans.views import restaurant_cities
+from tiffin.plans.views import with_city
 
 # 2^14 registers give a standard error of 0.8%; sketches of few customers stay a few bytes.
 SKETCH_LOG_SIZE = 14
@@ -55,8 +55,7 @@ def approx_order_cost_quantiles(orders: DataFrame, restaurants: DataFrame) -> Da
     """The estimated median, 90th and 99th percentile of order cost per city and week."""
     quantiles = F.percentile_approx("order_cost", list(_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
-        orders.where(F.col("order_cost").isNotNull())
-        .join(restaurant_cities(restaurants), "restaurant_id")
+        with_city(orders.where("order_cost IS NOT NULL"), restaurants, "order_id")
         .groupBy("city_name", "week_number")
         .agg(
             F.count("*").alias("order_count"),

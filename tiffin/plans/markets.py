@@ -81,7 +81,7 @@ def city_cancellation_losses(history: DataFrame) -> DataFrame:
     whole business at its own price mix. Only deliveries with a known status count.
 
     - `expected_cancellations`: its cancellations if it had the overall rate of each price category;
-    - `z_score`: by how many standard deviations it exceeds those; from about 3 up that is no chance;
+    - `z_score`: by how many standard deviations it exceeds those; 3 or more is hardly chance;
     - `lost_revenue`: what its cancelled deliveries would have earned;
     - `avoidable_revenue`: the part of that beyond the overall loss rate of each price category.
     """

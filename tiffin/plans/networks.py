@@ -68,7 +68,7 @@ def delivery_zones(
 
     shifts = deliveries.groupBy("restaurant_id", "delivery_emp_id").count()
     work = (
-        shifts.join(members, "restaurant_id")
+        lookup(shifts, members, ["restaurant_id"], like=deliveries)
         .groupBy("cluster")
         .agg(
             sum_or_zero("count").alias("zone_deliveries"),

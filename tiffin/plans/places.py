@@ -14,7 +14,7 @@ from tiffin.functions.arithmetic import ratio, sum_or_zero, times
 from tiffin.operators.joins import lookup
 from tiffin.operators.spellings import standardise_spelling, total_by_name
 from tiffin.plans.restaurants import cancellations_per_restaurant
-from tiffin.plans.views import restaurant_cities
+from tiffin.plans.views import with_city, with_outcomes
 from tiffin.sources.scratch import materialize
 
 _PLACE = ["country_cd", "city_name", "locality"]
@@ -78,19 +78,21 @@ def high_cancellation_cities(
     )
 
 
-def city_weekly_monitor(delivery_orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+def city_weekly_monitor(
+    orders: DataFrame, deliveries: DataFrame, restaurants: DataFrame
+) -> DataFrame:
     """The KPIs of each city and week, with the revenue change since the city's previous week."""
-    deliveries = F.count("*")
+    located = with_city(orders.where("week_number IS NOT NULL"), restaurants, "order_id")
+    delivered = F.count("*")
     weeks = (
-        delivery_orders.where(F.col("week_number").isNotNull())
-        .join(restaurant_cities(restaurants), "restaurant_id")
+        with_outcomes(located, deliveries)
         .groupBy("city_name", "week_number")
         .agg(
-            deliveries.alias("delivery_count"),
+            delivered.alias("delivery_count"),
             F.count_distinct("customer_id").alias("customer_count"),
             sum_or_zero(rules.revenue()).alias("revenue"),
-            (F.count_if(rules.is_cancelled()) / deliveries).alias("cancellation_rate"),
-            (F.count_if(rules.has_status(rules.LATE)) / deliveries).alias("late_rate"),
+            (F.count_if(rules.is_cancelled()) / delivered).alias("cancellation_rate"),
+            (F.count_if(rules.has_status(rules.LATE)) / delivered).alias("late_rate"),
             F.avg("star_rating").alias("avg_rating"),
         )
     )
@@ -105,24 +107,21 @@ def geography_rollup(history: DataFrame) -> DataFrame:
     history is first reduced to one row per place and customer, employee or restaurant, and only
     those rows are rolled up.
     """
-    places = standardise_spelling(
-        materialize(history.select(*_PLACE).distinct()).select(
-            *_PLACE, F.struct(*_PLACE).alias("as_sent")
-        ),
-        *_PLACE,
-    ).select("as_sent.*", F.struct(*_PLACE).alias("standard"))
-
-    ids = F.posexplode(F.array(*_HEAD_COUNTS.values())).alias("role", "id")
+    place = F.struct(*_PLACE).alias("place")
+    as_sent = materialize(history.select(*_PLACE).distinct()).select("*", place)
+    places = standardise_spelling(as_sent, *_PLACE)
+
+    member = ["role", "id"]
+    ids = F.posexplode(F.array(*_HEAD_COUNTS.values())).alias(*member)
     members = (
         history.select(*_PLACE, rules.revenue().alias("revenue"), ids)
-        .groupBy(*_PLACE, "role", "id")
+        .groupBy(*_PLACE, *member)
         .agg(F.count("*").alias("deliveries"), F.sum("revenue").alias("revenue"))
+        .select(place, *member, "deliveries", "revenue")
     )
-    member = ["role", "id"]
     levels = [[*_PLACE[:depth], *member] for depth in range(len(_LEVELS))]
     per_level = (
-        lookup(members, places, _PLACE)
-        .select("standard.*", *member, "deliveries", "revenue")
+        lookup(members, places, ["place"], spread_by="id", like=history.select(place))
         .groupingSets(levels, *_PLACE, *member)
         .agg(
             (len(_PLACE) - F.bit_count(F.grouping_id())).alias("depth"),

@@ -195,7 +195,7 @@ def discount_vs_rating(spark: SparkSession, source: Source, **settings) -> DataF
 def discount_effectiveness(spark: SparkSession, source: Source) -> DataFrame:
     """Outcomes per discount and price bucket."""
     tables = open_tables(spark, source)
-    return customers.discount_effectiveness(delivery_orders(spark, source), tables.orders)
+    return customers.discount_effectiveness(tables.orders, tables.deliveries)
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

@@ -9,7 +9,7 @@ from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, sum_or_zero
 from tiffin.functions.text import list_entries
 from tiffin.operators.changes import version_history
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import join_null_safe, lookup
 from tiffin.operators.spellings import standardise_spelling, total_by_name
 from tiffin.plans.revenue import revenue_per_restaurant
 from tiffin.plans.views import restaurant_cities
@@ -56,7 +56,7 @@ def top_restaurants_per_city(history: DataFrame, restaurants: DataFrame, top: in
     best_first = Window.partitionBy("city_name").orderBy(F.desc("revenue"), "restaurant_id")
     leaders = earners.withColumn("city_rank", F.row_number().over(best_first))
     cities = earners.groupBy("city_name").agg(F.sum("revenue").alias("city_revenue"))
-    return lookup(leaders.where(F.col("city_rank") <= top), cities, ["city_name"]).select(
+    return join_null_safe(leaders.where(F.col("city_rank") <= top), cities, ["city_name"]).select(
         "city_name",
         "city_rank",
         "restaurant_id",
@@ -81,7 +81,7 @@ def cuisine_weekly_demand(orders: DataFrame, restaurants: DataFrame) -> DataFram
         .agg(F.collect_set("cuisine").alias("cuisines"))
     )
     return (
-        lookup(orders, menus, ["restaurant_id"])
+        lookup(orders, menus, ["restaurant_id"], spread_by="order_id")
         .withColumn("cuisine", F.explode_outer("cuisines"))
         .groupBy("cuisine", "week_number")
         .agg(

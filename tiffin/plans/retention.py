@@ -17,7 +17,8 @@ from tiffin.sources.scratch import materialize
 SCORE_LEVELS = 5
 
 
-def _active_weeks(orders: DataFrame) -> DataFrame:
+def active_weeks(orders: DataFrame) -> DataFrame:
+    """Each customer's sorted `weeks` with an order."""
     return (
         orders.dropna(subset=["customer_id", "week_number"])
         .select("customer_id", "week_number")
@@ -27,9 +28,9 @@ def _active_weeks(orders: DataFrame) -> DataFrame:
 
 
 def _visits(orders: DataFrame) -> DataFrame:
-    """The `count` of customers active in each week, by the week in which they were `last_active`."""
+    """The `count` of customers active in each week, by the week they were `last_active`."""
     return (
-        _active_weeks(orders)
+        active_weeks(orders)
         .select("weeks", F.posexplode("weeks").alias("position", "week_number"))
         .groupBy("week_number", F.get("weeks", F.col("position") - 1).alias("last_active"))
         .count()
@@ -42,7 +43,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     A week in which others ordered but nobody of the cohort did has a row with retention 0.
     """
     active = (
-        _active_weeks(orders)
+        active_weeks(orders)
         .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week_number"))
         .groupBy("cohort_week", "week_number")
         .count()

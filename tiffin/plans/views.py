@@ -1,8 +1,8 @@
 """The five business views and the three rule columns.
 
 Every view is an inner join, so rows without a partner drop out; `audits.orphan_references`
-lists them. No side is forced to broadcast, because all tables grow with the business. Spark
-broadcasts a side while it is small, and otherwise splits hot keys through adaptive execution.
+lists them. No side is forced to broadcast, because all tables grow with the business; see
+`joins.lookup` for how a busy restaurant or customer is spread over tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tiffin.functions import rules
 from tiffin.functions.text import folded
+from tiffin.operators.joins import lookup
 from tiffin.operators.spellings import standardise_spelling
 from tiffin.schema import CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 
@@ -32,7 +33,8 @@ class View:
     def join(self, facts: DataFrame, parent: DataFrame) -> DataFrame:
         key = self.parent.id_column
         own = [column for column in self.columns if column not in self.from_parent]
-        joined = facts.select(*own).join(parent.select(key, *self.from_parent), key)
+        details = parent.select(key, *self.from_parent)
+        joined = lookup(facts.select(*own), details, [key], spread_by=self.facts.id_column)
         return joined.select(*self.columns)
 
     def sql(self, database: str) -> str:
@@ -151,6 +153,17 @@ def restaurant_cities(restaurants: DataFrame, *details: str) -> DataFrame:
     )
 
 
+def with_city(facts: DataFrame, restaurants: DataFrame, id_column: str) -> DataFrame:
+    """Add the standard `city_name` to orders or deliveries, dropping those without a restaurant."""
+    return lookup(facts, restaurant_cities(restaurants), ["restaurant_id"], spread_by=id_column)
+
+
+def with_outcomes(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Like `delivery_orders`, for orders with any columns: one row per delivery and its outcome."""
+    outcomes = deliveries.select("order_id", "delivery_id", *_OUTCOME)
+    return lookup(outcomes, orders, ["order_id"], spread_by="delivery_id")
+
+
 def with_revenue(rows: DataFrame) -> DataFrame:
     """Add `revenue` to rows that have a cost, a discount and a delivery status."""
     return rows.withColumn("revenue", rules.revenue())

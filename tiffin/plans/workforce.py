@@ -9,7 +9,7 @@ from tiffin.functions.arithmetic import rounded_mean
 from tiffin.functions.rules import WEEKLY_LOAD_LIMIT
 from tiffin.operators.allocation import allocate
 from tiffin.operators.spellings import total_by_name
-from tiffin.plans.views import restaurant_cities
+from tiffin.plans.views import with_city
 
 
 def _weekly_loads(delivery_orders: DataFrame) -> DataFrame:
@@ -56,8 +56,7 @@ def employees_by_locality(deliveries: DataFrame, restaurants: DataFrame) -> Data
 
 def _city_loads(deliveries: DataFrame, restaurants: DataFrame) -> DataFrame:
     return (
-        deliveries.where(F.col("delivery_emp_id").isNotNull())
-        .join(restaurant_cities(restaurants), "restaurant_id")
+        with_city(deliveries.where("delivery_emp_id IS NOT NULL"), restaurants, "delivery_id")
         .groupBy("city_name", "week_number", "delivery_emp_id")
         .agg(F.count("*").alias("load"))
     )

@@ -20,6 +20,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark otherwise averages block sizes, which hides skew from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column operation slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

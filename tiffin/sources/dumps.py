@@ -90,7 +90,9 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def parse_file_text(text: DataFrame, folder: str, scratch: Scratch, week: int | None = None) -> Dump:
+def parse_file_text(
+    text: DataFrame, folder: str, scratch: Scratch, week: int | None = None
+) -> Dump:
     """Parse and number lines that are still in the order in which they were read.
 
     Large files are read in many splits, and a line's number depends on the splits before it. So

@@ -7,7 +7,7 @@ a new numbered folder that counts only once a marker file is in it:
     <root>/version=000002-full-77b01e5a/            a write that stopped; ignored
 
 So a job can stop at any point, and readers see either the old result or the new one. One writer
-at a time is assumed. Versions of earlier runs are never deleted; `obsolete` lists those that can go.
+at a time is assumed. Versions of earlier runs are never deleted; `obsolete` lists what can go.
 """
 
 from __future__ import annotations

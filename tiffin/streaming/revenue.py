@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import rules
 from tiffin.functions.constraints import has_null_key
-from tiffin.operators.joins import within_id_range
+from tiffin.operators.joins import lookup, within_id_range
 from tiffin.operators.rows import first_per_key, union_all
 from tiffin.schema import HISTORY, SENT_ORDER, ddl
 from tiffin.sources.files import write_and_read
@@ -101,9 +101,9 @@ class OrderDeliveryMatch(StoredStream):
             new = write_and_read(batch.where(is_order).select(*self._ORDER), f"{path}/orders")
             # Waiting deliveries have already missed all known orders.
             orders = new.unionByName(within_id_range(known, deliveries, "order_id"))
+            orders = orders.withColumn("state", F.lit("matched"))
             (
-                waiting.unionByName(deliveries)
-                .join(orders.withColumn("state", F.lit("matched")), "order_id", "left")
+                lookup(waiting.unionByName(deliveries), orders, ["order_id"], "left")
                 .select(*self._MATCH, rules.revenue().alias("revenue"), "state")
                 .fillna("waiting", subset="state")
                 .write.parquet(f"{path}/deliveries", partitionBy="state")
