@@ -43,7 +43,7 @@ def test_dirty_dumps_are_checked_loaded_and_corrected(run, stored, tmp_path, cap
     assert "food_customers" in capsys.readouterr().out
 
     run("load", dump)
-    assert_rows(stored().read_further("malformed_lines").select("line_text"), [("1,cut",)])
+    assert_rows(stored().side_table("malformed_lines").select("line_text"), [("1,cut",)])
     run("merge-corrections", write_dump(tmp_path / "fixes.csv", [corrected]), "--week", 2)
     assert_holds(stored(), {HISTORY: [record(1)], DELIVERIES: [corrected]})
 

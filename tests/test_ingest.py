@@ -30,7 +30,7 @@ def test_a_dump_reaches_all_five_tables(warehouse, tmp_path):
     assert list(ingest_week(warehouse, path, week=1).values()) == [3, 2, 1, 1, 2]
     facts = {ORDERS: [first], DELIVERIES: [first, second_delivery]}
     assert_holds(warehouse, normalised([first, second_delivery, late]) | facts)
-    assert warehouse.read_further("staging").count() == 3
+    assert warehouse.side_table("staging").count() == 3
 
 
 def test_a_repeated_load_is_refused_unless_it_is_resumed(warehouse, tmp_path):

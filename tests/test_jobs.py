@@ -86,7 +86,7 @@ def test_quarantine_keeps_every_other_line_whole(spark, warehouse):
     assert_rows(result, [(n, 1, outcome) for n, (_, outcome) in enumerate(outcomes, 1)])
     judged = zip(values(FEED, lines), outcomes, strict=True)
     assert_rows(
-        warehouse.read_further("quarantine").select(*FEED.columns, "reason"),
+        warehouse.side_table("quarantine").select(*FEED.columns, "reason"),
         [(*line, outcome) for line, (_, outcome) in judged if outcome != "loaded"],
     )
     ingest_with_quarantine(warehouse, feed)

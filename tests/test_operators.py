@@ -12,7 +12,8 @@ from tests.support.brute_force import connected_groups
 from tests.support.compare import assert_rows, rows_of
 from tiffin.operators import components, proximity
 from tiffin.operators.allocation import allocate
-from tiffin.operators.joins import join_null_safe, lookup, within_id_range
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.joins import join_null_safe, lookup
 from tiffin.operators.rows import count_rows, first_per_key, small_table
 from tiffin.operators.running import count_smaller, with_running_totals
 from tiffin.operators.spellings import standardise_spelling, total_by_name

@@ -6,13 +6,16 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.support.compare import assert_matches_sql
 from tests.support.rows import feed_frame, record
 from tiffin.jobs.checks import reachable_rows
+from tiffin.jobs.repair import compact_table
 from tiffin.jobs.staging import stage_batch
-from tiffin.plans import queries
-from tiffin.schema import COLUMN_TYPES, CUSTOMERS, ORDERS, RESTAURANTS, Table
+from tiffin.plans import duckdb_sql, queries
+from tiffin.schema import COLUMN_TYPES, CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 from tiffin.sources.dumps import parse_dump
 from tiffin.sources.tables import TableFolder, Tables
+from tiffin.sources.warehouse import create_warehouse, open_warehouse
 
 # The longest method, in bytes, that the JVM compiles to machine code.
 JIT_LIMIT = 8000
@@ -105,11 +108,26 @@ def test_only_the_needed_columns_are_read(spark, configure, sample_dir, name, co
     assert set(re.findall(r"(\w+):", schemas)) == set(columns.split())
 
 
-def test_a_load_reads_only_the_stored_ids_in_its_batch_s_range(spark, configure, sample_dir):
+def test_a_load_skips_the_stored_ids_between_a_late_row_and_the_rest(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    batch = feed_frame(spark, record(5), record(9))
+    batch = feed_frame(spark, record(5, week_number=0), record(900), record(999))
     plan = executed_plan(reachable_rows(batch, TableFolder(spark, sample_dir))[ORDERS])
-    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,9)" in plan
+    assert re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan) == ["5", "5", "900", "999"]
+
+
+def test_bucketed_facts_are_joined_without_a_shuffle(
+    spark, configure, database, sample_dir, tmp_path
+):
+    warehouse = create_warehouse(spark, database, str(tmp_path), buckets=3)
+    warehouse.move_in(TableFolder(spark, sample_dir))
+    compact_table(warehouse, ORDERS)
+    compact_table(warehouse, DELIVERIES, weeks=[2, 3])
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pairs = queries.delivery_orders(spark, open_warehouse(spark, database, str(tmp_path)))
+    assert "Exchange" not in executed_plan(pairs)
+    assert_matches_sql(pairs, duckdb_sql.DELIVERY_ORDERS, sample_dir)
 
 
 def test_copies_of_a_line_are_reduced_before_the_shuffle(spark, sample_dir):

@@ -95,7 +95,7 @@ def test_an_append_ignores_the_files_of_a_killed_one(spark, warehouse, tmp_path)
 
 def test_replaced_weeks_and_later_appends_survive_a_lost_catalog(spark, warehouse):
     warehouse.append(ORDERS, orders_in(spark, {1: -1, 2: 2, 3: None, 4: 4}))
-    warehouse.replace_weeks(ORDERS, orders_in(spark, {5: None, 6: 6, 7: -1}), [-1, 2, 6, None])
+    warehouse.replace(ORDERS, orders_in(spark, {5: None, 6: 6, 7: -1}), [-1, 2, 6, None])
     warehouse.append(ORDERS, orders_in(spark, {8: 2, 9: None, 10: 4}))
     expected = {4: 4, 5: None, 6: 6, 7: -1, 8: 2, 9: None, 10: 4}
     assert weeks_of(warehouse) == expected
@@ -124,15 +124,22 @@ def test_someone_else_s_table_is_never_dropped(spark, database, tmp_path):
     assert spark.table(f"{database}.order_history").count() == 3
 
 
+def test_buckets_cannot_be_changed_later(spark, warehouse):
+    with pytest.raises(ValueError, match="0 buckets"):
+        create_warehouse(spark, warehouse.database, warehouse.location, buckets=4)
+
+
 def test_a_mistyped_location_is_not_opened(spark, database, tmp_path):
     with pytest.raises(FileNotFoundError):
         open_warehouse(spark, database, str(tmp_path))
 
 
-def test_tables_can_be_moved_in_only_once(spark, warehouse, awkward_dir):
-    source = TableFolder(spark, awkward_dir)
+def test_tables_are_moved_in_once_and_keep_their_weeks(spark, warehouse, sample_dir):
+    source = TableFolder(spark, sample_dir)
     warehouse.move_in(source)
-    assert weeks_of(warehouse) == weeks_of(source)
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+    reopened = open_warehouse(spark, warehouse.database, warehouse.location)
+    assert weeks_of(reopened) == weeks_of(source)
     with pytest.raises(ValueError, match="in use"):
         warehouse.move_in(source)
 
@@ -143,7 +150,7 @@ def test_publishing_replaces_and_setting_aside_accumulates(spark, warehouse):
         assert warehouse.set_aside("kept", spark.range(size)).count() == size
     for name, size in (("latest", 2), ("kept", 3)):
         assert spark.table(warehouse.sql_name(name)).count() == size
-        assert warehouse.read_further(name).count() == size
+        assert warehouse.side_table(name).count() == size
     with pytest.raises(ValueError, match="stored tables"):
         warehouse.publish(ORDERS.name, spark.range(1))
 
@@ -151,9 +158,9 @@ def test_publishing_replaces_and_setting_aside_accumulates(spark, warehouse):
 def test_a_trial_sees_its_own_writes_and_leaves_the_source_alone(spark, warehouse, tmp_path):
     warehouse.append(ORDERS, orders_in(spark, {1: 1, 2: 2, 3: None}))
     files = data_files(tmp_path)
-    with TrialWarehouse(warehouse) as trial:
+    with TrialWarehouse(warehouse, keep_files=True) as trial:
         trial.append(ORDERS, orders_in(spark, {4: 1, 5: 2}))
-        trial.replace_weeks(ORDERS, orders_in(spark, {6: 2}), [2])
+        trial.replace(ORDERS, orders_in(spark, {6: 2}), [2])
         assert weeks_of(trial) == {1: 1, 3: None, 4: 1, 6: 2}
         trial.replace(ORDERS, trial.orders.where("order_id < 4"))
         assert weeks_of(trial) == {1: 1, 3: None}

@@ -8,7 +8,6 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,7 +78,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the database and its five tables. Existing rows are kept."""
-    warehouse = create_warehouse(spark, args.database, args.location, args.reset)
+    warehouse = create_warehouse(spark, args.database, args.location, args.reset, args.buckets)
     if args.tables:
         warehouse.move_in(TableFolder(spark, args.tables))
 
@@ -225,8 +224,10 @@ def _parser() -> argparse.ArgumentParser:
     def changing_command(name: str, job: Callable) -> argparse.ArgumentParser:
         def run(spark: SparkSession, args: Namespace) -> DataFrame | None:
             warehouse = _open(spark, args)
-            with TrialWarehouse(warehouse) if args.dry_run else nullcontext(warehouse) as target:
-                return job(target, args)
+            if not args.dry_run:
+                return job(warehouse, args)
+            with TrialWarehouse(warehouse, keep_files=True) as trial:
+                return job(trial, args)
 
         added = warehouse_command(name, job)
         added.set_defaults(run=run)
@@ -240,6 +241,7 @@ def _parser() -> argparse.ArgumentParser:
 
     added = warehouse_command("init", _init)
     added.add_argument("--reset", action="store_true", help="start all tables afresh")
+    added.add_argument("--buckets", type=int, default=0, help="co-locate orders and deliveries")
     added.add_argument("--tables", help="fill the empty tables from this folder of Parquet tables")
 
     added = changing_command("ingest", _ingest)

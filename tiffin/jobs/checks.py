@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.arithmetic import id_checksum
 from tiffin.functions.constraints import has_null_key, is_too_long
 from tiffin.jobs.staging import offered_rows
-from tiffin.operators.joins import IdRanges
+from tiffin.operators.id_ranges import IdRanges
 from tiffin.operators.rows import union_all
 from tiffin.schema import DIMENSIONS, HISTORY, STORED_TABLES, Table
 from tiffin.sources.tables import Tables

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.constraints import has_null_key
 from tiffin.jobs.checks import check_keys
 from tiffin.jobs.staging import offered_rows, stage_batch
-from tiffin.operators.joins import lookup, within_id_range
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.joins import lookup
 from tiffin.schema import CUSTOMERS, DELIVERIES, HISTORY, ORDERS, RESTAURANTS, SENT_ORDER, Table
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Warehouse

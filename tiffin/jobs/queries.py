@@ -74,35 +74,35 @@ def _with_is_new(trial: TrialWarehouse, table: Table) -> DataFrame:
 
 def load_master(spark: SparkSession, source: Source) -> DataFrame:
     """The history after the feed is appended; `is_new` marks the appended rows."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         loads.load_master(trial, trial.feed)
         return _with_is_new(trial, HISTORY)
 
 
 def load_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customers after the feed's new ones are added; `is_new` marks those."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         loads.load_customers(trial, trial.feed)
         return _with_is_new(trial, CUSTOMERS)
 
 
 def load_restaurants(spark: SparkSession, source: Source) -> DataFrame:
     """The restaurants after the feed's new ones are added; `is_new` marks those."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         loads.load_restaurants(trial, trial.feed)
         return _with_is_new(trial, RESTAURANTS)
 
 
 def load_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The orders that loading every week of the feed appends."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         loads.load_orders(trial, trial.feed)
         return trial.written_rows(ORDERS)
 
 
 def load_deliveries(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries that loading every week of the feed appends."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         loads.load_deliveries(trial, trial.feed)
         return trial.written_rows(DELIVERIES)
 
@@ -121,7 +121,7 @@ def backfill_missing_facts(spark: SparkSession, source: Source) -> DataFrame:
 
 def merge_delivery_corrections(spark: SparkSession, source: Source) -> DataFrame:
     """The deliveries after the feed is merged into them, each with the `action` taken."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         actions = repair.merge_delivery_corrections(trial, trial.feed)
         rewritten = trial.written_rows(DELIVERIES).join(actions, "delivery_id", "left")
         merged = union_all([rewritten, trial.original_rows(DELIVERIES)])
@@ -166,5 +166,5 @@ def publish_report_pack(spark: SparkSession, source: Source) -> DataFrame:
 
 def city_weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Write the city-by-week KPI table; returns it as written."""
-    with TrialWarehouse(open_tables(spark, source)) as trial:
+    with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         return publish.publish_city_monitor(trial)

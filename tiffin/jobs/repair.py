@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tiffin.functions.arithmetic import id_checksum, sum_or_zero
 from tiffin.functions.constraints import is_in_weeks
 from tiffin.jobs.staging import latest_lines, versions_differ
-from tiffin.operators.joins import lookup, within_id_range
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key, small_table, union_all
 from tiffin.schema import (
     CUSTOMERS,
@@ -138,7 +139,7 @@ def merge_delivery_corrections(warehouse: Warehouse, feed: DataFrame) -> DataFra
     weeks = [week for (week,) in changes.selectExpr(touched).distinct().collect()]
     if weeks:
         kept = warehouse.deliveries.where(is_in_weeks(weeks)).join(changes, "delivery_id", "anti")
-        warehouse.replace_weeks(DELIVERIES, kept.unionByName(changes.select("new.*")), weeks)
+        warehouse.replace(DELIVERIES, kept.unionByName(changes.select("new.*")), weeks)
     return changes.selectExpr("delivery_id", "if(old IS NULL, 'inserted', 'updated') AS action")
 
 
@@ -147,9 +148,7 @@ def compact_table(warehouse: Warehouse, table: Table, weeks: Collection[int | No
 
     Every load adds small files to the weeks of its late rows and to the dimensions.
     """
-    if not weeks:
-        warehouse.replace(table, warehouse.read(table))
-    elif table.is_weekly:
-        warehouse.replace_weeks(table, warehouse.read(table).where(is_in_weeks(weeks)), weeks)
-    else:
+    if weeks and not table.is_weekly:
         raise ValueError(f"{table.name} is not stored by week.")
+    rows = warehouse.read(table)
+    warehouse.replace(table, rows.where(is_in_weeks(weeks)) if weeks else rows, weeks)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.constraints import has_null_key
 from tiffin.jobs.staging import batch_weeks
-from tiffin.operators.joins import within_id_range
+from tiffin.operators.id_ranges import within_id_range
 from tiffin.operators.rows import first_per_key
 from tiffin.schema import HISTORY, SENT_ORDER, ddl
 from tiffin.sources.files import write_and_read

@@ -1,4 +1,4 @@
-"""Joins that cope with hot keys and with stored tables far larger than a batch."""
+"""Joins that cope with hot keys and with null keys."""
 
 from __future__ import annotations
 
@@ -71,24 +71,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> Data
     renamed = {column: f"_right_{column}" for column in on}
     condition = " AND ".join(f"`{column}` <=> `{alias}`" for column, alias in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition)).drop(*renamed.values())
-
-
-class IdRanges:
-    """The smallest and largest ids of a batch.
-
-    Ids rise roughly with time, so most of a stored table lies outside a new batch's range. The
-    range is pushed into the Parquet scan, which skips those row groups instead of shuffling them.
-    """
-
-    def __init__(self, batch: DataFrame, columns: Sequence[str]):
-        bounds = (f"array(min({column}), max({column})) AS {column}" for column in columns)
-        self._bounds = batch.selectExpr(*bounds).first()
-
-    def narrow(self, stored: DataFrame, column: str) -> DataFrame:
-        """The stored rows whose id could occur in the batch."""
-        return stored.where(F.col(column).between(*self._bounds[column]))
-
-
-def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose id lies between the batch's smallest and largest; see `IdRanges`."""
-    return IdRanges(batch, [column]).narrow(stored, column)

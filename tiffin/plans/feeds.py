@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import percentage, sum_or_zero
 from tiffin.functions.constraints import has_null_key
-from tiffin.operators.joins import within_id_range
+from tiffin.operators.id_ranges import within_id_range
 from tiffin.operators.rows import first_per_key, union_all
 from tiffin.schema import HISTORY, RECORD_TYPES, SENT_ORDER
 

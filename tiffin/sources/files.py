@@ -6,6 +6,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A stream takes a backlog of files in micro-batches of at most this size, so that a failure
+# repeats little. A larger file is a batch of its own.
+BYTES_PER_BATCH = 2**38
+
+# How Spark writes null in the name of a partition's folder.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class FileSystem:
     """The Hadoop file system that holds a location."""
@@ -63,6 +70,10 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
+def partition_folder(column: str, value: int | None) -> str:
+    return f"{column}={NULL_PARTITION if value is None else value}"
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

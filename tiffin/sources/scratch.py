@@ -36,6 +36,9 @@ class Scratch:
         return self
 
     def __exit__(self, *exception) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._folder.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import schema
 from tiffin.schema import Table
-from tiffin.sources.files import FileSystem, base_name, escape_glob, parent
+from tiffin.sources.files import BYTES_PER_BATCH, FileSystem, base_name, escape_glob, parent
 
 
 class Tables(ABC):
@@ -79,7 +79,8 @@ class TableFolder(Tables):
 
     def create(self, table: Table, rows: DataFrame) -> None:
         """Write a table that the folder does not have yet."""
-        table_writer(table, rows).parquet(self._table_path(table))
+        gathered = rows.selectExpr(*table.columns).hint("rebalance", *table.partition_columns)
+        gathered.write.partitionBy(*table.partition_columns).parquet(self._table_path(table))
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream."""
@@ -103,25 +104,12 @@ class TableFolder(Tables):
         return f"{self.path}/{table.name}.parquet"
 
 
-def sized_for_writing(table: Table, rows: DataFrame) -> DataFrame:
-    """The table's columns, gathered for files of even size; a large week is split over tasks."""
-    return rows.selectExpr(*table.columns).hint("rebalance", *table.partition_columns)
-
-
-def table_writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    return sized_for_writing(table, rows).write.partitionBy(*table.partition_columns)
-
-
-def stream_table(
-    spark: SparkSession, table: Table, path: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     """Parquet files of a table as they arrive in a folder; `path` may also be a single file."""
     files = FileSystem(spark, path)
     if files.is_file(path):
         # The file source takes folders and patterns only.
         path = files.qualify(path)
         path = f"{escape_glob(parent(path))}/{{{escape_glob(base_name(path))}}}"
-    reader = spark.readStream.schema(table.schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
     return reader.parquet(path)

@@ -19,12 +19,14 @@ from tiffin.sources.warehouse import Warehouse
 class ScratchWarehouse(Warehouse):
     """A warehouse in scratch space, without tables, whose database lasts for one `with` block.
 
-    Its files stay until the application exits, so whatever `publish` and `set_aside` returned can
-    still be read after the block.
+    With `keep_files`, its files stay until the application exits, so that whatever `publish` and
+    `set_aside` returned can still be read after the block.
     """
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"trial_{uuid4().hex}", Scratch(spark).path)
+    def __init__(self, spark: SparkSession, keep_files: bool = False):
+        self._scratch = Scratch(spark)
+        self._keep_files = keep_files
+        super().__init__(spark, f"trial_{uuid4().hex}", self._scratch.path)
 
     def __enter__(self) -> Self:
         self.set_up(tables=[])
@@ -32,6 +34,8 @@ class ScratchWarehouse(Warehouse):
 
     def __exit__(self, *exception) -> None:
         self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
+        if not self._keep_files:
+            self._scratch.remove()
 
 
 class TrialWarehouse(ScratchWarehouse):
@@ -39,11 +43,10 @@ class TrialWarehouse(ScratchWarehouse):
 
     Cloning copies no rows, however large the tables. Whatever jobs write goes to real tables in
     scratch space, and reads see those rows together with the source's, which never change.
-    `original_rows` and `written_rows` can still be read after the `with` block.
     """
 
-    def __init__(self, source: Tables):
-        super().__init__(source.spark)
+    def __init__(self, source: Tables, keep_files: bool = False):
+        super().__init__(source.spark, keep_files)
         self._source = source
         self._originals: dict[Table, DataFrame] = {}
         self._written: set[Table] = set()
@@ -56,15 +59,13 @@ class TrialWarehouse(ScratchWarehouse):
         self._prepare(table)
         super().append(table, rows)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        super().replace(table, rows)
+    def replace(self, table: Table, rows: DataFrame, weeks: Collection[int | None] = ()) -> None:
+        if weeks:
+            self._prepare(table)
+        super().replace(table, rows, weeks)
         self._written.add(table)
-        self._originals[table] = self.written_rows(table).limit(0)
-
-    def replace_weeks(self, table: Table, rows: DataFrame, weeks: Collection[int | None]) -> None:
-        self._prepare(table)
-        super().replace_weeks(table, rows, weeks)
-        self._originals[table] = self.original_rows(table).where(~is_in_weeks(weeks))
+        stays = ~is_in_weeks(weeks) if weeks else "false"
+        self._originals[table] = self.original_rows(table).where(stays)
 
     def original_rows(self, table: Table) -> DataFrame:
         """The table's rows that still are the source's."""

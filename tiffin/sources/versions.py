@@ -19,7 +19,14 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tiffin.sources.files import FileSystem, OwnFolder, base_name, escape_glob, parent
+from tiffin.sources.files import (
+    FileSystem,
+    OwnFolder,
+    base_name,
+    escape_glob,
+    parent,
+    partition_folder,
+)
 
 # A full version stands alone; a patch builds on the versions before it.
 FULL, PATCH = "full", "patch"
@@ -34,11 +41,6 @@ class Version(NamedTuple):
     path: str
 
 
-def partition_folder(column: str, value: int | None) -> str:
-    """The name that Spark gives the folder of a partition."""
-    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-
-
 def write_shards(rows: DataFrame, shard: Column, path: str) -> None:
     """Write rows in one folder per whole-number shard, for `VersionedFolder.read_shards`."""
     sharded = rows.withColumn(_SHARD, shard).hint("rebalance", _SHARD)

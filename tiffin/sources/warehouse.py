@@ -7,43 +7,51 @@ are the record: opening the warehouse brings the catalog in line with them, also
 
 from __future__ import annotations
 
-import re
-import secrets
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tiffin.schema import HISTORY, STORED_TABLES, Table
+from tiffin.schema import FACTS, HISTORY, STORED_TABLES, Table
 from tiffin.session import run_concurrently
-from tiffin.sources.files import FileSystem, base_name, escape_glob, parent, write_and_read
-from tiffin.sources.tables import Tables, sized_for_writing, table_writer
-from tiffin.sources.versions import PATCH, VersionedFolder, partition_folder
+from tiffin.sources.catalog import Database
+from tiffin.sources.files import (
+    FileSystem,
+    base_name,
+    escape_glob,
+    parent,
+    partition_folder,
+    write_and_read,
+)
+from tiffin.sources.tables import Tables
+from tiffin.sources.versions import FULL, PATCH, VersionedFolder
 
 _WEEK = "week_number"
 
-# Table properties: the key's columns, and the version folder that the catalog entry is for.
-_KEY_PROPERTY, _VERSION_PROPERTY = "primary_key", "version_path"
-
-# Appends with the same value here share a work folder, and Hadoop commits whatever lies in it,
-# including files that a killed application has left. So each append takes a value of its own.
-_WORK_FOLDER_OPTION = "mapreduce.job.application.attempt.id"
+# The column on which the two fact tables are joined, and by which they can be bucketed.
+_BUCKET_COLUMN = "order_id"
 
 
 def create_warehouse(
-    spark: SparkSession, database: str, location: str, reset: bool = False
+    spark: SparkSession, database: str, location: str, reset: bool = False, buckets: int = 0
 ) -> Warehouse:
     """Set up the database and its five tables, or open them if they exist.
 
     Stored rows are kept, unless `reset` drops the tables and recreates them empty.
+
+    With `buckets`, orders and deliveries are stored in that many buckets of order ids, and every
+    report joins them without a shuffle. This can be chosen only when a location is first set up.
     """
     warehouse = Warehouse(spark, database, location)
+    if buckets and buckets != warehouse.buckets:
+        warehouse.choose_buckets(buckets)
     warehouse.set_up(STORED_TABLES, reset)
     return warehouse
 
 
 def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehouse:
     """Open a warehouse that has been set up before, so that a mistyped location is noticed."""
-    if not VersionedFolder(spark, f"{location}/{HISTORY.name}").versions():
+    if not Warehouse(spark, database, location).exists():
         raise FileNotFoundError(f"No warehouse has been set up in {location}.")
     return create_warehouse(spark, database, location)
 
@@ -52,20 +60,26 @@ class Warehouse(Tables):
     """Reads and writes of the stored tables. Keys and widths are the loads' concern."""
 
     def __init__(self, spark: SparkSession, database: str, location: str):
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
-            raise ValueError(f"Not a plain database name: {database!r}")
         self.spark = spark
         self.database = database
         self._files = FileSystem(spark, location)
         self.location = self._files.qualify(location)
+        self._catalog = Database(spark, database, self.location)
+        markers = self._files.find(self.location, "_buckets=*")
+        self.buckets = int(markers[0].rpartition("=")[2]) if markers else 0
+
+    def exists(self) -> bool:
+        return bool(self._folder(HISTORY.name).versions())
+
+    def choose_buckets(self, buckets: int) -> None:
+        if self.buckets or self.exists():
+            raise ValueError(f"{self.location} has been set up with {self.buckets} buckets.")
+        self._files.touch(f"{self.location}/_buckets={buckets}")
+        self.buckets = buckets
 
     def set_up(self, tables: Iterable[Table], reset: bool = False) -> None:
         """Create the database and the tables where missing; with `reset`, start each afresh."""
-        # The database gets a folder of its own, so that dropping it cannot take the data along.
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION :path",
-            {"path": f"{self.location}/_database"},
-        )
+        self._catalog.create()
         for table in tables:
             folder = self._folder(table.name)
             if reset or not folder.versions():
@@ -81,15 +95,11 @@ class Warehouse(Tables):
 
     def primary_key(self, table: Table) -> list[str]:
         """The key as recorded in the catalog."""
-        return self._properties(table.name)[_KEY_PROPERTY].split(",")
+        return self._catalog.primary_key(table.name)
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows. Columns are matched by name, and further columns are ignored."""
-        self.spark.sql(
-            f"INSERT INTO {self.sql_name(table.name)} "
-            f"WITH ('{_WORK_FOLDER_OPTION}' = '{secrets.randbits(31)}') BY NAME TABLE {{rows}}",
-            rows=sized_for_writing(table, rows),
-        )
+        self._catalog.insert(table.name, self._gathered(table, rows))
 
     def move_in(self, source: Tables) -> None:
         """Fill the five empty tables with every row of another set of them, unchecked."""
@@ -99,45 +109,41 @@ class Warehouse(Tables):
             self.spark, lambda table: self.append(table, source.read(table)), STORED_TABLES
         )
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Replace all rows at once. The new rows may be derived from the old ones."""
-        with self._folder(table.name).new_version() as path:
-            table_writer(table, rows).parquet(path, mode="append")
-        self._register(table)
+    def replace(self, table: Table, rows: DataFrame, weeks: Collection[int | None] = ()) -> None:
+        """Replace the rows of some weeks, or else all rows, at once.
 
-    def replace_weeks(self, table: Table, rows: DataFrame, weeks: Collection[int | None]) -> None:
-        """Replace the rows of some weeks at once; a listed week without rows becomes empty."""
-        with self._folder(table.name).new_version(PATCH) as path:
-            table_writer(table, rows).parquet(path, mode="append")
+        The new rows may be derived from the old ones. A listed week without rows becomes empty.
+        """
+        with self._folder(table.name).new_version(PATCH if weeks else FULL) as path:
+            with self._catalog.draft(table.schema, path, self._layout(table)) as draft:
+                self._catalog.insert(draft, self._gathered(table, rows))
             for week in weeks:
                 self._files.make_folder(f"{path}/{partition_folder(_WEEK, week)}")
         self._register(table)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store a further table, replacing an earlier one of that name; returns it as written."""
-        with self._further_folder(name).new_version() as path:
+        """Store a side table, replacing an earlier one of that name; returns it as written."""
+        with self._side_folder(name).new_version() as path:
             written = write_and_read(rows, path)
-        self._create(name, written.schema.toDDL(), path)
+        self._catalog.register(name, written.schema.toDDL(), path)
         return written
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a further table that keeps every run's; returns this run's as written.
+        """Add rows to a side table that keeps every run's; returns this run's as written.
 
         The table's column `version` tells the runs apart and sorts them from the oldest on.
         """
-        folder = self._further_folder(name)
+        folder = self._side_folder(name)
         with folder.new_version(PATCH) as path:
             written = write_and_read(rows, path)
         schema = f"{written.schema.toDDL()}, version string"
-        self._create(name, schema, folder.root, "PARTITIONED BY (version)")
-        runs = (base_name(version.path).removeprefix("version=") for version in folder.versions())
-        partitions = " ".join(f"PARTITION (version = '{run}')" for run in runs)
-        self.spark.sql(f"ALTER TABLE {self.sql_name(name)} ADD IF NOT EXISTS {partitions}")
+        self._catalog.register(name, schema, folder.root, "PARTITIONED BY (version)")
+        self._catalog.place_partitions(name, [version.path for version in folder.versions()])
         return written
 
-    def read_further(self, name: str) -> DataFrame:
+    def side_table(self, name: str) -> DataFrame:
         """A table that `publish` or `set_aside` has stored, in this session or an earlier one."""
-        paths = [escape_glob(version.path) for version in self._further_folder(name).versions()]
+        paths = [escape_glob(version.path) for version in self._side_folder(name).versions()]
         if not paths:
             raise FileNotFoundError(f"{self.location} has no table {name}.")
         return self.spark.read.parquet(*paths)
@@ -150,47 +156,31 @@ class Warehouse(Tables):
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{name}")
 
-    def _further_folder(self, name: str) -> VersionedFolder:
+    def _side_folder(self, name: str) -> VersionedFolder:
         if any(name == table.name for table in STORED_TABLES):
             raise ValueError(f"{name} is one of the five stored tables.")
         return self._folder(name)
 
+    def _is_bucketed(self, table: Table) -> bool:
+        return self.buckets > 0 and table in FACTS
+
+    def _layout(self, table: Table) -> str:
+        layout = f"PARTITIONED BY ({_WEEK})" if table.is_weekly else ""
+        if self._is_bucketed(table):
+            layout += f" CLUSTERED BY ({_BUCKET_COLUMN}) INTO {self.buckets} BUCKETS"
+        return layout
+
+    def _gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows arranged for files of even size. A rebalance splits a large week over tasks."""
+        rows = rows.selectExpr(*table.columns)
+        if not self._is_bucketed(table):
+            return rows.hint("rebalance", *table.partition_columns)
+        bucket = F.pmod(F.hash(_BUCKET_COLUMN), self.buckets)
+        return rows.withColumn("bucket", bucket).hint("rebalance", _WEEK, "bucket").drop("bucket")
+
     def _register(self, table: Table) -> None:
         """Point the catalog at the table's current version and at the weeks replaced since."""
-        name = self.sql_name(table.name)
         folder = self._folder(table.name)
         base = folder.versions()[0].path
-        layout = f"PARTITIONED BY ({_WEEK})" if table.is_weekly else ""
-        self._create(table.name, table.schema, base, layout, table.key)
-
-        weeks = folder.find_newest(f"{_WEEK}=*")
-        if weeks:
-            self.spark.catalog.recoverPartitions(name)
-        for week_folder, path in weeks.items():
-            if parent(path) != base:
-                week = week_folder.removeprefix(f"{_WEEK}=")
-                spec = f"PARTITION ({_WEEK} = {week if week.lstrip('-').isdigit() else 'NULL'})"
-                for change in (f"ADD IF NOT EXISTS {spec}", f"{spec} SET"):
-                    self.spark.sql(f"ALTER TABLE {name} {change} LOCATION :path", {"path": path})
-
-    def _create(
-        self, name: str, schema: str, path: str, layout: str = "", key: Iterable[str] = ()
-    ) -> None:
-        """Have the catalog know a table at this path. Someone else's table is never touched."""
-        sql_name = self.sql_name(name)
-        if self.spark.catalog.tableExists(sql_name):
-            registered = self._properties(name).get(_VERSION_PROPERTY, "")
-            if registered == path:
-                self.spark.catalog.refreshTable(sql_name)
-                return
-            if parent(registered) != f"{self.location}/{name}":
-                raise ValueError(f"{sql_name} exists and is not stored in {self.location}.")
-            self.spark.sql(f"DROP TABLE {sql_name}")
-        self.spark.sql(
-            f"CREATE EXTERNAL TABLE {sql_name} ({schema}) USING parquet {layout} LOCATION :path "
-            f"TBLPROPERTIES ('{_VERSION_PROPERTY}' = :path, '{_KEY_PROPERTY}' = :key)",
-            {"path": path, "key": ",".join(key)},
-        )
-
-    def _properties(self, name: str) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.sql_name(name)}").collect())
+        self._catalog.register(table.name, table.schema, base, self._layout(table), table.key)
+        self._catalog.place_partitions(table.name, folder.find_newest(f"{_WEEK}=*").values())

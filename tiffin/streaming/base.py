@@ -72,7 +72,7 @@ class StoredStream(ABC):
 class UpsertStream(StoredStream):
     """A stored table with one row per id, hashed into shards so that a batch rewrites only some.
 
-    The number of shards must stay the same for a location.
+    `shards` counts only for a new location; one that has rows keeps its number.
     """
 
     id_column: str
@@ -80,7 +80,9 @@ class UpsertStream(StoredStream):
 
     def __init__(self, spark: SparkSession, location: str | None = None, shards: int = 16):
         super().__init__(spark, location)
-        self._shards = shards
+        stored = self._folder.find("shards=*")
+        self._shards = int(stored[0].rpartition("=")[2]) if stored else shards
+        self._name = f"shards={self._shards}"
 
     @abstractmethod
     def _changes(self, batch: DataFrame) -> DataFrame:
@@ -91,11 +93,11 @@ class UpsertStream(StoredStream):
         """The stored rows with the changes applied."""
 
     def _stored(self, shards: list[int] | None = None) -> DataFrame:
-        return self._folder.read_shards("rows", self.stored_schema, shards)
+        return self._folder.read_shards(self._name, self.stored_schema, shards)
 
     def _store(self, rows: DataFrame, kind: str, version: int) -> None:
         with self._folder.new_version(kind, version) as path:
-            write_shards(rows, self._shard(), f"{path}/rows")
+            write_shards(rows, self._shard(), f"{path}/{self._name}")
 
     def _shard(self) -> Column:
         return F.pmod(F.xxhash64(self.id_column), self._shards)

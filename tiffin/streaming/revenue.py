@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import rules
 from tiffin.functions.constraints import has_null_key
-from tiffin.operators.joins import lookup, within_id_range
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key, union_all
 from tiffin.schema import HISTORY, SENT_ORDER, ddl
 from tiffin.sources.files import write_and_read
@@ -84,8 +85,8 @@ class OrderDeliveryMatch(StoredStream):
     ) -> StreamingQuery:
         """Start on a stream of orders and a stream of deliveries."""
         matchable = deliveries.where(F.col("order_id").isNotNull())
-        both = union_all([orders.select(*self._ORDER), matchable.select(*self._DELIVERY)])
-        return self._start(both, interval)
+        dated = matchable.select(*self._DELIVERY, "week_number")
+        return self._start(union_all([orders.select(*self._ORDER), dated]), interval)
 
     def read(self) -> DataFrame:
         schema = f"{ddl(self._MATCH)}, revenue bigint"
@@ -93,7 +94,7 @@ class OrderDeliveryMatch(StoredStream):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         is_order = F.col("delivery_id").isNull()
-        deliveries = batch.where(~is_order).select(*self._DELIVERY)
+        deliveries = batch.where(~is_order)
         waiting = self._folder.read("deliveries/state=waiting", ddl(self._DELIVERY))
         known = self._folder.read_appended("orders", ddl(self._ORDER))
 
@@ -102,8 +103,9 @@ class OrderDeliveryMatch(StoredStream):
             # Waiting deliveries have already missed all known orders.
             orders = new.unionByName(within_id_range(known, deliveries, "order_id"))
             orders = orders.withColumn("state", F.lit("matched"))
+            unmatched = waiting.unionByName(deliveries.select(*self._DELIVERY))
             (
-                lookup(waiting.unionByName(deliveries), orders, ["order_id"], "left")
+                lookup(unmatched, orders, ["order_id"], "left")
                 .select(*self._MATCH, rules.revenue().alias("revenue"), "state")
                 .fillna("waiting", subset="state")
                 .write.parquet(f"{path}/deliveries", partitionBy="state")
