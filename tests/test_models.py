@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
-from tests.support.rows import frame, record
+from tests.support.rows import frame, normalised, record, write_tables
 from tiffin.models import (
     cancellations,
     forecast,
@@ -217,5 +217,9 @@ def test_scores_stay_in_range_on_awkward_tables(spark, awkward_dir, name, score,
         "targeted_discount_offers",
     ],
 )
-def test_empty_tables_give_no_rows(spark, empty_dir, name):
+def test_a_model_copes_with_nothing_to_learn_from(spark, empty_dir, tmp_path, name):
     assert getattr(queries, name)(spark, empty_dir).isEmpty()
+
+    unvarying = normalised([record(week, week_number=week) for week in range(9)])
+    result = getattr(queries, name)(spark, write_tables(tmp_path, unvarying)).toPandas()
+    assert len(result) and np.isfinite(result.iloc[:, -1]).all()

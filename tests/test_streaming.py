@@ -1,5 +1,6 @@
 """Arrival order, batch sizes and restarts do not change what the streaming jobs store."""
 
+import os
 import random
 from pathlib import Path
 
@@ -64,6 +65,16 @@ def test_an_earlier_line_that_arrives_late_takes_the_other_s_place(spark, tmp_pa
         assert_rows(totals.await_result(query), [expected])
 
 
+def test_a_file_with_an_old_timestamp_is_still_taken_in(spark, tmp_path):
+    for number, age_in_days in ((1, 0), (2, 400)):
+        path = tmp_path / f"{FEED.name}.parquet" / f"{number}.parquet"
+        write_rows(path, FEED, as_feed([record(number)]))
+        written = path.stat().st_mtime - age_in_days * 86_400
+        os.utime(path, (written, written))
+        totals = queries.stream_weekly_revenue(spark, str(tmp_path), str(tmp_path / "job"))
+    assert_rows(totals, [(1, 2, 0, 170)])
+
+
 def test_a_batch_that_dies_before_its_commit_is_applied_once(spark, tmp_path, monkeypatch):
     def die(*_):
         raise InterruptedError
@@ -98,6 +109,7 @@ def test_a_late_week_joins_two_runs_of_overwork_while_the_stream_keeps_running(s
     finally:
         query.stop()
     assert len(list(tmp_path.glob("job/result/version=*"))) == 2
+    assert_rows(EmployeeOverwork(spark, str(tmp_path / "job"), shards=5).read(), [(7, 5, 3, 5, 4)])
 
 
 def test_csv_files_are_landed_once_as_they_arrive(spark, tmp_path):

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.sources.scratch import materialize
+from tiffin.sources.scratch import Scratch, materialize
 
 _MAX_ITERATIONS = 100
 
@@ -30,29 +30,36 @@ def customer_segments(orders: DataFrame, segments: int = 4, seed: int = 0) -> Da
             F.avg("discount").alias("avg_discount"),
         )
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     measures = [F.log("order_count"), F.col("avg_items"), F.col("avg_discount")]
-    point = _standardised(customers, measures)
-    k_means = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    model = k_means.fit(customers.select(array_to_vector(F.array(*point)).alias("features")))
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if not (point := _standardised(customers, measures)):
+        return customers.withColumn("segment", F.lit(0))
+    centres = _k_means(customers, point, segments, seed)
     centres = _fill_empty_segments(customers, point, centres, segments)
     return customers.withColumn("segment", _nearest(point, centres)["segment"])
 
 
 def _standardised(rows: DataFrame, measures: list[Column]) -> list[Column]:
-    """The measures scaled to mean 0 and variance 1; a constant one becomes 0."""
+    """The measures that vary at all, scaled to mean 0 and variance 1."""
     moments = rows.agg(
         *(F.struct(F.avg(m), F.stddev_pop(m), F.min(m) < F.max(m)) for m in measures)
     ).first()
     return [
-        (measure - mean) / deviation if varies else F.lit(0.0)
+        (measure - mean) / deviation
         for measure, (mean, deviation, varies) in zip(measures, moments, strict=True)
+        if varies
     ]
 
 
+def _k_means(rows: DataFrame, point: list[Column], k: int, seed: int) -> list[list[float]]:
+    """Fit on a fine grid of points, weighted by their rows, which stops growing with the data."""
+    cell = F.array(*(F.round(coordinate, 2) for coordinate in point)).alias("cell")
+    k_means = KMeans(k=k, seed=seed, weightCol="count", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    with Scratch(rows.sparkSession) as scratch:
+        cells = scratch.materialize(rows.groupBy(cell).count())
+        model = k_means.fit(cells.withColumn("features", array_to_vector("cell")))
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     """The squared `distance` to the nearest centre, and its number as `segment`."""
     candidates = [

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import csv_fields
 from tiffin.schema import RECORD_TYPES
-from tiffin.sources.files import BYTES_PER_BATCH, FileSystem, escape_glob, parent
+from tiffin.sources.files import STREAM_OPTIONS, FileSystem, escape_glob, parent
 from tiffin.sources.scratch import Scratch
 
 RECORD_COLUMNS = ("file_name", "line_id", "file_week", *RECORD_TYPES)
@@ -79,7 +79,7 @@ def read_weekly_csv(
 
 def stream_file_text(spark: SparkSession, folder: str) -> DataFrame:
     """The text of dump files as they arrive below a folder, for `parse_file_text`."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.options(**STREAM_OPTIONS)
     return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 

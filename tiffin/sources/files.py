@@ -6,9 +6,12 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-# A stream takes a backlog of files in micro-batches of at most this size, so that a failure
-# repeats little. A larger file is a batch of its own.
-BYTES_PER_BATCH = 2**38
+STREAM_OPTIONS = {
+    # A backlog is taken in several micro-batches, so that a failure repeats little of it.
+    "maxBytesPerTrigger": 2**38,
+    # By default Spark ignores a file that is a week older than the newest it has seen.
+    "maxFileAge": "36500d",
+}
 
 # How Spark writes null in the name of a partition's folder.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"

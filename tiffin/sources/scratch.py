@@ -16,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if context.master == "local" or context.master.startswith("local["):
+    if context.master.startswith("local"):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
 

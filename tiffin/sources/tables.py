@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin import schema
 from tiffin.schema import Table
-from tiffin.sources.files import BYTES_PER_BATCH, FileSystem, base_name, escape_glob, parent
+from tiffin.sources.files import STREAM_OPTIONS, FileSystem, base_name, escape_glob, parent
 
 
 class Tables(ABC):
@@ -111,5 +111,4 @@ def stream_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
         # The file source takes folders and patterns only.
         path = files.qualify(path)
         path = f"{escape_glob(parent(path))}/{{{escape_glob(base_name(path))}}}"
-    reader = spark.readStream.schema(table.schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(path)
+    return spark.readStream.schema(table.schema).options(**STREAM_OPTIONS).parquet(path)

@@ -112,7 +112,8 @@ class Warehouse(Tables):
     def replace(self, table: Table, rows: DataFrame, weeks: Collection[int | None] = ()) -> None:
         """Replace the rows of some weeks, or else all rows, at once.
 
-        The new rows may be derived from the old ones. A listed week without rows becomes empty.
+        The new rows must belong to those weeks, and may be derived from the old ones. A listed week
+        without rows becomes empty.
         """
         with self._folder(table.name).new_version(PATCH if weeks else FULL) as path:
             with self._catalog.draft(table.schema, path, self._layout(table)) as draft:
