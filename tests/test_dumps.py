@@ -3,6 +3,7 @@
 import gzip
 import random
 from decimal import Decimal
+from itertools import product
 
 import pytest
 
@@ -55,7 +56,7 @@ def test_malformed_lines_are_kept_aside_and_spare_their_neighbours(spark, tmp_pa
     assert dump.records.count() == len(faults)
 
 
-def test_randomly_damaged_lines_are_read_like_one_character_at_a_time(spark, tmp_path):
+def randomly_damaged_lines() -> list[str]:
     chance = random.Random(0)
 
     def damaged() -> str:
@@ -66,7 +67,23 @@ def test_randomly_damaged_lines_are_read_like_one_character_at_a_time(spark, tmp
             line = line[:start] + noise + line[start + chance.randint(0, 2) :]
         return line
 
-    lines = [damaged() for _ in range(5000)]
+    return [damaged() for _ in range(5000)]
+
+
+def lines_with_every_short_field() -> list[str]:
+    """These reach the corners of both Spark's parser and the strict one."""
+    alphabets = {'", a': 7, '",\\N #\t\r\0\x85\u2028\ufeff\uffff': 4}
+    return [
+        csv_line(ROW, cuisines="".join(characters))
+        for alphabet, longest in alphabets.items()
+        for length in range(longest + 1)
+        for characters in product(alphabet, repeat=length)
+    ]
+
+
+@pytest.mark.parametrize("make_lines", [randomly_damaged_lines, lines_with_every_short_field])
+def test_lines_are_read_like_one_character_at_a_time(spark, tmp_path, make_lines):
+    lines = make_lines()
     records, malformed = [], []
     for number, line in enumerate(lines, 2):
         try:

@@ -58,11 +58,12 @@ def test_spreading_hot_keys_changes_no_result(spark, configure, how):
     assert_rows(joined, rows_of(rows.join(labels, "key", how)))
 
 
-def test_the_id_range_of_a_batch_ignores_null_ids(spark):
-    stored = spark.range(10)
-    batch = small_table(spark, [(None,), (3,), (5,)], "id bigint")
+def test_id_ranges_cover_each_week_s_ids_and_ignore_null_ones(spark):
+    stored = spark.range(20)
+    ids = [(None, 1), (3, 1), (5, 1), (10, 2), (14, 2), (11, None), (None, 3)]
+    batch = small_table(spark, ids, "id bigint, week_number int")
     parts = [within_id_range(stored, rows, "id") for rows in (batch, batch.where("id IS NULL"))]
-    assert count_rows(parts) == [3, 0]
+    assert count_rows(parts) == [3 + 5, 0]
 
 
 def test_spellings_are_shown_by_the_smallest(spark):

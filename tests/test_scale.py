@@ -143,6 +143,7 @@ def test_a_city_s_leaders_are_picked_before_the_shuffle(spark, sample_dir):
 def test_lines_are_split_once_and_by_code_that_gets_compiled(spark, configure, sample_dir):
     configure({"spark.sql.adaptive.enabled": "false"})
     records = parse_dump(TableFolder(spark, sample_dir).dump_lines).records
-    assert executed_plan(records).count("regexp_extract_all") == 1
+    plan = executed_plan(records)
+    assert plan.count("regexp_extract_all") == plan.count("from_csv") == 1
     stages = records._jdf.queryExecution().debug().codegenToSeq()
     assert all(stages.apply(n)._3().maxMethodCodeSize() < JIT_LIMIT for n in range(stages.size()))

@@ -1,13 +1,29 @@
 r"""Expressions for the fields of a dump line.
 
-Spark's CSV reader repairs broken quoting, accepts numbers such as `1e3` and cannot tell the null
-marker `\N` from the quoted text `"\N"`. A load that must refuse such lines needs the strict
-reading given here. The helpers take and return SQL text, which keeps a 22-column projection to one
-call into the JVM.
+Spark's CSV parser repairs broken quoting, accepts numbers such as `1e3` and cannot tell the null
+marker `\N` from the quoted text `"\N"`. So it gets only the lines that `is_plain` vouches for,
+which are nearly all. The others need the strict but slower reading given here.
+
+The helpers take and return SQL text, which keeps a 22-column projection to one call into the JVM.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+# Per type, fields that can only be read one way: unquoted numbers too short to overflow or need
+# rounding, and bare or properly quoted texts.
+_PLAIN_FIELDS = {
+    "int": r"-?[0-9]{1,9}+",
+    "bigint": r"-?[0-9]{1,18}+",
+    "decimal(14,8)": r"-?[0-9]{1,6}+(?:\.[0-9]{1,8}+)?+",
+    "decimal(2,1)": r"-?[0-9](?:\.[0-9])?+",
+    "string": r'"(?:[^"]++|"")++"|[^",][^,]*+',
+}
+
+# Texts that Spark's parser takes for null and for the end of the line, as SQL.
+_MISREAD_TEXTS = (r"""r'"\N"'""", r"'\uffff'")
+
 # A quoted field with doubled quotes inside, or a bare field, up to the comma that ends it.
 # \G stops at the first fault; possessive quantifiers keep long fields linear and off the stack.
 _FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
@@ -20,6 +36,18 @@ def without_carriage_return(line: str) -> str:
     return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
 
 
+def is_plain(line: str, data_types: Iterable[str]) -> str:
+    """Whether the line is one plain or null field per type, and hence well formed."""
+    fields = ",".join(rf"(?>{_PLAIN_FIELDS[data_type]}|\\N|)" for data_type in data_types)
+    misread = " OR ".join(f"contains({line}, {text})" for text in _MISREAD_TEXTS)
+    return rf"{line} RLIKE r'\A{fields}\z' AND NOT ({misread})"
+
+
+def plain_record(line: str, schema: str) -> str:
+    """A plain line as a struct."""
+    return rf"""from_csv({line}, '{schema}', map('nullValue', r'\N', 'escape', '"'))"""
+
+
 def split_fields(line: str) -> str:
     """The line's fields as written, quotes included, up to the first with broken quoting."""
     return f"regexp_extract_all(concat({line}, ','), r'{_FIELD}', 1)"

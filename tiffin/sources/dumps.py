@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import csv_fields
-from tiffin.schema import RECORD_TYPES
+from tiffin.schema import HISTORY, RECORD_TYPES
 from tiffin.sources.files import STREAM_OPTIONS, FileSystem, escape_glob, parent
 from tiffin.sources.scratch import Scratch
 
@@ -140,29 +140,39 @@ def _parse_lines(lines: DataFrame) -> DataFrame:
     Only malformed lines keep their raw text.
     """
     columns = list(enumerate(RECORD_TYPES.items()))
-    record = ", ".join(
+
+    # `_fields` and what follows from it stay null for a plain line.
+    is_plain = csv_fields.is_plain("_line", RECORD_TYPES.values())
+    fields = f"if({is_plain}, NULL, {csv_fields.split_fields('_line')})"
+    shape_fault = f"""CASE
+        WHEN _fields IS NULL THEN NULL
+        WHEN {csv_fields.has_broken_quoting("_fields", "_line")} THEN 'quoting'
+        WHEN size(_fields) != {len(columns)} THEN 'field_count'
+    END"""
+    values = ", ".join(
         f"{csv_fields.typed_value(f'get(texts, {position})', data_type)} AS {name}"
         for position, (name, data_type) in columns
     )
+    record = f"""if(
+        _texts IS NULL,
+        array({csv_fields.plain_record("_line", HISTORY.schema)}),
+        transform(array(_texts), texts -> struct({values}))
+    )"""
     first_unfit = " ".join(
         f"WHEN {name} IS NULL AND get(_texts, {position}) IS NOT NULL THEN '{name}'"
         for position, (name, data_type) in columns
         if data_type != "string"
     )
-    shape_fault = f"""CASE
-        WHEN {csv_fields.has_broken_quoting("_fields", "_line")} THEN 'quoting'
-        WHEN size(_fields) != {len(columns)} THEN 'field_count'
-    END"""
 
     # Generators keep later filters from repeating the costly steps. The lambda keeps the casts out
     # of the stage's generated method, which would otherwise be too long for the JIT compiler.
     return (
         lines.selectExpr("*", f"{csv_fields.without_carriage_return('line_text')} AS _line")
-        .selectExpr("*", f"explode(array({csv_fields.split_fields('_line')})) AS _fields")
+        .selectExpr("*", f"explode(array({fields})) AS _fields")
         .selectExpr(
             "*", f"{shape_fault} AS _shape", f"{csv_fields.field_texts('_fields')} AS _texts"
         )
-        .selectExpr("*", f"inline(transform(array(_texts), texts -> struct({record})))")
+        .selectExpr("*", f"inline({record})")
         .selectExpr(
             *(column for column in lines.columns if column != "line_text"),
             *RECORD_TYPES,
