@@ -38,6 +38,8 @@ def test_a_week_is_tried_loaded_refused_and_reported(spark, run, stored, tmp_pat
 def test_dirty_dumps_are_checked_loaded_and_corrected(run, stored, tmp_path, capsys):
     dump = write_dump(tmp_path / "week-1.csv", [record(1), record(2, country_cd="x" * 16), "1,cut"])
     corrected = record(1, star_rating=2)
+    cli.main(["list-malformed", dump])
+    assert "1,cut" in capsys.readouterr().out
     run("init")
     run("report", "schema_violations", "--dumps", dump)
     assert "food_customers" in capsys.readouterr().out
@@ -62,6 +64,14 @@ def test_tables_are_moved_in_repaired_and_summarised(spark, run, stored, tmp_pat
     assert_rows(RevenueSummary(spark, str(tmp_path / "summary")).read(), [(10, 1, 2, 170, 2)])
 
 
+def test_mistakes_are_explained_in_one_line(run, caplog):
+    assert run("report", "total_revenue") == cli.MISUSED
+    assert "No warehouse" in caplog.text
+    run("init")
+    assert run("report", "feed_drift") == cli.MISUSED
+    assert run("report", "total_revenue", "--set", "limit=1") == cli.MISUSED
+
+
 def test_the_help_describes_every_report(capsys):
     with pytest.raises(SystemExit):
         cli.main(["report", "--help"])

@@ -84,10 +84,10 @@ def test_quarantine_keeps_every_other_line_whole(spark, warehouse):
 
     result = ingest_with_quarantine(warehouse, feed)
     assert_rows(result, [(n, 1, outcome) for n, (_, outcome) in enumerate(outcomes, 1)])
-    judged = zip(values(FEED, lines), outcomes, strict=True)
+    checked = zip(values(FEED, lines), outcomes, strict=True)
     assert_rows(
         warehouse.side_table("quarantine").select(*FEED.columns, "reason"),
-        [(*line, outcome) for line, (_, outcome) in judged if outcome != "loaded"],
+        [(*line, outcome) for line, (_, outcome) in checked if outcome != "loaded"],
     )
     ingest_with_quarantine(warehouse, feed)
     assert_holds(warehouse, normalised([record(1), late]))

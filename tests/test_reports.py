@@ -209,7 +209,7 @@ def test_cities_fall_into_four_classes(spark):
             ("Up", 0.4, "invest"),
             ("Down", -0.8, "fix"),
             ("New", 2.0, "nurture"),
-            ("Gone", -2.0, "review"),
+            ("Gone", -2.0, "rethink"),
         ],
     )
 

@@ -29,8 +29,8 @@ from tiffin.streaming.dumps import DumpLanding
 
 log = logging.getLogger("tiffin")
 
-# The exit code of a load that was refused and changed nothing.
-REFUSED = 3
+# Exit codes: a mistake in the command, and a load that was refused and changed nothing.
+MISUSED, REFUSED = 2, 3
 
 
 def _queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -71,6 +71,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ingest.LoadRefused as refusal:
         log.error("%s", refusal)
         return REFUSED
+    except (FileNotFoundError, ValueError) as mistake:
+        log.error("%s", mistake)
+        return MISUSED
     if result is not None:
         result.show(args.rows, truncate=False)
     return 0
@@ -161,11 +164,23 @@ def _dump_report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run one view, report, audit or model."""
+    report = REPORTS[args.name]
+    if args.set and "settings" not in inspect.signature(report).parameters:
+        raise ValueError(f"{args.name} has no settings.")
     tables = TableFolder(spark, args.tables) if args.tables else _open(spark, args)
     if args.dumps:
         tables = TablesWithFeed(tables, read_weekly_csv(spark, args.dumps).dated_records())
-    result = REPORTS[args.name](spark, tables, **dict(args.set))
-    return result.write.parquet(args.output) if args.output else result
+    return _write_or_show(report(spark, tables, **dict(args.set)), args.output)
+
+
+def _list_malformed(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """List the lines of some dumps that cannot be parsed, so that the sender can mend them."""
+    malformed = read_weekly_csv(spark, args.dumps).malformed
+    return _write_or_show(malformed.orderBy("file_name", "line_no"), args.output)
+
+
+def _write_or_show(result: DataFrame, output: str | None) -> DataFrame | None:
+    return result.write.parquet(output) if output else result
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -237,6 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     dumps = {"help": "a CSV dump, or a folder of them"}
     named_week = {"type": int, "help": "the dumps' week, unless their names give it"}
     output = {"required": True, "help": "the folder for the result"}
+    optional_output = {"help": "write the whole result to this new Parquet folder"}
     interval = {"help": "keep running and look for files this often, such as '5 minutes'"}
 
     added = warehouse_command("init", _init)
@@ -284,9 +300,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", help="a folder of Parquet tables")
     added.add_argument("--database", default="tiffin", help="the warehouse's name in the catalog")
     added.add_argument("--dumps", help="the CSV dumps that a report on the feed looks at")
-    added.add_argument("--output", help="write the whole result to this new Parquet folder")
+    added.add_argument("--output", **optional_output)
     added.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE")
 
+    added = command("list-malformed", _list_malformed)
+    added.add_argument("dumps", **dumps)
+    added.add_argument("--output", **optional_output)
+
     added = command("stream", _stream, STREAMS)
     added.add_argument("--tables", required=True, help="a folder of Parquet tables")
     added.add_argument("--output", **output)

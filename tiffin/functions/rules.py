@@ -41,6 +41,7 @@ REVENUE_RULE = Rule(
     END""",
 )
 
+# The labels under which reports show the statuses.
 STATUS_RULE = Rule(
     name="status_description",
     parameters=("delivery_status",),
@@ -53,6 +54,7 @@ STATUS_RULE = Rule(
     END""",
 )
 
+# The price categories and their upper limits, in money units before discount.
 COST_RULE = Rule(
     name="cost_bucket",
     parameters=("order_cost",),

@@ -28,8 +28,8 @@ def load_master(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     lines = feed.withColumn("reason", F.when(has_null_key(HISTORY), "null_key"))
     stored = within_id_range(warehouse.history, feed, HISTORY.id_column)
     with Scratch(warehouse.spark) as scratch:
-        judged = scratch.materialize(mark_known_keys(lines, stored))
-        return _append_sound_rows(warehouse, HISTORY, judged)
+        checked = scratch.materialize(mark_known_keys(lines, stored))
+        return _append_sound_rows(warehouse, HISTORY, checked)
 
 
 def mark_known_keys(lines: DataFrame, history: DataFrame) -> DataFrame:
@@ -107,12 +107,12 @@ def _load_table(
         if not table.is_weekly:
             # A dimension's ids are meant to come again.
             verdicts = verdicts.where(~F.col("reason").eqNullSafe("already_stored"))
-        judged = lookup(offered, verdicts, ["file_week", *table.key], like=feed)
-        return _append_sound_rows(warehouse, table, scratch.materialize(judged))
+        checked = lookup(offered, verdicts, ["file_week", *table.key], like=feed)
+        return _append_sound_rows(warehouse, table, scratch.materialize(checked))
 
 
-def _append_sound_rows(warehouse: Warehouse, table: Table, judged: DataFrame) -> DataFrame:
+def _append_sound_rows(warehouse: Warehouse, table: Table, checked: DataFrame) -> DataFrame:
     sound = F.isnull("reason")
-    held_back = warehouse.set_aside(f"{table.name}_held_back", judged.where(~sound))
-    warehouse.append(table, judged.where(sound))
+    held_back = warehouse.set_aside(f"{table.name}_held_back", checked.where(~sound))
+    warehouse.append(table, checked.where(sound))
     return held_back

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.rules import PUBLISHED_RULES
 from tiffin.functions.text import NAME_COLLATION
-from tiffin.operators.rows import small_table
+from tiffin.operators.rows import count_rows, small_table
 from tiffin.plans import (
     customers,
     executive,
@@ -59,13 +59,20 @@ def publish_report_pack(tables: Tables, output: str) -> DataFrame:
     """
     spark = tables.spark
     with Scratch(spark) as scratch, VersionedFolder(spark, output).new_version() as path:
-
-        def write(numbered: tuple[int, tuple]) -> tuple:
-            number, (report, *inputs) = numbered
-            written = write_and_read(report(*inputs), f"{path}/{report.__name__}")
-            return number, report.__name__, written.count(), len(written.columns)
-
-        entries = run_concurrently(spark, write, enumerate(_business_reports(tables, scratch), 1))
+        reports = _business_reports(tables, scratch)
+
+        def write(entry: tuple) -> DataFrame:
+            report, *inputs = entry
+            return write_and_read(report(*inputs), f"{path}/{report.__name__}")
+
+        written = run_concurrently(spark, write, reports)
+        entries = zip(
+            range(1, len(reports) + 1),
+            (report.__name__ for report, *_ in reports),
+            count_rows(written),
+            (len(result.columns) for result in written),
+            strict=True,
+        )
         manifest = small_table(spark, entries, _MANIFEST_SCHEMA)
         return write_and_read(manifest.coalesce(1), f"{path}/manifest")
 

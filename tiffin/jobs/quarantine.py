@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.constraints import has_null_key, is_too_long
 from tiffin.jobs.checks import reachable_rows
 from tiffin.jobs.loads import mark_known_keys
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, measured
 from tiffin.operators.rows import count_rows, first_per_key, union_all
 from tiffin.schema import DIMENSIONS, FACTS, FEED, HISTORY, SENT_ORDER, STORED_TABLES, Table
 from tiffin.session import run_concurrently
@@ -21,7 +21,7 @@ _FACT_COLUMNS = tuple(dict.fromkeys(column for table in FACTS for column in tabl
 def ingest_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Load the feed's sound lines, whatever their week, and return every line's `outcome`.
 
-    The outcome is `loaded`, or else the first of these, each judged among the lines that passed
+    The outcome is `loaded`, or else the first of these, each tested among the lines that passed
     the ones before it:
 
     - `null_key`: one of the four ids is missing;
@@ -35,10 +35,10 @@ def ingest_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     a load that stopped.
     """
     stored = reachable_rows(feed, warehouse)
-    judged = _judge_lines(feed.selectExpr(*FEED.columns), stored)
+    checked = _with_reasons(feed.selectExpr(*FEED.columns), stored)
 
-    sound = judged.where("reason IS NULL")
-    quarantine = warehouse.set_aside("quarantine", judged.where("reason IS NOT NULL"))
+    sound = checked.where("reason IS NULL")
+    quarantine = warehouse.set_aside("quarantine", checked.where("reason IS NOT NULL"))
     sent, *placed = count_rows([feed, sound, quarantine])
     if sum(placed) != sent:
         raise RuntimeError(f"{sent} lines were sent, but {sum(placed)} are accounted for.")
@@ -50,17 +50,17 @@ def ingest_with_quarantine(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
 
     run_concurrently(warehouse.spark, add_new_ids, (*DIMENSIONS, *FACTS))
     warehouse.append(HISTORY, sound)
-    return judged.selectExpr("line_id", "file_week", "coalesce(reason, 'loaded') AS outcome")
+    return checked.selectExpr("line_id", "file_week", "coalesce(reason, 'loaded') AS outcome")
 
 
-def _judge_lines(feed: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
+def _with_reasons(feed: DataFrame, stored: dict[Table, DataFrame]) -> DataFrame:
     """The lines with their `reason`. The texts are left out of all joins but the last."""
     unfit = F.when(has_null_key(HISTORY), "null_key").when(is_too_long(*STORED_TABLES), "too_long")
     numbers = feed.withColumn("reason", unfit).selectExpr(*SENT_ORDER, *_FACT_COLUMNS, "reason")
     with Scratch(feed.sparkSession) as scratch:
         screened = scratch.materialize(mark_known_keys(numbers, stored[HISTORY]))
         rejected = _mark_conflicts(screened, stored).where("reason IS NOT NULL")
-        reasons = rejected.select(*SENT_ORDER, "reason")
+        reasons = measured(rejected.select(*SENT_ORDER, "reason"))
         return materialize(feed.join(reasons, list(SENT_ORDER), "left"))
 
 
@@ -76,7 +76,7 @@ def _mark_conflicts(lines: DataFrame, stored: dict[Table, DataFrame]) -> DataFra
             .where("disputed")
         )
         marked = (
-            lookup(marked, disputed, [key], "left", spread_by="line_id", like=lines)
+            lookup(marked, measured(disputed), [key], "left", spread_by="line_id", like=lines)
             .withColumn("reason", F.expr("coalesce(reason, if(disputed, 'conflict', NULL))"))
             .drop("disputed")
         )

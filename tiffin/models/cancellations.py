@@ -9,7 +9,7 @@ from tiffin.functions import rules
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.functions.text import folded
 from tiffin.models.regression import learn_probability
-from tiffin.operators.joins import join_null_safe, lookup
+from tiffin.operators.joins import lookup
 from tiffin.operators.rows import last_week
 from tiffin.schema import HISTORY
 from tiffin.sources.scratch import materialize
@@ -29,14 +29,15 @@ def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFr
     rows = history.where(rules.has_known_status() & F.col("week_number").isNotNull()).select(
         *HISTORY.key,
         "week_number",
-        "city_name",
+        # As a struct, an unknown city joins like any other.
+        F.struct("city_name").alias("city"),
         rules.cost_bucket().alias("cost_bucket"),
         rules.is_cancelled().alias("cancelled"),
     )
     in_training = F.col("week_number") <= last_week(rows) - scored_weeks
 
     # Rows of the scored weeks get a cell too, but their outcomes are not counted in it.
-    cell = ["customer_id", "city_name", "week_number", "cost_bucket"]
+    cell = ["customer_id", "city", "week_number", "cost_bucket"]
     cells = materialize(
         rows.groupBy(*cell).agg(
             F.count_if(in_training & F.col("cancelled")).alias("positives"),
@@ -46,15 +47,15 @@ def cancellation_risk_model(history: DataFrame, scored_weeks: int = 2) -> DataFr
     positives, negatives = cells.agg(sum_or_zero("positives"), sum_or_zero("negatives")).first()
     rate = positives / max(positives + negatives, 1)
     customers = _records(cells, "customer_id", F.col("customer_id"), rate, _CUSTOMER_PRIOR)
-    cities = _records(cells, "city_name", folded("city_name"), rate, _CITY_PRIOR)
+    cities = _records(cells, "city", folded("city.city_name"), rate, _CITY_PRIOR)
 
     def with_records(target: DataFrame) -> DataFrame:
-        target = lookup(target, customers, ["customer_id", "week_number"])
-        return join_null_safe(target, cities, ["city_name", "week_number"])
+        known = lookup(target, customers, ["customer_id", "week_number"])
+        return lookup(known, cities, ["city", "week_number"], like=target)
 
     features = [
         F.col("customer_id_record"),
-        F.col("city_name_record"),
+        F.col("city_record"),
         *(F.col("cost_bucket").eqNullSafe(bucket) for bucket in ("Medium", "High")),
     ]
     risk = learn_probability(with_records(cells.where(in_training)), features)

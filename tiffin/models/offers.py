@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
-from tiffin.operators.joins import join_null_safe
+from tiffin.operators.joins import join_null_safe, lookup, measured
 from tiffin.operators.rows import small_table
 from tiffin.sources.scratch import Scratch, materialize
 
@@ -124,7 +124,7 @@ def _own_evidence(weeks: DataFrame) -> DataFrame:
     scatter = F.try_divide(total("next_orders / season * next_orders") * seasons, orders) - orders
     dispersion = F.greatest(F.try_divide(scatter, total("1") - 1), F.lit(1))
     return (
-        join_null_safe(weeks, calendar, ["week"])
+        lookup(weeks, measured(calendar), ["week"], spread_by="customer_id")
         .withColumn("extra", F.expr("discount - general_discount"))
         .groupBy("customer_id")
         .agg(
@@ -157,7 +157,8 @@ def _with_response(customers: DataFrame) -> DataFrame:
         return F.expr(" + ".join(terms))
 
     whole = weighted([1] * len(RESPONSES))
-    return join_null_safe(rated, _learn_mixes(rated), ["peers"]).withColumns(
+    # There are four peer groups at most.
+    return join_null_safe(rated, F.broadcast(_learn_mixes(rated)), ["peers"]).withColumns(
         {
             "response": weighted(RESPONSES) / whole,
             "response_chance": weighted([response > 0 for response in RESPONSES]) / whole,
@@ -168,8 +169,8 @@ def _with_response(customers: DataFrame) -> DataFrame:
 def _learn_mixes(customers: DataFrame) -> DataFrame:
     """Per peer group, the share of its customers with each response, by expectation-maximisation.
 
-    A customer's likelihoods depend on two numbers only. Rounded to hundredths, they fall into some
-    thousands of patterns however many customers there are, and only those counts are collected.
+    A customer's likelihoods depend on two numbers only. Rounded to hundredths, they fall into a
+    bounded number of patterns however many customers there are. Only those counts are collected.
     """
     pattern = F.expr("transform(likelihoods, likelihood -> round(likelihood, 2))")
     groups = defaultdict(list)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.operators.joins import join_null_safe
+from tiffin.operators.joins import lookup
 from tiffin.operators.running import with_running_totals
 from tiffin.sources.scratch import materialize
 
@@ -22,29 +22,38 @@ def allocate(balances: DataFrame, within: Sequence[str]) -> DataFrame:
     one transfer, whose giver and taker are found by counting the ends before it. All this takes
     only running totals and joins on rank, so a large group is spread over many tasks.
     """
-    parties = balances.where("balance != 0").selectExpr(
-        *within, "id", "balance > 0 AS gives", "abs(balance) AS size", "1 AS parties"
+    parties = balances.where("balance != 0").select(
+        F.struct(*within).alias("group"),
+        "id",
+        F.expr("balance > 0 AS gives"),
+        F.abs("balance").alias("size"),
+        F.lit(1).alias("parties"),
     )
     order = [F.desc("size"), F.asc("id")]
     spans = materialize(
-        with_running_totals(parties, order, ["size", "parties"], [*within, "gives"]).selectExpr(
-            *within,
+        with_running_totals(parties, order, ["size", "parties"], ["group", "gives"]).selectExpr(
+            "group",
             "gives",
             "running_parties AS rank",
             "running_size AS end",
             "struct(id, running_size - size AS start) AS party",
         )
     )
-    ends = spans.groupBy(*within, "end").agg(
+    ends = spans.groupBy("group", "end").agg(
         F.count_if("gives").alias("givers"), F.count_if(~F.col("gives")).alias("takers")
     )
-    transfers = with_running_totals(ends, [F.asc("end")], ["givers", "takers"], within)
+    pieces = with_running_totals(ends, [F.asc("end")], ["givers", "takers"], ["group"]).selectExpr(
+        "group",
+        "end",
+        "running_givers - givers + 1 AS giver_rank",
+        "running_takers - takers + 1 AS taker_rank",
+    )
+    transfers = pieces
     for role, side in (("giver", "gives"), ("taker", "NOT gives")):
-        ranked = transfers.withColumn("rank", F.expr(f"running_{role}s - {role}s + 1"))
-        by_rank = spans.where(side).selectExpr(*within, "rank", f"party AS {role}")
-        transfers = join_null_safe(ranked, by_rank, [*within, "rank"])
+        by_rank = spans.where(side).selectExpr("group", f"rank AS {role}_rank", f"party AS {role}")
+        transfers = lookup(transfers, by_rank, ["group", f"{role}_rank"], like=pieces)
     return transfers.selectExpr(
-        *within,
+        "group.*",
         "giver.id AS giver",
         "taker.id AS taker",
         "end - greatest(giver.start, taker.start) AS amount",

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.sources.scratch import materialize
+
 # Hot keys are looked for in this share of the rows. The sample only steers how work is spread, and
 # never changes a result.
 _SAMPLE_SHARE = 0.01
@@ -30,7 +32,7 @@ def lookup(
 ) -> DataFrame:
     """Join rows to a table with one row per key, however many of the rows share a key.
 
-    While one side is small enough, Spark broadcasts it and no key can pile up. Beyond that, a
+    While one side is small enough for Spark to broadcast, no key can pile up. Beyond that, a
     sample of the rows is counted right away. The rows of each hot key are then spread over many
     tasks by a hash of the column `spread_by`, and its one partner is copied to all of them.
 
@@ -52,6 +54,15 @@ def lookup(
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that are probably few, with a size that Spark can trust when it plans a join.
+
+    Spark overestimates what is left after aggregations and filters, and would shuffle the other
+    side for nothing. So rows that seem too large to broadcast are written, to find out.
+    """
+    return rows if _can_broadcast(rows) else materialize(rows)
+
+
 def _can_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size is within its limit for broadcasting."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.text import folded
+from tiffin.operators.joins import lookup, measured
 
 
 def total_by_name(
@@ -41,7 +42,7 @@ def standardise_spelling(rows: DataFrame, *names: str) -> DataFrame:
     for name in names:
         standard = F.min(name).over(Window.partitionBy(folded(name)))
         spellings = rows.select(name).distinct().withColumn("_standard", standard)
-        result = result.join(spellings.where(f"{name} != _standard"), name, "left")
-        result = result.withColumn(name, F.coalesce("_standard", name))
-        result = result.select(*rows.columns)
+        changed = measured(spellings.where(f"{name} != _standard"))
+        result = lookup(result, changed, [name], "left", like=rows)
+        result = result.withColumn(name, F.coalesce("_standard", name)).select(*rows.columns)
     return result

@@ -8,15 +8,18 @@ REVENUE_SUM = f"sum({REVENUE})::BIGINT"
 CANCELLED = "count(*) FILTER (delivery_status = 4)"
 
 _REVENUE_OR_ZERO = f"coalesce({REVENUE_SUM}, 0)"
-_STATUS_LABEL = """(CASE WHEN delivery_status BETWEEN 1 AND 4 THEN
-    ['On-time Delivery', 'Late Delivery', 'Early Delivery', 'Order Cancelled'][delivery_status]
-    END)"""
-_COST_BUCKET = "['Low', 'Medium', 'High'][1 + (order_cost > 70)::INT + (order_cost > 120)::INT]"
-_DISCOUNT_BUCKET = """(CASE WHEN discount > 21 THEN 'HIGH' WHEN discount > 18 THEN 'Medium'
-    WHEN discount > 14 THEN 'LOW' END)"""
-_STAR_BUCKET = "if(star_rating > 0, ['LOW', 'LOW', 'MEDIUM', 'MEDIUM', 'HIGH'][star_rating], NULL)"
-_TIER = """['low', 'medium', 'high'][1 + (restaurant_rating > 3)::INT
-    + (restaurant_rating >= 4)::INT + (restaurant_rating > 5)::INT]"""
+
+# The labels and limits of the business's categories.
+_STATUS_LABEL = """(CASE delivery_status WHEN 1 THEN 'On-time Delivery' WHEN 2 THEN 'Late Delivery'
+    WHEN 3 THEN 'Early Delivery' WHEN 4 THEN 'Order Cancelled' END)"""
+_COST_BUCKET = """(CASE WHEN order_cost <= 70 THEN 'Low' WHEN order_cost <= 120 THEN 'Medium'
+    WHEN order_cost > 120 THEN 'High' END)"""
+_DISCOUNT_BUCKET = """(CASE WHEN discount BETWEEN 15 AND 18 THEN 'LOW'
+    WHEN discount BETWEEN 19 AND 21 THEN 'Medium' WHEN discount >= 22 THEN 'HIGH' END)"""
+_STAR_BUCKET = """(CASE WHEN star_rating IN (1, 2) THEN 'LOW'
+    WHEN star_rating IN (3, 4) THEN 'MEDIUM' WHEN star_rating = 5 THEN 'HIGH' END)"""
+_TIER = """(CASE WHEN restaurant_rating <= 3 THEN 'low' WHEN restaurant_rating < 4 THEN 'medium'
+    WHEN restaurant_rating <= 5 THEN 'high' END)"""
 
 KEY = ", ".join(HISTORY.key)
 HAS_KEY = " AND ".join(f"{column} IS NOT NULL" for column in HISTORY.key)
@@ -639,10 +642,11 @@ WITH sales AS (
            AS weekly_growth
     FROM series GROUP BY city_name
 )
-SELECT *, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share,
-       ['review', 'nurture', 'fix', 'invest'][1 + 2 * (revenue >= avg(revenue) OVER ())::INT
-           + coalesce(weekly_growth > (FROM business) - 5e-10, false)::INT] AS advice
-FROM cities
+SELECT city_name, revenue, revenue / nullif(sum(revenue) OVER (), 0) AS revenue_share,
+       weekly_growth,
+       if(revenue >= avg(revenue) OVER (), if(keeps_pace, 'invest', 'fix'),
+          if(keeps_pace, 'nurture', 'rethink')) AS advice
+FROM (SELECT *, weekly_growth > (FROM business) - 5e-10 AS keeps_pace FROM cities)
 """
 
 CITY_CANCELLATION_LOSSES = f"""

@@ -37,7 +37,7 @@ def market_portfolio(history: DataFrame) -> DataFrame:
     up, and keeps pace if it grows at least as fast as the whole business. `advice` is
 
     - `invest` if it is large and keeps pace, `fix` if it is large and does not;
-    - `nurture` if it is small and keeps pace, `review` otherwise.
+    - `nurture` if it is small and keeps pace, `rethink` otherwise.
 
     A city whose revenue is not positive has no growth rate, and does not keep pace.
     """
@@ -63,7 +63,7 @@ def market_portfolio(history: DataFrame) -> DataFrame:
     keeps_pace = F.round(own_growth - growth(_overall("moment"), _overall("revenue")), 9) >= 0
     is_large = F.col("revenue") >= _overall("revenue") / _overall(F.lit(1))
     advice = F.when(is_large, F.when(keeps_pace, "invest").otherwise("fix")).otherwise(
-        F.when(keeps_pace, "nurture").otherwise("review")
+        F.when(keeps_pace, "nurture").otherwise("rethink")
     )
     return cities.select(
         "city_name",

@@ -17,6 +17,7 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.spellings import standardise_spelling
 from tiffin.schema import CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 
+# The city that has a view of its own unless another is chosen.
 DEFAULT_CITY = "Dubai"
 
 

@@ -91,6 +91,8 @@ class Warehouse(Tables):
         return f"{self.database}.{name}"
 
     def read(self, table: Table) -> DataFrame:
+        if table not in STORED_TABLES:
+            raise ValueError(f"A warehouse holds no {table.name}; that comes from dumps.")
         return self.spark.table(self.sql_name(table.name)).selectExpr(*table.columns)
 
     def primary_key(self, table: Table) -> list[str]:
