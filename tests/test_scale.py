@@ -108,6 +108,12 @@ def test_only_the_needed_columns_are_read(spark, configure, sample_dir, name, co
     assert set(re.findall(r"(\w+):", schemas)) == set(columns.split())
 
 
+def test_a_week_filter_on_a_view_prunes_the_warehouse_s_partitions(spark, warehouse):
+    orders = queries.customer_orders(spark, warehouse).where("week_number = 3")
+    plan = orders._jdf.queryExecution().sparkPlan().toString()
+    assert re.search(r"PartitionFilters: \[.*week_number#\d+ = 3", plan)
+
+
 def test_a_load_skips_the_stored_ids_between_a_late_row_and_the_rest(spark, configure, sample_dir):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     batch = feed_frame(spark, record(5, week_number=0), record(900), record(999))

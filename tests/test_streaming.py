@@ -122,4 +122,5 @@ def test_csv_files_are_landed_once_as_they_arrive(spark, tmp_path):
 
     assert_rows(receipt, [("week-1.csv", 1, 1, 2, 100), ("late/week-2.csv", 2, 0, 1, 200)])
     assert_rows(landing.landed().select("file_week", "order_id"), [(1, 1), (2, 2), (2, 2)])
+    assert landing.landed().select("line_id").distinct().count() == 3
     assert_rows(landing.quarantined(), [("week-1.csv", 4, "field_count", None, "1,2,cut")])

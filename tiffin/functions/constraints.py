@@ -14,6 +14,11 @@ def _any_of(tests: Iterable[str]) -> str:
     return " OR ".join(tests) or "false"
 
 
+def has_values(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches the Parquet scan."""
+    return F.expr(" AND ".join(f"{column} IS NOT NULL" for column in columns))
+
+
 def has_null_key(table: Table) -> Column:
     """Whether any column of the table's key is null."""
     return F.expr(_any_of(f"{column} IS NULL" for column in table.key))

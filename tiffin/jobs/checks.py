@@ -55,15 +55,14 @@ def schema_violations(feed: DataFrame, tables: Iterable[Table] = STORED_TABLES)
 
 
 def check_keys(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per batch and offered key, with `offered_rows`, `too_long` and `reason`.
+    """One row per batch and offered key, with `table_name`, `offered_rows` and `reason`.
 
     `reason` is null for a key that can be inserted, else the first of `null_key`,
     `already_stored` and `repeated`.
     """
-    keys = offered.groupBy("file_week", *table.key).agg(
-        F.count("*").alias("offered_rows"), F.max(is_too_long(table)).alias("too_long")
-    )
+    keys = offered.groupBy("file_week", *table.key).agg(F.count("*").alias("offered_rows"))
     if table in DIMENSIONS:
+        # A dimension is offered only ids that it lacks.
         keys = keys.withColumn("is_stored", F.lit(False))
     else:
         stored_keys = stored.selectExpr(*table.key, "true AS is_stored")
@@ -77,7 +76,7 @@ def check_keys(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame
 
 
 def reachable_rows(staged: DataFrame, tables: Tables) -> dict[Table, DataFrame]:
-    """Of each stored table, the rows whose id lies in the staged lines' range."""
+    """Of each stored table, the rows whose id lies in the staged lines' ranges."""
     ranges = IdRanges(staged, HISTORY.key)
     return {table: ranges.narrow(tables.read(table), table.id_column) for table in STORED_TABLES}
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.rules import PUBLISHED_RULES
@@ -61,18 +64,12 @@ def publish_report_pack(tables: Tables, output: str) -> DataFrame:
     with Scratch(spark) as scratch, VersionedFolder(spark, output).new_version() as path:
         reports = _business_reports(tables, scratch)
 
-        def write(entry: tuple) -> DataFrame:
-            report, *inputs = entry
-            return write_and_read(report(*inputs), f"{path}/{report.__name__}")
+        def write(name: str) -> DataFrame:
+            return write_and_read(reports[name](), f"{path}/{name}")
 
         written = run_concurrently(spark, write, reports)
-        entries = zip(
-            range(1, len(reports) + 1),
-            (report.__name__ for report, *_ in reports),
-            count_rows(written),
-            (len(result.columns) for result in written),
-            strict=True,
-        )
+        results = enumerate(zip(reports, written, count_rows(written), strict=True), 1)
+        entries = [(n, name, rows, len(report.columns)) for n, (name, report, rows) in results]
         manifest = small_table(spark, entries, _MANIFEST_SCHEMA)
         return write_and_read(manifest.coalesce(1), f"{path}/manifest")
 
@@ -82,8 +79,8 @@ def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
     return VersionedFolder(spark, output).read(name)
 
 
-def _business_reports(tables: Tables, scratch: Scratch) -> list[tuple]:
-    """Each report function followed by its inputs, in the order of the pack.
+def _business_reports(tables: Tables, scratch: Scratch) -> dict[str, Callable[[], DataFrame]]:
+    """The reports by name, each bound to its inputs, in the order of the pack.
 
     Eighteen of the reports start from one of two large joins, which are therefore run once.
     """
@@ -98,7 +95,7 @@ def _business_reports(tables: Tables, scratch: Scratch) -> list[tuple]:
             ),
         ],
     )
-    return [
+    reports = [
         (operations.weekly_order_volume, ordered),
         (operations.weekly_avg_delivery_rating, delivered),
         (operations.weekly_avg_order_cost, ordered),
@@ -130,3 +127,4 @@ def _business_reports(tables: Tables, scratch: Scratch) -> list[tuple]:
         (executive.avg_delivery_rating, delivered),
         (executive.highest_revenue_week, delivered),
     ]
+    return {report.__name__: partial(report, *inputs) for report, *inputs in reports}

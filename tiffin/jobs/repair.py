@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import id_checksum, sum_or_zero
-from tiffin.functions.constraints import is_in_weeks
+from tiffin.functions.constraints import has_values, is_in_weeks
 from tiffin.jobs.staging import latest_lines, versions_differ
 from tiffin.operators.id_ranges import within_id_range
 from tiffin.operators.joins import lookup
@@ -79,7 +79,7 @@ def rebuild_model_from_history(warehouse: Warehouse) -> DataFrame:
 
 def _earliest_versions(table: Table, history: DataFrame) -> DataFrame:
     """Each id's earliest row, and whether its rows have `changed` beyond case and accents."""
-    rows = history.dropna(subset="week_number") if table.is_weekly else history
+    rows = history.where(has_values("week_number")) if table.is_weekly else history
     rows = rows.selectExpr(*table.columns, f"{_CHRONOLOGY} AS sent")
     if table in DIMENSIONS:
         # Exact copies go first, so that few rows are left for the slow comparison of spellings.

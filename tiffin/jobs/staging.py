@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tiffin.functions.constraints import is_of_own_week
+from tiffin.functions.constraints import has_values, is_of_own_week
 from tiffin.functions.text import comparable
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key
@@ -38,7 +38,7 @@ def latest_lines(table: Table, feed: DataFrame) -> DataFrame:
 
     Lines without the id are ignored, and a row without a batch loses to any line.
     """
-    lines = feed.dropna(subset=table.id_column).selectExpr(*SENT_ORDER, *table.columns)
+    lines = feed.where(has_values(table.id_column)).selectExpr(*SENT_ORDER, *table.columns)
     week = F.col("file_week")
     return first_per_key(lines, table.key, [week.isNull(), -week.cast("bigint"), "line_id"])
 

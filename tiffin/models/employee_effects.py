@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
+from tiffin.functions.constraints import has_values
 from tiffin.operators.joins import lookup
 from tiffin.sources.scratch import Scratch, materialize
 
@@ -35,7 +36,7 @@ def adjusted_employee_rating(
     """
     if penalty <= 0:
         raise ValueError("Without a positive penalty the effects are not unique.")
-    rated = deliveries.where(rules.has_valid_stars()).dropna(subset=[_EMPLOYEE, "restaurant_id"])
+    rated = deliveries.where(rules.has_valid_stars()).where(has_values(_EMPLOYEE, "restaurant_id"))
     with Scratch(deliveries.sparkSession) as scratch:
         served = scratch.materialize(
             rated.groupBy(_EMPLOYEE, "restaurant_id").agg(

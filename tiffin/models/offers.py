@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
+from tiffin.functions.constraints import has_values
 from tiffin.operators.joins import join_null_safe, lookup, measured
 from tiffin.operators.rows import small_table
 from tiffin.sources.scratch import Scratch, materialize
@@ -137,7 +138,7 @@ def _own_evidence(weeks: DataFrame) -> DataFrame:
             ((total("next_orders * extra") - orders * typical) / dispersion).alias("score"),
             F.greatest(orders * spread / dispersion, F.lit(0)).alias("information"),
         )
-        .dropna(subset=["usual_discount", "avg_order_cost"])
+        .where(has_values("usual_discount", "avg_order_cost"))
         .fillna(0.0, subset="score")
     )
 

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import DataFrame
 
 from tiffin.functions import rules
+from tiffin.functions.constraints import has_values
 from tiffin.operators.rows import small_table
 from tiffin.plans.views import with_outcomes
 
@@ -32,7 +33,7 @@ def rating_drivers(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     """
     basket = ["discount", "order_cost", "order_items"]
     rated = deliveries.where(rules.has_valid_stars() & rules.has_known_status())
-    pairs = with_outcomes(orders.dropna(subset=basket), rated)
+    pairs = with_outcomes(orders.where(has_values(*basket)), rated)
     cases = pairs.groupBy(*basket, "delivery_status", "star_rating").count()
     variables = [f"bigint({value})" for value in (*_TERMS.values(), "star_rating")]
     cells = list(combinations_with_replacement(range(len(variables)), 2))

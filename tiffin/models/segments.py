@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.functions.constraints import has_values
 from tiffin.sources.scratch import Scratch, materialize
 
 _MAX_ITERATIONS = 100
@@ -22,7 +23,7 @@ def customer_segments(orders: DataFrame, segments: int = 4, seed: int = 0) -> Da
     Segments are numbered from 0 by rising order frequency.
     """
     customers = materialize(
-        orders.dropna(subset=["customer_id", "order_items", "discount"])
+        orders.where(has_values("customer_id", "order_items", "discount"))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("order_count"),

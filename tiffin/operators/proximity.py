@@ -64,7 +64,7 @@ def cluster_points(points: DataFrame, id_column: str, metres: float) -> DataFram
         "box", F.coalesce("component", "id").alias("cluster")
     )
     members = placed.select(F.col("id").alias(id_column), _box(0).alias("box"))
-    return lookup(members, clusters, ["box"]).drop("box")
+    return lookup(members, clusters, ["box"], spread_by=id_column).drop("box")
 
 
 def _place(points: DataFrame, id_column: str, cell_metres: float) -> DataFrame:
@@ -161,7 +161,7 @@ def _refine(undecided: DataFrame, points: DataFrame, depth: int, scratch: Scratc
     """Replace each undecided pair of boxes by the pairs of their occupied parts."""
     wanted = undecided.select(F.explode(F.array("source_box", "target_box")).alias("parent"))
     boxed = points.withColumns({"parent": _box(depth - 1), "box": _box(depth)})
-    inside = lookup(boxed, wanted.distinct(), ["parent"], "left_semi")
+    inside = lookup(boxed, wanted.distinct(), ["parent"], "left_semi", spread_by="id")
     parts = scratch.materialize(_describe_boxes(inside, "parent"))
     return (
         undecided.join(parts.selectExpr("parent AS source_box", "struct(*) AS a"), "source_box")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import percentage, ratio, rounded_mean, sum_or_zero, times
+from tiffin.functions.constraints import has_values
 from tiffin.operators.changes import version_history
 from tiffin.operators.joins import lookup
 from tiffin.operators.rows import last_week
@@ -60,7 +61,7 @@ def dissatisfied_customers(
 
 def customer_experience_shares(delivery_orders: DataFrame) -> DataFrame:
     """How many customers ever cancel, and how many of those who rate are (dis)satisfied."""
-    counts = _per_customer(delivery_orders.dropna(subset="customer_id")).agg(
+    counts = _per_customer(delivery_orders.where(has_values("customer_id"))).agg(
         F.count("*").alias("customer_count"),
         F.count_if(F.col("cancellations") > 0).alias("cancelling_customers"),
         F.count_if(F.col("ratings") > 0).alias("rated_customers"),

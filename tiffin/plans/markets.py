@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.functions.text import folded
+from tiffin.plans.views import with_cost_bucket
 
 
-def _per_city(rows: DataFrame, within: Column, **totals: Column) -> DataFrame:
-    """Additive aggregates per city, in its standard spelling, and value of `within` as `part`."""
+def _per_city(rows: DataFrame, within: str, **totals: Column) -> DataFrame:
+    """Additive aggregates per city, in its standard spelling, and value of another column."""
     standard = F.min("city_name").over(Window.partitionBy(folded("city_name")))
     return (
-        rows.groupBy("city_name", within.alias("part"))
+        rows.groupBy("city_name", within)
         .agg(*(total.alias(name) for name, total in totals.items()))
         .withColumn("city_name", standard)
-        .groupBy("city_name", "part")
+        .groupBy("city_name", within)
         .agg(*(F.sum(name).alias(name) for name in totals))
     )
 
 
+def _mean(values: Column) -> Column:
+    return F.reduce(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
+
+
 def _overall(value: Column | str) -> Column:
     return F.sum(value).over(Window.partitionBy())
 
@@ -42,17 +47,17 @@ def market_portfolio(history: DataFrame) -> DataFrame:
     A city whose revenue is not positive has no growth rate, and does not keep pace.
     """
     dated = history.where("week_number IS NOT NULL")
-    weeks = _per_city(dated, F.col("week_number"), revenue=sum_or_zero(rules.revenue()))
+    weeks = _per_city(dated, "week_number", revenue=sum_or_zero(rules.revenue()))
+    calendar, middle = F.col("calendar"), F.col("middle")
+    week_variance = _mean(F.transform(calendar, lambda week: (week - middle) ** 2))
     cities = (
-        weeks.withColumn("weeks", F.collect_set("part").over(Window.partitionBy()))
-        .withColumn("middle", F.expr("reduce(weeks, 0D, (sum, week) -> sum + week) / size(weeks)"))
+        weeks.withColumn("calendar", F.collect_set("week_number").over(Window.partitionBy()))
+        .withColumn("middle", _mean(calendar))
         .groupBy("city_name")
         .agg(
             F.sum("revenue").alias("revenue"),
-            F.expr("sum((part - middle) * revenue) AS moment"),
-            F.expr("""first(
-                reduce(weeks, 0D, (sum, week) -> sum + pow(week - middle, 2)) / size(weeks)
-            ) AS week_variance"""),
+            F.sum((F.col("week_number") - middle) * F.col("revenue")).alias("moment"),
+            F.first(week_variance).alias("week_variance"),
         )
     )
 
@@ -87,8 +92,8 @@ def city_cancellation_losses(history: DataFrame) -> DataFrame:
     """
     value = F.expr("bigint(order_cost) - discount")
     cells = _per_city(
-        history.where(rules.has_known_status()),
-        rules.cost_bucket(),
+        with_cost_bucket(history.where(rules.has_known_status())),
+        "cost_bucket",
         deliveries=F.count("*"),
         cancelled=F.count_if(rules.is_cancelled()),
         ordered=sum_or_zero(value),
@@ -96,7 +101,7 @@ def city_cancellation_losses(history: DataFrame) -> DataFrame:
     )
 
     def usual(part: str, whole: str) -> Column:
-        category = Window.partitionBy("part")
+        category = Window.partitionBy("cost_bucket")
         return F.try_divide(F.sum(part).over(category), F.sum(whole).over(category))
 
     rates = {"rate": usual("cancelled", "deliveries"), "loss_rate": usual("lost", "ordered")}

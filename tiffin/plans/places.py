@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, sum_or_zero, times
 from tiffin.operators.joins import lookup
+from tiffin.operators.rows import small_table, union_all
 from tiffin.operators.spellings import standardise_spelling, total_by_name
 from tiffin.plans.restaurants import cancellations_per_restaurant
 from tiffin.plans.views import with_city, with_outcomes
@@ -22,6 +23,8 @@ _PLACE = ["country_cd", "city_name", "locality"]
 # The levels of the rollup, by the number of place columns that they keep.
 _LEVELS = ["total", "country", "city", "locality"]
 
+# A member of a place is an id in one of the three roles below, numbered in this order.
+_MEMBER = ["role", "id"]
 _HEAD_COUNTS = {
     "customer_count": "customer_id",
     "employee_count": "delivery_emp_id",
@@ -107,41 +110,51 @@ def geography_rollup(history: DataFrame) -> DataFrame:
     history is first reduced to one row per place and customer, employee or restaurant, and only
     those rows are rolled up.
     """
-    place = F.struct(*_PLACE).alias("place")
-    as_sent = materialize(history.select(*_PLACE).distinct()).select("*", place)
-    places = standardise_spelling(as_sent, *_PLACE)
-
-    member = ["role", "id"]
-    ids = F.posexplode(F.array(*_HEAD_COUNTS.values())).alias(*member)
-    members = (
-        history.select(*_PLACE, rules.revenue().alias("revenue"), ids)
-        .groupBy(*_PLACE, *member)
-        .agg(F.count("*").alias("deliveries"), F.sum("revenue").alias("revenue"))
-        .select(place, *member, "deliveries", "revenue")
-    )
-    levels = [[*_PLACE[:depth], *member] for depth in range(len(_LEVELS))]
+    levels = [[*_PLACE[:depth], *_MEMBER] for depth in range(len(_LEVELS))]
     per_level = (
-        lookup(members, places, ["place"], spread_by="id", like=history.select(place))
-        .groupingSets(levels, *_PLACE, *member)
+        _members_per_place(history)
+        .groupingSets(levels, *_PLACE, *_MEMBER)
         .agg(
             (len(_PLACE) - F.bit_count(F.grouping_id())).alias("depth"),
             F.sum("deliveries").alias("deliveries"),
             F.sum("revenue").alias("revenue"),
         )
     )
+    head_counts = (
+        F.count(F.when(F.col("role") == role, F.col("id"))).alias(name)
+        for role, name in enumerate(_HEAD_COUNTS)
+    )
 
     # The total has a row even if the history is empty.
-    total = history.sparkSession.range(0, 1, numPartitions=1).select(F.lit(0).alias("depth"))
-    role = F.col("role")
+    total = small_table(history.sparkSession, [(0,)], "depth int")
     return (
-        per_level.unionByName(total, allowMissingColumns=True)
+        union_all([per_level, total])
         .groupBy(F.get(F.lit(_LEVELS), "depth").alias("geo_level"), *_PLACE)
         .agg(
-            sum_or_zero(F.when(role == 0, F.col("deliveries"))).alias("delivery_count"),
-            *(
-                F.count(F.when(role == position, F.col("id"))).alias(name)
-                for position, name in enumerate(_HEAD_COUNTS)
-            ),
-            sum_or_zero(F.when(role == 0, F.col("revenue"))).alias("revenue"),
+            sum_or_zero("deliveries").alias("delivery_count"),
+            *head_counts,
+            sum_or_zero("revenue").alias("revenue"),
+        )
+    )
+
+
+def _members_per_place(history: DataFrame) -> DataFrame:
+    """One row per place as sent and customer, employee or restaurant, under the standard names.
+
+    Only the first role's rows carry the `deliveries` and `revenue`, so that these count once.
+    """
+    ids = F.posexplode(F.array(*_HEAD_COUNTS.values())).alias(*_MEMBER)
+    first_role = F.col("role") == 0
+    as_sent = F.struct(*_PLACE).alias("as_sent")
+    members = (
+        history.select(*_PLACE, rules.revenue().alias("revenue"), ids)
+        .groupBy(*_PLACE, *_MEMBER)
+        .agg(
+            F.count_if(first_role).alias("deliveries"),
+            F.sum(F.when(first_role, F.col("revenue"))).alias("revenue"),
         )
+        .select(as_sent, *_MEMBER, "deliveries", "revenue")
     )
+    places = materialize(history.select(*_PLACE).distinct()).select("*", as_sent)
+    standard = standardise_spelling(places, *_PLACE)
+    return lookup(members, standard, ["as_sent"], spread_by="id", like=history.select(as_sent))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, sum_or_zero
+from tiffin.functions.constraints import has_values
 from tiffin.functions.text import list_entries
 from tiffin.operators.changes import version_history
 from tiffin.operators.joins import join_null_safe, lookup
@@ -107,7 +108,7 @@ def restaurant_switching(orders: DataFrame) -> DataFrame:
     """
     customer_week = ["customer_id", "week_number"]
     favourites = (
-        orders.dropna(subset=[*customer_week, "restaurant_id"])
+        orders.where(has_values(*customer_week, "restaurant_id"))
         .groupBy(*customer_week, "restaurant_id")
         .count()
         .groupBy(*customer_week)

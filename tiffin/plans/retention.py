@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import sum_or_zero
+from tiffin.functions.constraints import has_values
 from tiffin.operators.running import count_smaller
 from tiffin.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ SCORE_LEVELS = 5
 def active_weeks(orders: DataFrame) -> DataFrame:
     """Each customer's sorted `weeks` with an order."""
     return (
-        orders.dropna(subset=["customer_id", "week_number"])
+        orders.where(has_values("customer_id", "week_number"))
         .select("customer_id", "week_number")
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_set("week_number")).alias("weeks"))
@@ -170,7 +171,7 @@ def customer_rfm_scores(history: DataFrame) -> DataFrame:
     A score counts the customers who are strictly worse, so equal values get equal scores.
     """
     customers = materialize(
-        history.dropna(subset="week_number")
+        history.where(has_values("week_number"))
         .groupBy("customer_id")
         .agg(
             F.max("week_number").cast("bigint").alias("last_week"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import percentage, sum_or_zero
+from tiffin.functions.constraints import has_values
 from tiffin.operators.joins import lookup
 from tiffin.operators.running import count_smaller, with_running_totals
 from tiffin.operators.spellings import total_by_name
@@ -57,8 +58,8 @@ def revenue_change_bridge(delivery_orders: DataFrame) -> DataFrame:
     delivery. Volume is valued at the previous week's rates and the rates at this week's volume,
     so the four effects add up to the change. Only deliveries with all these values count.
     """
-    complete = delivery_orders.where(rules.has_known_status()).dropna(
-        subset=["order_cost", "discount", "week_number"]
+    complete = delivery_orders.where(
+        rules.has_known_status() & has_values("order_cost", "discount", "week_number")
     )
     weeks = complete.groupBy("week_number").agg(
         F.count("*").alias("delivery_count"),

@@ -116,9 +116,9 @@ def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFra
     splits = lines.groupBy("file_url", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    folder_path = FileSystem(lines.sparkSession, folder).qualify(folder).partition(":")[2]
+    prefix = FileSystem(lines.sparkSession, folder).qualify(folder).partition(":")[2].rstrip("/")
     file_path = F.expr("url_decode(replace(file_url, '+', '%2B'))")
-    file_name = F.substring_index(file_path, f"{folder_path}/", -1)
+    file_name = F.substr(file_path, F.instr(file_path, f"{prefix}/") + len(prefix) + 1)
     named_week = F.regexp_extract(file_name, _WEEK_IN_NAME, 1).try_cast("int")
 
     def shift(so_far: Window) -> Column:

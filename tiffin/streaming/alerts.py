@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, times
+from tiffin.functions.constraints import has_values
 from tiffin.plans.views import restaurant_cities
 from tiffin.sources.versions import FULL
 from tiffin.streaming.base import StoredStream, UpsertStream
@@ -91,7 +92,8 @@ class EmployeeOverwork(UpsertStream):
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of deliveries. Those without an employee or a week are ignored."""
         key = ["delivery_emp_id", "week_number"]
-        return self._start(deliveries.dropna(subset=key).groupBy(*key).count(), interval, "update")
+        loads = deliveries.where(has_values(*key)).groupBy(*key).count()
+        return self._start(loads, interval, "update")
 
     def read(self) -> DataFrame:
         return self._stored().drop("loads")

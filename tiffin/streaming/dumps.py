@@ -21,6 +21,9 @@ _COLUMNS = {
     "skipped": ("file_name", "line_no"),
 }
 
+# Each micro-batch of files numbers its lines in a range of its own, so ids rise with arrival.
+_IDS_PER_BATCH = 10**11
+
 
 class DumpLanding(StoredStream):
     """Sorts arriving dump lines into a landing table and a quarantine, each line exactly once.
@@ -65,8 +68,8 @@ class DumpLanding(StoredStream):
         columns = dict.fromkeys(column for columns in _COLUMNS.values() for column in columns)
         with Scratch(self.spark) as scratch, self._folder.new_version(PATCH, version) as path:
             if self._watched_folder:
-                dump = dumps.parse_file_text(batch, self._watched_folder, scratch)
+                lines = dumps.parse_file_text(batch, self._watched_folder, scratch).lines
+                lines = lines.withColumn("line_id", F.col("line_id") + version * _IDS_PER_BATCH)
             else:
-                dump = dumps.parse_dump(batch)
-            lines = dump.lines.selectExpr("kind", *columns)
-            lines.write.parquet(f"{path}/lines", partitionBy="kind")
+                lines = dumps.parse_dump(batch).lines
+            lines.selectExpr("kind", *columns).write.parquet(f"{path}/lines", partitionBy="kind")

@@ -102,10 +102,9 @@ class OrderDeliveryMatch(StoredStream):
             new = write_and_read(batch.where(is_order).select(*self._ORDER), f"{path}/orders")
             # Waiting deliveries have already missed all known orders.
             orders = new.unionByName(within_id_range(known, deliveries, "order_id"))
-            orders = orders.withColumn("state", F.lit("matched"))
             unmatched = waiting.unionByName(deliveries.select(*self._DELIVERY))
             (
-                lookup(unmatched, orders, ["order_id"], "left")
+                lookup(unmatched, orders.selectExpr("*", "'matched' state"), ["order_id"], "left")
                 .select(*self._MATCH, rules.revenue().alias("revenue"), "state")
                 .fillna("waiting", subset="state")
                 .write.parquet(f"{path}/deliveries", partitionBy="state")
