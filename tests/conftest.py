@@ -18,9 +18,10 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run many short queries, for which the quick JIT compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.ui.showConsoleProgress": "false",
+        # The tests run thousands of short queries. These spare each of them some fixed work.
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("tests", "local[*]", settings)

@@ -4,8 +4,9 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.support.compare import rows_of, run_sql
+from tests.support.compare import assert_rows, rows_of, run_sql
 from tiffin.plans import duckdb_sql, estimates, queries
+from tiffin.sources.tables import TableFolder
 
 on_all_tables = pytest.mark.parametrize("data_dir", ["large", "awkward", "empty"], indirect=True)
 
@@ -29,6 +30,15 @@ def test_customer_estimates_stay_close_for_many_customers(spark):
     assert grains.where("grain = 'total'").first()[-1] == pytest.approx(300_000, rel=0.05)
 
 
+def test_repeat_orders_and_row_order_do_not_move_an_estimate(spark, large_dir):
+    tables = TableFolder(spark, large_dir)
+    once, repeated = (
+        estimates.approx_active_customers(orders, tables.restaurants).drop("order_count")
+        for orders in (tables.orders, tables.orders.union(tables.orders).repartition(7))
+    )
+    assert_rows(repeated, rows_of(once))
+
+
 @on_all_tables
 def test_cost_quantiles_are_close_in_rank(spark, data_dir):
     exact = {row[:2]: row[2] for row in rows_of(run_sql(duckdb_sql.SORTED_ORDER_COSTS, data_dir))}

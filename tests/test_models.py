@@ -81,11 +81,10 @@ def test_rating_coefficients_are_null_without_a_unique_fit(spark):
     assert_rows(fit.drop("term"), [(None, 20, None)] * 7)
 
 
-@on_two_data_sets
-def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, data_dir):
-    result = queries.customer_segments(spark, data_dir).toPandas()
+def assert_sound_segments(result: pd.DataFrame) -> None:
+    """There are four tight segments, and customers lie nearest their own."""
     points = np.column_stack([np.log(result.order_count), result.avg_items, result.avg_discount])
-    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    points = (points - points.mean(axis=0)) / np.maximum(points.std(axis=0), 1e-12)
     assert set(result.segment) == {0, 1, 2, 3}
 
     centres = pd.DataFrame(points).groupby(result.segment).mean().to_numpy()
@@ -94,6 +93,17 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, data_dir)
     assert distances[result.index, result.segment].sum() <= 0.7 * (points**2).sum()
 
 
+@on_two_data_sets
+def test_segments_are_sound(spark, data_dir):
+    assert_sound_segments(queries.customer_segments(spark, data_dir).toPandas())
+
+
+def test_segments_are_sound_when_an_outlier_dwarfs_all_other_differences(spark):
+    baskets = enumerate([2**31 - 1, *np.random.default_rng(0).geometric(0.02, 400).tolist()])
+    rows = [record(n, customer_id=n, order_items=items) for n, items in baskets]
+    assert_sound_segments(segments.customer_segments(frame(spark, ORDERS, rows)).toPandas())
+
+
 @pytest.mark.parametrize("rare_baskets", [[], [3], [3, 4, 90]])
 def test_every_distinct_customer_type_gets_a_segment_however_rare(spark, rare_baskets):
     baskets = enumerate([2] * 500 + rare_baskets)

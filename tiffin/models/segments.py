@@ -15,6 +15,9 @@ _MAX_ITERATIONS = 100
 # Fitting ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
 
+# At most this share of customers lies nearer to the mean of another segment than of their own.
+_UNSETTLED_SHARE = 0.02
+
 
 def customer_segments(orders: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """Segment customers by how often they order, their mean basket and their mean discount.
@@ -34,8 +37,7 @@ def customer_segments(orders: DataFrame, segments: int = 4, seed: int = 0) -> Da
     measures = [F.log("order_count"), F.col("avg_items"), F.col("avg_discount")]
     if not (point := _standardised(customers, measures)):
         return customers.withColumn("segment", F.lit(0))
-    centres = _k_means(customers, point, segments, seed)
-    centres = _fill_empty_segments(customers, point, centres, segments)
+    centres = _settle(customers, point, _k_means(customers, point, segments, seed), segments)
     return customers.withColumn("segment", _nearest(point, centres)["segment"])
 
 
@@ -73,20 +75,35 @@ def _nearest(point: list[Column], centres: list[list[float]]) -> Column:
     return F.array_min(F.array(*candidates))
 
 
-def _fill_empty_segments(
+def _settle(
     rows: DataFrame, point: list[Column], centres: list[list[float]], segments: int
 ) -> list[list[float]]:
-    """Sorted centres that all have members: as many as asked for, if enough points differ.
+    """Finish the fit on the exact points; returns sorted centres that all have members.
 
-    Sampled starting centres can miss rare points. Each gap is filled by the worst-served point.
+    The first fit can miss rare points, and cannot see differences finer than its grid. So a missing
+    centre is put on the worst-served point, and centres move to their members' mean until hardly
+    any member would change sides. Usually the first check already passes.
     """
-    while True:
+    for _ in range(_MAX_ITERATIONS):
         centres = sorted(centres)
-        members = rows.withColumns({"nearest": _nearest(point, centres), "at": F.array(*point)})
-        worst = F.max(F.struct("nearest.distance", "at"))
-        farthest = dict(members.groupBy("nearest.segment").agg(worst).collect())
-        distance, outlier = max(farthest.values())
-        centres = [centres[segment] for segment in sorted(farthest)]
-        if len(centres) == segments or distance == 0:
+        members = rows.withColumn("nearest", _nearest(point, centres))
+        groups = sorted(
+            members.groupBy("nearest.segment")
+            .agg(
+                F.array(*map(F.avg, point)).alias("mean"),
+                F.max(F.struct("nearest.distance", F.array(*point))).alias("farthest"),
+            )
+            .collect()
+        )
+        distance, outlier = max(group.farthest for group in groups)
+        centres = [centres[group.segment] for group in groups]
+        if len(centres) < segments and distance > 0:
+            centres.append(outlier)
+            continue
+
+        means = [group.mean for group in groups]
+        moves = _nearest(point, centres)["segment"] != _nearest(point, means)["segment"]
+        if rows.agg(F.avg(moves.cast("int"))).first()[0] <= _UNSETTLED_SHARE:
             return centres
-        centres.append(outlier)
+        centres = means
+    raise RuntimeError(f"The segments did not settle in {_MAX_ITERATIONS} steps.")

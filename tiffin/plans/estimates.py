@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import sum_or_zero
@@ -41,7 +41,7 @@ def approx_active_customers(orders: DataFrame, restaurants: DataFrame) -> DataFr
     )
     figures = (
         sum_or_zero("orders").alias("order_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
+        _estimate(F.hll_union_agg("customers")).alias("approx_customers"),
     )
     grain = F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int")).alias("grain")
     groups = sketches.groupingSets(list(_GRAINS.values()), *finest).agg(grain, *figures)
@@ -51,6 +51,15 @@ def approx_active_customers(orders: DataFrame, restaurants: DataFrame) -> DataFr
     return union_all([groups, total]).select("grain", *finest, "order_count", "approx_customers")
 
 
+def _estimate(sketch: Column) -> Column:
+    """An estimate that depends only on the set of values.
+
+    A sketch's own estimate also depends on the order in which the values came. Merging it with
+    itself makes it forget that order.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_order_cost_quantiles(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order cost per city and week."""
     quantiles = F.percentile_approx("order_cost", list(_QUANTILES.values()), QUANTILE_ACCURACY)
