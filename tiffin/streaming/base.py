@@ -1,8 +1,8 @@
 """What the streaming jobs share: triggers, and results that each micro-batch commits once.
 
 No row is ever too late for these jobs, so no watermark could bound their state. They therefore
-keep what they must remember in Parquet, where it costs no executor memory and where joins against
-it can split hot keys.
+keep the rows they must remember in Parquet, where these cost no executor memory and where joins
+against them can split hot keys.
 """
 
 from __future__ import annotations
