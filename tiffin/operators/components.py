@@ -3,7 +3,8 @@
 In each pass every vertex joins the neighbour with the smallest hash, which shrinks any graph by
 a constant factor on average, so even a long chain needs only logarithmically many passes
 (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Before that, each
-task collapses whatever its own edges already connect, which saves most of the passes.
+task collapses whatever its own edges already connect, which saves most of the passes. Once the
+remaining edges fit in one chunk, collapsing that chunk ends the search.
 """
 
 from __future__ import annotations
@@ -35,14 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         while True:
             seed = len(merges)
-            stars = scratch.materialize(_collapse_locally(edges, seed))
-            if merges and stars.isEmpty():
+            # The rebalance gathers the edges of a vertex in one task, but splits those of a hub.
+            gathered = edges.where("source != target").hint("rebalance", "source")
+            stars = scratch.materialize(_collapse_locally(gathered, seed))
+            if stars.count() <= EDGES_PER_CHUNK:
                 break
             merges.append(scratch.materialize(_choose_leaders(stars, seed)))
             edges = _relabel(stars, merges[-1], "source", "target")
 
+        last = scratch.materialize(_collapse_locally(stars.coalesce(1), seed, with_centres=True))
+        labels = last.toDF("vertex", "component")
+
         # Later passes are smaller, so composing backwards joins each pass only once.
-        labels = merges.pop()
         while merges:
             labels = _relabel(merges.pop(), labels, "component")
         return materialize(labels)
@@ -67,10 +72,10 @@ def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return result
 
 
-def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
-    """Equivalent edges, never more, in which each task's components are stars.
+def _collapse_locally(edges: DataFrame, seed: int, with_centres: bool = False) -> DataFrame:
+    """Equivalent edges, never more, in which each chunk's components are stars.
 
-    The rebalance gathers the edges of a vertex in one task, but splits those of a hub.
+    `with_centres` adds a loop at the centre of each star.
     """
     chunk_size = EDGES_PER_CHUNK
 
@@ -91,7 +96,7 @@ def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
             apart = root[left] != root[right]
             left, right = root[left[apart]], root[right[apart]]
 
-        leaves = ids != ids[root]
+        leaves = (ids != ids[root]) | with_centres
         return pa.record_batch({"source": ids[leaves], "target": ids[root[leaves]]})
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,9 +110,5 @@ def _collapse_locally(edges: DataFrame, seed: int) -> DataFrame:
         if size:
             yield to_stars(chunk)
 
-    return (
-        edges.where(F.col("source") != F.col("target"))
-        .hint("rebalance", "source")
-        .select(*_ENDS, *(F.xxhash64(end, F.lit(seed)) for end in _ENDS))
-        .mapInArrow(collapse, _EDGE_SCHEMA)
-    )
+    hashed = edges.select(*_ENDS, *(F.xxhash64(end, F.lit(seed)) for end in _ENDS))
+    return hashed.mapInArrow(collapse, _EDGE_SCHEMA)

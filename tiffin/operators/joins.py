@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.functions.constraints import has_values
 from tiffin.sources.scratch import materialize
 
 # Hot keys are looked for in this share of the rows. The sample only steers how work is spread, and
@@ -16,9 +17,6 @@ _SAMPLE_SHARE = 0.01
 # A key that the sample has less often than this is too small to hold up a task.
 _MIN_SAMPLED = 20
 
-# Any further key holds under 1% of the rows, and is left to adaptive execution.
-_MAX_HOT_KEYS = 100
-
 _MIN_SALTS = 64
 
 
@@ -27,33 +25,56 @@ def lookup(
     per_key: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    spread_by: str = "*",
+    spread_by: str | Column = "*",
     like: DataFrame | None = None,
+    hot_keys: Sequence[int] | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, however many of the rows share a key.
 
     While one side is small enough for Spark to broadcast, no key can pile up. Beyond that, a
     sample of the rows is counted right away. The rows of each hot key are then spread over many
-    tasks by a hash of the column `spread_by`, and its one partner is copied to all of them.
+    tasks by a hash of `spread_by`, and its one partner is copied to all of them.
 
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If the rows are costly to compute, `like`
-    gives cheaper ones with the same keys to take the sample from.
+    gives cheaper ones with the same keys to take the sample from. To join the same rows many
+    times, sample them once with `find_hot_keys` and pass its result as `hot_keys`.
     """
     like = rows if like is None else like
     if _can_broadcast(like) or _can_broadcast(per_key):
         return rows.join(per_key, list(on), how)
 
-    key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in on))
-    salts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
-    if not (hot_keys := _hot_keys(like, key, min_share=1 / salts)):
+    typed = [F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on]
+    if hot_keys is None:
+        hot_keys = find_hot_keys(like.select(*typed), on, with_nulls=how in ("left", "left_anti"))
+    if not hot_keys:
         return rows.join(per_key, list(on), how)
 
-    copies = F.when(key.isin(hot_keys), salts).otherwise(1)
+    copies = F.when(F.xxhash64(*typed).isin(*hot_keys), salt_count(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(spread_by), copies))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def find_hot_keys(rows: DataFrame, on: Sequence[str], with_nulls: bool = False) -> list[int]:
+    """The `xxhash64` of each key that holds more than one task's share of the rows.
+
+    There cannot be more such keys than `salt_count`. Keys with a null match nothing and never
+    reach the shuffle of an inner join, so they count only `with_nulls`.
+    """
+    salts = salt_count(rows.sparkSession)
+    joinable = rows if with_nulls else rows.where(has_values(*on))
+    sample = joinable.select(F.xxhash64(*on).alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
+    counts = dict(largest_first.take(1 + salts))
+    least = max(counts.pop(None, 0) / salts, _MIN_SAMPLED)
+    return [value for value, count in counts.items() if count >= least]
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Over how many tasks the rows of a hot key are spread."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Rows that are probably few, with a size that Spark can trust when it plans a join.
 
@@ -69,14 +90,6 @@ def _can_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, key: Column, min_share: float) -> list[int]:
-    sample = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=0)
-    largest_first = sample.rollup("key").count().orderBy(F.desc("count"), "key")
-    counts = dict(largest_first.take(1 + _MAX_HOT_KEYS))
-    least = max(counts.pop(None, 0) * min_share, _MIN_SAMPLED)
-    return [value for value, count in counts.items() if count >= least]
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join in which null is a key like any other."""
     renamed = {column: f"_right_{column}" for column in on}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,11 @@ class FileSystem:
         """Create an empty file; fails if it exists."""
         self._fs.create(self._path(path), False).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file; fails if it exists."""
+        with closing(self._fs.create(self._path(path), False)) as stream:
+            stream.write(bytearray(content))
+
     def make_own_folder(self, path: str) -> OwnFolder:
         """Create a new folder and return the only handle through which it can be removed."""
         hadoop_path = self._path(path)
