@@ -2,7 +2,8 @@
 
 Each language has a raw-content Zstandard dictionary: a plain sample of its text. A document belongs
 to the language whose dictionary makes it smallest, and is rejected if the runner-up does almost as
-well. A long text would soon serve as its own dictionary, so it is compressed piece by piece.
+well. Only lower-cased words are compressed, since case and punctuation say little about language.
+A long text would soon serve as its own dictionary, so it is compressed piece by piece.
 """
 
 from __future__ import annotations
@@ -17,11 +18,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.llm import arrays, corpus, texts
+from tiffin.llm.texts import Words
 
 UNDETERMINED = "und"
 
 _PIECE_BYTES = 4096
 
+# Zstandard stores a short text as it is, at the same size under every dictionary, unless
+# compressing it pays. With this at its end it always does.
+_FILLER = b" " * 64
+
 _FIELDS = "struct<lang_pred: string, margin: double, score: double, rejected: boolean>"
 
 
@@ -31,29 +37,32 @@ def learn_dictionaries(
     """A dictionary for each non-null `lang`, from a bounded sample of its documents.
 
     The sample has at most `excerpts` documents per language, chosen by a hash, and takes
-    `excerpt_length` characters from the middle of each, away from headers and footers. Excerpts
-    without letters are skipped. More than `max_languages` languages raise a ValueError.
+    `excerpt_length` characters from the middle of each. Documents too short to have a middle
+    between header and footer come last, and excerpts without letters are skipped. More than
+    `max_languages` languages raise a ValueError.
     """
     text = corpus.whole_text()
     start = F.greatest((F.length(text) - excerpt_length) / 2, F.lit(0)).cast("int") + 1
     candidates = labelled.where(F.col("lang").isNotNull()).select(
         F.col("lang").cast("string"),
         F.substring(text, start, excerpt_length).alias("excerpt"),
+        (start <= excerpt_length).alias("is_short"),
         F.xxhash64("doc_id", "text").alias("draw"),
     )
     # Spark applies this limit within each task first, so a dominant language is never gathered.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("is_short", "draw"))
     ranked = candidates.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("rank", rank)
     samples = (
         ranked.where(F.col("rank") <= excerpts)
         .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_set(F.lower("excerpt"))), " "))
+        .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " "))
         .orderBy("lang")
         .take(max_languages + 1)
     )
     if len(samples) > max_languages:
         raise ValueError(f"The column lang has more than {max_languages} values.")
-    return {language: content.encode() for language, content in samples}
+    contents = _plain_words(pa.array([content for _, content in samples], pa.string()))
+    return {row.lang: content.encode() for row, content in zip(samples, contents.to_pylist())}
 
 
 def identify_language(
@@ -61,10 +70,9 @@ def identify_language(
 ) -> DataFrame:
     """Add `lang_pred`, `margin`, `score` and `rejected`, in place of columns of those names.
 
-    `margin` is the share by which the best size is below the second best; compression without a
-    dictionary competes too, so that text in an unknown language has no margin. A document is
-    `rejected` below `min_margin`, which is where its `score` passes 0.5. Ties go to the first
-    language in alphabetical order.
+    `margin` is the share by which the best size is below the second best, and 1 if there is only
+    one language. A document is `rejected` below `min_margin`, which is where its `score` passes
+    0.5. Ties go to the first language in alphabetical order.
 
     A text that is null or has no letter is `und` with score 0, and rejected; so is every text if
     there are no dictionaries. Only `text` is read, so null ids and repeated rows pass through, as
@@ -76,17 +84,17 @@ def identify_language(
     contents = [dictionaries[language] for language in languages]
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
-        compressors = [_compressor(content) for content in contents or [b""]]
-        compressors.append(_compressor(b""))
+        compressors = [_compressor(content) for content in contents]
         names = np.array(languages or [UNDETERMINED], object)
 
         def classify(block: pa.Array) -> pa.Array:
-            sizes = _compressed_sizes(pc.utf8_lower(block), compressors)
-            best = sizes[:-1].argmin(axis=0)
-            smallest = sizes[:-1].min(axis=0)
-            runner_up = np.sort(sizes, axis=0)[1]
+            best, margin = np.zeros(len(block), int), np.full(len(block), float(len(languages)))
+            if len(languages) > 1:
+                sizes = _compressed_sizes(_plain_words(block), compressors)
+                smallest, runner_up = np.sort(sizes, axis=0)[:2]
+                best, margin = sizes.argmin(axis=0), (runner_up - smallest) / runner_up
             has_letter = texts.flags(pc.match_substring_regex(block, r"\p{L}"))
-            margin = has_letter * (runner_up - smallest) / np.maximum(runner_up, 1)
+            margin *= has_letter
             return texts.as_structs(
                 lang_pred=pa.array(np.where(has_letter, names[best], UNDETERMINED), pa.string()),
                 margin=margin,
@@ -107,33 +115,42 @@ def drop_unidentified(
     return identify_language(rows, dictionaries, min_margin).where("NOT rejected").select("row.*")
 
 
+def _plain_words(block: pa.Array) -> pa.Array:
+    """Each text as its words in lower case, with a space before each."""
+    words = Words.alphanumeric(pc.utf8_lower(block))
+    joined = pc.binary_join(texts.as_lists(words.strings(), words.offsets), " ")
+    return pc.binary_join_element_wise("", joined, " ")
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """A compressor that looks for short matches all over the dictionary and writes no header."""
+    """A compressor that looks for short matches all over the dictionary, with a minimal header."""
     parameters = zstandard.ZstdCompressionParameters(
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
-        strategy=zstandard.STRATEGY_DFAST,
+        strategy=zstandard.STRATEGY_LAZY,
         window_log=20,
         hash_log=17,
         chain_log=16,
-        search_log=1,
-        min_match=4,
+        search_log=3,
+        min_match=5,
         write_content_size=False,
     )
-    dictionary = None
-    if content:
-        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(compression_params=parameters)
+    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
 def _compressed_sizes(block: pa.Array, compressors: list[zstandard.ZstdCompressor]) -> np.ndarray:
-    """One row per compressor, with the size of each whole text in pieces of equal length."""
+    """One row per compressor, with the positive size of each whole text in equal pieces."""
     data, offsets = texts.as_bytes(block)
     lengths = np.diff(offsets)
     counts = -(-lengths // _PIECE_BYTES)
     piece_offsets = arrays.offsets_of(counts)
     rows = arrays.owners(piece_offsets)
     ends = offsets[rows] + arrays.ranges(1, counts) * lengths[rows] // counts[rows]
-    pieces = np.split(data, ends)[:-1]
-    sizes = [[len(compressor.compress(piece)) for piece in pieces] for compressor in compressors]
-    return np.array([arrays.totals(np.array(row, np.int64), piece_offsets) for row in sizes])
+    pieces = [piece.tobytes() + _FILLER for piece in np.split(data, ends)[:-1]]
+
+    def measure(compressor: zstandard.ZstdCompressor) -> np.ndarray:
+        sizes = np.array([len(compressor.compress(piece)) for piece in pieces])
+        return arrays.totals(sizes - len(compressor.compress(_FILLER)), piece_offsets)
+
+    return np.maximum([measure(compressor) for compressor in compressors], 1)
