@@ -18,7 +18,7 @@ from tiffin.models import (
 )
 from tiffin.operators.rows import last_week
 from tiffin.plans.views import restaurant_cities
-from tiffin.schema import DELIVERIES, HISTORY, ORDERS
+from tiffin.schema import DELIVERIES, HISTORY, ORDERS, RESTAURANTS
 from tiffin.sources.tables import TableFolder
 
 on_two_data_sets = pytest.mark.parametrize("data_dir", ["sample", "awkward"], indirect=True)
@@ -173,8 +173,33 @@ def test_expected_orders_beat_each_customer_s_mean_on_held_out_weeks(sample, sam
     assert (actual - result.expected_orders).abs().sum() < (actual - naive).abs().sum()
     assert result.expected_orders.sum() == pytest.approx(actual.sum(), rel=0.15)
 
+    paid = history[(history.week_number > cutoff) & history.delivery_status.between(1, 3)]
+    earned = (paid.order_cost - paid.discount).groupby(paid.customer_id).sum()
+    earned = earned.reindex(result.index, fill_value=0)
+    naive *= result.revenue / result.order_count
+    assert (earned - result.expected_revenue).abs().sum() < (earned - naive).abs().sum()
 
-def test_only_customers_who_respond_to_discounts_are_offered_one(spark):
+
+def forecast_from(spark, weekly_orders: list[int]) -> list[float]:
+    """One city's forecasts for the two weeks after these."""
+    weeks = (week for week, count in enumerate(weekly_orders) for _ in range(count))
+    orders = frame(spark, ORDERS, [record(n, week_number=week) for n, week in enumerate(weeks)])
+    result = forecast.city_demand_forecast(orders, frame(spark, RESTAURANTS, [record(1)]))
+    return result.toPandas().sort_values("week_number").forecast_orders.tolist()[2:]
+
+
+def test_a_business_that_halves_is_forecast_to_halve_again(spark):
+    assert forecast_from(spark, [256, 128, 64, 32, 16]) == pytest.approx([8, 4])
+
+
+def test_the_oldest_of_thirty_weeks_still_count_for_the_trend(spark):
+    assert forecast_from(spark, [100] * 30) == pytest.approx([100, 100])
+    first, second = forecast_from(spark, [1] * 8 + [100] * 22)
+    assert second > 1.01 * first
+
+
+@pytest.mark.parametrize("discounts", [(0, 22), (3, 25)])
+def test_only_customers_who_respond_to_discounts_are_offered_one(spark, discounts):
     """The customers are simulated: the even ones order more after a week with a discount."""
     chance = np.random.default_rng(0)
     rows = []
@@ -182,13 +207,15 @@ def test_only_customers_who_respond_to_discounts_are_offered_one(spark):
         discount = 0
         for week in range(30):
             count = chance.poisson(3 * np.exp(0.04 * discount * (customer % 2 == 0)))
-            discount = int(chance.choice([0, 22]))
+            discount = int(chance.choice(discounts))
             order = {"customer_id": customer, "week_number": week, "discount": discount}
             rows += [record(len(rows) + n, **order) for n in range(count)]
 
     result = offers.targeted_discount_offers(frame(spark, HISTORY, rows)).toPandas()
     responds = result.customer_id % 2 == 0
     assert ((result.offer > 0) == responds).mean() >= 0.9
+    assert set(result.offer) <= set(offers.OFFERS)
+    assert (result.extrapolated == (result.offer < min(discounts))).all()
     assert result.response[responds].mean() == pytest.approx(0.04, abs=0.01)
     assert result.response[~responds].mean() == pytest.approx(0, abs=0.01)
 
@@ -197,7 +224,7 @@ def test_random_discounts_are_found_to_do_nothing(spark, large_dir):
     history = TableFolder(spark, large_dir).history
     drawn = history.withColumn("discount", F.expr("pmod(hash(order_id), 30)"))
     result = offers.targeted_discount_offers(drawn).toPandas()
-    assert (result.response_chance > 0.5).mean() < 0.001
+    assert (result.response_chance > 0.5).mean() < 0.001 and (result.offer > 0).mean() < 0.001
 
 
 @pytest.mark.parametrize(

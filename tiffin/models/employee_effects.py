@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.constraints import has_values
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import find_hot_keys, lookup
 from tiffin.sources.scratch import Scratch, materialize
 
 _MAX_STEPS = 1000
@@ -69,18 +69,18 @@ def _eliminate_restaurants(served: DataFrame, mean: float, penalty: float) -> Da
     )
 
 
-def _with_change(state: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
+def _with_change(
+    state: DataFrame, links: DataFrame, hot_keys: dict[str, list[int]], penalty: float
+) -> DataFrame:
     """Add `change`: what a whole step along `direction` would take off the residual."""
-    pulls = (
-        lookup(links, state.select(_EMPLOYEE, "direction"), [_EMPLOYEE], spread_by="restaurant_id")
-        .groupBy("restaurant_id")
-        .agg(F.expr("sum(coupling * direction) AS pull"))
-    )
-    absorbed = (
-        lookup(links, pulls, ["restaurant_id"], spread_by=_EMPLOYEE)
-        .groupBy(_EMPLOYEE)
-        .agg(F.expr("sum(coupling * pull) AS absorbed"))
-    )
+
+    def across_links(values: DataFrame, key: str, other: str, total: str) -> DataFrame:
+        joined = lookup(links, values, [key], spread_by=other, hot_keys=hot_keys[key])
+        return joined.groupBy(other).agg(F.expr(total))
+
+    directions = state.select(_EMPLOYEE, "direction")
+    pulls = across_links(directions, _EMPLOYEE, "restaurant_id", "sum(coupling * direction) pull")
+    absorbed = across_links(pulls, "restaurant_id", _EMPLOYEE, "sum(coupling * pull) absorbed")
     change = f"(rating_count + {float(penalty)!r}D) * direction - absorbed AS change"
     return state.join(absorbed, _EMPLOYEE).selectExpr(*state.columns, change)
 
@@ -90,8 +90,9 @@ def _solve(
 ) -> DataFrame:
     """Add the `effect` at which each employee's `residual` vanishes."""
     state = employees.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+    hot_keys = {key: find_hot_keys(links, [key]) for key in (_EMPLOYEE, "restaurant_id")}
     for _ in range(_MAX_STEPS):
-        state = scratch.materialize(_with_change(state, links, penalty))
+        state = scratch.materialize(_with_change(state, links, hot_keys, penalty))
         worst, size, curvature, overlap, change_size = state.selectExpr(
             "coalesce(max(abs(residual)), 0)",
             "sum(residual * residual / diagonal)",

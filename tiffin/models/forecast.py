@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-import statistics
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,11 +12,9 @@ from tiffin.functions.arithmetic import sum_or_zero
 from tiffin.plans.views import restaurant_cities
 from tiffin.sources.scratch import materialize
 
-# A week counts this much of the week after it.
+# A week counts this much of the week after it: for a city's level, and for the common trend.
 MEMORY = 0.7
-
-# The trend is never taken to change demand by more than this share per week.
-MAX_WEEKLY_GROWTH = 0.25
+TREND_MEMORY = 0.9
 
 
 def city_demand_forecast(orders: DataFrame, restaurants: DataFrame, horizon: int = 2) -> DataFrame:
@@ -59,19 +57,20 @@ def _forecast(totals: dict[int, int], origin: int, target: int) -> Column:
     known = {week: orders for week, orders in totals.items() if week <= origin}
     if not known:
         return F.lit(0.0)
-    growth, latest = _weekly_growth(known), max(known)
+    trend, latest = _weekly_trend(known), max(known)
 
     # What a city with one order in the latest week would have shown; its empty weeks count too.
-    exposure = sum((MEMORY / growth) ** (latest - week) for week in known)
+    log_exposure = np.logaddexp.reduce([(math.log(MEMORY) - trend) * (latest - w) for w in known])
     weighted = F.col("orders") * F.pow(MEMORY, latest - F.col("week"))
-    level = sum_or_zero(F.when(F.col("week") <= origin, weighted)) / exposure
-    return level * growth ** (target - origin)
-
-
-def _weekly_growth(totals: dict[int, int]) -> float:
-    """The business's growth factor per week, from a log-linear fit of the last quarter."""
-    weeks = sorted(totals)[-13:]
-    if len(weeks) < 2:
-        return 1.0
-    slope = statistics.linear_regression(weeks, [math.log(totals[week]) for week in weeks]).slope
-    return min(max(math.exp(slope), 1 - MAX_WEEKLY_GROWTH), 1 + MAX_WEEKLY_GROWTH)
+    level = sum_or_zero(F.when(F.col("week") <= origin, weighted))
+    return level * math.exp(trend * (target - origin) - log_exposure)
+
+
+def _weekly_trend(totals: dict[int, int]) -> float:
+    """The logarithm of the business's growth per week, from a weighted fit of all its weeks."""
+    if len(totals) < 2:
+        return 0.0
+    weeks, orders = np.array(sorted(totals.items(), reverse=True), float).T
+    weights = TREND_MEMORY ** np.arange(len(weeks))
+    covariances = np.cov(weeks, np.log(orders), aweights=weights)
+    return float(covariances[0, 1] / covariances[0, 0])

@@ -33,7 +33,9 @@ RESPONSES = (-0.02, 0.0, 0.02, 0.04, 0.06, 0.08)
 # The customers that each response starts with. Without evidence, discounts are taken to do nothing.
 _PRIOR_CUSTOMERS = np.array([0.1 if response else 10 for response in RESPONSES])
 
-_MIXTURE_STEPS = 1000
+# The mix of responses has converged once a step moves no share by more than this.
+_MIXTURE_TOLERANCE = 1e-8
+_MAX_MIXTURE_STEPS = 1_000_000
 
 
 def targeted_discount_offers(history: DataFrame, offers: Sequence[int] = OFFERS) -> DataFrame:
@@ -45,8 +47,9 @@ def targeted_discount_offers(history: DataFrame, offers: Sequence[int] = OFFERS)
     - `usual_discount`, `avg_order_cost`, `weekly_orders`: their habits so far;
     - `response`: the expected relative change of their orders per unit of discount;
     - `response_chance`: the probability that discounts make them order more at all;
-    - `offer`: the discount with the highest expected revenue. It stays within the range that the
-      customer has had, since nothing is known about them outside it;
+    - `offer`: 0, unless they more likely respond than not. Then it is whichever of 0 and `offers`
+      has the highest expected revenue;
+    - `extrapolated`: whether the offer lies outside the discounts that they have had;
     - `expected_weekly_gain`: that revenue minus the one at their usual discount.
     """
     with Scratch(history.sparkSession) as scratch:
@@ -57,15 +60,14 @@ def targeted_discount_offers(history: DataFrame, offers: Sequence[int] = OFFERS)
         return F.col("weekly_orders") * demand * (F.col("avg_order_cost") - discount)
 
     def valued(offer: Column) -> Column:
-        amount = F.least(F.greatest(offer, "least_discount"), "most_discount")
-        return F.struct((-revenue_at(amount)).alias("loss"), amount.alias("amount"))
+        return F.struct((-revenue_at(offer)).alias("loss"), offer.alias("amount"))
 
     # Among equally good offers the smallest wins.
-    best = F.array_min(F.transform(F.lit(list(offers)), valued))
+    best = F.array_min(F.transform(F.lit(sorted({0, *offers})), valued))
     gain = revenue_at(F.col("offer")) - revenue_at(F.col("usual_discount"))
     return (
         _with_response(customers)
-        .withColumn("offer", best["amount"])
+        .withColumn("offer", F.when(F.col("response_chance") > 0.5, best["amount"]).otherwise(0))
         .select(
             "customer_id",
             "weeks_observed",
@@ -75,6 +77,7 @@ def targeted_discount_offers(history: DataFrame, offers: Sequence[int] = OFFERS)
             "response",
             "response_chance",
             "offer",
+            F.expr("offer NOT BETWEEN least_discount AND most_discount AS extrapolated"),
             gain.alias("expected_weekly_gain"),
         )
     )
@@ -178,11 +181,16 @@ def _learn_mixes(customers: DataFrame) -> DataFrame:
     for peers, likelihoods, count in customers.groupBy("peers", pattern).count().collect():
         groups[peers].append((likelihoods, count))
 
-    mixes = {}
-    for peers, patterns in groups.items():
-        likelihoods, counts = map(np.array, zip(*patterns, strict=True))
-        mix = np.ones(len(RESPONSES))
-        for _ in range(_MIXTURE_STEPS):
-            mix = mix * (counts / (likelihoods @ mix) @ likelihoods) + _PRIOR_CUSTOMERS
-        mixes[peers] = (mix / mix.sum()).tolist()
-    return small_table(customers.sparkSession, mixes.items(), "peers string, mix array<double>")
+    mixes = [(peers, _fit_mix(sorted(patterns))) for peers, patterns in groups.items()]
+    return small_table(customers.sparkSession, mixes, "peers string, mix array<double>")
+
+
+def _fit_mix(patterns: Sequence[tuple[list[float], int]]) -> list[float]:
+    likelihoods, counts = map(np.array, zip(*patterns, strict=True))
+    mix = np.full(len(RESPONSES), 1 / len(RESPONSES))
+    for _ in range(_MAX_MIXTURE_STEPS):
+        customers = mix * (counts / (likelihoods @ mix) @ likelihoods) + _PRIOR_CUSTOMERS
+        mix, before = customers / customers.sum(), mix
+        if np.abs(mix - before).max() <= _MIXTURE_TOLERANCE:
+            return mix.tolist()
+    raise RuntimeError(f"The mix of responses did not converge in {_MAX_MIXTURE_STEPS} steps.")
