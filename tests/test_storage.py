@@ -8,7 +8,7 @@ import pytest
 from tests.support.compare import assert_rows
 from tests.support.rows import frame, record, values, write_rows
 from tiffin.schema import ORDERS, RESTAURANTS
-from tiffin.sources.scratch import Scratch, shared_folder
+from tiffin.sources.scratch import Scratch, materialize, shared_folder, temporary_results
 from tiffin.sources.tables import TableFolder
 from tiffin.sources.trial import TrialWarehouse
 from tiffin.sources.versions import PATCH, VersionedFolder
@@ -54,7 +54,7 @@ def test_only_a_run_s_own_versions_are_discarded(spark, tmp_path):
     for run in (earlier_run, this_run, this_run):
         with run.new_version() as path:
             paths.append(local(path))
-    this_run.discard_own_versions(before=2)
+    this_run.discard_own_versions(keep=this_run.versions())
     assert [path.exists() for path in paths] == [True, False, True]
 
 
@@ -169,3 +169,23 @@ def test_a_trial_sees_its_own_writes_and_leaves_the_source_alone(spark, warehous
     assert trial.written_rows(ORDERS).count() == 2
     assert weeks_of(warehouse) == {1: 1, 2: 2, 3: None}
     assert data_files(tmp_path) == files
+
+
+def test_a_merged_version_stands_for_those_it_covers_once_committed(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    for _ in range(4):
+        with folder.new_version(PATCH):
+            pass
+    first, *later = patches = folder.versions()
+    with folder.merged_version(later) as merged:
+        assert folder.versions() == patches
+    assert [version.path for version in folder.versions()] == [first.path, merged]
+    assert folder.obsolete() == [version.path for version in later]
+
+
+def test_a_long_session_can_free_its_results(spark):
+    lasting = materialize(spark.range(3))
+    with temporary_results():
+        (passing, *_) = materialize(spark.range(3)).inputFiles()
+        assert local(passing).exists()
+    assert not local(passing).exists() and lasting.count() == 3

@@ -2,16 +2,21 @@
 
 import os
 import random
+from contextlib import suppress
+from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_matches_sql, assert_rows
 from tests.support.rows import as_feed, read_rows, record, write_dump, write_rows
 from tiffin.schema import CUSTOMERS, DELIVERIES, DUMP_LINES, FEED, ORDERS, RESTAURANTS
-from tiffin.sources.files import FileSystem
+from tiffin.session import run_concurrently
+from tiffin.sources.files import STREAM_OPTIONS, FileSystem
 from tiffin.sources.tables import stream_table
+from tiffin.sources.versions import VersionedFolder
 from tiffin.streaming import duckdb_sql, queries
 from tiffin.streaming.alerts import EmployeeOverwork
 from tiffin.streaming.dumps import DumpLanding
@@ -98,7 +103,7 @@ def test_a_late_week_joins_two_runs_of_overwork_while_the_stream_keeps_running(s
         query.processAllAvailable()
 
     (tmp_path / "in").mkdir()
-    overwork = EmployeeOverwork(spark, str(tmp_path / "job"), limit=1, shards=1)
+    overwork = EmployeeOverwork(spark, str(tmp_path / "job"), limit=1)
     query = overwork.start(stream_table(spark, DELIVERIES, str(tmp_path / "in")), "1 second")
     try:
         arrive("a.parquet", 1, 1, 2, 3, 3, 4, 4)
@@ -108,8 +113,69 @@ def test_a_late_week_joins_two_runs_of_overwork_while_the_stream_keeps_running(s
         assert_rows(overwork.read(), [(7, 5, 3, 5, 4)])
     finally:
         query.stop()
-    assert len(list(tmp_path.glob("job/result/version=*"))) == 2
-    assert_rows(EmployeeOverwork(spark, str(tmp_path / "job"), shards=5).read(), [(7, 5, 3, 5, 4)])
+    assert not (tmp_path / "job/checkpoint/state").exists()
+    assert_rows(EmployeeOverwork(spark, str(tmp_path / "job")).read(), [(7, 5, 3, 5, 4)])
+
+
+def stored_rows(folder: Path) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    ("name", "most_rows"),
+    [
+        ("stream_customer_upsert", 10),
+        ("stream_employee_overwork", 20),
+        ("stream_order_delivery_match", 10),
+        ("stream_weekly_revenue", 1),
+    ],
+)
+def test_a_small_batch_writes_few_rows(spark, tmp_path, name, most_rows):
+    """No order ever arrives, and the ten lines of the second batch repeat known keys."""
+    known = [record(n, customer_id=n, delivery_emp_id=n) for n in range(1000)]
+    lines = as_feed(known + known[::100])
+    write_rows(tmp_path / f"{CUSTOMERS.name}.parquet", CUSTOMERS, known)
+    write_rows(tmp_path / f"{ORDERS.name}.parquet", ORDERS, [])
+    for number, batch in enumerate((lines[:1000], lines[1000:])):
+        for table in (FEED, DELIVERIES):
+            write_rows(tmp_path / f"{table.name}.parquet" / f"{number}.parquet", table, batch)
+        getattr(queries, name)(spark, str(tmp_path), str(tmp_path / "job"))
+    assert 0 < stored_rows(max(tmp_path.glob("job/result/version=*"))) <= most_rows
+
+
+def test_many_batches_leave_few_folders_and_a_stopped_merge_loses_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    batches, inbox = 30, tmp_path / "inbox"
+    for table in (CUSTOMERS, RESTAURANTS, DUMP_LINES, FEED, ORDERS, DELIVERIES):
+        rows = read_rows(awkward_dir, table)
+        for n in range(batches):
+            write_rows(inbox / f"{table.name}.parquet" / f"{n}.parquet", table, rows[n::batches])
+
+    stopped, touch = set(), FileSystem.touch
+
+    def touch_or_stop(self, path: str) -> None:
+        result, _, version = path.partition("/version=")
+        if "-from" in version and result not in stopped:
+            stopped.add(result)
+            raise InterruptedError
+        touch(self, path)
+
+    def run(name: str) -> None:
+        stream = partial(getattr(queries, name), spark, str(inbox), str(tmp_path / name))
+        with suppress(StreamingQueryException):
+            stream()
+        assert_matches_sql(stream(), getattr(duckdb_sql, name.upper()), awkward_dir)
+        folder = VersionedFolder(spark, str(tmp_path / name / "result"))
+        assert folder.latest().number == batches and len(folder.versions()) <= 6
+        assert len(folder.obsolete()) <= 10
+
+    monkeypatch.delitem(STREAM_OPTIONS, "maxBytesPerTrigger")
+    monkeypatch.setitem(STREAM_OPTIONS, "maxFilesPerTrigger", 1)
+    monkeypatch.setattr(FileSystem, "touch", touch_or_stop)
+    run_concurrently(spark, run, STREAMED_TABLES)
+    # The city alerts replace their whole small result, and never merge.
+    assert len(stopped) == len(STREAMED_TABLES) - 1
 
 
 def test_csv_files_are_landed_once_as_they_arrive(spark, tmp_path):

@@ -3,36 +3,53 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Weeks that lie this far apart share a range, which bounds the number of ranges.
-_MAX_RANGES = 32
+from tiffin.functions.constraints import has_values
+
+# Buckets per doubling of the distance between ids. There are about a thousand in all.
+_BUCKETS_PER_OCTAVE = 8
+
+# Beyond this many ranges the narrowest gaps are closed, which keeps the filter short.
+_MAX_RANGES = 16
 
 
 class IdRanges:
-    """The smallest and largest ids of each week in a batch.
+    """The stretches of ids that a batch occupies.
+
+    Ids rise roughly with time, so most of a stored table lies outside these ranges. They are
+    pushed into the Parquet scan, which skips the other row groups instead of shuffling them.
 
-    Ids rise roughly with time, so most of a stored table lies outside these ranges, even if the
-    batch has a few late rows from long ago. The ranges are pushed into the Parquet scan, which
-    skips the other row groups instead of shuffling them.
+    Ids are bucketed by the logarithm of their distance from any one of them, and each bucket
+    yields its smallest and largest id. A stray id thus gets a narrow range of its own.
     """
 
     def __init__(self, batch: DataFrame, columns: Sequence[str]):
-        bounds = (F.expr(f"array(min({column}), max({column})) AS {column}") for column in columns)
-        self._weeks = batch.groupBy(F.pmod("week_number", _MAX_RANGES)).agg(*bounds).collect()
+        origins = batch.where(has_values(*columns)).select(*columns).first() or [0] * len(columns)
+        cells = (f"'{c}', {c}, double({c}) - {origin}D" for c, origin in zip(columns, origins))
+        octaves = F.log2(1 + F.abs("distance"))
+        self._buckets = (
+            batch.selectExpr(f"stack({len(columns)}, {', '.join(cells)}) AS (name, id, distance)")
+            .where("id IS NOT NULL")
+            .groupBy("name", F.sign("distance") * F.ceil(_BUCKETS_PER_OCTAVE * octaves))
+            .agg(F.min("id").alias("low"), F.max("id").alias("high"))
+            .collect()
+        )
 
     def narrow(self, stored: DataFrame, column: str) -> DataFrame:
         """The stored rows whose id could occur in the batch."""
-        ranges: list[list[int]] = []
-        for low, high in sorted(week[column] for week in self._weeks if None not in week[column]):
-            if ranges and low <= ranges[-1][1]:
-                ranges[-1][1] = max(ranges[-1][1], high)
-            else:
-                ranges.append([low, high])
+        buckets = sorted((row.low, row.high) for row in self._buckets if row.name == column)
+        if not buckets:
+            return stored.where("false")
+        gaps = [(high, low) for (_, high), (low, _) in pairwise(buckets) if low > high + 1]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+        ends = [buckets[0][0], *(end for gap in sorted(widest) for end in gap), buckets[-1][1]]
+        ranges = zip(ends[::2], ends[1::2], strict=True)
         tests = (f"{column} >= {low}L AND {column} <= {high}L" for low, high in ranges)
-        return stored.where(" OR ".join(tests) or "false")
+        return stored.where(" OR ".join(tests))
 
 
 def within_id_range(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:

@@ -22,6 +22,7 @@ class FileSystem:
     """The Hadoop file system that holds a location."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,6 +38,24 @@ class FileSystem:
         matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def names(self, folder: str, pattern: str) -> list[str]:
+        """The names in a folder that match a regular expression, fetched in a single call."""
+        if not self._fs.exists(self._path(folder)):
+            return []
+        entries = self._fs.listStatus(self._path(folder))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return re.findall(rf"/({pattern})[,}}]", listing)
+
+    def size(self, path: str) -> int:
+        """The bytes in all files below a path."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
+    def read(self, path: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            return bytes(stream.readAllBytes())
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

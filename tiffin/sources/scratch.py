@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.sources.files import FileSystem, write_and_read
 
+# For each open `temporary_results` block, the scratch folders that were made within it.
+_open_blocks: list[list[Scratch]] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
@@ -24,13 +29,16 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new private folder below the shared one.
 
-    It is removed at the end of a `with` block, or else when the application exits.
+    It is removed at the end of its own `with` block or of a `temporary_results` block around it,
+    or else when the application exits.
     """
 
     def __init__(self, spark: SparkSession):
         self.path = f"{shared_folder(spark)}/tiffin-{uuid4().hex}"
         self._folder = FileSystem(spark, self.path).make_own_folder(self.path)
         self._folder.remove_on_exit()
+        if _open_blocks:
+            _open_blocks[-1].append(self)
 
     def __enter__(self) -> Scratch:
         return self
@@ -53,3 +61,17 @@ class Scratch:
 def materialize(rows: DataFrame) -> DataFrame:
     """Like `Scratch.materialize`, for rows that a returned DataFrame will still read."""
     return Scratch(rows.sparkSession).materialize(rows)
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Free all scratch space that any thread takes within the block, as a long session should.
+
+    DataFrames that were made within it must be written or collected before it ends.
+    """
+    _open_blocks.append([])
+    try:
+        yield
+    finally:
+        for scratch in _open_blocks.pop():
+            scratch.remove()

@@ -12,25 +12,21 @@ at a time is assumed. Versions of earlier runs are never deleted; `obsolete` lis
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tiffin.sources.files import (
-    FileSystem,
-    OwnFolder,
-    base_name,
-    escape_glob,
-    parent,
-    partition_folder,
-)
+from tiffin.sources.files import FileSystem, OwnFolder, base_name, escape_glob, partition_folder
 
 # A full version stands alone; a patch builds on the versions before it.
 FULL, PATCH = "full", "patch"
 
+# The kind `from<n>` is one patch in place of all the versions from number n up to its own.
+_MERGED = "from"
+
 _MARKER = "_COMMITTED"
 _SHARD = "shard"
 
@@ -40,6 +36,13 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The smallest version number that this one stands for."""
+        if self.kind == PATCH:
+            return self.number
+        return 0 if self.kind == FULL else int(self.kind.removeprefix(_MERGED))
+
 
 def write_shards(rows: DataFrame, shard: Column, path: str) -> None:
     """Write rows in one folder per whole-number shard, for `VersionedFolder.read_shards`."""
@@ -54,16 +57,21 @@ class VersionedFolder:
         self.spark = spark
         self.files = FileSystem(spark, root)
         self.root = self.files.qualify(root)
-        self._written: dict[int, OwnFolder] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def versions(self) -> list[Version]:
-        """The committed versions from the latest full one on, oldest first."""
+        """The committed versions that no later one stands for, oldest first."""
         found = []
-        for marker in self.files.find(self.root, f"version=*/{_MARKER}"):
-            number, kind, _ = base_name(parent(marker)).removeprefix("version=").split("-")
-            found.append(Version(int(number), kind, parent(marker)))
-        start = max((version.number for version in found if version.kind == FULL), default=0)
-        return sorted(version for version in found if version.number >= start)
+        for name in self.files.names(self.root, r"version=\d+-\w+-\w+"):
+            number, kind, _ = name.removeprefix("version=").split("-")
+            found.append(Version(int(number), kind, f"{self.root}/{name}"))
+
+        current: list[Version] = []
+        for version in sorted(found, key=lambda version: (-version.number, version.first)):
+            is_needed = not current or version.number < current[-1].first
+            if is_needed and self.files.is_file(f"{version.path}/{_MARKER}"):
+                current.append(version)
+        return current[::-1]
 
     def latest(self) -> Version | None:
         return max(self.versions(), default=None)
@@ -80,23 +88,29 @@ class VersionedFolder:
             latest = self.latest()
             number = latest.number + 1 if latest else 0
         path = f"{self.root}/version={number:06d}-{kind}-{uuid4().hex[:8]}"
-        self._written[number] = self.files.make_own_folder(path)
+        self._written[path] = self.files.make_own_folder(path)
         yield path
         self.files.touch(f"{path}/{_MARKER}")
 
-    def discard_own_versions(self, before: int) -> None:
-        """Remove the versions below a number that this very object wrote."""
-        for number in [number for number in self._written if number < before]:
-            self._written.pop(number).remove()
+    def merged_version(self, versions: Sequence[Version]) -> AbstractContextManager[str]:
+        """Like `new_version`, for one folder that takes the place of the latest few."""
+        return self.new_version(f"{_MERGED}{versions[0].first}", versions[-1].number)
+
+    def discard_own_versions(self, keep: Iterable[Version]) -> None:
+        """Remove the versions that this very object wrote, except some."""
+        for path in self._written.keys() - {version.path for version in keep}:
+            self._written.pop(path).remove()
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """A data set that every write replaces. With a schema it is empty until first written."""
         latest = self.latest()
         return self._read(self.files.find(latest.path, name) if latest else [], schema)
 
-    def read_appended(self, name: str, schema: str) -> DataFrame:
-        """A data set that every version adds rows to."""
-        return self._read(self.find(name), schema)
+    def read_appended(
+        self, name: str, schema: str, versions: Sequence[Version] | None = None
+    ) -> DataFrame:
+        """A data set that every version adds rows to, or the part that some versions have added."""
+        return self._read(self.find(name, versions), schema)
 
     def read_shards(
         self, name: str, schema: str, shards: Iterable[int | None] | None = None
@@ -106,14 +120,10 @@ class VersionedFolder:
         wanted = newest if shards is None else [partition_folder(_SHARD, s) for s in shards]
         return self._read([newest[folder] for folder in wanted if folder in newest], schema)
 
-    def find(self, pattern: str) -> list[str]:
+    def find(self, pattern: str, versions: Sequence[Version] | None = None) -> list[str]:
         """The paths that match a pattern inside the current versions, oldest version first."""
-        numbers = {base_name(version.path): version.number for version in self.versions()}
-        matches = (
-            (numbers.get(path.removeprefix(f"{self.root}/").partition("/")[0]), path)
-            for path in self.files.find(self.root, f"version=*/{pattern}")
-        )
-        return [path for _, path in sorted(match for match in matches if match[0] is not None)]
+        versions = self.versions() if versions is None else versions
+        return [path for version in versions for path in self.files.find(version.path, pattern)]
 
     def find_newest(self, pattern: str) -> dict[str, str]:
         """For each folder name that matches a pattern, its path in the newest version with it."""

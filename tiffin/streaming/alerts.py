@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,9 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, times
 from tiffin.functions.constraints import has_values
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.rows import first_per_key
 from tiffin.plans.views import restaurant_cities
-from tiffin.sources.versions import FULL
-from tiffin.streaming.base import StoredStream, UpsertStream
+from tiffin.sources.files import write_and_read
+from tiffin.sources.versions import FULL, PATCH, Version
+from tiffin.streaming.base import StoredStream, clustered
+
+_EMPLOYEE = "delivery_emp_id"
 
 
 class CityCancellationAlerts(StoredStream):
@@ -66,56 +73,63 @@ class CityCancellationAlerts(StoredStream):
             rates.write.parquet(f"{path}/rates")
 
 
-class EmployeeOverwork(UpsertStream):
+class EmployeeOverwork(StoredStream):
     """Each employee's weeks worked, peak load, weeks over `limit` and longest run of such weeks.
 
-    Spark's state store counts deliveries per employee and week, and passes on the counts that a
-    batch changed. Those are merged into the employee's stored calendar of loads.
+    A micro-batch stores its own counts per employee and week, and new figures for just the
+    employees that it has.
     """
 
-    id_column = "delivery_emp_id"
-    stored_schema = (
+    _LOADS = "delivery_emp_id bigint, week_number int, load bigint"
+    _FIGURES = (
         "delivery_emp_id bigint, weeks_worked bigint, peak_load bigint, overworked_weeks bigint, "
-        "longest_run bigint, loads map<int, bigint>"
+        "longest_run bigint, batch bigint"
     )
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str | None = None,
-        limit: int = rules.WEEKLY_LOAD_LIMIT,
-        **options,
+        self, spark: SparkSession, location: str | None = None, limit: int = rules.WEEKLY_LOAD_LIMIT
     ):
-        super().__init__(spark, location, **options)
+        super().__init__(spark, location)
         self._limit = limit
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start on a stream of deliveries. Those without an employee or a week are ignored."""
-        key = ["delivery_emp_id", "week_number"]
-        loads = deliveries.where(has_values(*key)).groupBy(*key).count()
-        return self._start(loads, interval, "update")
+        key = [_EMPLOYEE, "week_number"]
+        return self._start(deliveries.where(has_values(*key)).select(*key), interval)
 
     def read(self) -> DataFrame:
-        return self._stored().drop("loads")
+        return self._latest_figures().drop("batch")
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        changed = F.map_from_entries(F.collect_list(F.struct("week_number", "count")))
-        return batch.groupBy("delivery_emp_id").agg(changed.alias("changed"))
+    def _latest_figures(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        figures = self._folder.read_appended("figures", self._FIGURES, versions)
+        return first_per_key(figures, [_EMPLOYEE], [-F.col("batch")])
 
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        both = F.map_zip_with("changed", "loads", lambda _, new, old: F.coalesce(new, old))
-        calendars = stored.join(changes, "delivery_emp_id", "full").select(
-            "delivery_emp_id", F.coalesce(both, "changed", "loads").alias("loads")
-        )
-        overworked = F.map_keys(F.map_filter("loads", lambda _, load: load > self._limit))
-        return calendars.select(
-            "delivery_emp_id",
-            F.size("loads").cast("bigint").alias("weeks_worked"),
-            F.array_max(F.map_values("loads")).alias("peak_load"),
-            F.size(overworked).cast("bigint").alias("overworked_weeks"),
-            _longest_run(overworked).cast("bigint").alias("longest_run"),
-            "loads",
-        )
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        stored = self._folder.read_appended("loads", self._LOADS)
+        overworked = F.collect_list(F.when(F.col("load") > self._limit, F.col("week_number")))
+        with self._folder.new_version(PATCH, version) as path:
+            arrived = write_and_read(_add_up(batch.withColumn("load", F.lit(1))), f"{path}/loads")
+            earlier = within_id_range(stored, arrived, _EMPLOYEE).join(arrived, _EMPLOYEE, "semi")
+            (
+                _add_up(earlier.unionByName(arrived))
+                .groupBy(_EMPLOYEE)
+                .agg(
+                    F.count("*").alias("weeks_worked"),
+                    F.max("load").alias("peak_load"),
+                    F.size(overworked).cast("bigint").alias("overworked_weeks"),
+                    _longest_run(overworked).cast("bigint").alias("longest_run"),
+                    F.lit(version).cast("bigint").alias("batch"),
+                )
+                .write.parquet(f"{path}/figures")
+            )
+
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        loads = _add_up(self._folder.read_appended("loads", self._LOADS, versions))
+        return {"loads": clustered(loads, _EMPLOYEE), "figures": self._latest_figures(versions)}
+
+
+def _add_up(loads: DataFrame) -> DataFrame:
+    return loads.groupBy(_EMPLOYEE, "week_number").agg(F.sum("load").alias("load"))
 
 
 def _longest_run(weeks: Column) -> Column:

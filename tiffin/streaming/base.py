@@ -3,18 +3,30 @@
 No row is ever too late for these jobs, so no watermark could bound their state. They therefore
 keep the rows they must remember in Parquet, where these cost no executor memory and where joins
 against them can split hot keys.
+
+A micro-batch writes only the rows that it adds. Small versions are then merged until each is over
+twice as large as all later ones together, so n batches leave about log n folders and rewrite a row
+about log n times.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.versions import FULL, PATCH, VersionedFolder, write_shards
+from tiffin.sources.versions import Version, VersionedFolder
+
+# Fewer versions than this are not worth a merge.
+_MIN_MERGED = 4
+
+
+def clustered(rows: DataFrame, *ids: str) -> DataFrame:
+    """The rows in order of ids, so that a search for a batch's ids skips most of their files."""
+    return rows.repartitionByRange(*ids).sortWithinPartitions(*ids)
 
 
 class StoredStream(ABC):
@@ -38,6 +50,10 @@ class StoredStream(ABC):
     def read(self) -> DataFrame:
         """The result as of the last committed micro-batch."""
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders that earlier runs left behind. They can be deleted between two runs."""
+        return self._folder.obsolete()
+
     def await_result(self, query: StreamingQuery) -> DataFrame:
         """The result once a query that was started here has ended."""
         try:
@@ -50,6 +66,10 @@ class StoredStream(ABC):
     def _apply(self, batch: DataFrame, version: int) -> None:
         """Commit the given version: the stored result with one micro-batch applied."""
 
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        """The data sets of one version that can stand for these. Needed if batches add patches."""
+        raise NotImplementedError
+
     def _start(self, rows: DataFrame, interval: str | None, mode: str = "append") -> StreamingQuery:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.option("checkpointLocation", self._checkpoint).trigger(**trigger)
@@ -60,51 +80,19 @@ class StoredStream(ABC):
         committed = current[-1].number if current else 0
         if committed == batch_id:
             self._apply(batch, batch_id + 1)
-            # Readers may still be using the versions that this batch started from.
-            self._folder.discard_own_versions(before=current[0].number if current else 0)
-        elif committed == batch_id + 1:
-            # Any aggregation upstream still has to save its state for this batch.
-            batch.write.format("noop").mode("append").save()
-        else:
+        elif committed != batch_id + 1:
             raise RuntimeError(f"{self._checkpoint} does not belong to {self._folder.root}.")
-
-
-class UpsertStream(StoredStream):
-    """A stored table with one row per id, hashed into shards so that a batch rewrites only some.
-
-    `shards` counts only for a new location; one that has rows keeps its number.
-    """
-
-    id_column: str
-    stored_schema: str
-
-    def __init__(self, spark: SparkSession, location: str | None = None, shards: int = 16):
-        super().__init__(spark, location)
-        stored = self._folder.find("shards=*")
-        self._shards = int(stored[0].rpartition("=")[2]) if stored else shards
-        self._name = f"shards={self._shards}"
-
-    @abstractmethod
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """The batch reduced to one row per id."""
-
-    @abstractmethod
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The stored rows with the changes applied."""
-
-    def _stored(self, shards: list[int] | None = None) -> DataFrame:
-        return self._folder.read_shards(self._name, self.stored_schema, shards)
-
-    def _store(self, rows: DataFrame, kind: str, version: int) -> None:
-        with self._folder.new_version(kind, version) as path:
-            write_shards(rows, self._shard(), f"{path}/{self._name}")
-
-    def _shard(self) -> Column:
-        return F.pmod(F.xxhash64(self.id_column), self._shards)
-
-    def _apply(self, batch: DataFrame, version: int) -> None:
-        with Scratch(self.spark) as scratch:
-            changes = scratch.materialize(self._changes(batch))
-            touched = [shard for (shard,) in changes.select(self._shard()).distinct().collect()]
-            kind = FULL if len(touched) == self._shards else PATCH
-            self._store(self._merge(self._stored(touched), changes), kind, version)
+        self._compact()
+        # Readers may still be using the versions that this batch started from.
+        self._folder.discard_own_versions(keep=current + self._folder.versions())
+
+    def _compact(self) -> None:
+        """Merge the latest versions, from the oldest one that does not dwarf those after it."""
+        versions = self._folder.versions()
+        sizes = [self._folder.files.size(version.path) for version in versions]
+        while len(versions) >= _MIN_MERGED and sizes[0] > 2 * sum(sizes[1:]):
+            del versions[0], sizes[0]
+        if len(versions) >= _MIN_MERGED:
+            with self._folder.merged_version(versions) as path:
+                for name, rows in self._merge(versions).items():
+                    rows.write.parquet(f"{path}/{name}")

@@ -2,38 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tiffin.jobs.staging import latest_lines
 from tiffin.schema import CUSTOMERS, SENT_ORDER, ddl
-from tiffin.sources.versions import FULL
-from tiffin.streaming.base import UpsertStream
+from tiffin.sources.versions import FULL, PATCH, Version
+from tiffin.streaming.base import StoredStream
 
 
-class CurrentCustomers(UpsertStream):
+class CurrentCustomers(StoredStream):
     """Each customer's details from the first line of the latest batch that has them.
 
-    A stored row remembers its line, so an older line that arrives late does not overwrite it.
-    `source_week` is that line's batch, and null for a customer who still has their initial row.
+    A micro-batch stores its own winning lines, and reading picks each customer's winner among
+    those. So an older line that arrives late overwrites nothing. `source_week` is the winning
+    line's batch, and null for a customer who still has their initial row.
     """
 
-    id_column = "customer_id"
-    stored_schema = ddl([*SENT_ORDER, *CUSTOMERS.columns])
-
     def start(
         self, feed: DataFrame, initial: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start on a stream of feed lines. The very first start copies the `initial` customers."""
         if not self._folder.latest():
-            self._store(self._stored().unionByName(initial, allowMissingColumns=True), FULL, 0)
+            rows = self._lines().unionByName(initial, allowMissingColumns=True)
+            with self._folder.new_version(FULL, 0) as path:
+                rows.write.parquet(f"{path}/customers")
         return self._start(feed.select(*SENT_ORDER, *CUSTOMERS.columns), interval)
 
     def read(self) -> DataFrame:
-        return self._stored().selectExpr(*CUSTOMERS.columns, "file_week AS source_week")
+        winners = latest_lines(CUSTOMERS, self._lines())
+        return winners.selectExpr(*CUSTOMERS.columns, "file_week AS source_week")
+
+    def _lines(self, versions: Sequence[Version] | None = None) -> DataFrame:
+        schema = ddl([*SENT_ORDER, *CUSTOMERS.columns])
+        return self._folder.read_appended("customers", schema, versions)
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        return latest_lines(CUSTOMERS, batch)
+    def _apply(self, batch: DataFrame, version: int) -> None:
+        with self._folder.new_version(PATCH, version) as path:
+            latest_lines(CUSTOMERS, batch).write.parquet(f"{path}/customers")
 
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return latest_lines(CUSTOMERS, stored.unionByName(changes))
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        return {"customers": latest_lines(CUSTOMERS, self._lines(versions))}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,7 @@ from tiffin.operators.rows import union_all
 from tiffin.schema import ddl
 from tiffin.sources import dumps
 from tiffin.sources.scratch import Scratch
-from tiffin.sources.versions import PATCH
+from tiffin.sources.versions import PATCH, Version
 from tiffin.streaming.base import StoredStream
 
 # The table for each kind of line.
@@ -61,8 +63,11 @@ class DumpLanding(StoredStream):
             sum_or_zero("order_cost").alias("cost_sum"),
         )
 
-    def _lines(self, kind: str) -> DataFrame:
-        return self._folder.read_appended(f"lines/kind={kind}", ddl(_COLUMNS[kind]))
+    def _lines(self, kind: str, versions: Sequence[Version] | None = None) -> DataFrame:
+        return self._folder.read_appended(f"lines/kind={kind}", ddl(_COLUMNS[kind]), versions)
+
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        return {f"lines/kind={kind}": self._lines(kind, versions) for kind in _COLUMNS}
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         columns = dict.fromkeys(column for columns in _COLUMNS.values() for column in columns)

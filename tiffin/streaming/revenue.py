@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,16 +15,17 @@ from tiffin.operators.joins import lookup
 from tiffin.operators.rows import first_per_key, union_all
 from tiffin.schema import HISTORY, SENT_ORDER, ddl
 from tiffin.sources.files import write_and_read
-from tiffin.sources.versions import PATCH
-from tiffin.streaming.base import StoredStream
+from tiffin.sources.scratch import Scratch
+from tiffin.sources.versions import PATCH, Version
+from tiffin.streaming.base import StoredStream, clustered
 
 
 class WeeklyRevenue(StoredStream):
     """Weekly deliveries, cancellations and revenue, counting the first line of each history key.
 
     "First" is by batch and position, not by arrival. When a line arrives after one that it
-    precedes, the other's figures are taken out of the totals again, so each batch's first lines
-    are kept.
+    precedes, the other's figures are taken out of the totals again. So the lines that count are
+    kept, and no others.
     """
 
     _FIGURES = (*SENT_ORDER, "week_number", "order_cost", "discount", "delivery_status")
@@ -43,20 +46,30 @@ class WeeklyRevenue(StoredStream):
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         key = list(HISTORY.key)
-        with self._folder.new_version(PATCH, version) as path:
-            arrived = write_and_read(first_per_key(batch, key, SENT_ORDER), f"{path}/lines")
-            seen = self._folder.read_appended("lines", ddl(self._LINE))
+        seen = self._folder.read_appended("lines", ddl(self._LINE))
+        with Scratch(self.spark) as scratch, self._folder.new_version(PATCH, version) as path:
+            arrived = scratch.materialize(first_per_key(batch, key, SENT_ORDER))
             rivals = within_id_range(seen, arrived, "order_id").join(arrived, key, "left_semi")
-            counted = first_per_key(rivals, key, SENT_ORDER)
-            counting = first_per_key(counted.unionByName(arrived), key, SENT_ORDER)
+            counted = scratch.materialize(first_per_key(rivals, key, SENT_ORDER))
+            sent = F.struct(*SENT_ORDER)
+            earlier = arrived.join(counted.select(*key, sent.alias("rival")), key, "left").where(
+                F.isnull("rival") | (sent < F.col("rival"))
+            )
+            winners = write_and_read(earlier.drop("rival"), f"{path}/lines")
+            ousted = counted.join(winners, key, "left_semi")
             (
-                union_all([self._totals(), _signed(counting, 1), _signed(counted, -1)])
+                union_all([self._totals(), _signed(winners, 1), _signed(ousted, -1)])
                 .groupBy("week_number")
                 .agg(*(F.sum(total).alias(total) for total in self._TOTALS))
                 .where(F.col("delivery_count") > 0)
                 .write.parquet(f"{path}/totals")
             )
 
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        lines = self._folder.read_appended("lines", ddl(self._LINE), versions)
+        winners = first_per_key(lines, HISTORY.key, SENT_ORDER)
+        return {"lines": clustered(winners, "order_id"), "totals": self._totals()}
+
 
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     """What the lines add to the weekly totals, or take out of them."""
@@ -73,7 +86,8 @@ class OrderDeliveryMatch(StoredStream):
     """Each delivery with its order and revenue, appended as soon as both have arrived.
 
     Any time may pass between the two, and an order may have any number of deliveries. So all
-    orders are kept, while a delivery is kept only as long as it waits for its order.
+    orders are kept. A delivery without its order is written once, and looked up by the ids of later
+    orders; the next merge of its version drops it if it has been matched.
     """
 
     _ORDER = ("order_id", "customer_id", "week_number", "order_cost", "discount")
@@ -84,28 +98,43 @@ class OrderDeliveryMatch(StoredStream):
         self, orders: DataFrame, deliveries: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """Start on a stream of orders and a stream of deliveries."""
-        matchable = deliveries.where(F.col("order_id").isNotNull())
-        dated = matchable.select(*self._DELIVERY, "week_number")
-        return self._start(union_all([orders.select(*self._ORDER), dated]), interval)
+        matchable = deliveries.where(F.col("order_id").isNotNull()).select(*self._DELIVERY)
+        return self._start(union_all([orders.select(*self._ORDER), matchable]), interval)
 
     def read(self) -> DataFrame:
-        schema = f"{ddl(self._MATCH)}, revenue bigint"
-        return self._folder.read_appended("deliveries/state=matched", schema)
+        return self._stored("deliveries/state=matched")
+
+    def _stored(self, name: str, versions: Sequence[Version] | None = None) -> DataFrame:
+        schemas = {
+            "orders": ddl(self._ORDER),
+            "deliveries/state=waiting": ddl(self._DELIVERY),
+            "deliveries/state=matched": f"{ddl(self._MATCH)}, revenue bigint",
+        }
+        return self._folder.read_appended(name, schemas[name], versions)
 
     def _apply(self, batch: DataFrame, version: int) -> None:
         is_order = F.col("delivery_id").isNull()
-        deliveries = batch.where(~is_order)
-        waiting = self._folder.read("deliveries/state=waiting", ddl(self._DELIVERY))
-        known = self._folder.read_appended("orders", ddl(self._ORDER))
+        deliveries = batch.where(~is_order).select(*self._DELIVERY)
 
         with self._folder.new_version(PATCH, version) as path:
             new = write_and_read(batch.where(is_order).select(*self._ORDER), f"{path}/orders")
             # Waiting deliveries have already missed all known orders.
-            orders = new.unionByName(within_id_range(known, deliveries, "order_id"))
-            unmatched = waiting.unionByName(deliveries.select(*self._DELIVERY))
+            waiting = within_id_range(self._stored("deliveries/state=waiting"), new, "order_id")
+            unmatched = union_all([deliveries, lookup(waiting, new, ["order_id"], "left_semi")])
+            orders = new.union(within_id_range(self._stored("orders"), deliveries, "order_id"))
             (
                 lookup(unmatched, orders.selectExpr("*", "'matched' state"), ["order_id"], "left")
                 .select(*self._MATCH, rules.revenue().alias("revenue"), "state")
                 .fillna("waiting", subset="state")
                 .write.parquet(f"{path}/deliveries", partitionBy="state")
             )
+
+    def _merge(self, versions: Sequence[Version]) -> dict[str, DataFrame]:
+        orders = self._stored("orders", versions)
+        waited = self._stored("deliveries/state=waiting", versions)
+        waiting = lookup(waited, orders, ["order_id"], "left_anti")
+        return {
+            "orders": clustered(orders, "order_id"),
+            "deliveries/state=waiting": clustered(waiting, "order_id", "delivery_id"),
+            "deliveries/state=matched": self._stored("deliveries/state=matched", versions),
+        }
