@@ -11,7 +11,7 @@ from tests.support.brute_force import Malformed, parse_line
 from tests.support.compare import assert_rows
 from tests.support.rows import HEADER, csv_line, record, values, write_dump
 from tiffin.schema import HISTORY
-from tiffin.sources.dumps import read_weekly_csv
+from tiffin.sources.dumps import read_records, read_weekly_csv
 
 ROW = record(1)
 
@@ -121,3 +121,29 @@ def test_a_job_that_needs_the_week_refuses_a_file_without_one(spark, tmp_path):
     dump = read_weekly_csv(spark, write_dump(tmp_path / "orders.csv", [ROW]))
     with pytest.raises(ValueError, match="orders.csv"):
         dump.dated_records()
+
+
+@pytest.mark.parametrize("header", [HEADER, "", csv_line(ROW)])
+def test_unnumbered_records_never_include_the_first_line(spark, tmp_path, header):
+    lines = [header, csv_line(ROW), "", HEADER, "1,cut", csv_line(record(2)) + "\r"]
+    (tmp_path / "dump.csv").write_text("\n".join(lines))
+    expected = [("dump.csv", *row) for row in values(HISTORY, [ROW, record(2)])]
+    assert_rows(read_records(spark, str(tmp_path)), expected)
+
+
+def test_the_given_folder_may_name_the_week(spark, tmp_path):
+    folder = tmp_path / "week=18"
+    write_dump(folder / "orders.csv", [record(1)])
+    write_dump(folder / "late_week-17.csv", [record(2)])
+    records = read_weekly_csv(spark, str(folder)).records
+    assert_rows(records.select("order_id", "file_week"), [(1, 18), (2, 17)])
+
+
+def test_a_dump_that_spark_would_skip_is_refused(spark, tmp_path):
+    write_dump(tmp_path / "orders.csv", [record(1)])
+    (tmp_path / "_SUCCESS").touch()
+    assert read_weekly_csv(spark, str(tmp_path)).records.count() == 1
+    hidden = write_dump(tmp_path / "more" / "_orders.csv", [record(2)])
+    for path in (hidden, str(tmp_path)):
+        with pytest.raises(ValueError, match="rename"):
+            read_weekly_csv(spark, path)

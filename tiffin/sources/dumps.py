@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import csv_fields
+from tiffin.operators.rows import first_per_key
 from tiffin.schema import HISTORY, RECORD_TYPES
-from tiffin.sources.files import STREAM_OPTIONS, FileSystem, escape_glob, parent
+from tiffin.sources.files import STREAM_OPTIONS, FileSystem, base_name, escape_glob, parent
 from tiffin.sources.scratch import Scratch
 
 RECORD_COLUMNS = ("file_name", "line_id", "file_week", *RECORD_TYPES)
@@ -24,6 +25,9 @@ MALFORMED_COLUMNS = ("file_name", "line_no", "reason", "column_name", "line_text
 # Finds the week in a path such as `orders_week-18_000.csv` or `week=18/orders.csv`.
 _WEEK_IN_NAME = r"(?i)week[-_=]?(-?[0-9]+)"
 
+# CSV files, up to three folders down, that Spark takes for markers such as `_SUCCESS`.
+_HIDDEN_DUMPS = "{_*,*/_*,*/*/_*,*/*/*/_*}.[cC][sS][vV]"
+
 
 @dataclass(frozen=True)
 class Dump:
@@ -68,13 +72,48 @@ def read_weekly_csv(
     """Read a dump file, or all files below a folder.
 
     `file_name` is the path below that folder, and `line_id` numbers all lines by file name and
-    position. `file_week` is `week`, or else the first number after "week" in the file name.
+    position. `file_week` is `week`, or else the first number after "week" in the file name, or else
+    in the name of the folder.
     """
+    return parse_file_text(*_read_file_text(spark, path), scratch or Scratch(spark), week)
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of `read_weekly_csv` with their `file_name`, but unnumbered and so in one pass.
+
+    An ordinary header is no well-formed record and drops out by itself. Only if a file begins with
+    a line that is one must the lines be numbered, to tell it from the others.
+    """
+    text, folder = _read_file_text(spark, path)
+    first_splits = text.where("split = 0").withColumn("position", F.monotonically_increasing_id())
+    headers = first_per_key(first_splits, ["file_url"], ["position"])
+    if _parse_lines(headers).where("reason IS NULL").isEmpty():
+        records = _parse_lines(text).where("reason IS NULL")
+        records = records.withColumn("file_name", _file_name(spark, folder))
+    else:
+        records = parse_file_text(text, folder, Scratch(spark)).records
+    return records.selectExpr("file_name", *RECORD_TYPES)
+
+
+def _read_file_text(spark: SparkSession, path: str) -> tuple[DataFrame, str]:
+    """The lines of a file or folder with their origin, and the folder that names start from."""
     files = FileSystem(spark, path)
     path = files.qualify(path)
-    folder = parent(path) if files.is_file(path) else path
     text = spark.read.text(escape_glob(path), lineSep="\n", recursiveFileLookup=True)
-    return parse_file_text(_with_origin(text), folder, scratch or Scratch(spark), week)
+    if files.is_file(path):
+        folder, hidden = parent(path), [path] if base_name(path).startswith(("_", ".")) else []
+    else:
+        folder, hidden = path, files.find(path, _HIDDEN_DUMPS)
+    if hidden:
+        raise ValueError(f"Spark would skip {hidden[0]} because of its first character; rename it.")
+    return _with_origin(text), folder
+
+
+def _file_name(spark: SparkSession, folder: str) -> Column:
+    """The part of `file_url` below a folder."""
+    prefix = FileSystem(spark, folder).qualify(folder).partition(":")[2].rstrip("/")
+    file_path = F.expr("url_decode(replace(file_url, '+', '%2B'))")
+    return F.substr(file_path, F.instr(file_path, f"{prefix}/") + len(prefix) + 1)
 
 
 def stream_file_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,10 +155,9 @@ def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFra
     splits = lines.groupBy("file_url", "split").agg(
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
-    prefix = FileSystem(lines.sparkSession, folder).qualify(folder).partition(":")[2].rstrip("/")
-    file_path = F.expr("url_decode(replace(file_url, '+', '%2B'))")
-    file_name = F.substr(file_path, F.instr(file_path, f"{prefix}/") + len(prefix) + 1)
-    named_week = F.regexp_extract(file_name, _WEEK_IN_NAME, 1).try_cast("int")
+    file_name = _file_name(lines.sparkSession, folder)
+    names = F.concat_ws("/", file_name, F.lit(base_name(folder.rstrip("/"))))
+    named_week = F.regexp_extract(names, _WEEK_IN_NAME, 1).try_cast("int")
 
     def shift(so_far: Window) -> Column:
         return F.sum("lines").over(so_far) - F.col("last_position")
