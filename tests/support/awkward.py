@@ -6,7 +6,7 @@ import random
 from decimal import Decimal
 
 from tests.support.rows import HEADER, as_feed, csv_line, first_versions, normalised
-from tiffin.schema import DUMP_LINES, FEED, HISTORY, RECORD_TYPES, Table
+from tiffin.schema import DISCOUNT_TRIAL, DUMP_LINES, FEED, HISTORY, RECORD_TYPES, Table
 
 _LARGEST_INT = 2**31 - 1
 
@@ -178,4 +178,17 @@ def awkward_tables(seed: int = 0) -> dict[Table, list[dict]]:
 
     for rows in tables.values():
         chance.shuffle(rows)
+
+    # Only customer 0 ever gets the offer 22.
+    tables[DISCOUNT_TRIAL] = [
+        {
+            "trial_id": number,
+            "customer_id": number % 30 if number % 3 else 0,
+            "week_number": chance.randrange(22, 26),
+            "offer": chance.choice([0, 0, 15, 19, 7, None] if number % 3 else [0, 22]),
+            "order_count": chance.choice([0, 0, 1, 3, _LARGEST_INT, None]),
+            "order_value": chance.choice([0, 120, -5, _LARGEST_INT, None]),
+        }
+        for number in range(240)
+    ]
     return tables

@@ -11,9 +11,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.operators.rows import small_table
-from tiffin.schema import COLUMN_TYPES, DUMP_LINES, FEED, RECORD_TYPES, STORED_TABLES, Table
-
-ALL_TABLES = (*STORED_TABLES, FEED, DUMP_LINES)
+from tiffin.schema import (
+    COLUMN_TYPES,
+    DISCOUNT_TRIAL,
+    DUMP_LINES,
+    FEED,
+    RECORD_TYPES,
+    STORED_TABLES,
+    Table,
+)
+
+ALL_TABLES = (*STORED_TABLES, FEED, DUMP_LINES, DISCOUNT_TRIAL)
 
 HEADER = ",".join(RECORD_TYPES)
 

@@ -108,3 +108,9 @@ def test_widths_count_code_points_against_the_narrowest_table(check):
 def test_is_in_weeks_is_never_null(check):
     check(constraints.is_in_weeks([-1, None]), "week_number int", {-1: True, 2: False, None: True})
     check(constraints.is_in_weeks([2]), "week_number int", {2: True, None: False})
+
+
+def test_the_amount_of_white_space_counts_but_not_its_width(spark):
+    names = ["a b", "a\u00a0b", "a\u3000b", "a \u200bb", "a  b", "a b ", "a\tb", "ab"]
+    table = small_table(spark, zip(names), "name string")
+    assert [row.name for row in table.where(text.folded("name") == "A B").collect()] == names[:4]

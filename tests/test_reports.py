@@ -1,14 +1,17 @@
 """The reports on a few rows whose answers were worked out by hand."""
 
+from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-from tests.support.compare import assert_rows
-from tests.support.rows import feed_frame, frame, normalised, record, write_tables
+from tests.support.compare import assert_rows, rows_of
+from tests.support.rows import as_feed, feed_frame, frame, normalised, record, write_tables
 from tiffin.jobs.publish import publish_report_pack, read_report
+from tiffin.jobs.queries import key_violations
 from tiffin.plans import audits, feeds, markets, queries, restaurants, retention
-from tiffin.schema import HISTORY, ORDERS
+from tiffin.plans.views import with_city
+from tiffin.schema import DELIVERIES, DISCOUNT_TRIAL, FEED, HISTORY, ORDERS, RESTAURANTS
 from tiffin.sources.tables import TableFolder
 
 _RESTAURANTS = {
@@ -180,6 +183,38 @@ def test_excess_work_goes_to_the_colleagues_with_most_room(spark, tables_of):
     assert_rows(transfers, [("Dubai", 1, 1, 3, 3), ("Dubai", 1, 1, 4, 1)])
 
 
+def test_the_weekly_limit_is_granted_once_across_cities(spark, tmp_path):
+    """Employee 1 is 4 over the limit only in sum. Employee 2 has room for 2, one in each city."""
+    cities = {10: "Dubai", 20: "Lagos", 30: "not stored"}
+    loads = {(1, 10): 4, (1, 20): 4, (1, 30): 2, (2, 10): 1, (2, 20): 1, (2, 30): 2, (3, 20): 5}
+    places = [place for place, load in loads.items() for _ in range(load)]
+    rows = [
+        record(n, delivery_emp_id=employee, restaurant_id=restaurant, city_name=cities[restaurant])
+        for n, (employee, restaurant) in enumerate(places)
+    ]
+    tables = normalised(rows)
+    del tables[RESTAURANTS][2]
+    assert_rows(
+        queries.workload_transfers(spark, write_tables(tmp_path, tables), limit=6),
+        [("Dubai", 1, 1, 2, 1), ("Lagos", 1, 1, 2, 1), ("Lagos", 1, 1, 3, 1)],
+    )
+
+
+def test_carrying_out_the_transfers_overworks_nobody(spark, large_dir):
+    tables = TableFolder(spark, large_dir)
+    work = ["week_number", "delivery_emp_id"]
+    loads = Counter(rows_of(tables.deliveries.select(*work)))
+    placed = with_city(tables.deliveries, tables.restaurants, "delivery_id")
+    city_loads = Counter(rows_of(placed.select("city_name", *work)))
+    transfers = rows_of(queries.workload_transfers(spark, tables))
+    assert transfers
+    for city, week, giver, taker, count in transfers:
+        loads.update({(week, giver): -count, (week, taker): count})
+        city_loads[city, week, giver] -= count
+        assert loads[week, taker] <= 150 <= loads[week, giver]
+        assert city_loads[city, week, giver] >= 0 and city_loads[city, week, taker] > 0
+
+
 def test_customers_count_as_away_only_while_they_could_be_watched(spark):
     visits = [(1, 1), (1, 3), (2, 1), (3, 2)]
     rows = [record(n, customer_id=c, week_number=w) for n, (c, w) in enumerate(visits)]
@@ -242,3 +277,101 @@ def test_a_slipped_digit_is_an_outlier_but_a_large_order_is_not(spark):
     outliers = audits.order_cost_outliers(frame(spark, ORDERS, rows))
     expected = enumerate(["too_high", "too_low", "not_positive"])
     assert_rows(outliers.select("order_id", "finding"), expected)
+
+
+ANALYSES = {
+    "cohort_retention": [(1, 1, 3, 3, 1.0), (1, 2, 3, 1, 1 / 3), (1, 4, 3, 2, 2 / 3)],
+    "weekly_customer_flows": [(1, 3, 3, 0, 0, 0), (2, 1, 0, 1, 0, 2), (4, 2, 0, 0, 2, 1)],
+    "customer_rfm_scores": [
+        (1, 2, 3, 108, 1, 2, 2),
+        (2, 0, 2, 86, 2, 1, 1),
+        (3, 0, 3, 356, 2, 2, 4),
+    ],
+    "geography_rollup": [
+        ("locality", "AE", "Dubai", "Marina", 3, 2, 2, 1, 156),
+        ("locality", "AE", "Dubai", "Centre", 2, 2, 2, 1, 38),
+        ("locality", "NG", "Lagos", "Centre", 4, 1, 1, 1, 356),
+        ("city", "AE", "Dubai", None, 5, 2, 2, 2, 194),
+        ("city", "NG", "Lagos", None, 4, 1, 1, 1, 356),
+        ("country", "AE", None, None, 5, 2, 2, 2, 194),
+        ("country", "NG", None, None, 4, 1, 1, 1, 356),
+        ("total", None, None, None, 9, 3, 3, 3, 550),
+    ],
+    "discount_effectiveness": [
+        ("LOW", "Low", 1, 55, 5.0, 0.0, 1.0),
+        ("LOW", "Medium", 1, 53, 4.0, 0.0, 1.0),
+        ("Medium", "Medium", 2, 101, 2.0, 0.5, 0.0),
+        ("HIGH", "Low", 1, -15, 3.0, 0.0, None),
+        ("HIGH", "High", 3, 356, 3.5, 1 / 3, 0.0),
+        (None, "Medium", 1, 0, 4.0, 0.0, None),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_analysis_gives_the_known_answer(spark, nine_deliveries, name):
+    assert_rows(getattr(queries, name)(spark, nine_deliveries), ANALYSES[name])
+
+
+def test_reconciling_shows_what_each_side_lacks(spark, tmp_path):
+    rows = [record(1), record(2, order_cost=40), record(3, week_number=2)]
+    tables = normalised(rows) | {HISTORY: rows[:2], DELIVERIES: [rows[0], rows[2]]}
+    assert_rows(
+        queries.reconcile_history_with_facts(spark, write_tables(tmp_path, tables)),
+        [(1, 2, 1, 110, 85, 25, 1, 0), (2, 0, 1, 0, 85, -85, 0, 1)],
+    )
+
+
+def test_each_broken_key_is_named_with_its_first_reason(spark, tmp_path):
+    rival = record(2, delivery_id=9, order_cost=1)
+    feed = as_feed([record(1), record(2), record(2, discount=0), rival, record(3, customer_id=None)])
+    assert_rows(
+        key_violations(spark, write_tables(tmp_path, normalised([record(1)]) | {FEED: feed})),
+        [
+            (1, "order_history", 1, 10, 501, 1, "already_stored", 1),
+            (1, "order_history", 3, 10, 503, None, "null_key", 1),
+            (1, "food_customers", None, None, None, None, "null_key", 1),
+            (1, "food_orders", 1, None, None, None, "already_stored", 1),
+            (1, "food_orders", 2, None, None, None, "repeated", 2),
+            (1, "deliveries", None, None, 501, None, "already_stored", 1),
+        ],
+    )
+
+
+def test_only_new_late_lines_restate_a_week(spark):
+    lines = [record(n, file_week=week) for n, week in ((1, 2), (2, 2), (2, 3), (3, 3))]
+    feed = feed_frame(spark, *lines, record(4, week_number=3))
+    restated = feeds.revenue_restatements(feed, frame(spark, HISTORY, [record(1)]))
+    assert_rows(restated, [(2, 1, 1, 85, 85, 100.0), (3, 1, 1, 85, 170, 50.0)])
+
+
+def test_a_renamed_customer_has_versions_and_a_stale_name(spark, tables_of):
+    names = {1: "Ada", 2: "ADÀ", 3: "Bea", 5: "Bea", None: "Cleo"}
+    rows = (record(n, week_number=w, customer_name=names[w]) for n, w in enumerate(names))
+    tables = tables_of(rows)
+    assert_rows(
+        queries.customer_version_history(spark, tables).drop("email_address", "country_cd"),
+        [(1, 1, 1, 3, "Ada"), (1, 2, 3, None, "Bea")],
+    )
+    stale = queries.stale_dimension_values(spark, tables)
+    assert_rows(stale, [("food_customers", 1, "customer_name", "Ada", "Bea", 5)])
+
+
+def test_trial_customers_weigh_equally_and_need_both_offers(spark, tmp_path):
+    weeks = [(1, 0, 1, 100), (1, 0, 0, 0), (1, 15, 2, 200), (2, 0, 1, 50), (2, 15, 1, 65)]
+    weeks += [(2, 19, 0, 0), (3, 15, 9, 900), (1, 22, None, 10)]
+    rows = [
+        dict(zip(DISCOUNT_TRIAL.columns, (n, customer, 22, *figures), strict=True))
+        for n, (customer, *figures) in enumerate(weeks)
+    ]
+    assert_rows(
+        queries.discount_trial_effects(spark, write_tables(tmp_path, {DISCOUNT_TRIAL: rows})),
+        [
+            (15, "orders", 2, 0.75, 0.75, 0.75),
+            (15, "revenue", 2, 50.0, 60.0, 60.0),
+            (19, "orders", 1, 1.0, -1.0, None),
+            (19, "revenue", 1, 50.0, -50.0, None),
+            (22, "orders", 0, None, None, None),
+            (22, "revenue", 0, None, None, None),
+        ],
+    )

@@ -10,9 +10,9 @@ CANCELLED = "count(*) FILTER (delivery_status = 4)"
 _REVENUE_OR_ZERO = f"coalesce({REVENUE_SUM}, 0)"
 
 # The labels and limits of the business's categories.
-_STATUS_LABEL = """(CASE delivery_status WHEN 1 THEN 'On-time Delivery' WHEN 2 THEN 'Late Delivery'
+STATUS_LABEL = """(CASE delivery_status WHEN 1 THEN 'On-time Delivery' WHEN 2 THEN 'Late Delivery'
     WHEN 3 THEN 'Early Delivery' WHEN 4 THEN 'Order Cancelled' END)"""
-_COST_BUCKET = """(CASE WHEN order_cost <= 70 THEN 'Low' WHEN order_cost <= 120 THEN 'Medium'
+COST_BUCKET = """(CASE WHEN order_cost <= 70 THEN 'Low' WHEN order_cost <= 120 THEN 'Medium'
     WHEN order_cost > 120 THEN 'High' END)"""
 _DISCOUNT_BUCKET = """(CASE WHEN discount BETWEEN 15 AND 18 THEN 'LOW'
     WHEN discount BETWEEN 19 AND 21 THEN 'Medium' WHEN discount >= 22 THEN 'HIGH' END)"""
@@ -94,9 +94,9 @@ SELECT order_id, restaurant_id, delivery_id, customer_id, order_cost, discount,
 FROM order_history
 """
 
-WITH_STATUS_DESC = f"SELECT *, {_STATUS_LABEL} AS delivery_desc FROM deliveries"
+WITH_STATUS_DESC = f"SELECT *, {STATUS_LABEL} AS delivery_desc FROM deliveries"
 
-WITH_COST_BUCKET = f"SELECT *, {_COST_BUCKET} AS cost_bucket FROM food_orders"
+WITH_COST_BUCKET = f"SELECT *, {COST_BUCKET} AS cost_bucket FROM food_orders"
 
 WEEKLY_ORDER_VOLUME = f"""
 SELECT week_number, count(*) AS no_of_orders FROM ({CUSTOMER_ORDERS}) GROUP BY ALL
@@ -152,7 +152,7 @@ FROM a FULL JOIN b ON a.week_number IS NOT DISTINCT FROM b.week_number
 WEEKLY_STATUS_MIX = f"""
 SELECT *, delivery_count / sum(delivery_count) OVER (PARTITION BY week_number, cost_bucket)
           AS status_share
-FROM (SELECT week_number, {_COST_BUCKET} AS cost_bucket, {_STATUS_LABEL} AS delivery_desc,
+FROM (SELECT week_number, {COST_BUCKET} AS cost_bucket, {STATUS_LABEL} AS delivery_desc,
              count(*) AS delivery_count, coalesce(sum(order_cost), 0)::BIGINT AS order_value
       FROM {_PAIRS} GROUP BY ALL)
 """
@@ -265,7 +265,7 @@ GROUP BY rating_bucket
 """
 
 DISCOUNT_EFFECTIVENESS = f"""
-SELECT {_DISCOUNT_BUCKET} AS discount_bucket, {_COST_BUCKET} AS cost_bucket,
+SELECT {_DISCOUNT_BUCKET} AS discount_bucket, {COST_BUCKET} AS cost_bucket,
        count(*) AS delivery_count, {_REVENUE_OR_ZERO} AS revenue, avg(star_rating) AS avg_rating,
        {CANCELLED} / count(*) AS cancellation_rate, avg(reordered::INT) AS reorder_rate
 FROM (
@@ -607,10 +607,17 @@ FROM events LEFT JOIN rivals USING (restaurant_id) GROUP BY ALL
 
 # Numbers each delivery of excess and each place of room, and pairs equal numbers.
 WORKLOAD_TRANSFERS = f"""
-WITH loads AS (
-    SELECT city_name, week_number, delivery_emp_id, count(*) - 150 AS excess
-    FROM deliveries JOIN {CITIES} USING (restaurant_id)
-    WHERE delivery_emp_id IS NOT NULL GROUP BY ALL
+WITH city_loads AS (
+    SELECT city_name, week_number, delivery_emp_id, weekly_load, count(*) AS n
+    FROM (SELECT *, count(*) OVER (PARTITION BY delivery_emp_id, week_number) AS weekly_load
+          FROM deliveries WHERE delivery_emp_id IS NOT NULL)
+    JOIN {CITIES} USING (restaurant_id) GROUP BY ALL
+), loads AS (
+    SELECT *, least(weekly_load - 150, placed) AS shared,
+           (shared * so_far // placed - shared * (so_far - n) // placed)::BIGINT AS excess
+    FROM (SELECT *, sum(n) OVER own AS placed,
+                 sum(n) OVER (own ORDER BY n, city_name NULLS FIRST) AS so_far
+          FROM city_loads WINDOW own AS (PARTITION BY delivery_emp_id, week_number))
 ), units AS (
     SELECT *, row_number() OVER (PARTITION BY city_name, week_number, excess > 0
                                  ORDER BY abs(excess) DESC, delivery_emp_id) AS number
@@ -651,7 +658,7 @@ FROM (SELECT *, weekly_growth > (FROM business) - 5e-10 AS keeps_pace FROM citie
 
 CITY_CANCELLATION_LOSSES = f"""
 WITH sales AS (
-    SELECT {_standard("city_name")}, {_COST_BUCKET} AS price, (delivery_status = 4)::INT AS gone,
+    SELECT {_standard("city_name")}, {COST_BUCKET} AS price, (delivery_status = 4)::INT AS gone,
            coalesce(order_cost::BIGINT - discount, 0) AS amount
     FROM order_history WHERE delivery_status BETWEEN 1 AND 4
 )
@@ -669,8 +676,8 @@ GROUP BY city_name
 FEED_DRIFT = f"""
 WITH counts AS (
     SELECT file_week, measure, category, count(*) AS n
-    FROM (SELECT file_week, {_STATUS_LABEL} AS delivery_status, {_STAR_BUCKET} AS star_rating,
-                 {_COST_BUCKET} AS order_cost, {_DISCOUNT_BUCKET} AS discount,
+    FROM (SELECT file_week, {STATUS_LABEL} AS delivery_status, {_STAR_BUCKET} AS star_rating,
+                 {COST_BUCKET} AS order_cost, {_DISCOUNT_BUCKET} AS discount,
                  {_TIER} AS restaurant_rating
           FROM (FROM weekly_feed UNION ALL BY NAME FROM order_history))
     UNPIVOT INCLUDE NULLS (category FOR measure IN (COLUMNS(* EXCLUDE (file_week))))
@@ -746,3 +753,20 @@ SORTED_ORDER_COSTS = f"""
 SELECT city_name, week_number, list(order_cost ORDER BY order_cost) AS costs
 FROM food_orders JOIN {CITIES} USING (restaurant_id) WHERE order_cost IS NOT NULL GROUP BY ALL
 """
+
+DISCOUNT_TRIAL_EFFECTS = """
+WITH means AS (
+    SELECT customer_id, offer, measure, avg(value) AS value
+    FROM (SELECT *, unnest(['orders', 'revenue']) AS measure,
+                 unnest([order_count, order_value - offer::BIGINT * order_count]) AS value
+          FROM discount_trial WHERE COLUMNS(*) IS NOT NULL)
+    GROUP BY ALL
+), differences AS (
+    SELECT a.offer, measure, b.value AS without, a.value - b.value AS difference
+    FROM means a JOIN means b USING (customer_id, measure) WHERE b.offer = 0
+)
+SELECT offer, measure, count(difference) AS customer_count, avg(without) AS baseline,
+       avg(difference) AS effect, stddev_samp(difference) / sqrt(count(difference)) AS std_error
+FROM (SELECT unnest([15, 19, 22]) AS offer, measure FROM unnest(['orders', 'revenue']) t(measure))
+LEFT JOIN differences USING (offer, measure) GROUP BY ALL
+"""

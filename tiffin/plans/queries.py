@@ -12,6 +12,7 @@ from tiffin.plans import (
     customers,
     estimates,
     executive,
+    experiments,
     feeds,
     markets,
     networks,
@@ -24,6 +25,7 @@ from tiffin.plans import (
     workforce,
 )
 from tiffin.schema import HISTORY
+from tiffin.schema import DISCOUNT_TRIAL
 from tiffin.sources.tables import Source, open_tables
 
 
@@ -399,3 +401,9 @@ def stale_dimension_values(spark: SparkSession, source: Source) -> DataFrame:
 def order_cost_outliers(spark: SparkSession, source: Source, **settings) -> DataFrame:
     """Orders whose cost looks like an entry error."""
     return audits.order_cost_outliers(open_tables(spark, source).orders, **settings)
+
+
+def discount_trial_effects(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """What each offer of the randomised trial does to weekly orders and revenue."""
+    trial = open_tables(spark, source).read(DISCOUNT_TRIAL)
+    return experiments.discount_trial_effects(trial, **settings)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.arithmetic import rounded_mean
 from tiffin.functions.rules import WEEKLY_LOAD_LIMIT
 from tiffin.operators.allocation import allocate
+from tiffin.operators.joins import lookup
 from tiffin.operators.spellings import total_by_name
-from tiffin.plans.views import with_city
+from tiffin.plans.views import restaurant_cities, with_city
 
 
 def _weekly_loads(delivery_orders: DataFrame) -> DataFrame:
@@ -87,12 +88,31 @@ def workload_transfers(
 ) -> DataFrame:
     """How work over `limit` could have gone to colleagues in the same city and week.
 
-    The most overworked are relieved first, by those with the most room, and nobody is pushed over
-    the limit. Excess that no transfer covers shows where a city needs more staff.
+    Excess and room follow from an employee's whole week, deliveries of unknown restaurants
+    included. Either is shared among their cities in proportion to their work there, so nobody is
+    pushed over the limit and nobody hands over more than they have in a city. The most overworked
+    are relieved first, by those with the most room. Excess that no transfer covers shows where a
+    city needs more staff.
     """
-    balances = _city_loads(deliveries, restaurants).selectExpr(
-        "city_name", "week_number", "delivery_emp_id AS id", f"load - {int(limit)} AS balance"
+    cities = restaurant_cities(restaurants).withColumn("is_placed", F.lit(True))
+    staffed = deliveries.where("delivery_emp_id IS NOT NULL")
+    week = Window.partitionBy("delivery_emp_id", "week_number")
+    loads = (
+        lookup(staffed, cities, ["restaurant_id"], "left", spread_by="delivery_id")
+        .groupBy("delivery_emp_id", "week_number", "is_placed", "city_name")
+        .agg(F.count("*").alias("load"))
+        .withColumn("excess", F.sum("load").over(week) - limit)
+        .where("is_placed")
     )
+    placed = F.sum("load").over(week)
+
+    def share_of(load: Column) -> Column:
+        """Rounded towards 0, so that the shares of running totals differ by whole deliveries."""
+        return F.call_function("div", F.least("excess", placed).cast("decimal(19)") * load, placed)
+
+    so_far = F.sum("load").over(week.orderBy("load", "city_name"))
+    balance = share_of(so_far) - share_of(so_far - F.col("load"))
+    balances = loads.withColumns({"id": F.col("delivery_emp_id"), "balance": balance})
     return allocate(balances, ["city_name", "week_number"]).withColumnsRenamed(
         {"giver": "from_emp_id", "taker": "to_emp_id", "amount": "delivery_count"}
     )

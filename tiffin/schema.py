@@ -43,7 +43,10 @@ ORIGIN_TYPES = {
 # Columns that say what is wrong with a line.
 FAULT_TYPES = {"reason": "string", "column_name": "string"}
 
-COLUMN_TYPES = RECORD_TYPES | ORIGIN_TYPES | FAULT_TYPES
+# Columns of the discount trial: a week's offer, and the customer's orders under it.
+TRIAL_TYPES = {"trial_id": "bigint", "offer": "int", "order_count": "int", "order_value": "int"}
+
+COLUMN_TYPES = RECORD_TYPES | ORIGIN_TYPES | FAULT_TYPES | TRIAL_TYPES
 
 # The order in which feed lines were sent.
 SENT_ORDER = ("file_week", "line_id")
@@ -168,6 +171,13 @@ FEED = Table(name="weekly_feed", columns=("line_id", "file_week", *RECORD_TYPES)
 # The raw text of CSV dumps, one row per line.
 DUMP_LINES = Table(name="dump_lines", columns=tuple(ORIGIN_TYPES), key=("line_id",))
 
+# A randomised trial: one row per enrolled customer and week, also for weeks without an order.
+DISCOUNT_TRIAL = Table(
+    name="discount_trial",
+    columns=("trial_id", "customer_id", "week_number", "offer", "order_count", "order_value"),
+    key=("trial_id",),
+)
+
 DIMENSIONS = (CUSTOMERS, RESTAURANTS)
 FACTS = (ORDERS, DELIVERIES)
 
