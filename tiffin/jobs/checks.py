@@ -13,6 +13,7 @@ from tiffin.functions.arithmetic import id_checksum
 from tiffin.functions.constraints import has_null_key, is_too_long
 from tiffin.jobs.staging import offered_rows
 from tiffin.operators.id_ranges import IdRanges
+from tiffin.operators.joins import thinned
 from tiffin.operators.rows import union_all
 from tiffin.schema import DIMENSIONS, HISTORY, STORED_TABLES, Table
 from tiffin.sources.tables import Tables
@@ -60,7 +61,11 @@ def check_keys(table: Table, offered: DataFrame, stored: DataFrame) -> DataFrame
     `reason` is null for a key that can be inserted, else the first of `null_key`,
     `already_stored` and `repeated`.
     """
-    keys = offered.groupBy("file_week", *table.key).agg(F.count("*").alias("offered_rows"))
+    if table is HISTORY:
+        # Staging has left one line per batch and history key.
+        keys = offered.selectExpr("file_week", *table.key, "1L AS offered_rows")
+    else:
+        keys = offered.groupBy("file_week", *table.key).agg(F.count("*").alias("offered_rows"))
     if table in DIMENSIONS:
         # A dimension is offered only ids that it lacks.
         keys = keys.withColumn("is_stored", F.lit(False))
@@ -88,7 +93,7 @@ def key_violations(staged: DataFrame, tables: Tables) -> DataFrame:
     read once per table, so it is best written first.
     """
     checked = union_all(
-        check_keys(table, offered_rows(table, staged, stored), stored)
+        check_keys(table, offered_rows(table, staged, stored), thinned(stored, staged, table.key))
         for table, stored in reachable_rows(staged, tables).items()
     )
     return checked.where(F.col("reason").isNotNull()).select(

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from tiffin.functions.constraints import has_null_key, is_too_long
 from tiffin.jobs.checks import control_totals, reachable_rows
 from tiffin.jobs.staging import offering_lines, stage_batch, versions_differ
+from tiffin.operators.joins import thinned
 from tiffin.operators.rows import first_per_key, small_table, union_all
-from tiffin.schema import DIMENSIONS, HISTORY, STORED_TABLES, Table
+from tiffin.schema import DIMENSIONS, FACTS, HISTORY, STORED_TABLES, Table
+from tiffin.session import run_concurrently
 from tiffin.sources.dumps import read_weekly_csv
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Warehouse
@@ -101,34 +103,49 @@ def load_week(
     Raises `LoadRefused` if a row to be added has a null key, a key that would occur twice, or
     text that is too wide. The batch stays in the `staging` table for inspection. Repeating a load
     is refused too, unless `resume` skips the rows that are already stored identically.
-    `on_written` is told of each table once it is complete.
+
+    The facts are appended last. With `on_written`, tables are appended one at a time, and it is
+    told of each once it is complete.
     """
     staged = warehouse.publish("staging", stage_batch(feed.where(F.col("file_week") == week)))
     stored = reachable_rows(staged, warehouse)
-    offers = {table: _first_offers(table, staged, stored[table]) for table in STORED_TABLES}
+    with Scratch(warehouse.spark) as scratch:
 
-    tallies = (
-        union_all(_verdicts(table, offers[table], stored[table], resume) for table in STORED_TABLES)
-        .groupBy("table_name", "verdict")
-        .agg(F.count("*").alias("keys"), F.min("example"))
-        .collect()
-    )
-    if faults := [Fault(*tally) for tally in tallies if tally.verdict not in (_NEW, _SKIPPED)]:
-        raise LoadRefused(week, faults)
+        def check(table: Table) -> DataFrame:
+            offers = _first_offers(table, staged, stored[table])
+            return scratch.materialize(_with_verdicts(table, offers, staged, stored[table], resume))
+
+        checked = dict(zip(STORED_TABLES, run_concurrently(warehouse.spark, check, STORED_TABLES)))
+        added = _count_new_rows(week, checked)
+
+        def append(table: Table) -> None:
+            if added[table.name]:
+                warehouse.append(table, checked[table].where(F.col("verdict") == _NEW))
+            log.info("Week %s added %s rows to %s.", week, added[table.name], table.name)
 
-    keys = {(tally.table_name, tally.verdict): tally["keys"] for tally in tallies}
-    added = {table.name: keys.get((table.name, _NEW), 0) for table in STORED_TABLES}
-    for table, rows in offers.items():
-        if added[table.name]:
-            if (table.name, _SKIPPED) in keys:
-                rows = rows.join(stored[table], list(table.key), "left_anti")
-            warehouse.append(table, rows)
-        log.info("Week %s added %s rows to %s.", week, added[table.name], table.name)
         if on_written:
-            on_written(table)
+            for table in STORED_TABLES:
+                append(table)
+                on_written(table)
+        else:
+            for tables in ((HISTORY, *DIMENSIONS), FACTS):
+                run_concurrently(warehouse.spark, append, tables)
     return added
 
 
+def _count_new_rows(week: int, checked: Mapping[Table, DataFrame]) -> dict[str, int]:
+    """How many rows each table is to gain. Raises `LoadRefused` if any verdict is a fault."""
+    verdicts = union_all(
+        rows.selectExpr(f"'{table.name}' AS table_name", "verdict", "example")
+        for table, rows in checked.items()
+    )
+    tallies = verdicts.groupBy("table_name", "verdict").agg(F.count("*"), F.min("example")).collect()
+    if faults := [Fault(*tally) for tally in tallies if tally.verdict not in (_NEW, _SKIPPED)]:
+        raise LoadRefused(week, faults)
+    new_rows = {name: keys for name, verdict, keys, _ in tallies if verdict == _NEW}
+    return {table.name: new_rows.get(table.name, 0) for table in checked}
+
+
 def _first_offers(table: Table, staged: DataFrame, stored: DataFrame) -> DataFrame:
     """The first row offered for each key, and whether other rows have `disputed` it."""
     lines = offering_lines(table, staged, stored)
@@ -137,13 +154,15 @@ def _first_offers(table: Table, staged: DataFrame, stored: DataFrame) -> DataFra
     return first_per_key(lines, table.key, ["line_id"], disputed=versions_differ(table))
 
 
-def _verdicts(table: Table, offers: DataFrame, stored: DataFrame, resume: bool) -> DataFrame:
-    """Each offered key's `verdict`, and the key as an `example` if that is a fault."""
+def _with_verdicts(
+    table: Table, offers: DataFrame, staged: DataFrame, stored: DataFrame, resume: bool
+) -> DataFrame:
+    """Add each offered key's `verdict`, and the key as an `example` if that is a fault."""
     verdict = F.when(has_null_key(table), "null_key")
     if table not in DIMENSIONS:
         # Unless identical rows may be skipped, only the stored keys need to be read.
         row = f"struct({', '.join(table.columns if resume else table.key)})"
-        stored_rows = stored.selectExpr(*table.key, f"{row} AS stored")
+        stored_rows = thinned(stored, staged, table.key).selectExpr(*table.key, f"{row} AS stored")
         offers = offers.join(stored_rows, list(table.key), "left")
         if resume:
             verdict = verdict.when(F.expr(f"stored <=> {row} AND NOT disputed"), _SKIPPED)
@@ -152,7 +171,7 @@ def _verdicts(table: Table, offers: DataFrame, stored: DataFrame, resume: bool)
 
     key = f"to_json(struct({', '.join(table.key)}), map('ignoreNullFields', 'false'))"
     return offers.withColumn("verdict", verdict.otherwise(_NEW)).selectExpr(
-        f"'{table.name}' AS table_name",
+        *table.columns,
         "verdict",
         f"if(verdict IN ('{_NEW}', '{_SKIPPED}'), NULL, {key}) AS example",
     )

@@ -75,6 +75,14 @@ def salt_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
 
 
+def thinned(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Before a join, drop the rows without a partner if that can be done without a shuffle."""
+    keys = partners.select(*on)
+    if _can_broadcast(keys) and not _can_broadcast(rows):
+        return rows.join(keys, list(on), "left_semi")
+    return rows
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Rows that are probably few, with a size that Spark can trust when it plans a join.
 
