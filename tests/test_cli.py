@@ -5,6 +5,7 @@ import pytest
 from tests.support.compare import assert_holds, assert_rows
 from tests.support.rows import normalised, record, write_dump, write_tables
 from tiffin import cli
+from tiffin.jobs.publish import read_report
 from tiffin.jobs.summary import RevenueSummary
 from tiffin.schema import DELIVERIES, HISTORY, ORDERS
 from tiffin.sources.warehouse import open_warehouse
@@ -77,3 +78,15 @@ def test_the_help_describes_every_report(capsys):
         cli.main(["report", "--help"])
     shown = capsys.readouterr().out
     assert all(report.__doc__ and report.__doc__ in shown for report in cli.REPORTS.values())
+
+
+def test_a_script_sees_what_was_withdrawn_and_erased(spark, run, tmp_path):
+    rows = [record(week, week_number=week, customer_id=week) for week in (1, 2, 3)]
+    script = tmp_path / "script.sql"
+    script.write_text("SELECT order_id, customer_name FROM customer_orders")
+    run("init", "--tables", write_tables(tmp_path / "old", normalised(rows)))
+    run("publish-sql")
+    run("withdraw", "--week", 3)
+    run("erase-lapsed", "--retention-weeks", 1)
+    assert run("sql", script, "--output", tmp_path / "out") == 0
+    assert_rows(read_report(spark, str(tmp_path / "out"), "statement_1"), [(1, None), (2, "Ada")])

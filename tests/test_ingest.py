@@ -13,6 +13,7 @@ from tests.support.rows import (
     write_dump,
     write_tables,
 )
+from tiffin.jobs import drills
 from tiffin.jobs.ingest import LoadRefused, ingest_week, ingest_weeks, load_week
 from tiffin.jobs.queries import resume_interrupted_load
 from tiffin.schema import CUSTOMERS, DELIVERIES, FACTS, FEED, HISTORY, ORDERS, STORED_TABLES
@@ -114,3 +115,13 @@ def test_the_restart_drill_counts_what_a_row_by_row_load_would(spark, data_dir):
 
     assert not feed or outcomes == {True, False}
     assert_rows(resume_interrupted_load(spark, data_dir), expected)
+
+
+def test_a_refused_week_gets_all_three_attempts(spark, warehouse, monkeypatch):
+    def write_and_refuse(warehouse, feed, week, **_):
+        warehouse.append(ORDERS, feed)
+        raise LoadRefused(week, [])
+
+    monkeypatch.setattr(drills, "load_week", write_and_refuse)
+    report = drills.restart_drill(warehouse, feed_frame(spark, record(1)))
+    assert_rows(report.where("table_name = 'food_orders'"), [(1, ORDERS.name, 0, 1, 2, 3)])

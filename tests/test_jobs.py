@@ -1,5 +1,6 @@
 """What the tolerant loads, repairs and publishing jobs write, and what a rerun changes."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import assert_holds, assert_rows
@@ -12,11 +13,14 @@ from tests.support.rows import (
     values,
     write_dump,
 )
-from tiffin.jobs import loads, publish, repair
+from tiffin.jobs import loads, publish, removals, repair
+from tiffin.jobs.analyst_sql import StatementFailed, run_analyst_sql
 from tiffin.jobs.dump_report import dumps_to_revenue_report
+from tiffin.jobs.ingest import load_week
 from tiffin.jobs.quarantine import ingest_with_quarantine
 from tiffin.jobs.summary import RevenueSummary
 from tiffin.schema import CUSTOMERS, DELIVERIES, FEED, HISTORY, ORDERS, RESTAURANTS
+from tiffin.sources.warehouse import Warehouse
 
 
 def store(warehouse, tables: dict) -> None:
@@ -169,11 +173,11 @@ def test_the_summary_counts_each_key_once_however_often_it_is_applied(spark, tmp
 
 def test_published_views_show_later_loads_and_can_be_redefined(spark, warehouse):
     db = warehouse.database
-    publish.publish_sql_layer(spark, db)
+    publish.publish_sql_layer(warehouse)
     store(warehouse, normalised([record(1), record(2, restaurant_id=20, city_name="L'Aquila")]))
     assert_rows(spark.sql(f"SELECT order_id FROM {db}.city_orders"), [(1,)])
 
-    publish.publish_sql_layer(spark, db, city="l'aquilà")
+    publish.publish_sql_layer(warehouse, city="l'aquilà")
     repair.merge_delivery_corrections(warehouse, feed_frame(spark, record(2, delivery_status=4)))
     rules = spark.sql(f"""
         SELECT {db}.delivery_revenue(order_cost, discount, delivery_status),
@@ -205,3 +209,76 @@ def test_dumps_become_tables_quarantines_and_a_report(spark, tmp_path):
         written("quarantined_lines", "file_name", "reason"),
         [("z-week-1.csv", "too_long"), ("a-week-2.csv", "field_count")],
     )
+
+
+def test_a_backfill_whose_append_is_lost_says_so(warehouse, monkeypatch):
+    store(warehouse, {HISTORY: [record(1)]})
+    monkeypatch.setattr(Warehouse, "append", lambda *_: None)
+    assert_rows(repair.backfill_missing_facts(warehouse).select("appended"), [(False,), (False,)])
+
+
+def test_a_later_session_finds_all_that_was_published(spark, warehouse, tmp_path):
+    store(warehouse, normalised([record(1)]))
+    publish.publish_sql_layer(warehouse, city="dubaï")
+    publish.publish_city_monitor(warehouse)
+    warehouse.set_aside("notes", spark.range(2))
+    store(warehouse, {ORDERS: [record(2)]})
+    spark.sql(f"DROP DATABASE {warehouse.database} CASCADE")
+
+    def run(script: str):
+        output = str(tmp_path / "answers")
+        return run_analyst_sql(spark, warehouse.location, script, output, warehouse.database)
+
+    results = run("""
+        -- The second order came after publishing; it's there all the same.
+        CREATE TEMPORARY VIEW mine AS SELECT * FROM city_orders;
+        SELECT order_id, cost_bucket(order_cost), 'a;b', NULL, order_id FROM mine;;
+        SELECT (SELECT count(*) FROM city_weekly_monitor), /* ; */ count(*) FROM notes; -- done
+    """)
+    assert list(results) == [2, 3] and not spark.catalog.tableExists("mine")
+    assert_rows(results[2], [(n, "Medium", "a;b", None, n) for n in (1, 2)])
+
+    with pytest.raises(StatementFailed, match="no_such_table") as failure:
+        run("SELECT 1; SELECT * FROM no_such_table; SELECT 3")
+    assert failure.value.number == 2
+    assert_rows(publish.read_report(spark, str(tmp_path / "answers"), "statement_3"), [(1, 2)])
+
+
+@pytest.mark.parametrize("stops_at", [RESTAURANTS, ORDERS], ids=lambda table: table.name)
+def test_a_withdrawal_that_stops_is_finished_by_a_rerun(spark, warehouse, monkeypatch, stops_at):
+    wrong = [record(3, week_number=2), record(4, week_number=2, customer_id=2, restaurant_id=20)]
+    right = [record(1), record(2, week_number=None)]
+    store(warehouse, normalised(right + wrong))
+    replace = Warehouse.replace
+
+    def replace_or_stop(self, table, *rest):
+        if table is stops_at:
+            raise InterruptedError
+        replace(self, table, *rest)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "replace", replace_or_stop)
+        removals.withdraw_week(warehouse, 2)
+    removals.withdraw_week(warehouse, 2)
+    assert_holds(warehouse, normalised(right))
+    archived = normalised(wrong) | {CUSTOMERS: wrong[1:], RESTAURANTS: wrong[1:]}
+    assert_holds(removals.WithdrawnRows(warehouse, 2), archived)
+    assert load_week(warehouse, feed_frame(spark, *wrong), 2)[ORDERS.name] == 2
+
+
+def test_erased_details_are_left_only_in_obsolete_folders(warehouse, tmp_path):
+    lapsed = {"customer_id": 2, "customer_name": "Bea", "email_address": "bea@example.test"}
+    gone = [record(1, **lapsed), record(2, week_number=None, **lapsed)]
+    kept = [record(3), record(4, week_number=3)]
+    store(warehouse, normalised(gone + kept))
+
+    removals.erase_lapsed_customer_details(warehouse, retention_weeks=2)
+    erased = [row | {"customer_name": None, "email_address": None} for row in gone]
+    assert_holds(warehouse, normalised(erased + kept))
+    files = set(tmp_path.rglob("*.parquet"))
+    obsolete = tuple(f"{path.removeprefix('file:')}/" for path in warehouse.obsolete_folders())
+    live = [file for file in files if not str(file).startswith(obsolete)]
+    assert "bea" not in str([pq.ParquetFile(file).read().to_pylist() for file in live]).lower()
+
+    removals.erase_lapsed_customer_details(warehouse, retention_weeks=2)
+    assert set(tmp_path.rglob("*.parquet")) == files

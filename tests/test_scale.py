@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql
 from tests.support.rows import feed_frame, record
 from tiffin.jobs.checks import reachable_rows
+from tiffin.jobs.publish import publish_sql_layer
 from tiffin.jobs.repair import compact_table
 from tiffin.jobs.staging import stage_batch
+from tiffin.operators.id_ranges import within_id_range
+from tiffin.operators.joins import find_hot_keys, lookup
 from tiffin.plans import duckdb_sql, queries
 from tiffin.schema import COLUMN_TYPES, CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 from tiffin.sources.dumps import parse_dump
@@ -22,6 +25,8 @@ JIT_LIMIT = 8000
 
 FACT_ROWS = 60_000
 
+JOINING_VIEWS = ["customer_orders", "order_restaurants", "delivery_orders", "delivery_restaurants"]
+
 
 class SkewedTables(Tables):
     """Generated tables in which every reference points to id 0 in a third of the rows."""
@@ -59,15 +64,16 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize(
-    "view", ["customer_orders", "order_restaurants", "delivery_orders", "delivery_restaurants"]
-)
-def test_no_task_of_a_view_gets_a_hot_key_whole(spark, nothing_is_small, view):
-    rows = getattr(queries, view)(spark, SkewedTables(spark))
+def assert_evenly_spread(rows: DataFrame) -> None:
     per_task = dict(rows.groupBy(F.spark_partition_id()).count().collect()).values()
     assert sum(per_task) == FACT_ROWS and max(per_task) < FACT_ROWS / 10
 
 
+@pytest.mark.parametrize("view", JOINING_VIEWS)
+def test_no_task_of_a_view_gets_a_hot_key_whole(spark, nothing_is_small, view):
+    assert_evenly_spread(getattr(queries, view)(spark, SkewedTables(spark)))
+
+
 @pytest.mark.parametrize(
     ("name", "keys"),
     [
@@ -114,11 +120,43 @@ def test_a_week_filter_on_a_view_prunes_the_warehouse_s_partitions(spark, wareho
     assert re.search(r"PartitionFilters: \[.*week_number#\d+ = 3", plan)
 
 
-def test_a_load_skips_the_stored_ids_between_a_late_row_and_the_rest(spark, configure, sample_dir):
+@pytest.mark.parametrize("strays_first", [True, False])
+def test_stray_ids_do_not_widen_what_a_load_reads(spark, configure, sample_dir, strays_first):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
-    batch = feed_frame(spark, record(5, week_number=0), record(900), record(999))
+    strays, run = [5, 2**62], range(900, 1000)
+    ids = [*strays, *run] if strays_first else [*run, *strays]
+    batch = feed_frame(spark, *map(record, ids))
     plan = executed_plan(reachable_rows(batch, TableFolder(spark, sample_dir))[ORDERS])
-    assert re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan) == ["5", "5", "900", "999"]
+    bounds = re.findall(r"ThanOrEqual\(order_id,(\d+)\)", plan)
+    assert list(map(int, bounds)) == [5, 5, 900, 999, 2**62, 2**62]
+
+
+def test_scattered_ids_are_all_within_the_ranges(spark):
+    ids = {-(2**63), 2**63 - 1, *((-3) ** power for power in range(39))}
+    batch = spark.createDataFrame([(None,), *zip(ids)], "order_id bigint")
+    assert {row.order_id for row in within_id_range(batch, batch, "order_id").collect()} == ids
+
+
+def test_null_keys_are_salted_only_where_they_are_kept(spark, nothing_is_small):
+    rows = spark.range(FACT_ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
+    keys = spark.range(100).toDF("key")
+    assert "_salt" not in executed_plan(lookup(rows, keys, ["key"]))
+    assert "_salt" in executed_plan(lookup(rows, keys, ["key"], "left"))
+
+
+def test_every_key_with_a_task_s_share_of_the_rows_is_hot(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "400"})
+    rows = spark.range(3_000_000).selectExpr("id % 150 AS key")
+    assert len(find_hot_keys(rows, ["key"])) == 150
+
+
+def test_no_task_of_a_published_view_gets_a_hot_key_whole(spark, warehouse, request):
+    for table in (CUSTOMERS, RESTAURANTS, ORDERS, DELIVERIES):
+        warehouse.append(table, SkewedTables(spark).read(table).withColumn("week_number", F.lit(1)))
+    publish_sql_layer(warehouse)
+    request.getfixturevalue("nothing_is_small")
+    for view in JOINING_VIEWS:
+        assert_evenly_spread(spark.table(warehouse.sql_name(view)))
 
 
 def test_bucketed_facts_are_joined_without_a_shuffle(
@@ -126,6 +164,8 @@ def test_bucketed_facts_are_joined_without_a_shuffle(
 ):
     warehouse = create_warehouse(spark, database, str(tmp_path), buckets=3)
     warehouse.move_in(TableFolder(spark, sample_dir))
+    orphans = SkewedTables(spark).deliveries.withColumn("week_number", F.lit(1))
+    warehouse.append(DELIVERIES, orphans.withColumn("order_id", F.lit(None).cast("bigint")))
     compact_table(warehouse, ORDERS)
     compact_table(warehouse, DELIVERIES, weeks=[2, 3])
     spark.sql(f"DROP DATABASE {database} CASCADE")

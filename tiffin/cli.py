@@ -8,11 +8,21 @@ import json
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tiffin.jobs import dump_report, ingest, loads, publish, quarantine, repair
+from tiffin.jobs import (
+    analyst_sql,
+    dump_report,
+    ingest,
+    loads,
+    publish,
+    quarantine,
+    removals,
+    repair,
+)
 from tiffin.jobs import queries as job_queries
 from tiffin.jobs.summary import RevenueSummary
 from tiffin.models import queries as model_queries
@@ -71,7 +81,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ingest.LoadRefused as refusal:
         log.error("%s", refusal)
         return REFUSED
-    except (FileNotFoundError, ValueError) as mistake:
+    except (FileNotFoundError, ValueError, analyst_sql.StatementFailed) as mistake:
         log.error("%s", mistake)
         return MISUSED
     if result is not None:
@@ -122,6 +132,18 @@ def _rebuild(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return repair.rebuild_model_from_history(warehouse)
 
 
+def _withdraw(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Take a wrongly loaded week out of all five tables, and archive its rows."""
+    return removals.withdraw_week(warehouse, args.week)
+
+
+def _erase_lapsed(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Erase the names and e-mail addresses of customers who have stopped ordering."""
+    customers = removals.erase_lapsed_customer_details(warehouse, args.retention_weeks)
+    log.warning("The old values remain on disk until the folders of list-obsolete are deleted.")
+    return customers.groupBy("table_name", "lapsed").count()
+
+
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Rewrite a table, or some of its weeks, into files of even size."""
     repair.compact_table(warehouse, _TABLES[args.table], args.weeks)
@@ -140,7 +162,14 @@ def _list_obsolete(spark: SparkSession, args: Namespace) -> None:
 
 def _publish_sql(spark: SparkSession, args: Namespace) -> None:
     """Create or replace the business views and rule functions in the database."""
-    publish.publish_sql_layer(spark, _open(spark, args).database, args.city)
+    publish.publish_sql_layer(_open(spark, args), args.city)
+
+
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run a SQL script on the tables, views and rules, and write the result of each query."""
+    script = Path(args.script).read_text(encoding="utf-8")
+    results = analyst_sql.run_analyst_sql(spark, args.location, script, args.output, args.database)
+    log.info("Wrote the results of statements %s to %s.", list(results), args.output)
 
 
 def _publish_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -276,6 +305,10 @@ def _parser() -> argparse.ArgumentParser:
 
     changing_command("backfill", _backfill)
     changing_command("rebuild", _rebuild)
+    changing_command("withdraw", _withdraw).add_argument("--week", type=int, required=True)
+
+    added = changing_command("erase-lapsed", _erase_lapsed)
+    added.add_argument("--retention-weeks", type=int, default=removals.RETENTION_WEEKS)
 
     added = changing_command("compact", _compact)
     added.add_argument("table", choices=_TABLES)
@@ -286,6 +319,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse_command("publish-sql", _publish_sql).add_argument("--city", default=DEFAULT_CITY)
     warehouse_command("publish-reports", _publish_reports).add_argument("--output", **output)
 
+    added = warehouse_command("sql", _sql)
+    added.add_argument("script", help="a file of SQL statements, separated by semicolons")
+    added.add_argument("--output", **output)
+
     added = warehouse_command("refresh-summary", _refresh_summary)
     added.add_argument("dumps", nargs="?", **dumps)
     added.add_argument("--output", **output)

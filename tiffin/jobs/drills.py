@@ -1,4 +1,4 @@
-"""Drills that prove on real data that setting up again and restarting a load are safe.
+"""Drills that prove on real data that setting up again, reopening and restarting are safe.
 
 Run them on a scratch or trial warehouse, for instance after an upgrade or a change of storage.
 """
@@ -10,11 +10,15 @@ from contextlib import suppress
 
 from pyspark.sql import DataFrame, Row
 
+from tiffin.jobs.analyst_sql import run_analyst_sql
 from tiffin.jobs.ingest import LoadRefused, load_week
+from tiffin.jobs.publish import publish_city_monitor, publish_sql_layer
 from tiffin.jobs.staging import batch_weeks
-from tiffin.operators.rows import count_rows, small_table
-from tiffin.schema import RESTAURANTS, STORED_TABLES, Table
+from tiffin.operators.rows import count_rows, small_table, union_all
+from tiffin.plans.views import BUSINESS_VIEWS, DELIVERY_ORDERS
+from tiffin.schema import HISTORY, RESTAURANTS, STORED_TABLES, Table
 from tiffin.session import run_concurrently
+from tiffin.sources.scratch import Scratch
 from tiffin.sources.tables import Tables
 from tiffin.sources.trial import ScratchWarehouse
 from tiffin.sources.warehouse import Warehouse, create_warehouse
@@ -62,11 +66,44 @@ def set_up_drill(source: Tables) -> DataFrame:
     return small_table(spark, report, _SET_UP_SCHEMA)
 
 
+def reopening_drill(source: Tables) -> DataFrame:
+    """Store and publish the source's tables, forget the catalog, and query everything by name.
+
+    Returns the `row_count` of each table and view. Those with costs and outcomes are broken down by
+    status and price category, with their `revenue`, which exercises the three rule functions.
+    """
+    detailed = (HISTORY.name, DELIVERY_ORDERS.name)
+    names = [*(named.name for named in (*STORED_TABLES, *BUSINESS_VIEWS)), "city_weekly_monitor"]
+    breakdowns = (
+        f"""SELECT '{name}' AS source_name, status_description(delivery_status) AS delivery_desc,
+                   cost_bucket(order_cost) AS cost_bucket, count(*) AS row_count,
+                   sum(delivery_revenue(order_cost, discount, delivery_status)) AS revenue
+            FROM {name} GROUP BY 2, 3"""
+        for name in detailed
+    )
+    counts = (
+        f"SELECT '{name}' AS source_name, count(*) AS row_count FROM {name}"
+        for name in names
+        if name not in detailed
+    )
+    script = ";\n".join(" UNION ALL ".join(parts) for parts in (breakdowns, counts))
+
+    spark = source.spark
+    with ScratchWarehouse(spark) as place:
+        place.set_up(STORED_TABLES)
+        place.move_in(source)
+        publish_sql_layer(place)
+        publish_city_monitor(place)
+        spark.sql(f"DROP DATABASE {place.database} CASCADE")
+        results = run_analyst_sql(spark, place.location, script, Scratch(spark).path, place.database)
+    return union_all(results.values())
+
+
 def restart_drill(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     """Stop each batch's load once the dimensions are written, then restart it twice.
 
     Returns each table's rows before the load and after each of the three attempts. A refused week
-    is not restarted, since nothing that its check depends on has changed.
+    gets its three attempts like any other.
     """
 
     def stop_after_dimensions(table: Table) -> None:
@@ -77,16 +114,13 @@ def restart_drill(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
     before = _row_counts(warehouse)
     for week in batch_weeks(feed):
         counts = []
-        try:
-            for on_written in (stop_after_dimensions, None, None):
+        for on_written in (stop_after_dimensions, None, None):
+            try:
                 with suppress(_LoadStopped):
                     load_week(warehouse, feed, week, resume=True, on_written=on_written)
-                counts.append(_row_counts(warehouse))
-        except LoadRefused as refusal:
-            if counts:
-                raise
-            log.warning("%s", refusal)
-            counts = [_row_counts(warehouse)] * 3
+            except LoadRefused as refusal:
+                log.warning("%s", refusal)
+            counts.append(_row_counts(warehouse))
         for table, *rows in zip(STORED_TABLES, before, *counts, strict=True):
             report.append((week, table.name, *rows))
         before = counts[-1]

@@ -285,3 +285,62 @@ PUBLISH_REPORT_PACK = _union(
                (SELECT count(*) FROM (DESCRIBE {query}))::INT AS column_count"""
     for number, (name, query) in enumerate(PACKED_REPORTS.items(), 1)
 )
+
+_BROKEN_DOWN = {HISTORY.name: f"FROM {HISTORY.name}", "delivery_orders": reports.DELIVERY_ORDERS}
+_COUNTED = {
+    **{table.name: f"FROM {table.name}" for table in (*DIMENSIONS, *FACTS)},
+    "customer_orders": reports.CUSTOMER_ORDERS,
+    "order_restaurants": reports.ORDER_RESTAURANTS,
+    "delivery_restaurants": reports.DELIVERY_RESTAURANTS,
+    "city_orders": reports.CITY_ORDERS,
+    "city_weekly_monitor": reports.CITY_WEEKLY_MONITOR,
+}
+
+RUN_ANALYST_SQL = _union(
+    [
+        f"""SELECT '{name}' AS source_name, {reports.STATUS_LABEL} AS delivery_desc,
+                   {reports.COST_BUCKET} AS cost_bucket, count(*) AS row_count,
+                   {REVENUE_SUM} AS revenue
+            FROM ({rows}) GROUP BY ALL"""
+        for name, rows in _BROKEN_DOWN.items()
+    ]
+    + [
+        f"SELECT '{name}' AS source_name, count(*) AS row_count FROM ({rows})"
+        for name, rows in _COUNTED.items()
+    ]
+)
+
+
+def _is_withdrawn(table: Table) -> str:
+    if table.is_weekly:
+        return "week_number IS NOT DISTINCT FROM 4"
+    key = table.id_column
+    mentions = _union(
+        f"SELECT {key}, week_number FROM {other.name} WHERE {key} IS NOT NULL"
+        for other in (HISTORY, *FACTS)
+        if key in other.columns
+    )
+    return f"""{key} IN (
+        SELECT {key} FROM ({mentions}) GROUP BY ALL HAVING bool_and({_is_withdrawn(HISTORY)}))"""
+
+
+WITHDRAW_WEEK = _union(
+    f"""SELECT '{table.name}' AS table_name, count(*) FILTER (goes) AS rows_removed,
+               count(*) FILTER (NOT goes) AS row_count,
+               coalesce(sum(id) FILTER (goes), 0)::DECIMAL(38, 0) AS removed_id_sum,
+               coalesce(sum(id) FILTER (NOT goes), 0)::DECIMAL(38, 0) AS id_sum
+        FROM (SELECT {table.id_column} AS id, {_is_withdrawn(table)} AS goes FROM {table.name})"""
+    for table in STORED_TABLES
+)
+
+ERASE_LAPSED_CUSTOMER_DETAILS = _union(
+    f"""SELECT '{table.name}' AS table_name, customer_id, lapsed, count(*) AS row_count,
+               if(lapsed, 0, count(customer_name)) AS names_left,
+               if(lapsed, 0, count(email_address)) AS emails_left
+        FROM (SELECT *, customer_id NOT IN (
+                  SELECT customer_id FROM order_history
+                  WHERE week_number > (SELECT max(week_number)::BIGINT - 8 FROM order_history)
+              ) AS lapsed FROM {table.name})
+        GROUP BY customer_id, lapsed"""
+    for table in (HISTORY, CUSTOMERS)
+)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiffin.functions.rules import PUBLISHED_RULES
 from tiffin.functions.text import NAME_COLLATION
+from tiffin.operators.joins import find_hot_keys, salt_count
 from tiffin.operators.rows import count_rows, small_table
 from tiffin.plans import (
     customers,
@@ -26,27 +27,34 @@ from tiffin.sources.files import write_and_read
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.tables import Tables
 from tiffin.sources.versions import VersionedFolder
-from tiffin.sources.warehouse import Warehouse
+from tiffin.sources.warehouse import DATABASE, Warehouse
 
 _MANIFEST_SCHEMA = "report_number int, report_name string, row_count bigint, column_count int"
 
 
-def publish_sql_layer(spark: SparkSession, database: str, city: str = views.DEFAULT_CITY) -> None:
+def publish_sql_layer(warehouse: Warehouse, city: str = views.DEFAULT_CITY) -> None:
     """Create or replace the five business views and the three rule functions beside the tables.
 
-    The views store no rows, so they show later loads. The functions are plain SQL, which Spark
-    inlines into the calling query. `city` is the city of the view `city_orders`.
+    They are kept with the warehouse, for every session that opens it. The views store no rows, so
+    they show later loads. They spread the keys that are hot now over many tasks; that only steers
+    the work, so they stay right when other keys become hot. The functions are plain SQL, which
+    Spark inlines into the calling query. `city` is the city of the view `city_orders`.
     """
-    for view in views.BUSINESS_VIEWS:
-        query = view.sql(database)
+
+    def define_view(view: views.View) -> str:
+        hot_keys = find_hot_keys(warehouse.read(view.facts), view.parent.key)
+        query = view.sql(DATABASE, hot_keys, salt_count(warehouse.spark))
         if view is views.CITY_ORDERS:
             query += f" WHERE p.city_name COLLATE {NAME_COLLATION} = :city"
-        spark.sql(f"CREATE OR REPLACE VIEW {database}.{view.name} AS {query}", {"city": city})
-    for rule in PUBLISHED_RULES:
-        spark.sql(
-            f"CREATE OR REPLACE FUNCTION {database}.{rule.name}({ddl(rule.parameters)}) "
-            f"RETURNS {rule.returns} RETURN {rule.body}"
-        )
+        return f"CREATE OR REPLACE VIEW {DATABASE}.{view.name} AS {query}"
+
+    statements = run_concurrently(warehouse.spark, define_view, views.BUSINESS_VIEWS)
+    statements += (
+        f"CREATE OR REPLACE FUNCTION {DATABASE}.{rule.name}({ddl(rule.parameters)}) "
+        f"RETURNS {rule.returns} RETURN {rule.body}"
+        for rule in PUBLISHED_RULES
+    )
+    warehouse.define(statements, {"city": city})
 
 
 def publish_city_monitor(warehouse: Warehouse) -> DataFrame:

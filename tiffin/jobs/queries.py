@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.jobs import checks, drills, loads, publish, quarantine, repair, staging
+from tiffin.jobs import checks, drills, loads, publish, quarantine, removals, repair, staging
 from tiffin.jobs.summary import RevenueSummary
 from tiffin.operators.rows import union_all
 from tiffin.plans import views
@@ -142,7 +142,7 @@ def publish_sql_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     with ScratchWarehouse(spark) as place:
         db = place.database
         TableFolder(spark, data_dir).register(db, (*DIMENSIONS, *FACTS))
-        publish.publish_sql_layer(spark, db)
+        publish.publish_sql_layer(place)
         rule_figures = f""",
             sum({db}.delivery_revenue(order_cost, discount, delivery_status)) AS revenue,
             count_if({db}.status_description(delivery_status) = 'Late Delivery') AS late_rows,
@@ -168,3 +168,20 @@ def city_weekly_monitor(spark: SparkSession, source: Source) -> DataFrame:
     """Write the city-by-week KPI table; returns it as written."""
     with TrialWarehouse(open_tables(spark, source), keep_files=True) as trial:
         return publish.publish_city_monitor(trial)
+
+
+def run_analyst_sql(spark: SparkSession, source: Source) -> DataFrame:
+    """Store and publish a warehouse, reopen it from its files and sum it up by a SQL script."""
+    return drills.reopening_drill(open_tables(spark, source))
+
+
+def withdraw_week(spark: SparkSession, source: Source, week: int = 4) -> DataFrame:
+    """Take a week out of all five tables; returns control totals of the archive and the rest."""
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return removals.withdraw_week(trial, week)
+
+
+def erase_lapsed_customer_details(spark: SparkSession, source: Source, **settings) -> DataFrame:
+    """Erase the names and addresses of lapsed customers; returns what is left of each customer."""
+    with TrialWarehouse(open_tables(spark, source)) as trial:
+        return removals.erase_lapsed_customer_details(trial, **settings)

@@ -98,7 +98,7 @@ def backfill_missing_facts(warehouse: Warehouse) -> DataFrame:
     """Append the orders and deliveries that reached only the history, under their own week.
 
     These are late rows, and weeks whose load stopped early. An id with several versions is held
-    back. Returns one row per missing id, with whether it was `appended`.
+    back. Returns one row per missing id, with whether it was `appended`, as read back.
     """
     dated = warehouse.history.where("week_number IS NOT NULL")
 
@@ -108,13 +108,16 @@ def backfill_missing_facts(warehouse: Warehouse) -> DataFrame:
         unstored = lookup(rows, known, table.key, "left_anti", spread_by="line")
         missing = materialize(fact_versions(table, unstored))
         warehouse.append(table, missing.where("version_count = 1"))
-        return missing.selectExpr(
+        stored = within_id_range(warehouse.read(table), missing, table.id_column)
+        held = stored.selectExpr(table.id_column, "true AS is_held")
+        outcomes = missing.join(held, table.id_column, "left").selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.id_column} AS record_id",
             "week_number",
             "version_count",
-            "version_count = 1 AS appended",
+            "is_held IS NOT NULL AS appended",
         )
+        return materialize(outcomes)
 
     return union_all(run_concurrently(warehouse.spark, backfill, FACTS))
 

@@ -7,6 +7,7 @@ lists them. No side is forced to broadcast, because all tables grow with the bus
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,12 +39,19 @@ class View:
         joined = lookup(facts.select(*own), details, [key], spread_by=self.facts.id_column)
         return joined.select(*self.columns)
 
-    def sql(self, database: str) -> str:
+    def sql(self, database: str, hot_keys: Sequence[int] = (), salts: int = 1) -> str:
+        """The join, with the rows of `hot_keys` (see `joins.find_hot_keys`) spread over `salts`."""
         key = self.parent.id_column
         columns = (f"{'p' if c in self.from_parent else 'f'}.{c}" for c in self.columns)
+        parent, condition = f"{database}.{self.parent.name}", f"f.{key} = p.{key}"
+        if hot_keys:
+            listed = ", ".join(f"{hashed}L" for hashed in hot_keys)
+            copies = f"if(xxhash64({{}}.{key}) IN ({listed}), {salts}, 1)".format
+            parent = f"(SELECT *, explode(sequence(0, {copies('t')} - 1)) AS salt FROM {parent} t)"
+            condition += f" AND pmod(hash(f.{self.facts.id_column}), {copies('f')}) = p.salt"
         return (
             f"SELECT {', '.join(columns)} FROM {database}.{self.facts.name} f "
-            f"JOIN {database}.{self.parent.name} p ON f.{key} = p.{key}"
+            f"JOIN {parent} p ON {condition}"
         )
 
 

@@ -33,7 +33,7 @@ class ScratchWarehouse(Warehouse):
         return self
 
     def __exit__(self, *exception) -> None:
-        self.spark.sql(f"DROP DATABASE {self.database} CASCADE")
+        self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
         if not self._keep_files:
             self._scratch.remove()
 

@@ -7,7 +7,8 @@ are the record: opening the warehouse brings the catalog in line with them, also
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+import json
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,11 @@ from tiffin.sources.files import (
 from tiffin.sources.tables import Tables
 from tiffin.sources.versions import FULL, PATCH, VersionedFolder
 
+# Stands for the database in stored statements, since each session may give it another name.
+DATABASE = "<database>"
+
+_DEFINITIONS, _STATEMENTS_FILE = "_definitions", "statements.json"
+
 _WEEK = "week_number"
 
 # The column on which the two fact tables are joined, and by which they can be bucketed.
@@ -50,10 +56,12 @@ def create_warehouse(
 
 
 def open_warehouse(spark: SparkSession, database: str, location: str) -> Warehouse:
-    """Open a warehouse that has been set up before, so that a mistyped location is noticed."""
+    """Open a warehouse that has been set up before, with its side tables, views and functions."""
     if not Warehouse(spark, database, location).exists():
         raise FileNotFoundError(f"No warehouse has been set up in {location}.")
-    return create_warehouse(spark, database, location)
+    warehouse = create_warehouse(spark, database, location)
+    warehouse.restore_published()
+    return warehouse
 
 
 class Warehouse(Tables):
@@ -128,7 +136,7 @@ class Warehouse(Tables):
         """Store a side table, replacing an earlier one of that name; returns it as written."""
         with self._side_folder(name).new_version() as path:
             written = write_and_read(rows, path)
-        self._catalog.register(name, written.schema.toDDL(), path)
+        self._register_side_table(name, written)
         return written
 
     def set_aside(self, name: str, rows: DataFrame) -> DataFrame:
@@ -136,12 +144,9 @@ class Warehouse(Tables):
 
         The table's column `version` tells the runs apart and sorts them from the oldest on.
         """
-        folder = self._side_folder(name)
-        with folder.new_version(PATCH) as path:
+        with self._side_folder(name).new_version(PATCH) as path:
             written = write_and_read(rows, path)
-        schema = f"{written.schema.toDDL()}, version string"
-        self._catalog.register(name, schema, folder.root, "PARTITIONED BY (version)")
-        self._catalog.place_partitions(name, [version.path for version in folder.versions()])
+        self._register_side_table(name, written)
         return written
 
     def side_table(self, name: str) -> DataFrame:
@@ -151,10 +156,50 @@ class Warehouse(Tables):
             raise FileNotFoundError(f"{self.location} has no table {name}.")
         return self.spark.read.parquet(*paths)
 
+    def has_side_table(self, name: str) -> bool:
+        return bool(self._side_folder(name).versions())
+
+    def define(self, statements: Sequence[str], arguments: Mapping[str, str]) -> None:
+        """Run statements that create views and functions in `DATABASE`, and keep them for later."""
+        content = json.dumps({"statements": statements, "arguments": arguments}, indent=2)
+        with self._folder(_DEFINITIONS).new_version() as path:
+            self._files.write(f"{path}/{_STATEMENTS_FILE}", content.encode())
+            self._run_definitions(path)
+
+    def restore_published(self) -> None:
+        """Have the catalog know the side tables, views and functions of earlier sessions."""
+        for name in self._folder_names() - {_DEFINITIONS, *(t.name for t in STORED_TABLES)}:
+            if self.has_side_table(name):
+                self._register_side_table(name, self.side_table(name))
+        if definitions := self._folder(_DEFINITIONS).latest():
+            self._run_definitions(definitions.path)
+
     def obsolete_folders(self) -> list[str]:
         """The folders that no table uses any more. They can be deleted while no job is running."""
-        names = {base_name(parent(path)) for path in self._files.find(self.location, "*/version=*")}
-        return [path for name in sorted(names) for path in self._folder(name).obsolete()]
+        obsolete = []
+        for folder in map(self._folder, sorted(self._folder_names())):
+            weeks_in_use = set(folder.find_newest(f"{_WEEK}=*").values())
+            replaced_weeks = [path for path in folder.find(f"{_WEEK}=*") if path not in weeks_in_use]
+            obsolete += folder.obsolete() + replaced_weeks
+        return obsolete
+
+    def _run_definitions(self, path: str) -> None:
+        stored = json.loads(self._files.read(f"{path}/{_STATEMENTS_FILE}"))
+        for statement in stored["statements"]:
+            self.spark.sql(statement.replace(DATABASE, self.database), stored["arguments"])
+
+    def _register_side_table(self, name: str, rows: DataFrame) -> None:
+        folder, schema = self._side_folder(name), rows.schema.toDDL()
+        versions = folder.versions()
+        if versions[-1].kind == FULL:
+            self._catalog.register(name, schema, versions[-1].path)
+        else:
+            layout = "PARTITIONED BY (version)"
+            self._catalog.register(name, f"{schema}, version string", folder.root, layout)
+            self._catalog.place_partitions(name, [version.path for version in versions])
+
+    def _folder_names(self) -> set[str]:
+        return {base_name(parent(path)) for path in self._files.find(self.location, "*/version=*")}
 
     def _folder(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.location}/{name}")
