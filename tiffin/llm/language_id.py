@@ -9,12 +9,13 @@ A long text would soon serve as its own dictionary, so it is compressed piece by
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm import arrays, corpus, texts
@@ -24,6 +25,9 @@ UNDETERMINED = "und"
 
 _PIECE_BYTES = 4096
 
+# So many documents are drawn for each excerpt, to leave a choice despite copies and short texts.
+_OVERSAMPLING = 3
+
 # Zstandard stores a short text as it is, at the same size under every dictionary, unless
 # compressing it pays. With this at its end it always does.
 _FILLER = b" " * 64
@@ -32,7 +36,7 @@ _FIELDS = "struct<lang_pred: string, margin: double, score: double, rejected: bo
 
 
 def learn_dictionaries(
-    labelled: DataFrame, excerpts: int = 400, excerpt_length: int = 320, max_languages: int = 500
+    labelled: DataFrame, excerpts: int = 400, excerpt_length: int = 320, max_languages: int = 300
 ) -> dict[str, bytes]:
     """A dictionary for each non-null `lang`, from a bounded sample of its documents.
 
@@ -41,28 +45,30 @@ def learn_dictionaries(
     between header and footer come last, and excerpts without letters are skipped. More than
     `max_languages` languages raise a ValueError.
     """
+    rows = labelled.select("doc_id", "text", F.col("lang").cast("string")).where("lang IS NOT NULL")
+    sizes = rows.groupBy("lang").count().take(max_languages + 1)
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than {max_languages} values.")
+    if not sizes:
+        return {}
+
+    # Each language is thinned at its own rate where it is read, so none is ever gathered.
+    rates = (F.lit(v) for lang, size in sizes for v in (lang, _OVERSAMPLING * excerpts / size))
     text = corpus.whole_text()
     start = F.greatest((F.length(text) - excerpt_length) / 2, F.lit(0)).cast("int") + 1
-    candidates = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string"),
-        F.substring(text, start, excerpt_length).alias("excerpt"),
-        (start <= excerpt_length).alias("is_short"),
-        F.xxhash64("doc_id", "text").alias("draw"),
+    drawn = (
+        rows.withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
+        .where(F.col("draw") <= F.create_map(*rates)[F.col("lang")])
+        .withColumn("excerpt", F.substring(text, start, excerpt_length))
+        .where(F.col("excerpt").rlike(r"\p{L}"))
+        .select("lang", (start <= excerpt_length).alias("is_short"), "draw", "excerpt")
+        .distinct()
     )
-    # Spark applies this limit within each task first, so a dominant language is never gathered.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("is_short", "draw"))
-    ranked = candidates.where(F.col("excerpt").rlike(r"\p{L}")).withColumn("rank", rank)
-    samples = (
-        ranked.where(F.col("rank") <= excerpts)
-        .groupBy("lang")
-        .agg(F.array_join(F.array_sort(F.collect_set("excerpt")), " "))
-        .orderBy("lang")
-        .take(max_languages + 1)
-    )
-    if len(samples) > max_languages:
-        raise ValueError(f"The column lang has more than {max_languages} values.")
-    contents = _plain_words(pa.array([content for _, content in samples], pa.string()))
-    return {row.lang: content.encode() for row, content in zip(samples, contents.to_pylist())}
+    dictionaries = {}
+    for language, sample in groupby(sorted(drawn.collect()), lambda row: row.lang):
+        chosen = list(dict.fromkeys(row.excerpt for row in sample))[:excerpts]
+        dictionaries[language] = "".join(_plain_words(pa.array(chosen)).to_pylist()).encode()
+    return dictionaries
 
 
 def identify_language(
