@@ -17,6 +17,9 @@ SYLLABLES = {
     "bb": "brz dek gwy ich öst quo vej zha".split(),
 }
 
+# Unusual case rules, other scripts, a combining accent, joined emoji, controls and wide spaces.
+SCRIPTS = "İ ΑΣ ǅ ß ﬁ 中文字 ١٢٣ e\u0301 👩\u200d👧 \x00\x1c\x85\xa0\u2028"
+
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = """
     key_id key_hash row rank salt digest content kept keep_id node position wanted repeated spans
@@ -27,8 +30,8 @@ CLASHING_COLUMNS = """
 def prose(seed: object, words: int, language: str = "aa") -> str:
     """Nonsense that is the same for the same seed."""
     chance = random.Random(str(seed))
-    syllables = SYLLABLES[language]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(words))
+    drawn = (chance.choices(SYLLABLES[language], k=chance.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def edited(text: str, seed: object, edits: int) -> str:
@@ -62,8 +65,8 @@ def odd_documents() -> list[Document]:
         (0, f"{prose(9, 60)} tail"),
         (-(2**63), prose("lowest", 55)),
         (2**63 - 1, prose("lowest", 55) + " " + passage),
-        (11, "É İ ΑΣ ǅ ß ﬁ 中文字 ١٢٣ é 👩‍👩‍👧 \x00\x1c\x85  " * 12),
-        (12, "é İ ΑΣ ǅ ß ﬁ 中文字 ١٢٣ é 👩‍👩‍👧 \x00\x1c\x85  " * 12),
+        (11, f"É {SCRIPTS}" * 12),
+        (12, f"é {SCRIPTS}" * 12),
         (13, "a" * 5000),
         (14, "ab " * 1500),
         (15, "ab " * 60),
@@ -72,7 +75,7 @@ def odd_documents() -> list[Document]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], extra: str = "") -> DataFrame:
-    """Rows of `doc_id`, `text` and any `extra` columns, in three partitions, with clashing columns."""
+    """Rows of `doc_id`, `text` and any `extra` columns, plus clashing ones, in three partitions."""
     table = small_table(spark, rows, ", ".join(filter(None, ["doc_id bigint, text string", extra])))
     return table.repartition(3).selectExpr("*", *(f"'x' AS {name}" for name in CLASHING_COLUMNS))
 

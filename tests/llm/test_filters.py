@@ -119,13 +119,15 @@ def test_without_both_classes_all_texts_score_alike(spark, marks, score):
 
 def test_anchor_expansion_finds_what_the_base_patterns_find():
     chance = random.Random(0)
-    parts = [*"0159..  --++()@@_%éaZ\n", "255", "256", "4111 1111", "11111111", "a@b.c", "1.2.", "+1 "]
+    parts = [*"0159..  --++()@@_%éaZ\n", "255", "256", "1.2."]
+    parts += ["4111 1111", "11111111", "a@b.c", "+1 "]
     cases = ["".join(chance.choices(parts, k=40)) for _ in range(5000)]
     cases += ["0" * 5000 + ".1.1.1", "1" * 5000 + ".1.1.1", "a@b.c@d.e.", "1.2.3.4.5.6.7.8"]
     scanner = pii.Scanner()
     kinds = set()
     for text in cases:
-        base = [span for span in scanner.scan(brute_force.lowered(text)) if span[0] in pii.BASE_KINDS]
+        spans = scanner.scan(brute_force.lowered(text))
+        base = [span for span in spans if span[0] in pii.BASE_KINDS]
         assert base == brute_force.base_personal_data(text), text
         kinds |= {kind for kind, _, _ in base}
     assert kinds == set(pii.BASE_KINDS)
@@ -133,10 +135,11 @@ def test_anchor_expansion_finds_what_the_base_patterns_find():
 
 def test_cues_and_schemes_add_spans_that_are_masked(spark):
     masked = {
-        "Mail é Ada@Example.test or ada [at] example [dot] test": "Mail é <email> or <spelled_email>",
+        "É Ada@Example.test or ada [at] example [dot] test": "É <email> or <spelled_email>",
         "IBAN: GB82 WEST 1234 5698 7654 32 and so on": "IBAN: <iban> and so on",
         "Account no. 12-345678, SSN 000-12-3456": "Account no. <account>, SSN <ssn>",
-        "ftp://ada:made-up@example.test/x tel:555-0100": "ftp://<url_credentials>/x tel:<local_phone>",
+        "ftp://ada:made-up@example.test/x": "ftp://<url_credentials>/x",
+        "Call tel:555-0100": "Call tel:<local_phone>",
         'api_key = "not-a-real-key" at 2001:db8::1.': 'api_key = "<secret>" at <ipv6>.',
         "She lives at 12b Old Mill Road.": "She lives at <street_address>.",
     }

@@ -87,7 +87,7 @@ def test_words_are_counted_over_all_partitions(spark, model):
 
 
 def test_decoding_skips_what_is_no_token(spark, model):
-    lists = spark.createDataFrame([(None,), ([],), ([None, 0, 10**6, -1, 49407],)], "ids array<int>")
+    lists = spark.createDataFrame(zip([None, [], [None, 0, 10**6, -1, 49407]]), "ids array<int>")
     assert_rows(lists.select(bpe.decode("ids", model)), [("",), ("",), ("! <|endoftext|>",)])
 
 
@@ -103,7 +103,7 @@ def test_token_counts_match_a_plain_dynamic_program(spark):
 
     def totals(text: str | None) -> list:
         runs = [SPACE + run for run in text.split(" ")] if text else []
-        parts = (run[i : i + MAX_PRETOKEN] for run in runs for i in range(0, len(run), MAX_PRETOKEN))
+        parts = (r[i : i + MAX_PRETOKEN] for r in runs for i in range(0, len(r), MAX_PRETOKEN))
         return [sum(column) for column in zip((0, 0.0, 0.0), *map(forward, parts))]
 
     counted = token_counts.count_tokens(documents(spark, odd_documents()), unigrams)

@@ -70,7 +70,7 @@ def compile_lexicon(documents: DataFrame, model: BpeModel, size: int = 65_536) -
     """
     repeated = word_counts(documents, model).where("count > 1")
     short = repeated.where(F.octet_length("word") <= SHORT_WORD)
-    words = [row.word for row in short.orderBy(F.desc("count"), "word").take(size)]
+    words = short.orderBy(F.desc("count"), "word").limit(size).toArrow()["word"].to_pylist()
 
     entries = {word.encode(): [] for word in words}
     lists = list(entries.values())

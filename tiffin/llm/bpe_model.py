@@ -1,4 +1,4 @@
-"""The rules of a word-level BPE tokenizer file: how text becomes words, and how words are merged."""
+"""The rules of a word-level BPE tokenizer file: how text becomes words, and words become ids."""
 
 from __future__ import annotations
 

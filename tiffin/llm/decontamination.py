@@ -177,7 +177,9 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
-def _windows(rows: DataFrame, lengths: Sequence[int], bitmap: np.ndarray | None = None) -> DataFrame:
+def _windows(
+    rows: DataFrame, lengths: Sequence[int], bitmap: np.ndarray | None = None
+) -> DataFrame:
     """The windows of both views of each text that the bitmap lets through.
 
     Without a bitmap the texts are items, which use a shorter length only if they are that short.
@@ -188,7 +190,7 @@ def _windows(rows: DataFrame, lengths: Sequence[int], bitmap: np.ndarray | None
             owners, starts = texts.windows(tokens.offsets, length)
             fits = (length == max(lengths)) | (np.diff(tokens.offsets)[owners] == length)
         else:
-            bits = (hashes >> (62 - len(bitmap).bit_length())).view(np.int64)
+            bits = (hashes // (2**64 // (8 * len(bitmap)))).view(np.int64)
             starts = np.flatnonzero(bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1)
             owners = np.searchsorted(tokens.offsets, starts, "right") - 1
             fits = starts + length <= tokens.offsets[owners + 1]

@@ -66,7 +66,7 @@ def adjacent_common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int)
 
 
 def _is_smaller_than_successor(data: np.ndarray) -> np.ndarray:
-    """A suffix is smaller than the next one if the first byte that differs from its own is larger."""
+    """That holds if the first byte that differs from the suffix's own first byte is larger."""
     runs = np.flatnonzero(arrays.run_starts(data))
     rises = np.append(data[runs[:-1]] < data[runs[1:]], False)
     return np.repeat(rises, np.diff(runs, append=len(data)))

@@ -79,7 +79,7 @@ def read_piece_scores(path: str) -> dict[str, float]:
 
 
 class Forward(NamedTuple):
-    """The token count and log-probability of the best segmentation, and the sum over all of them."""
+    """The token count and log-probability of the best segmentation, and the log-sum over all."""
 
     n_tokens: np.ndarray
     best_log_prob: np.ndarray
@@ -90,9 +90,9 @@ def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add the three fields of `Forward` to every row, in place of columns of those names.
 
     A pre-token is a space and all up to the next one; a text is read as if it began with a space.
-    Of equally likely segmentations, the one with the shorter last piece counts. Null and empty texts
-    have 0 in all three columns. Only `text` is read, so null ids and repeated rows pass through, as
-    does an empty table.
+    Of equally likely segmentations, the one with the shorter last piece counts. Null and empty
+    texts have 0 in all three columns. Only `text` is read, so null ids and repeated rows pass
+    through, as does an empty table.
     """
 
     def count(block: pa.Array) -> pa.Array:

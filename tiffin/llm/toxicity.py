@@ -71,7 +71,7 @@ class ToxicityModel:
 
 
 class _Candidate(NamedTuple):
-    """A segment from hit `first` to hit `last`; `lower` is the nearest earlier one to start lower."""
+    """A segment and the totals around it; `lower` is the nearest earlier one that starts lower."""
 
     first: int
     last: int
@@ -189,8 +189,8 @@ def _with_segments(documents: DataFrame, scores: WordScores) -> DataFrame:
         for row in np.flatnonzero(np.diff(bounds)):
             own = hits[bounds[row] : bounds[row + 1]]
             base = words.offsets[row]
-            found = maximal_segments((own - base).tolist(), values[places[own]].tolist(), background)
-            for first, last, score in found:
+            positions, log_odds = (own - base).tolist(), values[places[own]].tolist()
+            for first, last, score in maximal_segments(positions, log_odds, background):
                 at = [words.byte_offsets[row], words.starts[base + first], words.ends[base + last]]
                 origin, start, end = at - np.searchsorted(continuations, at)
                 segments[row].append((start - origin, end - origin, score))
@@ -283,7 +283,8 @@ class _FoldCounts:
                     yield pa.record_batch([features, *counts], ["feature", *cells])
 
         sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
-        table = scratch.materialize(examples.mapInArrow(count, schema).groupBy("feature").agg(*sums))
+        by_block = examples.mapInArrow(count, schema)
+        table = scratch.materialize(by_block.groupBy("feature").agg(*sums))
         totals = np.zeros((2, len(cells)))
         for is_words, *row in table.groupBy(F.col("feature").isNull()).agg(*sums).collect():
             totals[int(is_words)] = row
@@ -337,7 +338,7 @@ def _fit_extreme_value_law(clean: DataFrame) -> ExtremeValueLaw:
 
     One made-up segment pulls the decay towards 1, which is what true log-odds have in theory.
     """
-    excess = F.aggregate("passages", F.lit(0.0), lambda sum_, s: sum_ + s["log_odds"] - _MIN_LOG_ODDS)
+    excess = F.aggregate("passages.log_odds", F.lit(0.0), lambda a, b: a + b - _MIN_LOG_ODDS)
     sums = clean.agg(
         F.sum(F.size("passages")), F.sum(excess.cast("decimal(20,6)")), F.sum("n_words")
     ).first()
@@ -347,7 +348,7 @@ def _fit_extreme_value_law(clean: DataFrame) -> ExtremeValueLaw:
 
 
 def _fit_logistic(histogram: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
-    """Intercept and slope for rows of evidence, toxic count and count, with Platt's soft targets."""
+    """Intercept and slope for rows of (evidence, toxic, count), with Platt's soft targets."""
     evidence, toxic, count = np.array(histogram, float).reshape(-1, 3).T
     positives, negatives = toxic.sum(), (count - toxic).sum()
     targets = toxic * (positives + 1) / (positives + 2) + (count - toxic) / (negatives + 2)
