@@ -323,8 +323,8 @@ def test_reconciling_shows_what_each_side_lacks(spark, tmp_path):
 
 
 def test_each_broken_key_is_named_with_its_first_reason(spark, tmp_path):
-    rival = record(2, delivery_id=9, order_cost=1)
-    feed = as_feed([record(1), record(2), record(2, discount=0), rival, record(3, customer_id=None)])
+    rival, anonymous = record(2, delivery_id=9, order_cost=1), record(3, customer_id=None)
+    feed = as_feed([record(1), record(2), record(2, discount=0), rival, anonymous])
     assert_rows(
         key_violations(spark, write_tables(tmp_path, normalised([record(1)]) | {FEED: feed})),
         [

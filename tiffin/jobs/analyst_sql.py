@@ -66,7 +66,7 @@ def _session_like(spark: SparkSession) -> SparkSession:
 
 
 def _storable(rows: DataFrame) -> DataFrame:
-    """Parquet needs unique names and real types: repeats get their place, and bare nulls are text."""
+    """Parquet needs unique names and real types: repeats are numbered and bare nulls are text."""
     lowered = [name.lower() for name in rows.columns]
     names = (
         name if lowered.index(name.lower()) == place else f"{name}_{place + 1}"

@@ -88,14 +88,14 @@ def reopening_drill(source: Tables) -> DataFrame:
     )
     script = ";\n".join(" UNION ALL ".join(parts) for parts in (breakdowns, counts))
 
-    spark = source.spark
+    spark, output = source.spark, Scratch(source.spark).path
     with ScratchWarehouse(spark) as place:
         place.set_up(STORED_TABLES)
         place.move_in(source)
         publish_sql_layer(place)
         publish_city_monitor(place)
         spark.sql(f"DROP DATABASE {place.database} CASCADE")
-        results = run_analyst_sql(spark, place.location, script, Scratch(spark).path, place.database)
+        results = run_analyst_sql(spark, place.location, script, output, place.database)
     return union_all(results.values())
 
 

@@ -138,8 +138,8 @@ def _count_new_rows(week: int, checked: Mapping[Table, DataFrame]) -> dict[str,
     verdicts = union_all(
         rows.selectExpr(f"'{table.name}' AS table_name", "verdict", "example")
         for table, rows in checked.items()
-    )
-    tallies = verdicts.groupBy("table_name", "verdict").agg(F.count("*"), F.min("example")).collect()
+    ).groupBy("table_name", "verdict")
+    tallies = verdicts.agg(F.count("*"), F.min("example")).collect()
     if faults := [Fault(*tally) for tally in tallies if tally.verdict not in (_NEW, _SKIPPED)]:
         raise LoadRefused(week, faults)
     new_rows = {name: keys for name, verdict, keys, _ in tallies if verdict == _NEW}

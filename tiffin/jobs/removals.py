@@ -138,4 +138,5 @@ def erase_lapsed_customer_details(
                 *left.columns[1:],
             )
 
-        return materialize(union_all(run_concurrently(warehouse.spark, erase, (HISTORY, CUSTOMERS))))
+        reports = run_concurrently(warehouse.spark, erase, (HISTORY, CUSTOMERS))
+        return materialize(union_all(reports))

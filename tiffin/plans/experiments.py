@@ -17,8 +17,8 @@ def discount_trial_effects(trial: DataFrame, offers: Sequence[int] = (15, 19, 22
     """What each offer does to a customer's weekly orders and revenue, compared with no offer.
 
     Each customer who had both is their own control, and all weigh the same: `effect` is the mean
-    of their differences, `std_error` its standard error, and `baseline` their mean without an offer.
-    Rows with a null are left out. There is always one row per offer and measure.
+    of their differences, `std_error` its standard error, and `baseline` their mean without an
+    offer. Rows with a null are left out. There is always one row per offer and measure.
     """
     customers = (
         trial.where(has_values(*trial.columns))

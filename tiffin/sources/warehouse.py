@@ -179,8 +179,7 @@ class Warehouse(Tables):
         obsolete = []
         for folder in map(self._folder, sorted(self._folder_names())):
             weeks_in_use = set(folder.find_newest(f"{_WEEK}=*").values())
-            replaced_weeks = [path for path in folder.find(f"{_WEEK}=*") if path not in weeks_in_use]
-            obsolete += folder.obsolete() + replaced_weeks
+            obsolete += folder.obsolete() + sorted(set(folder.find(f"{_WEEK}=*")) - weeks_in_use)
         return obsolete
 
     def _run_definitions(self, path: str) -> None:
