@@ -58,12 +58,11 @@ def test_spreading_hot_keys_changes_no_result(spark, configure, how):
     assert_rows(joined, rows_of(rows.join(labels, "key", how)))
 
 
-def test_id_ranges_cover_each_week_s_ids_and_ignore_null_ones(spark):
+def test_id_ranges_cover_just_the_batch_s_ids_and_ignore_null_ones(spark):
     stored = spark.range(20)
-    ids = [(None, 1), (3, 1), (5, 1), (10, 2), (14, 2), (11, None), (None, 3)]
-    batch = small_table(spark, ids, "id bigint, week_number int")
-    parts = [within_id_range(stored, rows, "id") for rows in (batch, batch.where("id IS NULL"))]
-    assert count_rows(parts) == [3 + 5, 0]
+    batch = small_table(spark, zip([None, 3, 5, 10, 14, 11, None]), "id bigint")
+    assert_rows(within_id_range(stored, batch, "id"), zip([3, 5, 10, 11, 14]))
+    assert count_rows([within_id_range(stored, batch.where("id IS NULL"), "id")]) == [0]
 
 
 def test_spellings_are_shown_by_the_smallest(spark):
