@@ -65,7 +65,7 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_around_the_threshold_match_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(near_dedup, "TILE_SIGNATURES", 16)
-    monkeypatch.setattr(near_dedup, "TILE_SHINGLES", 50_000)
+    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 3000)
     base = prose("hot", 50 * size)
     rows = odd_documents() + [(100 + n, edited(base, n, 1 + n % 6)) for n in range(90)]
     drifting = prose("chain", 50 * size)
@@ -77,11 +77,12 @@ def test_near_duplicates_around_the_threshold_match_brute_force(spark, monkeypat
 
     expected = brute_force.near_duplicates(rows, size)
     assert (420, 80, 400, False) in expected and (399, 79, 399, True) in expected
-    assert_rows(near_dedup.near_duplicate_groups(documents(spark, rows), Similarity(size)), expected)
+    result = near_dedup.near_duplicate_groups(documents(spark, rows), Similarity(size))
+    assert_rows(result, expected)
 
 
 def test_the_tiles_alone_find_every_link(spark, monkeypatch):
-    no_pairs = spark.createDataFrame([], "source bigint, target bigint, shingles bigint")
+    no_pairs = spark.createDataFrame([], "source bigint, target bigint, distance int")
     monkeypatch.setattr(near_dedup, "_close_neighbours", lambda *_: no_pairs)
     monkeypatch.setattr(near_dedup, "TILE_SIGNATURES", 4)
     rows = [(n, edited(prose(n % 3, 100), n, n % 5)) for n in range(45)]
@@ -102,6 +103,12 @@ def test_signatures_within_the_radius_always_share_a_key(spark, index):
     assert ((index.keys(left) == index.keys(right)).sum(axis=1) == 1).all()
 
     assert (index.unpack(index.pack(left)) == left).all()
+    differences = index.differences(index.pack(left), index.pack(right))
+    shared = index.keys(left)[index.keys(left) == index.keys(right)]
+    assert index.is_close(differences).all()
+    chunks = index.chunks_of(shared, index.pack(left))
+    assert (index.first_shared_chunks(differences) == chunks).all()
+
     packed = zip(index.pack(left).tolist(), index.pack(right).tolist())
     pairs = spark.createDataFrame(list(packed), "a array<bigint>, b array<bigint>")
     assert_rows(pairs.selectExpr(index.distance_sql("a", "b")).distinct(), [(index.radius,)])

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -89,7 +90,8 @@ class MultiIndex:
         values = (shingles >> 32).astype(np.uint32)
         minima = np.empty((self.length, len(offsets) - 1), np.uint32)
         for first, end in arrays.cuts(offsets, _STRIDE):
-            part, starts = values[offsets[first] : offsets[end]], offsets[first:end] - offsets[first]
+            part = values[offsets[first] : offsets[end]]
+            starts = offsets[first:end] - offsets[first]
             for row, multiplier in zip(minima, multipliers):
                 row[first:end] = np.minimum.reduceat(part * multiplier, starts)
         return (minima.T % 2**self.bits).astype(np.uint16)
@@ -114,11 +116,31 @@ class MultiIndex:
         compared = combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors)
         return np.hstack([sum(placed[:, :, place] for place in places) for places in compared])
 
+    def differences(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """For pairs of packed signatures, one bit plane that marks the symbols that differ."""
+        planes = (left ^ right).view(np.uint64).reshape(-1, self.bits, self._words_per_plane)
+        return reduce(np.bitwise_or, planes.swapaxes(0, 1))
+
+    def is_close(self, differences: np.ndarray) -> np.ndarray:
+        return sum(np.bitwise_count(differences).T.astype(np.int32)) <= self.radius
+
+    def first_shared_chunks(self, differences: np.ndarray) -> np.ndarray:
+        """For pairs within the radius, the first chunk in which they have a key in common."""
+        places = np.arange(64 * self._words_per_plane)
+        firsts, pending = np.zeros(len(differences), np.int64), np.arange(len(differences))
+        for chunk in range(self.chunks):
+            mask = np.packbits(places // self.chunk_length == chunk).view(np.uint64)
+            errors = sum(np.bitwise_count(differences[pending] & mask).T)
+            pending = pending[errors > self.chunk_errors]
+            firsts[pending] += 1
+        return firsts
+
+    def chunks_of(self, keys: np.ndarray, signatures: np.ndarray) -> np.ndarray:
+        """The chunk that each key stands for, given one packed signature that has it."""
+        return (self.keys(self.unpack(signatures)) == keys[:, None]).argmax(axis=1) % self.chunks
+
     def distance_sql(self, left: str, right: str) -> str:
         """SQL for the number of symbols in which two columns of packed signatures differ."""
         words = self._words_per_plane
-        differing = (
-            " | ".join(f"({left}[{i}] ^ {right}[{i}])" for i in range(word, self.bits * words, words))
-            for word in range(words)
-        )
-        return " + ".join(f"bit_count({symbols})" for symbols in differing)
+        unequal = [f"({left}[{i}] ^ {right}[{i}])" for i in range(self.bits * words)]
+        return " + ".join(f"bit_count({' | '.join(unequal[i::words])})" for i in range(words))

@@ -2,18 +2,21 @@
 
 Documents with the same shingle set are one node. Nodes meet in the buckets of the multi-index
 (see `minhash`), which holds every pair within the signature radius. Such a pair is linked if its
-full sets are similar enough. Only components are wanted, so a pair is skipped exactly when its
-nodes are already known to be connected:
+full sets are similar enough. A group of n similar pages has n squared such pairs, so pairs exist
+only inside tasks, and only the links that join two components come out.
 
-1. Neighbours within each bucket are compared. That connects a group of any size in linear work.
-2. In buckets that still hold several components, each node outside the largest is compared with
-   all nodes of other components. This runs in tiles of bounded size, and only pairs within the
-   radius leave a tile.
+1. Nodes that follow each other in a bucket and lie within the radius form neighbourhoods, which are
+   cut into blocks of bounded size.
+2. Each block is compared within itself, and each node with its closest neighbour in another block.
+   That connects a group of near copies of any size in linear work.
+3. Buckets that still span several components and blocks are searched exhaustively, in bounded
+   tiles of signatures. A node's text then goes once to each block in which it has a candidate.
+
+A pair is skipped only if it has been compared or is already connected, so no link is lost.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -31,13 +34,18 @@ from tiffin.llm.minhash import MultiIndex, shingle_sets
 from tiffin.llm.probes import PROBE_SCHEMA
 from tiffin.operators.components import connected_components
 from tiffin.operators.joins import lookup
+from tiffin.operators.rows import first_per_key
 from tiffin.sources.scratch import Scratch, materialize
 
 # A tile of the Hamming join has about this many signatures on either side.
 TILE_SIGNATURES = 2000
 
-# A tile of pairs to confirm has about this many shingles.
-TILE_SHINGLES = 500_000
+# A block has about this many shingles, of which a node counts as having at least so many.
+BLOCK_SHINGLES = 1_000_000
+_MIN_WEIGHT = 200
+
+# How many pairs of signatures a task compares at a time.
+_PAIRS_AT_ONCE = 2**15
 
 _SKETCH_SCHEMA = (
     f"{KEY_SCHEMA}, doc_id bigint, n_shingles bigint, digest binary, signature array<bigint>"
@@ -47,7 +55,7 @@ _EDGE_SCHEMA = "source bigint, target bigint"
 
 @dataclass(frozen=True)
 class Similarity:
-    """Documents are linked if at least `percent` of their word shingles, taken together, are shared.
+    """Documents are linked if they share at least `percent` of all their word shingles.
 
     Words are separated by ASCII white space, and A-Z count as a-z.
     """
@@ -62,9 +70,13 @@ class Similarity:
     def sets(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return shingle_sets(pc.ascii_lower(column), self.shingle_words)
 
+    def suffices(self, shared: np.ndarray | int, sizes: np.ndarray | int) -> np.ndarray | bool:
+        """Whether so many shared shingles link two sets whose sizes add up to `sizes`."""
+        return 100 * shared >= self.percent * (sizes - shared)
+
     def links(self, left: np.ndarray, right: np.ndarray) -> bool:
         shared = np.count_nonzero(arrays.find_sorted(left, right)[1])
-        return 100 * shared >= self.percent * (len(left) + len(right) - shared)
+        return self.suffices(shared, len(left) + len(right))
 
 
 def near_duplicate_groups(
@@ -136,16 +148,21 @@ def _components(
     """The `component` of each `node` that has a link."""
     members = scratch.materialize(_bucket_members(nodes, index))
     met = nodes.join(members.select("node").distinct(), "node")
-    met = met.select("node", "n_shingles", "signature", *(f"first.{name}" for name in KEY))
-    suspects = scratch.materialize(corpus.attach(rows, met).dropDuplicates(KEY))
-    signatures = suspects.select("node", "n_shingles", "signature")
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        return scratch.materialize(_confirm(scratch.materialize(pairs), suspects, similarity))
-
-    links = confirmed(_close_neighbours(members, signatures, index))
+    met = scratch.materialize(met.select("node", "n_shingles", "signature", "first.*"))
+    neighbours = scratch.materialize(_close_neighbours(members, met, index))
+    blocks = scratch.materialize(_blocks(met, connected_components(neighbours)))
+    suspects = corpus.attach(rows, met.join(blocks, "node")).dropDuplicates(KEY)
+    suspects = scratch.materialize(suspects.select("node", "block", "signature", "text"))
+
+    alone = suspects.withColumn("component", F.col("node"))
+    links = _confirm(_first_visits(neighbours, blocks), alone, similarity, index)
     components = connected_components(links).toDF("node", "component")
-    further = confirmed(_close_strangers(members, signatures, components, index, scratch))
+
+    labelled = suspects.join(components, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    entries = _unsettled_entries(members, scratch.materialize(labelled.drop("text")), scratch)
+    visits = scratch.materialize(_further_visits(entries, index))
+    further = scratch.materialize(_confirm(visits, labelled, similarity, index))
     if further.isEmpty():
         return components
     return connected_components(further.union(components)).toDF("node", "component")
@@ -183,11 +200,14 @@ def _bucket_members(nodes: DataFrame, index: MultiIndex) -> DataFrame:
                 owners = np.repeat(np.arange(len(keys)), keys.shape[1])
                 yield probes.occurrence_probes(block.select(["node"]), owners, keys.ravel())
 
-    sent = nodes.select("node", "signature").mapInArrow(probe, f"node bigint, {PROBE_SCHEMA}")
+    # Each signature becomes many keys, so the few files of signatures are spread out first.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = nodes.select("node", "signature").repartition(tasks, "node")
+    sent = spread.sortWithinPartitions("node").mapInArrow(probe, f"node bigint, {PROBE_SCHEMA}")
     return probes.recurring(sent).withColumnRenamed("fingerprint", "bucket")
 
 
-def _close_neighbours(members: DataFrame, signatures: DataFrame, index: MultiIndex) -> DataFrame:
+def _close_neighbours(members: DataFrame, nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """The pairs within the radius among nodes that follow each other in a bucket."""
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,105 +217,149 @@ def _close_neighbours(members: DataFrame, signatures: DataFrame, index: MultiInd
             pairs = pa.table({"source": nodes[follows - 1], "target": nodes[follows]})
             yield from pairs.group_by(pairs.column_names, False).aggregate([]).to_batches()
 
-    # Ranges cut a hot bucket into pieces. What a cut separates is joined by `_close_strangers`.
+    # Ranges cut a hot bucket into pieces. What a cut separates is joined by the exhaustive search.
     ordered = members.repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
+    signatures = nodes.select("node", "signature")
     return (
         ordered.mapInArrow(chain, _EDGE_SCHEMA)
         .distinct()
-        .join(signatures.toDF("source", "source_size", "source_signature"), "source")
-        .join(signatures.toDF("target", "target_size", "target_signature"), "target")
-        .where(_within_radius(index))
-        .selectExpr("source", "target", "source_size + target_size AS shingles")
+        .join(signatures.toDF("source", "one"), "source")
+        .join(signatures.toDF("target", "other"), "target")
+        .selectExpr("source", "target", f"{index.distance_sql('one', 'other')} AS distance")
+        .where(F.col("distance") <= index.radius)
     )
 
 
-def _close_strangers(
-    members: DataFrame,
-    signatures: DataFrame,
-    components: DataFrame,
-    index: MultiIndex,
-    scratch: Scratch,
-) -> DataFrame:
-    """All pairs within the radius that share a bucket but not yet a component."""
-    labelled = scratch.materialize(
-        members.join(components, "node", "left").withColumn(
-            "component", F.coalesce("component", "node")
-        )
+def _blocks(nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    """The `block` of each `node`: its neighbourhood, or a bounded part of a large one."""
+    placed = nodes.join(neighbourhoods.toDF("node", "area"), "node", "left").select(
+        "node",
+        F.coalesce("area", "node").alias("area"),
+        F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"),
+    )
+    parts = placed.groupBy("area").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts"))
+    part = F.pmod(F.xxhash64("node"), "parts")
+    return lookup(placed, parts, ["area"]).select("node", F.xxhash64("area", part).alias("block"))
+
+
+def _first_visits(neighbours: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each `node` with the blocks to be `visited`: its own, and that of its closest neighbour."""
+    bridges = (
+        neighbours.join(blocks.toDF("source", "source_block"), "source")
+        .join(blocks.toDF("target", "target_block"), "target")
+        .where("source_block != target_block")
     )
+    closest = first_per_key(bridges, ["source"], ["distance", "target"])
+    across = closest.selectExpr("stack(2, source, target_block, target, source_block)").distinct()
+    return blocks.toDF("node", "visited").union(across)
+
+
+def _unsettled_entries(members: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """The members of buckets that span components and blocks, and the shape of their tiles.
+
+    Only the nodes `outside` a bucket's largest component have to meet all the others.
+    """
     size, largest = F.sum("count"), F.max(F.struct("count", "component"))
-    mixed = scratch.materialize(
-        labelled.groupBy("bucket", "component")
-        .count()
+    unsettled = scratch.materialize(
+        members.join(nodes, "node")
+        .groupBy("bucket", "component")
+        .agg(F.count("*").alias("count"), F.min("block").alias("low"), F.max("block").alias("high"))
         .groupBy("bucket")
         .agg(
+            (F.min("low") != F.max("high")).alias("spans_blocks"),
             largest["component"].alias("largest"),
             F.ceil((size - largest["count"]) / TILE_SIGNATURES).alias("tile_rows"),
             F.ceil(size / TILE_SIGNATURES).alias("tile_columns"),
         )
-        .where("tile_rows > 0")
+        .where("spans_blocks AND tile_rows > 0")
     )
-    entries = lookup(labelled, mixed, ["bucket"], spread_by="node").join(signatures, "node")
-    entries = scratch.materialize(entries.withColumn("outside", F.expr("component != largest")))
-
-    def side(nodes: DataFrame, name: str, own: str, other: str) -> DataFrame:
-        """The nodes in their `own` line of the bucket's tiles, copied along that line."""
-        return nodes.selectExpr(
-            "bucket",
-            f"pmod(xxhash64(node), {own}s) AS {own}",
-            f"explode(sequence(0, {other}s - 1)) AS {other}",
-            f"node AS {name}",
-            f"n_shingles AS {name}_size",
-            *(f"{column} AS {name}_{column}" for column in ("signature", "component", "outside")),
-        )
-
-    sources = side(entries.where("outside"), "source", "tile_row", "tile_column")
-    targets = side(entries, "target", "tile_column", "tile_row")
+    entries = lookup(members, unsettled, ["bucket"], spread_by="node").join(nodes, "node")
+    return entries.withColumn("outside", F.expr("component != largest"))
+
+
+def _further_visits(entries: DataFrame, index: MultiIndex) -> DataFrame:
+    """Each `node` with the other blocks in which it has an unconnected node within the radius."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tiles in texts.whole_groups(batches, "tile"):
+            nodes, blocks = tiles["node"].to_numpy(), tiles["block"].to_numpy()
+            for one, other in _close_pairs(tiles, index):
+                visits = {"node": nodes[np.r_[one, other]], "visited": blocks[np.r_[other, one]]}
+                yield from pa.table(visits).group_by([*visits], False).aggregate([]).to_batches()
+
+    # Every node lies in one column of its bucket's tiles. An outside node also seeks along a row.
+    places = """concat(
+        transform(sequence(0, tile_rows - 1), line -> struct(
+            xxhash64(bucket, line, pmod(xxhash64(node), tile_columns)) AS tile, false AS seeks)),
+        transform(if(outside, sequence(0, tile_columns - 1), array()), line -> struct(
+            xxhash64(bucket, pmod(xxhash64(node), tile_rows), line) AS tile, true AS seeks))
+    )"""
     return (
-        sources.join(targets.hint("merge"), ["bucket", "tile_row", "tile_column"])
-        .where("source_component != target_component AND (source < target OR NOT target_outside)")
-        .where(_within_radius(index))
-        .selectExpr(
-            "least(source, target) AS source",
-            "greatest(source, target) AS target",
-            "source_size + target_size AS shingles",
-        )
+        entries.selectExpr("bucket", "node", "block", "component", "signature", f"inline({places})")
+        .repartition("tile")
+        .sortWithinPartitions("tile", "seeks")
+        .mapInArrow(search, "node bigint, visited bigint")
         .distinct()
     )
 
 
-def _within_radius(index: MultiIndex) -> str:
-    return f"{index.distance_sql('source_signature', 'target_signature')} <= {index.radius}"
-
-
-def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough.
-
-    Pairs are dealt to a square of tiles by a hash of either end. A text is sent once to each tile
-    that needs it, so a node with very many partners travels far less than once per pair.
-    """
-    shingles = pairs.agg(F.sum("shingles")).first()[0]
-    if not shingles:
-        return pairs.select("source", "target")
-    side = math.ceil(math.sqrt(shingles / TILE_SHINGLES))
-    tile = F.expr(f"pmod(xxhash64(source), {side}) * {side} + pmod(xxhash64(target), {side})")
-    needed = (
-        pairs.select(tile.alias("tile"), F.expr("stack(2, source, target, target) AS (node, other)"))
-        .groupBy("node", "tile")
-        .agg(F.collect_list("other").alias("partners"))
-    )
+def _close_pairs(tiles: pa.RecordBatch, index: MultiIndex) -> Iterator[tuple[np.ndarray, ...]]:
+    """The row numbers of unsettled pairs within the radius. In each tile the seekers come last."""
+    buckets, blocks, components = (tiles[c].to_numpy() for c in ("bucket", "block", "component"))
+    signatures = tiles["signature"].flatten().to_numpy().reshape(tiles.num_rows, -1)
+    seeks = texts.flags(tiles["seeks"])
+    offsets = np.append(np.flatnonzero(arrays.run_starts(tiles["tile"].to_numpy())), len(seeks))
+    seekers, own_tiles = np.flatnonzero(seeks), arrays.owners(offsets)[seeks]
+    counts = arrays.totals(~seeks, offsets)[own_tiles]
+    chunks = index.chunks_of(buckets.view(np.uint64), signatures)
+
+    for first, end in arrays.cuts(arrays.offsets_of(counts), _PAIRS_AT_ONCE):
+        one = np.repeat(seekers[first:end], counts[first:end])
+        other = arrays.ranges(offsets[own_tiles[first:end]], counts[first:end])
+        unsettled = (components[one] != components[other]) & (blocks[one] != blocks[other])
+        one, other = one[unsettled], other[unsettled]
+        differences = index.differences(signatures[one], signatures[other])
+        close = np.flatnonzero(index.is_close(differences))
+        # A pair meets in many buckets, of which only those of its first shared chunk report it.
+        close = close[index.first_shared_chunks(differences[close]) == chunks[one[close]]]
+        yield one[close], other[close]
+
+
+def _confirm(
+    visits: DataFrame, suspects: DataFrame, similarity: Similarity, index: MultiIndex
+) -> DataFrame:
+    """Links that span the components among the nodes of each two blocks that visit each other."""
 
     def confirm(members: pa.Table) -> pa.Table:
-        sets = {}
-        for block in texts.blocks(members.to_batches()):
-            hashes, offsets = similarity.sets(block["text"])
-            sets.update(zip(block["node"].to_pylist(), np.split(hashes, offsets[1:-1])))
-        links = [
-            (node, partner)
-            for node, partners in zip(members["node"].to_pylist(), members["partners"].to_pylist())
-            for partner in partners
-            if similarity.links(sets[node], sets[partner])
-        ]
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["source", "target"])
-
-    with_texts = needed.join(suspects.select("node", "text").hint("merge"), "node")
-    return with_texts.groupBy("tile").applyInArrow(confirm, _EDGE_SCHEMA)
+        links = np.array([*_spanning_links(members, similarity, index)], np.int64).reshape(-1, 2)
+        return pa.table(list(members["node"].to_numpy()[links].T), ["source", "target"])
+
+    meeting = F.xxhash64(F.least("block", "visited"), F.greatest("block", "visited"))
+    with_texts = visits.join(suspects.hint("merge"), "node").withColumn("meeting", meeting)
+    return with_texts.groupBy("meeting").applyInArrow(confirm, _EDGE_SCHEMA)
+
+
+def _spanning_links(
+    members: pa.Table, similarity: Similarity, index: MultiIndex
+) -> Iterator[tuple[int, int]]:
+    """Compare the full sets of rows that are within the radius and not yet connected."""
+    sets = []
+    for block in texts.blocks(members.to_batches()):
+        hashes, offsets = similarity.sets(block["text"])
+        sets += np.split(hashes, offsets[1:-1])
+    sizes = np.array([len(shingles) for shingles in sets])
+    signatures = pc.list_flatten(members["signature"]).to_numpy().reshape(len(sets), -1)
+    labels = members["component"].to_numpy().copy()
+
+    # A shingle that no other member has cannot be shared, which rules out most pages of a template.
+    _, places = texts.distinct(pa.array(np.concatenate(sets)))
+    shareable = arrays.totals((np.bincount(places) > 1)[places], arrays.offsets_of(sizes))
+
+    for one in range(len(sets) - 1):
+        others = one + 1 + np.flatnonzero(labels[one + 1 :] != labels[one])
+        at_most = np.minimum(shareable[one], shareable[others])
+        others = others[similarity.suffices(at_most, sizes[one] + sizes[others])]
+        for other in others[index.is_close(index.differences(signatures[one], signatures[others]))]:
+            if labels[other] != labels[one] and similarity.links(sets[one], sets[other]):
+                labels[labels == labels[other]] = labels[one]
+                yield one, other

@@ -44,7 +44,7 @@ _RESULT_SCHEMA = f"doc_id bigint, kept binary, n_bytes bigint, n_removed bigint,
 
 
 class _Segments(NamedTuple):
-    """Runs of strings with the same anchor; `recurs` if two of them may find it in different places."""
+    """Runs of strings with the same anchor; `recurs` if the anchor occurs twice within a run."""
 
     rows: np.ndarray
     starts: np.ndarray
@@ -214,8 +214,7 @@ def _search_shards(segments: DataFrame, length: int, shard_bytes: int) -> DataFr
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """Segments that are sorted by anchor, in shards of whole anchors that occur at least twice."""
-
-    def split(segments: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    for segments in texts.whole_groups(batches, "anchor"):
         firsts = np.flatnonzero(arrays.run_starts(segments["anchor"].to_numpy()))
         groups = np.append(firsts, segments.num_rows)
         occurrences = segments["copies"].to_numpy() + texts.flags(segments["recurs"])
@@ -226,16 +225,6 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.
         for first, end in arrays.cuts(offsets[groups], shard_bytes):
             yield segments[groups[first] : groups[end]]
 
-    unfinished = []
-    for batch in batches:
-        segments = pa.concat_batches([*unfinished, batch])
-        anchors = segments["anchor"].to_numpy()
-        last = int(np.searchsorted(anchors, anchors[-1]))
-        yield from split(segments[:last])
-        unfinished = [segments[last:]]
-    for segments in unfinished:
-        yield from split(segments)
-
 
 def _repeated_spans(segments: pa.Array, copies: np.ndarray, length: int) -> pa.ListArray:
     """Per segment of a shard, the runs covered by strings that occur at least twice in it."""

@@ -27,6 +27,18 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterat
     return (batch[rows] for batch in batches for rows in slices(batch["text"], size))
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by an integer column, in batches that never split one of its values."""
+    unfinished = []
+    for batch in batches:
+        rows = pa.concat_batches([*unfinished, batch])
+        values = rows[column].to_numpy()
+        if last := int(np.searchsorted(values, values[-1])):
+            yield rows[:last]
+        unfinished = [rows[last:]]
+    yield from unfinished
+
+
 def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null texts end to end, and the offsets of the texts among them."""
     texts = texts.cast(pa.large_binary())
