@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.functions.constraints import has_null_key, is_too_long
@@ -54,40 +54,56 @@ class LoadRefused(Exception):
         super().__init__(f"Week {week} was refused. {'; '.join(details)}")
 
 
+class _ParsedWeek:
+    """One week's dump, parsed and searched for malformed lines. Neither needs the tables."""
+
+    def __init__(self, spark: SparkSession, path: str, week: int, scratch: Scratch):
+        self.week = week
+        self._dump = read_weekly_csv(spark, path, week, scratch)
+        first_line = F.to_json(F.min(F.struct("file_name", "line_no")))
+        faults = self._dump.malformed.groupBy("reason").agg(F.count("*"), first_line)
+        self._faults = [Fault("dump", *fault) for fault in faults.collect()]
+
+    def load(self, warehouse: Warehouse, resume: bool) -> dict[str, int]:
+        if self._faults:
+            raise LoadRefused(self.week, self._faults)
+        return load_week(warehouse, self._dump.records, self.week, resume)
+
+
 def ingest_week(warehouse: Warehouse, path: str, week: int, resume: bool = False) -> dict[str, int]:
     """Load one week's dump file, or folder of files. See `load_week`.
 
     A single malformed line refuses the week.
     """
     with Scratch(warehouse.spark) as scratch:
-        dump = read_weekly_csv(warehouse.spark, path, week, scratch)
-        first_line = F.to_json(F.min(F.struct("file_name", "line_no")))
-        faults = dump.malformed.groupBy("reason").agg(F.count("*"), first_line).collect()
-        if faults:
-            raise LoadRefused(week, [Fault("dump", *fault) for fault in faults])
-        return load_week(warehouse, dump.records, week, resume)
+        return _ParsedWeek(warehouse.spark, path, week, scratch).load(warehouse, resume)
 
 
 def ingest_weeks(warehouse: Warehouse, paths: Mapping[int, str], resume: bool = False) -> DataFrame:
     """Load several weeks' dumps in ascending order; a refused week does not stop later ones.
 
-    Returns per week and table whether it was `loaded`, else the `refusal`, and as read back from
-    the table afterwards its `rows_added`, `row_count` and `id_sum`.
+    The dumps are parsed side by side. Returns per week and table whether it was `loaded`, else the
+    `refusal`, and as read back afterwards its `rows_added`, `row_count` and `id_sum`.
     """
     report = []
-    before = control_totals(warehouse)
-    for week in sorted(paths):
-        refusal = None
-        try:
-            ingest_week(warehouse, paths[week], week, resume)
-        except LoadRefused as error:
-            log.warning("%s", error)
-            refusal = str(error)
-        after = control_totals(warehouse)
-        for name, (rows, id_sum) in after.items():
-            added = rows - before[name].rows
-            report.append((week, name, not refusal, added, rows, id_sum, refusal))
-        before = after
+    with Scratch(warehouse.spark) as scratch:
+
+        def parse(week: int) -> _ParsedWeek:
+            return _ParsedWeek(warehouse.spark, paths[week], week, scratch)
+
+        before = control_totals(warehouse)
+        for parsed in run_concurrently(warehouse.spark, parse, sorted(paths)):
+            refusal = None
+            try:
+                parsed.load(warehouse, resume)
+            except LoadRefused as error:
+                log.warning("%s", error)
+                refusal = str(error)
+            after = control_totals(warehouse)
+            for name, (rows, id_sum) in after.items():
+                added = rows - before[name].rows
+                report.append((parsed.week, name, not refusal, added, rows, id_sum, refusal))
+            before = after
     return small_table(warehouse.spark, report, _REPORT_SCHEMA)
 
 
