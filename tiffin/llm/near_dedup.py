@@ -154,14 +154,14 @@ def _components(
     suspects = corpus.attach(rows, met.join(blocks, "node")).dropDuplicates(KEY)
     suspects = scratch.materialize(suspects.select("node", "block", "signature", "text"))
 
-    alone = suspects.withColumn("component", F.col("node"))
-    links = _confirm(_first_visits(neighbours, blocks), alone, similarity, index)
+    unlinked = suspects.withColumn("component", F.col("node"))
+    links = _confirm(_first_visits(neighbours, blocks), unlinked, similarity, index)
     components = connected_components(links).toDF("node", "component")
 
     labelled = suspects.join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
-    entries = _unsettled_entries(members, scratch.materialize(labelled.drop("text")), scratch)
-    visits = scratch.materialize(_further_visits(entries, index))
+    tiles = _unsettled_tiles(members, scratch.materialize(labelled.drop("text")), scratch)
+    visits = _further_visits(tiles, index)
     further = scratch.materialize(_confirm(visits, labelled, similarity, index))
     if further.isEmpty():
         return components
@@ -231,53 +231,76 @@ def _close_neighbours(members: DataFrame, nodes: DataFrame, index: MultiIndex) -
 
 
 def _blocks(nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """The `block` of each `node`: its neighbourhood, or a bounded part of a large one."""
+    """Each `node`'s `block`: its neighbourhood, a bounded part of that, or itself `alone`."""
     placed = nodes.join(neighbourhoods.toDF("node", "area"), "node", "left").select(
         "node",
+        F.isnull("area").alias("alone"),
         F.coalesce("area", "node").alias("area"),
         F.greatest("n_shingles", F.lit(_MIN_WEIGHT)).alias("weight"),
     )
     parts = placed.groupBy("area").agg(F.ceil(F.sum("weight") / BLOCK_SHINGLES).alias("parts"))
-    part = F.pmod(F.xxhash64("node"), "parts")
-    return lookup(placed, parts, ["area"]).select("node", F.xxhash64("area", part).alias("block"))
+    block = F.xxhash64("area", F.pmod(F.xxhash64("node"), "parts"))
+    return lookup(placed, parts, ["area"]).select("node", block.alias("block"), "alone")
 
 
 def _first_visits(neighbours: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each `node` with the blocks to be `visited`: its own, and that of its closest neighbour."""
+    homes = blocks.where("NOT alone").select("node", F.col("block").alias("visited"))
     bridges = (
-        neighbours.join(blocks.toDF("source", "source_block"), "source")
-        .join(blocks.toDF("target", "target_block"), "target")
+        neighbours.join(homes.toDF("source", "source_block"), "source")
+        .join(homes.toDF("target", "target_block"), "target")
         .where("source_block != target_block")
     )
     closest = first_per_key(bridges, ["source"], ["distance", "target"])
     across = closest.selectExpr("stack(2, source, target_block, target, source_block)").distinct()
-    return blocks.toDF("node", "visited").union(across)
+    return homes.union(across)
 
 
-def _unsettled_entries(members: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """The members of buckets that span components and blocks, and the shape of their tiles.
+def _unsettled_tiles(members: DataFrame, nodes: DataFrame, scratch: Scratch) -> DataFrame:
+    """Nodes by `tile`, such that every unsettled pair of a bucket has one end that `seeks` there.
 
-    Only the nodes `outside` a bucket's largest component have to meet all the others.
+    A large block fills hundreds of buckets. So the largest block of a bucket is its host and stays
+    out of it. The guests meet the whole host once instead, however many buckets they share.
     """
-    size, largest = F.sum("count"), F.max(F.struct("count", "component"))
-    unsettled = scratch.materialize(
-        members.join(nodes, "node")
-        .groupBy("bucket", "component")
-        .agg(F.count("*").alias("count"), F.min("block").alias("low"), F.max("block").alias("high"))
+    placed = members.join(nodes.drop("signature"), "node")
+    buckets = scratch.materialize(
+        placed.groupBy("bucket", "block", "component")
+        .count()
         .groupBy("bucket")
         .agg(
-            (F.min("low") != F.max("high")).alias("spans_blocks"),
-            largest["component"].alias("largest"),
-            F.ceil((size - largest["count"]) / TILE_SIGNATURES).alias("tile_rows"),
-            F.ceil(size / TILE_SIGNATURES).alias("tile_columns"),
+            F.expr("min(block) != max(block) AND min(component) != max(component) AS unsettled"),
+            F.max(F.struct("count", "block", "component")).alias("host"),
+            F.sum("count").alias("size"),
         )
-        .where("spans_blocks AND tile_rows > 0")
+        .where("unsettled")
     )
-    entries = lookup(members, unsettled, ["bucket"], spread_by="node").join(nodes, "node")
-    return entries.withColumn("outside", F.expr("component != largest"))
+    guests = lookup(placed, buckets, ["bucket"], spread_by="node", like=members)
+    guests = scratch.materialize(guests.where("block != host.block"))
 
+    # Guests of the host's component need not look for each other.
+    among_guests = guests.where("size - host.count > 1").selectExpr(
+        "bucket AS place", "node", "component != host.component AS seeks", "true AS is_sought"
+    )
+    at_hosts = guests.selectExpr("host.block", "node", "true", "false").distinct()
+    hosts = nodes.selectExpr("block", "node", "false", "true")
+    return _tiles(among_guests.union(at_hosts).union(hosts), scratch).join(nodes, "node")
+
+
+def _tiles(entries: DataFrame, scratch: Scratch) -> DataFrame:
+    """Cut each `place` into a grid in which each node that `seeks` meets each that `is_sought`."""
+    rows, columns = (F.ceil(F.count_if(role) / TILE_SIGNATURES) for role in ("seeks", "is_sought"))
+    grids = entries.groupBy("place").agg(rows.alias("height"), columns.alias("width"))
+    grids = scratch.materialize(grids.where("height > 0"))
+    cells = """concat(
+        transform(if(is_sought, sequence(0, height - 1), array()), line -> struct(
+            xxhash64(place, line, pmod(xxhash64(node), width)) AS tile, false AS seeks)),
+        transform(if(seeks, sequence(0, width - 1), array()), line -> struct(
+            xxhash64(place, pmod(xxhash64(node), height), line) AS tile, true AS seeks))
+    )"""
+    return lookup(entries, grids, ["place"]).selectExpr("place", "node", f"inline({cells})")
 
-def _further_visits(entries: DataFrame, index: MultiIndex) -> DataFrame:
+
+def _further_visits(tiled: DataFrame, index: MultiIndex) -> DataFrame:
     """Each `node` with the other blocks in which it has an unconnected node within the radius."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -287,31 +310,20 @@ def _further_visits(entries: DataFrame, index: MultiIndex) -> DataFrame:
                 visits = {"node": nodes[np.r_[one, other]], "visited": blocks[np.r_[other, one]]}
                 yield from pa.table(visits).group_by([*visits], False).aggregate([]).to_batches()
 
-    # Every node lies in one column of its bucket's tiles. An outside node also seeks along a row.
-    places = """concat(
-        transform(sequence(0, tile_rows - 1), line -> struct(
-            xxhash64(bucket, line, pmod(xxhash64(node), tile_columns)) AS tile, false AS seeks)),
-        transform(if(outside, sequence(0, tile_columns - 1), array()), line -> struct(
-            xxhash64(bucket, pmod(xxhash64(node), tile_rows), line) AS tile, true AS seeks))
-    )"""
-    return (
-        entries.selectExpr("bucket", "node", "block", "component", "signature", f"inline({places})")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "seeks")
-        .mapInArrow(search, "node bigint, visited bigint")
-        .distinct()
-    )
+    ordered = tiled.repartition("tile").sortWithinPartitions("tile", "seeks")
+    return ordered.mapInArrow(search, "node bigint, visited bigint").distinct()
 
 
 def _close_pairs(tiles: pa.RecordBatch, index: MultiIndex) -> Iterator[tuple[np.ndarray, ...]]:
     """The row numbers of unsettled pairs within the radius. In each tile the seekers come last."""
-    buckets, blocks, components = (tiles[c].to_numpy() for c in ("bucket", "block", "component"))
+    places, blocks, components = (tiles[c].to_numpy() for c in ("place", "block", "component"))
     signatures = tiles["signature"].flatten().to_numpy().reshape(tiles.num_rows, -1)
     seeks = texts.flags(tiles["seeks"])
     offsets = np.append(np.flatnonzero(arrays.run_starts(tiles["tile"].to_numpy())), len(seeks))
     seekers, own_tiles = np.flatnonzero(seeks), arrays.owners(offsets)[seeks]
     counts = arrays.totals(~seeks, offsets)[own_tiles]
-    chunks = index.chunks_of(buckets.view(np.uint64), signatures)
+    chunks = index.chunks_of(places.view(np.uint64), signatures)
+    is_host = places == blocks
 
     for first, end in arrays.cuts(arrays.offsets_of(counts), _PAIRS_AT_ONCE):
         one = np.repeat(seekers[first:end], counts[first:end])
@@ -321,7 +333,8 @@ def _close_pairs(tiles: pa.RecordBatch, index: MultiIndex) -> Iterator[tuple[np.
         differences = index.differences(signatures[one], signatures[other])
         close = np.flatnonzero(index.is_close(differences))
         # A pair meets in many buckets, of which only those of its first shared chunk report it.
-        close = close[index.first_shared_chunks(differences[close]) == chunks[one[close]]]
+        is_first = index.first_shared_chunks(differences[close]) == chunks[one[close]]
+        close = close[is_first | is_host[other[close]]]
         yield one[close], other[close]
 
 
