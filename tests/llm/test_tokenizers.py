@@ -78,7 +78,9 @@ def test_the_bpe_query_matches_the_library(spark, sample_dir, library):
         ids = library.encode(text or "", add_special_tokens=False).ids
         contents = np.array(ids, "<u4"), library.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
-    assert_rows(queries.bpe_round_trip(spark, sample_dir), expected)
+    result = queries.bpe_round_trip(spark, sample_dir)
+    assert result._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    assert_rows(result, expected)
 
 
 def test_words_are_counted_over_all_partitions(spark, model):

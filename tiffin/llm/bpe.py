@@ -28,6 +28,9 @@ from tiffin.sources.scratch import Scratch
 # A task adds up the counts of about this many chunks before it splits them into words.
 _COUNTED_CHUNKS = 1_000_000
 
+# So many ids are decoded at a time.
+_DECODED_IDS = 2**19
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -96,36 +99,53 @@ def encode(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     no tokens. Only `text` is read, so null ids and repeated rows pass through, as does an empty
     table.
     """
+    encoded = documents.withColumn("token_ids", token_ids(lexicon))
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+
+
+def token_ids(lexicon: Lexicon) -> Column:
+    """The ids of the column `text`; see `encode`."""
     splitter, merges, file_name = lexicon.model.splitter, lexicon.model.merges, lexicon.file_name
 
     def prepare() -> Callable[[pa.Array], pa.Array]:
         transducer = Transducer(SparkFiles.get(file_name))
         return lambda block: _encode_block(block, splitter, transducer, merges)
 
-    encoded = documents.withColumn("token_ids", corpus.per_text(prepare, "array<int>"))
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    return corpus.per_text(prepare, "array<int>")
 
 
-def decode(token_ids: Column | str, model: BpeModel) -> Column:
+def decode(ids: Column | str, model: BpeModel) -> Column:
     """The tokens of a list of ids, joined by spaces as the tokenizer's own decoding does.
 
     Word ends keep their marker. Null and unknown ids are skipped, and a null list is empty.
     """
+    return with_decoded_text(ids, model)["decoded"]
+
+
+def with_decoded_text(ids: Column | str, model: BpeModel) -> Column:
+    """A struct of the `token_ids` and the text `decoded` from them.
+
+    Spark runs directly nested functions in one Python worker, block by block. So whatever takes
+    this struct of `token_ids(...)` sees both without a whole batch of either being held.
+    """
     tokens = model.tokens
 
-    def decode_slice(lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        known = (ids >= 0) & (ids < len(tokens))
-        spelled = texts.as_lists(tokens.take(ids[known]), arrays.offsets_of(known)[offsets])
-        return pc.binary_join(spelled, " ")
+    def offsets_of(lists: pa.ListArray) -> np.ndarray:
+        return arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+
+    def decode_block(lists: pa.ListArray) -> pa.Array:
+        numbers = lists.flatten().fill_null(-1).to_numpy()
+        known = (numbers >= 0) & (numbers < len(tokens))
+        offsets = arrays.offsets_of(known)[offsets_of(lists)]
+        decoded = pc.binary_join(texts.as_lists(tokens.take(numbers[known]), offsets), " ")
+        return texts.as_structs(token_ids=lists, decoded=decoded)
 
-    def decode_lists(lists: pa.Array) -> pa.Array:
-        offsets = arrays.offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        parts = [decode_slice(lists[first:end]) for first, end in arrays.cuts(offsets, 2**19)]
-        return pa.concat_arrays(parts)
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in columns:
+            for first, end in arrays.cuts(offsets_of(lists), _DECODED_IDS):
+                yield decode_block(lists[first:end])
 
-    return F.arrow_udf(decode_lists, "string")(token_ids)
+    return F.arrow_udf(run, "struct<token_ids: array<int>, decoded: string>")(ids)
 
 
 def _encode_block(

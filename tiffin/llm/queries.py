@@ -7,15 +7,16 @@ that two runs can be compared cheaply; the operators themselves return them in f
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiffin.llm import arrays, bpe, pii, toxicity
+from tiffin.llm import arrays, bpe, pii, texts, toxicity
 from tiffin.llm.bpe_model import BpeModel
-from tiffin.llm.corpus import read_table, tokenizer_file
+from tiffin.llm.corpus import read_table, tokenizer_file, with_fields
 from tiffin.llm.decontamination import contamination
 from tiffin.llm.exact_dedup import duplicate_groups
 from tiffin.llm.language_id import identify_language, learn_dictionaries
@@ -48,18 +49,24 @@ def with_bpe_digests(documents: DataFrame, tokenizer_dir: str | None = None) ->
     The ids are hashed as little-endian unsigned 32-bit integers.
     """
 
-    def hash_ids(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-        bounds = pairwise(arrays.offsets_of(lists.value_lengths().to_numpy()))
-        return pa.array([hashlib.sha256(ids[a:b]).hexdigest() for a, b in bounds], pa.string())
+    def hashed(contents: Iterable) -> pa.Array:
+        return pa.array([hashlib.sha256(content).hexdigest() for content in contents])
+
+    def digest(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists, decoded in (block.flatten() for block in blocks):
+            counts = lists.value_lengths().cast(pa.int64())
+            ids = lists.flatten().to_numpy().astype("<u4")
+            yield texts.as_structs(
+                token_ids=lists,
+                n_tokens=counts,
+                ids_sha256=hashed(ids[a:b] for a, b in pairwise(arrays.offsets_of(counts))),
+                decoded_sha256=hashed(text.as_buffer() for text in decoded),
+            )
 
     model = BpeModel.load(tokenizer_file(BPE_FILE, tokenizer_dir))
-    return bpe.encode(documents, bpe.compile_lexicon(documents, model)).withColumns(
-        {
-            "ids_sha256": F.arrow_udf(hash_ids, "string")("token_ids"),
-            "decoded_sha256": F.sha2(bpe.decode("token_ids", model), 256),
-        }
-    )
+    round_trip = bpe.with_decoded_text(bpe.token_ids(bpe.compile_lexicon(documents, model)), model)
+    fields = "token_ids array<int>, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    return with_fields(documents, F.arrow_udf(digest, fields)(round_trip))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
