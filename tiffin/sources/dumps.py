@@ -8,6 +8,7 @@ lines are skipped, and lines may end in a carriage return.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,7 +74,7 @@ def read_weekly_csv(
 
     `file_name` is the path below that folder, and `line_id` numbers all lines by file name and
     position. `file_week` is `week`, or else the first number after "week" in the file name, or else
-    in the name of the folder.
+    that of the folder, if it is named just like `week=18`.
     """
     return parse_file_text(*_read_file_text(spark, path), scratch or Scratch(spark), week)
 
@@ -156,7 +157,8 @@ def _describe_splits(lines: DataFrame, folder: str, week: int | None) -> DataFra
         F.count("*").alias("lines"), F.max("position").alias("last_position")
     )
     file_name = _file_name(lines.sparkSession, folder)
-    names = F.concat_ws("/", file_name, F.lit(base_name(folder.rstrip("/"))))
+    week_folder = re.fullmatch(_WEEK_IN_NAME, base_name(folder.rstrip("/")))
+    names = F.concat(file_name, F.lit(f"/{week_folder[0]}")) if week_folder else file_name
     named_week = F.regexp_extract(names, _WEEK_IN_NAME, 1).try_cast("int")
 
     def shift(so_far: Window) -> Column:
