@@ -20,6 +20,12 @@ from tiffin.llm.substring_dedup import doubling_lengths, remove_repeated_passage
 from tiffin.llm.suffix_dedup import remove_repeated_strings
 
 
+@pytest.fixture
+def small_batches(configure):
+    """Makes blocks, tiles and shards span several Arrow batches, as they do in a large corpus."""
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "23"})
+
+
 def assert_same_rows(result, expected):
     assert Counter(map(repr, rows_of(result))) == Counter(map(repr, expected))
 
@@ -62,6 +68,7 @@ def test_exactly_one_whole_row_of_each_group_stays(spark):
     assert_rows(near.select(shown), [rows[0], rows[3], rows[5], rows[6]])
 
 
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates_around_the_threshold_match_brute_force(spark, monkeypatch, size):
     monkeypatch.setattr(near_dedup, "TILE_SIGNATURES", 16)
@@ -131,6 +138,7 @@ def test_repeated_passages_of_odd_documents_match_brute_force(spark):
     assert_same_rows(result, brute_force.without_repeated_passages(rows, 50))
 
 
+@pytest.mark.usefixtures("small_batches")
 @pytest.mark.parametrize(("window", "first_length"), [(12, 2), (11, 11)])
 def test_chance_repeats_of_two_words_match_brute_force(spark, window, first_length):
     chance = random.Random(window)
@@ -163,6 +171,7 @@ def test_repeated_strings_match_brute_force_however_small_the_shards(spark, shar
     assert_same_rows(result, brute_force.without_repeated_strings(rows, 200))
 
 
+@pytest.mark.usefixtures("small_batches")
 def test_chance_repeats_of_two_letters_match_brute_force(spark):
     chance = random.Random(0)
     rows = [(n, "".join(chance.choices("ab", k=chance.randrange(120)))) for n in range(80)]
