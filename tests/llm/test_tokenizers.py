@@ -17,7 +17,7 @@ from tests.support.compare import assert_rows, rows_of
 from tiffin.llm import bpe, queries, texts, token_counts
 from tiffin.llm.bpe_model import BpeModel
 from tiffin.llm.corpus import tokenizer_file
-from tiffin.llm.token_counts import MAX_PRETOKEN, SPACE, UnigramModel
+from tiffin.llm.token_counts import SHARED_DEPTH, SPACE, UnigramModel
 from tiffin.llm.transducer import Transducer, compile_transducer
 
 
@@ -105,8 +105,7 @@ def test_token_counts_match_a_plain_dynamic_program(spark):
 
     def totals(text: str | None) -> list:
         runs = [SPACE + run for run in text.split(" ")] if text else []
-        parts = (r[i : i + MAX_PRETOKEN] for r in runs for i in range(0, len(r), MAX_PRETOKEN))
-        return [sum(column) for column in zip((0, 0.0, 0.0), *map(forward, parts))]
+        return [sum(column) for column in zip((0, 0.0, 0.0), *map(forward, runs))]
 
     counted = token_counts.count_tokens(documents(spark, odd_documents()), unigrams)
     assert_rows(
@@ -115,6 +114,19 @@ def test_token_counts_match_a_plain_dynamic_program(spark):
     )
 
 
+def test_a_long_run_without_spaces_is_segmented_as_a_whole():
+    pieces = {SPACE: -2.0, "a": -3.1, "b": -2.7, "ab": -3.3, "aaa": -2.2, "bab": -4.9}
+    unigrams, chance = UnigramModel.from_scores(pieces), random.Random(0)
+    sizes = [*range(SHARED_DEPTH - 3, SHARED_DEPTH + 3), 40_000]
+    runs = ["a" * 3000, *("".join(chance.choices("aaabbé", k=size)) for size in sizes)]
+    words = [SPACE + run for run in runs]
+
+    found = token_counts.score_pretokens(pa.array(words), unigrams)
+    expected = [brute_force.unigram_forward(word, pieces, unigrams.byte_score) for word in words]
+    assert found.n_tokens[0] == 1001
+    np.testing.assert_allclose(np.column_stack(found), expected, rtol=1e-12)
+
+
 def test_token_totals_of_a_hand_made_vocabulary(spark):
     unigrams = UnigramModel.from_scores({SPACE: -3, "a": -3, "b": -3, f"{SPACE}a": -4, "ab": -2})
     table = documents(spark, [(1, "ab a", "x"), (2, "é", "x"), (3, None, None)], "source string")

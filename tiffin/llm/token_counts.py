@@ -8,7 +8,7 @@ count is the sum over its pre-tokens (Kudo, "Subword regularization", 2018, desc
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,11 +24,17 @@ from tiffin.llm import arrays, corpus, texts
 # How SentencePiece vocabularies spell the space before a word.
 SPACE = "▁"
 
-# A longer run without spaces is several pre-tokens of this many characters.
-MAX_PRETOKEN = 1024
+# Longer prefixes are hardly ever shared, so below this depth each pre-token has its own branch.
+SHARED_DEPTH = 512
+
+# So many nodes of such a branch are scored at a time.
+_BRANCH_STRIDE = 2**14
 
 _CODE_POINTS = 0x110000
 
+# The first code points that take two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0x80, 0x800, 0x10000)
+
 _FIELDS = "struct<n_tokens: bigint, best_log_prob: double, log_likelihood: double>"
 
 
@@ -89,10 +95,10 @@ class Forward(NamedTuple):
 def count_tokens(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """Add the three fields of `Forward` to every row, in place of columns of those names.
 
-    A pre-token is a space and all up to the next one; a text is read as if it began with a space.
-    Of equally likely segmentations, the one with the shorter last piece counts. Null and empty
-    texts have 0 in all three columns. Only `text` is read, so null ids and repeated rows pass
-    through, as does an empty table.
+    A pre-token is a space and all up to the next one, however long; a text is read as if it began
+    with a space. Of equally likely segmentations, the one with the shorter last piece counts. Null
+    and empty texts have 0 in all three columns. Only `text` is read, so null ids and repeated rows
+    pass through, as does an empty table.
     """
 
     def count(block: pa.Array) -> pa.Array:
@@ -117,67 +123,102 @@ def token_totals(documents: DataFrame, model: UnigramModel, *by: str) -> DataFra
 
 
 def score_pretokens(pretokens: pa.Array, model: UnigramModel) -> Forward:
-    """Build the trie of non-empty pre-tokens level by level, and read off their terminal nodes."""
-    characters = texts.code_points(texts.as_bytes(pretokens)[0]).astype(np.int64)
+    """Build the trie of non-empty pre-tokens, and read off their terminal nodes."""
+    trie = _Trie(texts.code_points(texts.as_bytes(pretokens)[0]).astype(np.int64), model)
     offsets = arrays.offsets_of(pc.utf8_length(pretokens).to_numpy())
-    parts = -(-np.diff(offsets) // MAX_PRETOKEN)
-    starts = np.repeat(offsets[:-1], parts) + MAX_PRETOKEN * arrays.ranges(0, parts)
-    ends = np.append(starts[1:], len(characters))
-
-    # Node 0 is the root. `paths` has the node that each character of each pre-token leads to.
-    paths = np.zeros(len(characters), np.int64)
-    nodes = Forward(*(np.zeros(len(characters) + 1, kind) for kind in (np.int64, float, float)))
-    node_count, depth = 1, 1
-    at, until, parents = starts, ends, np.zeros(len(starts), np.int64)
-    while len(at):
-        edges, children = texts.distinct(pa.array(parents * _CODE_POINTS + characters[at]))
-        paths[at] = node_count + children
+    starts, ends, depth = offsets[:-1], offsets[1:], 0
+    while len(starts) and depth < SHARED_DEPTH:
+        depth += 1
+        trie.add_level(starts, depth)
+        longer = starts + depth < ends
+        starts, ends = starts[longer], ends[longer]
+    for start, end in zip(starts.tolist(), ends.tolist()):
+        for first in range(start + depth, end, _BRANCH_STRIDE):
+            trie.add_branch(start, first, min(first + _BRANCH_STRIDE, end))
+    terminals = trie.paths[offsets[1:] - 1]
+    return Forward(*(field[terminals] for field in trie.nodes))
+
+
+class _Pieces(NamedTuple):
+    """Last pieces: `which` of some prefixes each one ends, and the node at which it begins."""
+
+    which: np.ndarray
+    origins: np.ndarray
+    scores: np.ndarray
+    tokens: np.ndarray
+
+
+class _Trie:
+    """The scored prefixes of pre-tokens whose characters lie end to end.
+
+    Node 0 is the root. `paths` has the node that each character of each pre-token leads to.
+    """
+
+    def __init__(self, characters: np.ndarray, model: UnigramModel):
+        self._characters, self._model, self._size = characters, model, 1
+        self.paths = np.zeros(len(characters), np.int64)
+        kinds = (np.int64, float, float)
+        self.nodes = Forward(*(np.zeros(len(characters) + 1, kind) for kind in kinds))
+
+    def add_level(self, starts: np.ndarray, depth: int) -> None:
+        """Add the distinct prefixes of `depth` characters, which are scored side by side."""
+        at = starts + depth - 1
+        parents = self.paths[at - 1] if depth > 1 else 0
+        edges, children = texts.distinct(pa.array(parents * _CODE_POINTS + self._characters[at]))
+        level = self._new_nodes(len(edges))
+        self.paths[at] = level[children]
         examples = np.empty(len(edges), np.int64)
         examples[children] = at
-        level = _score_level(examples, depth, characters, paths, nodes, model)
-        for stored, values in zip(nodes, level):
-            stored[node_count : node_count + len(edges)] = values
-        node_count, depth = node_count + len(edges), depth + 1
-        longer = at + 1 < until
-        at, until, parents = at[longer] + 1, until[longer], paths[at[longer]]
-
-    terminals, part_offsets = paths[ends - 1], arrays.offsets_of(parts)
-    return Forward(*(arrays.totals(field[terminals], part_offsets) for field in nodes))
-
-
-def _score_level(
-    at: np.ndarray,
-    depth: int,
-    characters: np.ndarray,
-    paths: np.ndarray,
-    nodes: Forward,
-    model: UnigramModel,
-) -> Forward:
-    """Score the nodes of one depth, each given by a position `at` whose character leads to it."""
-    level = Forward(np.zeros(len(at), np.int64), *np.full((2, len(at)), -np.inf))
-
-    def extend(which: np.ndarray, length: int, scores: np.ndarray, tokens: np.ndarray | int):
-        """Offer some nodes the paths to their ancestor `length` levels up, plus a last piece."""
-        origins = paths[at[which] - length] if length < depth else np.zeros_like(which)
-        best = nodes.best_log_prob[origins] + scores
-        wins = best > level.best_log_prob[which]
-        level.best_log_prob[which[wins]] = best[wins]
-        level.n_tokens[which[wins]] = (nodes.n_tokens[origins] + tokens)[wins]
-        through = nodes.log_likelihood[origins] + scores
-        level.log_likelihood[which] = np.logaddexp(level.log_likelihood[which], through)
-
-    matching, states = np.arange(len(at)), np.zeros(len(at), np.int64)
-    for length in range(1, depth + 1):
-        keys = states * _CODE_POINTS + characters[at[matching] - length + 1]
-        arcs, found = arrays.find_sorted(model.arcs, keys)
-        matching, arcs = matching[found], arcs[found]
-        is_piece = model.scores[arcs] > -np.inf
-        extend(matching[is_piece], length, model.scores[arcs[is_piece]], 1)
-        if length == 1:
-            unknown = np.flatnonzero(level.n_tokens == 0)
-            sizes = 1 + np.searchsorted([0x80, 0x800, 0x10000], characters[at[unknown]], "right")
-            extend(unknown, 1, sizes * model.byte_score, sizes)
-        if not len(matching):
-            break
-        states = model.targets[arcs]
-    return level
+
+        counts, best, total = self.nodes
+        for which, origins, scores, tokens in self._last_pieces(examples - depth + 1, examples):
+            nodes, offered = level[which], best[origins] + scores
+            wins = offered > best[nodes]
+            best[nodes[wins]] = offered[wins]
+            counts[nodes[wins]] = (counts[origins] + tokens)[wins]
+            total[nodes] = np.logaddexp(total[nodes], total[origins] + scores)
+
+    def add_branch(self, start: int, first: int, end: int) -> None:
+        """Add the characters `first:end` of the pre-token at `start`, which are scored in turn."""
+        at = np.arange(first, end)
+        branch = self.paths[at] = self._new_nodes(len(at))
+        by_length = self._last_pieces(np.full(len(at), start), at)
+        which, *columns = map(np.concatenate, zip(*by_length))
+        order = np.argsort(which, kind="stable")
+        pieces = zip(*(column[order].tolist() for column in (branch[which], *columns)))
+
+        counts, best, total = self.nodes
+        for node, origin, score, tokens in pieces:
+            if (offered := best[origin] + score) > best[node]:
+                best[node], counts[node] = offered, counts[origin] + tokens
+            total[node] = np.logaddexp(total[node], total[origin] + score)
+
+    def _new_nodes(self, count: int) -> np.ndarray:
+        new = np.arange(self._size, self._size + count)
+        self.nodes.best_log_prob[new] = self.nodes.log_likelihood[new] = -np.inf
+        self._size += count
+        return new
+
+    def _last_pieces(self, starts: np.ndarray, at: np.ndarray) -> Iterator[_Pieces]:
+        """The pieces that end the prefixes from `starts` up to and with `at`, shortest first."""
+        model = self._model
+
+        def pieces(which: np.ndarray, length: int, scores: np.ndarray, tokens: np.ndarray):
+            before = at[which] - length
+            origins = np.where(before >= starts[which], self.paths[before], 0)
+            return _Pieces(which, origins, scores, tokens)
+
+        matching, states, length = np.arange(len(at)), np.zeros(len(at), np.int64), 1
+        while len(matching):
+            keys = states * _CODE_POINTS + self._characters[at[matching] - length + 1]
+            arcs, found = arrays.find_sorted(model.arcs, keys)
+            matching, arcs = matching[found], arcs[found]
+            is_piece = model.scores[arcs] > -np.inf
+            known = matching[is_piece]
+            yield pieces(known, length, model.scores[arcs[is_piece]], np.ones_like(known))
+            if length == 1:
+                unknown = np.delete(np.arange(len(at)), known)
+                sizes = 1 + np.searchsorted(_UTF8_STEPS, self._characters[at[unknown]], "right")
+                yield pieces(unknown, 1, sizes * model.byte_score, sizes)
+            has_room = at[matching] - length >= starts[matching]
+            matching, states, length = matching[has_room], model.targets[arcs[has_room]], length + 1
