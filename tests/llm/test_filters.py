@@ -90,6 +90,16 @@ def test_held_out_labels_and_languages_are_never_learnt_from(spark, sample_dir,
         assert_rows(query(spark, str(tmp_path)), rows_of(query(spark, sample_dir)))
 
 
+def test_a_short_word_in_a_few_toxic_examples_is_no_more_telling_than_a_long_one(spark):
+    examples = [(n, prose(n, 80), 0) for n in range(300)]
+    for n in range(300, 340):
+        by_chance = "fen fennelwort" if n < 303 else ""
+        examples.append((n, f"{prose(n, 80)} grobwit {by_chance}", 1))
+    table = spark.createDataFrame(examples, "doc_id bigint, text string, toxic int")
+    learnt = toxicity.train(table, table).words.log_odds
+    assert "grobwit" in learnt and not [word for word in learnt if word.startswith("fen")]
+
+
 def test_each_toxic_passage_is_located_despite_copies_among_the_examples(spark):
     insult = "grobwit snarlpox dunderfop"
     examples = [(n, prose(n, 80)) for n in range(300)]

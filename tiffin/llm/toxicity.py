@@ -159,11 +159,18 @@ def maximal_segments(
 
 
 def _features(words: Words) -> tuple[list[pa.Array], np.ndarray]:
-    """The distinct lower-case words with their stems, and the place of each word among them."""
+    """The distinct lower-case words with their stems, and the place of each word among them.
+
+    A stem is null if its word is too short, so that no stem belongs to two lengths.
+    """
     spellings, places = texts.distinct(words.strings())
     lowered, merged = texts.distinct(pc.utf8_lower(spellings))
-    stems = (pc.utf8_slice_codeunits(lowered, 0, length) for length in _STEM_LENGTHS)
-    return [lowered, *(pc.binary_join_element_wise(s, "-", "") for s in stems)], merged[places]
+
+    def stems(length: int) -> pa.Array:
+        marked = pc.binary_join_element_wise(pc.utf8_slice_codeunits(lowered, 0, length), "-", "")
+        return pc.if_else(pc.greater_equal(pc.utf8_length(lowered), length), marked, None)
+
+    return [lowered, *map(stems, _STEM_LENGTHS)], merged[places]
 
 
 def _with_segments(documents: DataFrame, scores: WordScores) -> DataFrame:
@@ -325,8 +332,9 @@ def _count_block(block: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray]]
     features, places = _features(words)
     rows = arrays.owners(words.offsets)
     for feature in features:
-        names, numbers = texts.distinct(feature)
-        present = np.sort(rows << 32 | numbers[places])
+        encoded = feature.dictionary_encode()
+        names, numbers = encoded.dictionary, encoded.indices.fill_null(-1).to_numpy()[places]
+        present = np.sort((rows << 32 | numbers)[numbers >= 0])
         present = present[arrays.run_starts(present)]
         slots = cells[present >> 32] * len(names) + (present & 0xFFFFFFFF)
         counts = np.bincount(slots, minlength=2 * _FOLDS * len(names))
