@@ -7,6 +7,7 @@ from os.path import commonprefix
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from tests.llm import brute_force
 from tests.llm.support import documents, edited, odd_documents, prose, read_documents
 from tests.support.compare import assert_rows, rows_of
 from tiffin.llm import duckdb_sql, exact_dedup, near_dedup, queries, suffix_array
-from tiffin.llm.minhash import MultiIndex
+from tiffin.llm.minhash import MultiIndex, shingle_sets
 from tiffin.llm.near_dedup import Similarity
 from tiffin.llm.substring_dedup import doubling_lengths, remove_repeated_passages
 from tiffin.llm.suffix_dedup import remove_repeated_strings
@@ -121,6 +122,27 @@ def test_signatures_within_the_radius_always_share_a_key(spark, index):
     assert_rows(pairs.selectExpr(index.distance_sql("a", "b")).distinct(), [(index.radius,)])
 
 
+@pytest.mark.parametrize("shingles", [1, 2, 5])
+def test_unrelated_short_texts_share_no_bucket(shingles):
+    rows = [" ".join(f"w{n}x{place}" for place in range(shingles + 1)) for n in range(3000)]
+    index = MultiIndex()
+    keys = index.keys(index.symbols(*shingle_sets(pa.array(rows), 2)))
+    assert len(np.unique(keys)) == keys.size
+
+
+@pytest.mark.parametrize("union", [10, 500])
+def test_signature_distances_are_binomial_as_the_miss_chance_assumes(union):
+    index, own = MultiIndex(), union // 10
+    words = [[f"w{n}x{place}" for place in range(union)] for n in range(2000)]
+    left, right = (
+        index.symbols(*shingle_sets(pa.array([" ".join(row[part]) for row in words]), 1))
+        for part in (slice(own, None), slice(-own))
+    )
+    distances, differs = (left != right).sum(axis=1), 0.2 * (1 - 2**-index.bits)
+    assert distances.mean() == pytest.approx(index.length * differs, rel=0.02)
+    assert distances.var() == pytest.approx(index.length * differs * (1 - differs), rel=0.15)
+
+
 def test_the_default_index_is_as_sure_as_documented():
     assert MultiIndex().miss_chance(0.8) < 1e-5 and MultiIndex().miss_chance(0.85) < 1e-9
 

@@ -94,7 +94,12 @@ class MultiIndex:
             starts = offsets[first:end] - offsets[first]
             for row, multiplier in zip(minima, multipliers):
                 row[first:end] = np.minimum.reduceat(part * multiplier, starts)
-        return (minima.T % 2**self.bits).astype(np.uint16)
+        # The low bits of a product follow from those of the shingle alone. Unscrambled, they would
+        # make unrelated short texts agree under all hash functions at once.
+        symbols = np.empty(minima.shape, np.uint16)
+        for row, minimum in zip(symbols, minima):
+            row[:] = arrays.mix(minimum) % 2**self.bits
+        return symbols.T
 
     def pack(self, symbols: np.ndarray) -> np.ndarray:
         """Signatures as rows of 64-bit words, one bit plane after the other."""
