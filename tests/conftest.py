@@ -20,9 +20,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("default-database")),
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of short queries. These spare each of them some fixed work.
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

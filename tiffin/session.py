@@ -24,6 +24,12 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column operation slows down building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark keeps 100 generated classes, too few to reuse those of one week's load for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job brings classes of its own, and a class loader per session slows down compiling plans.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark describes the plan anew after every adaptive step, whether or not anyone reads that.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
