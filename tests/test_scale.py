@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_matches_sql
 from tests.support.rows import feed_frame, record
 from tiffin.jobs.checks import reachable_rows
+from tiffin.jobs.ingest import load_week
 from tiffin.jobs.publish import publish_sql_layer
 from tiffin.jobs.repair import compact_table
 from tiffin.jobs.staging import stage_batch
 from tiffin.operators.id_ranges import within_id_range
-from tiffin.operators.joins import find_hot_keys, lookup
+from tiffin.operators.joins import find_hot_keys, lookup, thinned
 from tiffin.plans import duckdb_sql, queries
 from tiffin.schema import COLUMN_TYPES, CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 from tiffin.sources.dumps import parse_dump
+from tiffin.sources.scratch import Scratch
 from tiffin.sources.tables import TableFolder, Tables
 from tiffin.sources.warehouse import create_warehouse, open_warehouse
 
@@ -137,6 +139,39 @@ def test_scattered_ids_are_all_within_the_ranges(spark):
     assert {row.order_id for row in within_id_range(batch, batch, "order_id").collect()} == ids
 
 
+def test_a_resumed_load_broadcasts_no_stored_rows(spark, warehouse, monkeypatch):
+    feed = feed_frame(spark, record(1), record(2, customer_id=2, restaurant_id=2))
+    load_week(warehouse, feed.where("order_id = 1"), 1)
+    plans, materialize = [], Scratch.materialize
+
+    def note_plan(scratch, rows):
+        plans.append(executed_plan(rows))
+        return materialize(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", note_plan)
+    assert list(load_week(warehouse, feed, 1, resume=True).values()) == [1] * 5
+    joins = [re.findall(r"(\w+Join) .*Left(?:Outer|Anti)", plan) for plan in plans]
+    assert joins == [["SortMergeJoin"]] * 5
+
+
+@pytest.mark.parametrize(("keys", "is_broadcast"), [(1000, True), (500_000, False)])
+def test_only_few_keys_are_broadcast_to_thin_a_table(spark, keys, is_broadcast):
+    left = thinned(spark.range(5_000_000), spark.range(keys), ["id"])
+    with_partner = left.agg(F.count_if(F.col("id") < keys))
+    assert ("BroadcastExchange" in executed_plan(with_partner)) == is_broadcast
+    assert with_partner.first()[0] == keys
+
+
+def test_hot_keys_are_spread_when_a_small_table_may_not_be_broadcast(
+    spark, nothing_is_small, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    orders, customers = SkewedTables(spark).orders, spark.range(5000).toDF("customer_id")
+    joined = lookup(orders, customers, ["customer_id"], may_broadcast=False)
+    assert "BroadcastExchange" not in executed_plan(joined)
+    assert_evenly_spread(joined)
+
+
 def test_null_keys_are_salted_only_where_they_are_kept(spark, nothing_is_small):
     rows = spark.range(FACT_ROWS).selectExpr("id", "if(id % 3 = 0, NULL, id) AS key")
     keys = spark.range(100).toDF("key")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tiffin.functions.constraints import has_null_key, is_too_long
 from tiffin.jobs.checks import control_totals, reachable_rows
 from tiffin.jobs.staging import offering_lines, stage_batch, versions_differ
-from tiffin.operators.joins import thinned
+from tiffin.operators.joins import shuffled, thinned
 from tiffin.operators.rows import first_per_key, small_table, union_all
 from tiffin.schema import DIMENSIONS, FACTS, HISTORY, STORED_TABLES, Table
 from tiffin.session import run_concurrently
@@ -179,7 +179,7 @@ def _with_verdicts(
         # Unless identical rows may be skipped, only the stored keys need to be read.
         row = f"struct({', '.join(table.columns if resume else table.key)})"
         stored_rows = thinned(stored, staged, table.key).selectExpr(*table.key, f"{row} AS stored")
-        offers = offers.join(stored_rows, list(table.key), "left")
+        offers = offers.join(shuffled(stored_rows), list(table.key), "left")
         if resume:
             verdict = verdict.when(F.expr(f"stored <=> {row} AND NOT disputed"), _SKIPPED)
         verdict = verdict.when(F.isnotnull("stored"), "already_stored")

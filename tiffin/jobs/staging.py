@@ -59,8 +59,8 @@ def offering_lines(table: Table, staged: DataFrame, stored: DataFrame) -> DataFr
         staged = staged.where(is_of_own_week())
     lines = staged.selectExpr("file_week", *table.columns, "line_id")
     if table in DIMENSIONS:
-        known = stored.select(*table.key)
-        return lookup(_first_copies(table, lines), known, table.key, "left_anti", like=lines)
+        versions, known = _first_copies(table, lines), stored.select(*table.key)
+        return lookup(versions, known, table.key, "left_anti", like=lines, may_broadcast=False)
     return lines
 
 

@@ -19,6 +19,10 @@ _MIN_SAMPLED = 20
 
 _MIN_SALTS = 64
 
+# Spark estimates sizes from compressed files, by which millions of keys can seem small. So keys are
+# counted too, and more than this many are left to the join's own shuffle.
+_MAX_BROADCAST_KEYS = 100_000
+
 
 def lookup(
     rows: DataFrame,
@@ -28,6 +32,7 @@ def lookup(
     spread_by: str | Column = "*",
     like: DataFrame | None = None,
     hot_keys: Sequence[int] | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join rows to a table with one row per key, however many of the rows share a key.
 
@@ -38,9 +43,12 @@ def lookup(
     `how` is `inner`, `left`, `left_semi` or `left_anti`. If the rows are costly to compute, `like`
     gives cheaper ones with the same keys to take the sample from. To join the same rows many
     times, sample them once with `find_hot_keys` and pass its result as `hot_keys`.
+
+    Without `may_broadcast` the join is `shuffled`, with hot keys spread, even for a small table.
     """
     like = rows if like is None else like
-    if _can_broadcast(like) or _can_broadcast(per_key):
+    per_key = per_key if may_broadcast else shuffled(per_key)
+    if _can_broadcast(like) or (may_broadcast and _can_broadcast(per_key)):
         return rows.join(per_key, list(on), how)
 
     typed = [F.col(name).try_cast(rows.schema[name].dataType).alias(name) for name in on]
@@ -75,10 +83,21 @@ def salt_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), _MIN_SALTS)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """The rows as a side of a join that stays on the executors, however small they seem.
+
+    A broadcast would first gather them in the submitting process, anew for every join.
+    """
+    return rows.hint("merge")
+
+
 def thinned(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Before a join, drop the rows without a partner if that can be done without a shuffle."""
+    """Before a join, drop the rows without a partner if the partners are few enough to broadcast.
+
+    They may be counted right away, so they are best written first.
+    """
     keys = partners.select(*on)
-    if _can_broadcast(keys) and not _can_broadcast(rows):
+    if _can_broadcast(keys) and not _can_broadcast(rows) and keys.count() <= _MAX_BROADCAST_KEYS:
         return rows.join(keys, list(on), "left_semi")
     return rows
 
