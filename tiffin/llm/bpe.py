@@ -26,7 +26,10 @@ from tiffin.sources.files import FileSystem
 from tiffin.sources.scratch import Scratch
 
 # A task adds up the counts of about this many chunks before it splits them into words.
-_COUNTED_CHUNKS = 1_000_000
+_COUNTED_CHUNKS = 500_000
+
+# Words are hashed, looked up and merged, which takes more memory per byte than other work on text.
+_BLOCK_BYTES = 2 * 2**20
 
 # So many ids are decoded at a time.
 _DECODED_IDS = 2**19
@@ -46,6 +49,7 @@ def word_counts(documents: DataFrame, model: BpeModel) -> DataFrame:
 
     def count_words(tables: list[pa.Table]) -> pa.RecordBatch:
         chunks = pa.concat_tables(tables).group_by("chunk", False).aggregate([("count", "sum")])
+        texts.release_memory()
         found, offsets = splitter.split(chunks["chunk"].combine_chunks())
         words, places = texts.distinct(found)
         counts = np.bincount(places, np.repeat(chunks["count_sum"].to_numpy(), np.diff(offsets)))
@@ -53,7 +57,7 @@ def word_counts(documents: DataFrame, model: BpeModel) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tables = []
-        for block in texts.blocks(batches):
+        for block in texts.blocks(batches, _BLOCK_BYTES):
             chunks, places = texts.distinct(Words.between_blanks(block["text"]).strings())
             tables.append(pa.table({"chunk": chunks, "count": np.bincount(places)}))
             if sum(map(len, tables)) >= _COUNTED_CHUNKS:
@@ -111,7 +115,7 @@ def token_ids(lexicon: Lexicon) -> Column:
         transducer = Transducer(SparkFiles.get(file_name))
         return lambda block: _encode_block(block, splitter, transducer, merges)
 
-    return corpus.per_text(prepare, "array<int>")
+    return corpus.per_text(prepare, "array<int>", _BLOCK_BYTES)
 
 
 def decode(ids: Column | str, model: BpeModel) -> Column:

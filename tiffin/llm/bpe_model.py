@@ -29,6 +29,9 @@ SHORT_WORD = 64
 
 _NO_MERGE = 2**30
 
+# So many chunks are Python strings at a time, which take several times the memory of Arrow's.
+_SPLIT_CHUNKS = 2**14
+
 
 @dataclass(frozen=True)
 class WordSplitter:
@@ -39,6 +42,12 @@ class WordSplitter:
 
     def split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of each chunk of text between ASCII white space, and their offsets."""
+        starts = range(0, max(len(chunks), 1), _SPLIT_CHUNKS)
+        words, counts = zip(*(self._split(chunks.slice(at, _SPLIT_CHUNKS)) for at in starts))
+        return pa.concat_arrays(words), arrays.offsets_of(np.concatenate(counts))
+
+    def _split(self, chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The words of a few chunks, and how many each has."""
         find_words = regex.compile(self.pattern).findall
         is_plain = texts.flags(pc.match_substring_regex(chunks, _PLAIN))
         for token in self.special_tokens:
@@ -62,7 +71,7 @@ class WordSplitter:
                         found = splitter.pre_tokenize_str(normalizer.normalize_str(part))
                         words += [word for word, _ in found]
             offsets.append(len(words))
-        return pa.array(words, pa.string()), np.array(offsets)
+        return pa.array(words, pa.string()), np.diff(offsets)
 
 
 @dataclass(frozen=True)

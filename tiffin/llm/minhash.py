@@ -23,6 +23,9 @@ from tiffin.llm.texts import Words
 # MinHash works on so many shingles at a time, which keeps them in the CPU's cache.
 _STRIDE = 2**16
 
+# So many signatures are expanded into all their keys at a time to find the chunk of one key.
+_EXPANDED_SIGNATURES = 2**10
+
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes of each text's runs of `size` words in order, and their offsets.
@@ -142,7 +145,11 @@ class MultiIndex:
 
     def chunks_of(self, keys: np.ndarray, signatures: np.ndarray) -> np.ndarray:
         """The chunk that each key stands for, given one packed signature that has it."""
-        return (self.keys(self.unpack(signatures)) == keys[:, None]).argmax(axis=1) % self.chunks
+        places = np.empty(len(keys), np.int64)
+        for first in range(0, len(keys), _EXPANDED_SIGNATURES):
+            rows = slice(first, first + _EXPANDED_SIGNATURES)
+            places[rows] = (self.keys(self.unpack(signatures[rows])) == keys[rows, None]).argmax(1)
+        return places % self.chunks
 
     def distance_sql(self, left: str, right: str) -> str:
         """SQL for the number of symbols in which two columns of packed signatures differ."""

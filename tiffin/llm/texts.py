@@ -16,10 +16,26 @@ from tiffin.llm import arrays
 BLOCK_BYTES = 4 * 2**20
 
 
+def release_memory() -> None:
+    """Give freed memory back to the operating system.
+
+    Arrow and NumPy have separate allocators, and each keeps what it once needed. Spark reuses its
+    Python workers, so they would otherwise carry both peaks into all later tasks.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Consecutive slices of non-null texts with about `size` bytes each. No text is cut."""
+    """Consecutive slices of non-null texts with about `size` bytes each. No text is cut.
+
+    Freed memory is released before and after the work on each slice.
+    """
     offsets = arrays.offsets_of(pc.binary_length(texts).to_numpy())
-    return (slice(first, end) for first, end in arrays.cuts(offsets, size))
+    release_memory()
+    for first, end in arrays.cuts(offsets, size):
+        yield slice(first, end)
+        release_memory()
 
 
 def blocks(batches: Iterable[pa.RecordBatch], size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
