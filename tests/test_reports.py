@@ -4,12 +4,13 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows, rows_of
 from tests.support.rows import as_feed, feed_frame, frame, normalised, record, write_tables
 from tiffin.jobs.publish import publish_report_pack, read_report
 from tiffin.jobs.queries import key_violations
-from tiffin.plans import audits, feeds, markets, queries, restaurants, retention
+from tiffin.plans import audits, feeds, markets, places, queries, restaurants, retention
 from tiffin.plans.views import with_city
 from tiffin.schema import DELIVERIES, DISCOUNT_TRIAL, FEED, HISTORY, ORDERS, RESTAURANTS
 from tiffin.sources.tables import TableFolder
@@ -375,3 +376,34 @@ def test_trial_customers_weigh_equally_and_need_both_offers(spark, tmp_path):
             (22, "revenue", 0, None, None, None),
         ],
     )
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_the_rollup_with_null_names_null_ids_and_repeated_rows(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(F.hash(*columns), 2))
+    nobody = dict.fromkeys(["customer_id", "delivery_emp_id", "restaurant_id", "delivery_id"])
+    rows = [
+        record(1),
+        record(1),
+        record(2, city_name="dubaï", locality="marina", delivery_emp_id=1),
+        record(3, city_name="Ajman", locality=None, order_cost=None),
+        record(4, city_name=None, locality="Ajman", customer_id=2),
+        record(5, country_cd=None, city_name=None, locality=None, **nobody),
+    ]
+    assert_rows(
+        places.geography_rollup(frame(spark, HISTORY, rows)),
+        [
+            ("locality", "AE", "Dubai", "Marina", 3, 1, 2, 1, 255),
+            ("locality", "AE", "Ajman", None, 1, 1, 1, 1, 0),
+            ("locality", "AE", None, "Ajman", 1, 1, 1, 1, 85),
+            ("locality", None, None, None, 1, 0, 0, 0, 85),
+            ("city", "AE", "Dubai", None, 3, 1, 2, 1, 255),
+            ("city", "AE", "Ajman", None, 1, 1, 1, 1, 0),
+            ("city", "AE", None, None, 1, 1, 1, 1, 85),
+            ("city", None, None, None, 1, 0, 0, 0, 85),
+            ("country", "AE", None, None, 5, 2, 2, 1, 340),
+            ("country", None, None, None, 1, 0, 0, 0, 85),
+            ("total", None, None, None, 6, 2, 2, 1, 425),
+        ],
+    )

@@ -216,6 +216,12 @@ def test_copies_of_a_line_are_reduced_before_the_shuffle(spark, sample_dir):
     assert "partial_min_by" in plan and plan.count("Exchange") == 1
 
 
+def test_the_rollup_shuffles_no_names_with_its_ids(spark, nothing_is_small, sample_dir):
+    plan = executed_plan(queries.geography_rollup(spark, sample_dir))
+    keys = re.findall(r"hashpartitioning\(.*\brole#.*", plan)
+    assert keys and not any("locality" in key for key in keys)
+
+
 def test_a_city_s_leaders_are_picked_before_the_shuffle(spark, sample_dir):
     plan = executed_plan(queries.top_restaurants_per_city(spark, sample_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

geography_rollup: shuffle ids under short area keys

Symptom: The rollup wrote and read 110 MB of shuffle for 0.05 GB of history.
Evidence: 106 MB came from two exchanges that sent three place names and two totals with every customer, employee and restaurant, the second once for each of four levels.
Fix: Roll deliveries and revenue up from one row per place, and count heads under a short key of the locality or city that is replaced by the names if two keys collide; countries and the total follow from the cities.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 384 -> 210 s, shuffle 1.05 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 353 -> 137 MB; at 6 GB of input CPU 1200 -> 698 s, shuffle 6.75 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.91 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 606 -> 274 MB; with hot keys, at 1 GB of input CPU 416 -> 329 s, shuffle 1.04 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 353 -> 137 MB.

@@ -102,6 +102,18 @@ def thinned(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFram
     return rows
 
 
+def short_key(per_key: DataFrame, columns: Sequence[str]) -> Column:
+    """A key that is cheaper to shuffle than the text columns it stands for, and as exact.
+
+    `per_key` has one row for every key that can occur, nulls included, and is read right away. The
+    result is a 64-bit hash, or the columns themselves if two of those keys share their hash.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    hashed = F.xxhash64(*columns, *map(F.isnull, columns))
+    collisions = per_key.groupBy(hashed).count().where("count > 1")
+    return hashed if collisions.isEmpty() else F.struct(*columns)
+
+
 def measured(rows: DataFrame) -> DataFrame:
     """Rows that are probably few, with a size that Spark can trust when it plans a join.
 

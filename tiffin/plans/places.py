@@ -6,12 +6,12 @@ so they see each place as it stood when the order was made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import rules
 from tiffin.functions.arithmetic import ratio, sum_or_zero, times
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import lookup, short_key
 from tiffin.operators.rows import small_table, union_all
 from tiffin.operators.spellings import standardise_spelling, total_by_name
 from tiffin.plans.restaurants import cancellations_per_restaurant
@@ -23,7 +23,10 @@ _PLACE = ["country_cd", "city_name", "locality"]
 # The levels of the rollup, by the number of place columns that they keep.
 _LEVELS = ["total", "country", "city", "locality"]
 
-# A member of a place is an id in one of the three roles below, numbered in this order.
+# An area is a group at any of the levels.
+_AREA = ["geo_level", *_PLACE]
+
+# A member of an area is an id in one of the three roles below, numbered in this order.
 _MEMBER = ["role", "id"]
 _HEAD_COUNTS = {
     "customer_count": "customer_id",
@@ -106,55 +109,83 @@ def city_weekly_monitor(
 def geography_rollup(history: DataFrame) -> DataFrame:
     """Deliveries, revenue and exact head counts per locality, city, country and overall.
 
-    A direct rollup with three distinct counts would copy every row a dozen times. Instead the
-    history is first reduced to one row per place and customer, employee or restaurant, and only
-    those rows are rolled up.
+    Deliveries and revenue add up, so they are rolled up from one row per place. Only the head
+    counts need a large shuffle, and that carries ids and short keys instead of names and totals.
     """
-    levels = [[*_PLACE[:depth], *_MEMBER] for depth in range(len(_LEVELS))]
-    per_level = (
-        _members_per_place(history)
-        .groupingSets(levels, *_PLACE, *_MEMBER)
-        .agg(
-            (len(_PLACE) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.sum("deliveries").alias("deliveries"),
-            F.sum("revenue").alias("revenue"),
+    places = materialize(
+        history.groupBy(*_PLACE).agg(
+            F.count("*").alias("deliveries"), F.sum(rules.revenue()).alias("revenue")
         )
     )
-    head_counts = (
-        F.count(F.when(F.col("role") == role, F.col("id"))).alias(name)
-        for role, name in enumerate(_HEAD_COUNTS)
-    )
+    as_sent = short_key(places, _PLACE).alias("as_sent")
+    levels = materialize(_per_level(standardise_spelling(places.select("*", as_sent), *_PLACE)))
 
     # The total has a row even if the history is empty.
-    total = small_table(history.sparkSession, [(0,)], "depth int")
-    return (
-        union_all([per_level, total])
-        .groupBy(F.get(F.lit(_LEVELS), "depth").alias("geo_level"), *_PLACE)
+    total = small_table(history.sparkSession, [(_LEVELS[0],)], "geo_level string")
+    areas = materialize(
+        union_all([levels, total])
+        .groupBy(*_AREA)
         .agg(
             sum_or_zero("deliveries").alias("delivery_count"),
-            *head_counts,
             sum_or_zero("revenue").alias("revenue"),
         )
     )
+    key = short_key(areas, _AREA)
+    area = key.alias("area")
 
+    lower_levels = levels.where("geo_level IN ('locality', 'city')").select("as_sent", area)
+    members = _members_per_place(history.select("*", as_sent), lower_levels)
+    return (
+        areas.select("*", area)
+        .join(_head_counts(members, _wider_areas(areas, key)), "area", "left")
+        .fillna(0, list(_HEAD_COUNTS))
+        .select(*_AREA, "delivery_count", *_HEAD_COUNTS, "revenue")
+    )
+
+
+def _per_level(places: DataFrame) -> DataFrame:
+    """Each place once per `geo_level`, with null for the names below that level."""
+    levels = F.posexplode(F.lit(_LEVELS)).alias("depth", "geo_level")
+    names = {name: F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(_PLACE)}
+    return places.select("*", levels).withColumns(names).drop("depth")
 
-def _members_per_place(history: DataFrame) -> DataFrame:
-    """One row per place as sent and customer, employee or restaurant, under the standard names.
 
-    Only the first role's rows carry the `deliveries` and `revenue`, so that these count once.
+def _members_per_place(history: DataFrame, areas: DataFrame) -> DataFrame:
+    """One row per `area` and customer, employee or restaurant.
+
+    `areas` pairs each place `as_sent` with the areas that it lies in.
     """
     ids = F.posexplode(F.array(*_HEAD_COUNTS.values())).alias(*_MEMBER)
-    first_role = F.col("role") == 0
-    as_sent = F.struct(*_PLACE).alias("as_sent")
-    members = (
-        history.select(*_PLACE, rules.revenue().alias("revenue"), ids)
-        .groupBy(*_PLACE, *_MEMBER)
-        .agg(
-            F.count_if(first_role).alias("deliveries"),
-            F.sum(F.when(first_role, F.col("revenue"))).alias("revenue"),
-        )
-        .select(as_sent, *_MEMBER, "deliveries", "revenue")
+    deliveries = history.select("as_sent", "delivery_id", *_HEAD_COUNTS.values())
+    located = lookup(deliveries, areas, ["as_sent"], spread_by="delivery_id")
+    return located.select("area", ids).where("id IS NOT NULL").distinct()
+
+
+def _wider_areas(areas: DataFrame, key: Column) -> DataFrame:
+    """Three rows per city's `area`: `wider` is its country, the total, or null for itself."""
+    cities = areas.where("geo_level = 'city'").select(*_PLACE, key.alias("area"))
+    return (
+        _per_level(cities)
+        .where("geo_level != 'locality'")
+        .select("area", F.when(F.col("geo_level") != "city", key).alias("wider"))
+    )
+
+
+def _head_counts(members: DataFrame, wider_areas: DataFrame) -> DataFrame:
+    """The three head counts of every `area`, from the members of localities and cities.
+
+    In their own area the members are distinct already, and are just counted. Only a city's are
+    shuffled once more, since they may come again in another city of a wider area.
+    """
+    may_recur = F.when(F.isnotnull("wider"), F.col("id")).alias("id")
+    tallies = (
+        members.join(F.broadcast(wider_areas), "area", "left")
+        .groupBy(F.coalesce("wider", "area").alias("area"), "role", may_recur)
+        .count()
+    )
+    heads = F.when(F.isnull("id"), F.col("count")).otherwise(1)
+    per_role = (
+        sum_or_zero(F.when(F.col("role") == role, heads)).alias(name)
+        for role, name in enumerate(_HEAD_COUNTS)
     )
-    places = materialize(history.select(*_PLACE).distinct()).select("*", as_sent)
-    standard = standardise_spelling(places, *_PLACE)
-    return lookup(members, standard, ["as_sent"], spread_by="id", like=history.select(as_sent))
+    return tallies.groupBy("area").agg(*per_role)
