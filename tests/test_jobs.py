@@ -56,6 +56,24 @@ def test_rival_versions_wait_for_a_batch_that_agrees(spark, warehouse, load, tab
     assert_holds(warehouse, {table: [lines[2]]})
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_dimension_load_with_null_and_repeated_ids(spark, warehouse, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    stored = [record(1), record(1), record(1, restaurant_id=None)]
+    store(warehouse, {RESTAURANTS: stored})
+    nameless = record(2, restaurant_id=20, restaurant_name=None)
+    repeats = [nameless | {"restaurant_name": "Skipped"}, nameless | {"order_id": 3}]
+    rivals = [record(4, restaurant_id=30), record(5, restaurant_id=30, cuisines=None)]
+    keyless = [record(None, restaurant_id=40), record(6, restaurant_id=None)]
+    feed = feed_frame(spark, nameless, *repeats, *rivals, *keyless, record(7, locality="Moved"))
+
+    for lines in (feed.union(feed), feed):
+        held_back = loads.load_restaurants(warehouse, lines).select("line_id", "reason")
+        assert_rows(held_back, [(4, "repeated"), (5, "repeated")])
+    assert loads.load_restaurants(warehouse, feed_frame(spark)).isEmpty()
+    assert_holds(warehouse, {RESTAURANTS: [*stored, nameless]})
+
+
 @pytest.mark.parametrize(
     ("load", "table"), [(loads.load_orders, ORDERS), (loads.load_deliveries, DELIVERIES)]
 )

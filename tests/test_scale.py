@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
 from tests.support.rows import feed_frame, record
+from tiffin.jobs import loads
 from tiffin.jobs.checks import reachable_rows
 from tiffin.jobs.ingest import load_week
 from tiffin.jobs.publish import publish_sql_layer
 from tiffin.jobs.repair import compact_table
 from tiffin.jobs.staging import stage_batch
 from tiffin.operators.id_ranges import within_id_range
-from tiffin.operators.joins import find_hot_keys, lookup, thinned
+from tiffin.operators.joins import are_few, find_hot_keys, lookup, thinned
 from tiffin.plans import duckdb_sql, queries
 from tiffin.schema import COLUMN_TYPES, CUSTOMERS, DELIVERIES, ORDERS, RESTAURANTS, Table
 from tiffin.sources.dumps import parse_dump
@@ -162,6 +163,24 @@ def test_only_few_keys_are_broadcast_to_thin_a_table(spark, keys, is_broadcast):
     assert with_partner.first()[0] == keys
 
 
+def test_many_keys_are_not_few_however_small_they_seem(spark):
+    assert are_few(spark.range(1000)) and not are_few(spark.range(500_000))
+
+
+def test_lines_of_stored_restaurants_are_dropped_before_staging(spark, warehouse, monkeypatch):
+    warehouse.append(RESTAURANTS, feed_frame(spark, record(1)))
+    reach_staging = []
+
+    def note_ids(lines, columns):
+        reach_staging.extend(line.restaurant_id for line in lines.collect())
+        return stage_batch(lines, columns)
+
+    monkeypatch.setattr(loads, "stage_batch", note_ids)
+    feed = feed_frame(spark, record(1), record(2), record(3, restaurant_id=20))
+    loads.load_restaurants(warehouse, feed)
+    assert reach_staging == [20] and warehouse.restaurants.count() == 2
+
+
 def test_hot_keys_are_spread_when_a_small_table_may_not_be_broadcast(
     spark, nothing_is_small, configure
 ):

load_restaurants: stage only the lines of new ids, once

Symptom: Adding 835 restaurants wrote and read 111 MB of shuffle for 0.02 GB of input.
Fix: Find the new ids first and compute their offers once; up to 100,000 new ids are broadcast to drop the other lines before staging, and beyond that all lines are staged. load_customers shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 326 -> 162 s, shuffle 1.14 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.16 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 107 -> 68 MB; at 6 GB of input CPU 768 -> 278 s, shuffle 7.58 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.01 GB, longest task 10 -> 2 s, peak JVM execution memory of a task 235 -> 68 MB; with hot keys, at 1 GB of input CPU 308 -> 154 s, shuffle 1.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.16 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 107 -> 68 MB.

@@ -14,7 +14,7 @@ from tiffin.functions.constraints import has_null_key
 from tiffin.jobs.checks import check_keys
 from tiffin.jobs.staging import offered_rows, stage_batch
 from tiffin.operators.id_ranges import within_id_range
-from tiffin.operators.joins import lookup
+from tiffin.operators.joins import are_few, lookup
 from tiffin.schema import CUSTOMERS, DELIVERIES, HISTORY, ORDERS, RESTAURANTS, SENT_ORDER, Table
 from tiffin.sources.scratch import Scratch
 from tiffin.sources.warehouse import Warehouse
@@ -93,10 +93,13 @@ def _load_table(
     if week is not None:
         feed = feed.where(F.col("file_week") == week)
     stored = within_id_range(warehouse.read(table), feed, table.id_column)
-    staged = stage_batch(feed.where(~has_null_key(HISTORY)), table.columns)
+    lines = feed.where(~has_null_key(HISTORY))
 
     with Scratch(warehouse.spark) as scratch:
-        offered = offered_rows(table, staged, stored)
+        if table.is_weekly:
+            offered = offered_rows(table, stage_batch(lines, table.columns), stored)
+        else:
+            offered = _dimension_offers(table, lines, stored, scratch)
         sound_week = F.when(F.isnull("reason"), F.col("file_week"))
         loaded_before = F.col("file_week") > F.min(sound_week).over(Window.partitionBy(*table.key))
         verdicts = check_keys(table, offered, stored).select(
@@ -107,10 +110,39 @@ def _load_table(
         if not table.is_weekly:
             # A dimension's ids are meant to come again.
             verdicts = verdicts.where(~F.col("reason").eqNullSafe("already_stored"))
-        checked = lookup(offered, verdicts, ["file_week", *table.key], like=feed)
+        like = feed if table.is_weekly else offered
+        checked = lookup(offered, verdicts, ["file_week", *table.key], like=like)
         return _append_sound_rows(warehouse, table, scratch.materialize(checked))
 
 
+def _dimension_offers(
+    table: Table, lines: DataFrame, stored: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """A dimension's `offered_rows`, computed once for both the verdicts and the append.
+
+    Most lines name a stored id. While the new ids are few enough to broadcast, those lines are
+    dropped before staging shuffles their texts. The id is part of the staging key, so that never
+    changes which of the other lines are staged.
+    """
+    new_ids = scratch.materialize(_unstored_ids(table, lines, stored))
+    if are_few(new_ids):
+        new_lines = lines.join(F.broadcast(new_ids), list(table.key), "left_semi")
+        staged = scratch.materialize(stage_batch(new_lines, table.columns))
+        # No stored row has any of these ids, so the table need not be read again.
+        stored = stored.limit(0)
+    else:
+        staged = stage_batch(lines, table.columns)
+    return scratch.materialize(offered_rows(table, staged, stored))
+
+
+def _unstored_ids(table: Table, lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each id that a line has and no stored row has, once."""
+    sent = lines.selectExpr(*table.key, "true AS is_new")
+    ids = sent.unionByName(stored.selectExpr(*table.key, "false AS is_new"))
+    per_id = ids.groupBy(*table.key).agg(F.every("is_new").alias("is_new"))
+    return per_id.where("is_new").select(*table.key)
+
+
 def _append_sound_rows(warehouse: Warehouse, table: Table, checked: DataFrame) -> DataFrame:
     sound = F.isnull("reason")
     held_back = warehouse.set_aside(f"{table.name}_held_back", checked.where(~sound))

@@ -102,6 +102,11 @@ def thinned(rows: DataFrame, partners: DataFrame, on: Sequence[str]) -> DataFram
     return rows
 
 
+def are_few(keys: DataFrame) -> bool:
+    """Whether keys are few enough to broadcast. They may be counted, so are best written first."""
+    return _can_broadcast(keys) and keys.count() <= _MAX_BROADCAST_KEYS
+
+
 def short_key(per_key: DataFrame, columns: Sequence[str]) -> Column:
     """A key that is cheaper to shuffle than the text columns it stands for, and as exact.
 
